@@ -11,9 +11,11 @@ from movemerit.functions.benefits import bonus_refused
 from movemerit.functions.dates import fractional_years, whole_years
 from movemerit.functions.numbers import TOTAL, quotient, zero_if_none
 from movemerit.operators.cleaning import with_declared_sport
+from movemerit.operators.keyed import stacked
 from movemerit.operators.kpis import count_both, key_figures
 from movemerit.operators.ordering import numbered
-from movemerit.operators.run_log import with_stored_report
+from movemerit.operators.rewards import of_run
+from movemerit.operators.run_log import stored_reports
 from movemerit.policy import Run
 
 IDENTITY = ("employee_id", "last_name", "first_name", "business_unit", "contract_type")
@@ -69,7 +71,9 @@ def geo_alert_list(roster: DataFrame) -> DataFrame:
 
 def kpi_summary(people: DataFrame, run_log: DataFrame, run: Run) -> DataFrame:
     """The dashboard's headline indicators as label, text and unit, over employees with rewards."""
-    figures = people.agg(*key_figures(), count_both(), F.lit(run.run_id).alias("run_id"))
+    logged = stored_reports(of_run(run_log, run.run_id)).drop("run_id")
+    parts = stacked([people.agg(*key_figures(), count_both()), logged])
+    figures = parts.agg(*(zero_if_none(F.max(name)).alias(name) for name in parts.columns))
     mean_bonus = zero_if_none(quotient(F.col("total_cost_eur"), F.col("n_prime"), 2)).cast(TOTAL)
     # The labels and units that the dashboard looks for, in its order.
     indicators = (
@@ -83,7 +87,7 @@ def kpi_summary(people: DataFrame, run_log: DataFrame, run: Run) -> DataFrame:
         ("Score Data Quality", F.col("score"), "/100"),
         ("Expectations passées", F.concat_ws("/", "rules_passed", "rules_total"), "checks"),
         ("Version", F.lit(run.policy.job_version), ""),
-        ("Run ID", F.col("run_id"), ""),
+        ("Run ID", F.lit(run.run_id), ""),
     )
     rows = (
         F.struct(
@@ -94,8 +98,7 @@ def kpi_summary(people: DataFrame, run_log: DataFrame, run: Run) -> DataFrame:
         )
         for number, (label, value, unit) in enumerate(indicators, 1)
     )
-    logged = run_log.where(F.col("run_id") == run.run_id)
-    return with_stored_report(figures, logged).select(F.inline(F.array(*rows)))
+    return figures.select(F.inline(F.array(*rows)))
 
 
 def activity_log(activities: DataFrame, has_repeats: bool = True) -> DataFrame:

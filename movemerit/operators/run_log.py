@@ -72,17 +72,21 @@ def retained(run_log: DataFrame, now: datetime, years: int) -> DataFrame:
     return run_log.where(F.col("run_date") >= months_before(now, 12 * years))
 
 
-def with_stored_report(runs: DataFrame, run_log: DataFrame, how: str = "left") -> DataFrame:
-    """Add logged, score, rules_total, rules_passed and n_checks; 0 for whatever is missing."""
+def stored_reports(run_log: DataFrame) -> DataFrame:
+    """Each logged run's score, rules_total, rules_passed and n_checks."""
     details = F.col("details")
-    reports = _with_details(run_log).select(
+    return _with_details(run_log).select(
         "run_id",
-        F.lit(True).alias("logged"),
         F.col("dq_score").alias("score"),
         rule_count(details, "total").alias("rules_total"),
         rule_count(details, "passed").alias("rules_passed"),
         F.array_size(stored_checks(details)).alias("n_checks"),
     )
+
+
+def with_stored_report(runs: DataFrame, run_log: DataFrame, how: str = "left") -> DataFrame:
+    """Add ``logged`` and the columns of ``stored_reports``, with 0 for whatever is missing."""
+    reports = stored_reports(run_log).select(F.lit(True).alias("logged"), "*")
     numbers = ("score", "rules_total", "rules_passed", "n_checks")
     return runs.join(reports, "run_id", how).withColumns(
         {"logged": is_true(F.col("logged")), **{name: zero_if_none(name) for name in numbers}}

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from movemerit.operators import activities, constraints, expectations, run_log
 from movemerit.operators.expectations import Rule, between, in_set, not_null, unique
 from movemerit.operators.keyed import stacked
-from movemerit.operators.matching import suggest_labels
+from movemerit.operators.matching import link_persons, suggest_labels
 from movemerit.operators.quality import score_by_file
 from movemerit.plans.quality import RunBlocked, score_run
 from movemerit.policy import DISTANCE_RANGE, VALID_MODES
@@ -111,3 +111,8 @@ def implausible_activities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Physically impossible activities, which would still count towards wellness days."""
     tables = Tables(spark, data_dir)
     return activities.implausible(tables["activities"], tables["sport_catalog"])
+
+
+def duplicate_persons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People who are on the roster under several ids, and so could be rewarded twice."""
+    return link_persons(Tables(spark, data_dir)["employees"])

@@ -46,6 +46,12 @@ def assert_same_rows(actual, expected, ordered=False):
     assert len(actual) == len(expected)
 
 
+def plan_of(result):
+    """The physical plan in full, as ``explain("formatted")`` prints it."""
+    utilities = result.sparkSession._jvm.PythonSQLUtils
+    return utilities.explainString(result._jdf.queryExecution(), "formatted")
+
+
 def _plain(value):
     if isinstance(value, str) and value.startswith("{"):
         try:
