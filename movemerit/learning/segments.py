@@ -46,8 +46,8 @@ def practice_segments(
 
 
 def _assign(profiles: DataFrame, n_segments: int) -> DataFrame:
-    n_people = profiles.count()
-    if not n_people:
+    n_people, differ = profiles.agg(F.count("*"), F.min("mix") != F.max("mix")).first()
+    if not differ:
         return profiles.withColumn("segment", F.lit(1))
     n_partitions = max(_MIN_PARTITIONS, math.ceil(n_people / _ROWS_PER_PARTITION))
     laid_out = profiles.repartition(n_partitions, "employee_id").sortWithinPartitions("employee_id")

@@ -37,7 +37,8 @@ class SportModel:
     @classmethod
     def fit(cls, labelled: DataFrame) -> SportModel:
         """Learn from activities whose sport_type comes from a catalog."""
-        binned = labelled.select("sport_type", F.posexplode(_bins()).alias("feature", "bin"))
+        examples = once_each(labelled, "sport_type", _bins().alias("bins"))
+        binned = examples.select("sport_type", F.posexplode("bins").alias("feature", "bin"))
         tallies = binned.groupBy(*binned.columns).count().collect()
         sports = sorted({row.sport_type for row in tallies})
         counts = np.full((3, _BINS, len(sports)), _SMOOTHING)

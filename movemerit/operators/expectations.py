@@ -7,7 +7,7 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -87,7 +87,7 @@ def evaluate(table: DataFrame, rules: Sequence[Rule]) -> DataFrame:
                 is_checked, offends = _tally_rows(table, rule)
                 row_tallies += [is_checked.alias(checked), offends.alias(bad)]
             counts = zero_if_none(F.sum(checked)), zero_if_none(F.sum(bad))
-        except (AnalysisException, ValueError) as fault:
+        except (PySparkException, ValueError) as fault:
             log.warning("rule %d cannot be evaluated: %s", number, fault)
             counts = F.lit(None), F.lit(None)
         results.append(_result(number, rule, *counts))

@@ -55,7 +55,8 @@ def test_a_blocked_run_is_logged_first(table, new_store):
 
 def test_crashing_expectations_do_not_stop_the_checks(table, new_store):
     crashing = F.when(F.col("activity_id") > 0, F.raise_error("boom")).cast("int")
-    store = new_store(activities=table("activities", {}).withColumn("elapsed_seconds", crashing))
+    activities = table("activities", {}).repartition(1).withColumn("elapsed_seconds", crashing)
+    store = new_store(activities=activities)
     report = score_run(store, RUN)
     assert (report.score, report.rules_passed, report.rules_total) == (100, 0, 0)
 
