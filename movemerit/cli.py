@@ -140,10 +140,12 @@ class Commands:
 
     @cached_property
     def _store(self) -> Store:
-        adopted = self._inputs.pick(*LOOKUP_TABLES) if self.options.inputs else {}
-        if self.options.adopt:
-            adopted |= Tables(self.spark, self.options.adopt).pick(*TABLE_KEYS)
-        return Store(self.spark, self.options.store, adopted)
+        options, adopted = self.options, {}
+        for folder, names in ((options.inputs, LOOKUP_TABLES), (options.adopt, TABLE_KEYS)):
+            if folder:
+                tables = Tables(self.spark, folder)
+                adopted |= tables.pick(*filter(tables.holds, names))
+        return Store(self.spark, options.store, adopted)
 
     def _job(self) -> NightlyJob:
         return NightlyJob(
@@ -161,8 +163,9 @@ class Commands:
         return service_resolver(self.options.geocode_with) if self.options.geocode_with else None
 
     def _database(self) -> Database:
-        secrets = {key: os.environ.get(f"MOVEMERIT_DB_{key.upper()}") for key in ("user", "password")}
-        return Database(self.spark, self.options.url, {k: v for k, v in secrets.items() if v})
+        variables = {"user": "MOVEMERIT_DB_USER", "password": "MOVEMERIT_DB_PASSWORD"}
+        login = {key: os.environ[name] for key, name in variables.items() if name in os.environ}
+        return Database(self.spark, self.options.url, login)
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from movemerit.functions.numbers import is_true, zero_if_none
 from movemerit.functions.text import empty_if_none, fix_label
-from movemerit.operators.activities import implausibility, once_each, speed
+from movemerit.operators.activities import implausibility, once_each, speed, with_catalog
 from movemerit.operators.cleaning import with_declared_sport
-from movemerit.operators.skew import lookup, measured
+from movemerit.operators.skew import broadcast_if_tiny, lookup, measured
 from movemerit.policy import SPORT_LABEL_FIXES
 from movemerit.sources.scratch import materialize
 
@@ -48,7 +48,7 @@ def score_activities(activities: DataFrame, sports: DataFrame, catalog: DataFram
     authors = measured(with_declared_sport(habits, sports))
     judged = (
         lookup(observed, authors, "employee_id", "inner", spread_by=["activity_id"])
-        .join(measured(common), "sport")
+        .join(broadcast_if_tiny(materialize(common)), "sport")
         .withColumn("own", F.col("habits")[F.col("sport")])
         .withColumns({"rarity": _rarity(), **{name: _deviation(name) for name in _LEAST_VARIANCE}})
     )
@@ -73,7 +73,7 @@ def _traits(activities: DataFrame, catalog: DataFrame) -> DataFrame:
     fixed = activities.withColumn("sport_type", fix_label(F.col("sport_type"), SPORT_LABEL_FIXES))
     listed = F.when(F.col("has_distance").isNotNull(), F.col("sport_type"))
     return once_each(
-        fixed.join(catalog, "sport_type", "left"),
+        with_catalog(fixed, catalog),
         "employee_id",
         "sport_type",
         empty_if_none(listed).alias("sport"),

@@ -21,7 +21,7 @@ _ROWS_PER_PARTITION = 500_000
 def practice_segments(
     activities: DataFrame, employees: DataFrame, sports: Sequence[str], n_segments: int = 6
 ) -> DataFrame:
-    """Each active employee's ``segment``, by k-means on the share of each sport in their activities.
+    """Each active employee's ``segment``, by k-means on each sport's share of their activities.
 
     ``squared_distance`` is measured to the mean of the segment's members. Seeding draws per
     partition, so the profiles are laid out by id alone and any rerun finds the same segments.

@@ -52,7 +52,8 @@ def forecast_wellness(
         F.count("*").alias("weight"),
     )
     certain = people.sparkSession.range(1).select(F.lit(float(minimum)), F.lit(1.0), F.lit(1))
-    model = IsotonicRegression(featuresCol="progress", weightCol="weight").fit(shares.union(certain))
+    regression = IsotonicRegression(featuresCol="progress", weightCol="weight")
+    model = regression.fit(shares.union(certain))
     return model.transform(people.select("*", progress("n_first_half"))).select(
         "employee_id",
         "n_first_half",

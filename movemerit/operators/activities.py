@@ -10,7 +10,7 @@ from movemerit.functions.numbers import outside, positive_part
 from movemerit.functions.text import fix_label, none_if_empty
 from movemerit.operators.cleaning import UNKNOWN_EMPLOYEE, Screened
 from movemerit.operators.constraints import activity_constraints, first_broken, orphans
-from movemerit.operators.skew import lookup, measured
+from movemerit.operators.skew import broadcast_if_tiny, lookup, measured
 from movemerit.policy import DISTANCE_RANGE, DURATION_RANGE, SPORT_LABEL_FIXES
 
 MAX_CATALOG_SIZE = 10_000
@@ -41,6 +41,11 @@ def activity_counts(activities: DataFrame, has_repeats: bool = True) -> DataFram
     return owned.groupBy("employee_id").agg(count.alias("nb_activities"))
 
 
+def with_catalog(activities: DataFrame, catalog: DataFrame, how: str = "left") -> DataFrame:
+    """Join the sport catalog, without shuffling the activities."""
+    return activities.join(broadcast_if_tiny(catalog), "sport_type", how)
+
+
 def known_sports(catalog: DataFrame) -> list[str]:
     """The catalog's sports in code point order, for use as literals in a plan."""
     rows = catalog.select("sport_type").take(MAX_CATALOG_SIZE + 1)
@@ -68,7 +73,7 @@ def complete(feed: DataFrame, catalog: DataFrame) -> DataFrame:
     )
     return (
         feed.withColumn("sport_type", fix_label(F.col("sport_type"), SPORT_LABEL_FIXES))
-        .join(catalog.select("sport_type", "has_distance", "usual_speed"), "sport_type", "left")
+        .transform(with_catalog, catalog)
         .withColumn("distance_m", F.when(F.coalesce("has_distance", F.lit(True)), distance))
         .withColumn("elapsed_seconds", F.coalesce("elapsed_seconds", derived_seconds))
         .withColumn("end_date", F.coalesce(end, plus_seconds(start, F.col("elapsed_seconds"))))
@@ -112,7 +117,7 @@ def implausibility() -> Column:
 def implausible(activities: DataFrame, catalog: DataFrame) -> DataFrame:
     """Activities that cannot have happened as recorded, with their speed and the reason."""
     reason = implausibility()
-    faulty = activities.join(catalog, "sport_type", "left").where(reason.isNotNull())
+    faulty = with_catalog(activities, catalog).where(reason.isNotNull())
     return once_each(
         faulty, "employee_id", "sport_type", speed().alias("speed"), reason.alias("reason")
     )

@@ -116,7 +116,8 @@ def enrich(employees: DataFrame, cache: DataFrame, resolver: Resolver, provider:
     """
     answers = resolver(uncached_addresses(employees, cache, provider))
     found = materialize(answers.where(F.col("outcome") == FOUND).select("address", "lat", "lon"))
-    fresh = found.withColumns({**_checked(F.col("lat"), F.col("lon")), "origin": F.lit("gazetteer")})
+    checked = found.withColumns(_checked(F.col("lat"), F.col("lon")))
+    fresh = checked.withColumn("origin", F.lit("gazetteer"))
     cached = cached_positions(cache, provider).withColumn("origin", F.lit("cache"))
     return locate(employees, cached.unionByName(fresh)).fillna("none", "origin")
 

@@ -44,8 +44,8 @@ def conform(rows: DataFrame, schema: str, **defaults: Column) -> DataFrame:
     def value(name: str) -> Column:
         return F.col(name) if name in rows.columns else defaults.get(name, F.lit(None))
 
-    fields = StructType.fromDDL(schema)
-    return rows.select(*(value(field.name).cast(field.dataType).alias(field.name) for field in fields))
+    types = {field.name: field.dataType for field in StructType.fromDDL(schema)}
+    return rows.select(*(value(name).cast(kind).alias(name) for name, kind in types.items()))
 
 
 def stacked(tables: Iterable[DataFrame]) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from movemerit.functions.geo import rounded_km
 from movemerit.functions.numbers import TOTAL, quotient, total_euros
 
 
@@ -24,6 +25,19 @@ def count_both() -> Column:
     return F.count_if(F.col("eligible_prime") & F.col("eligible_wellness")).alias("n_both")
 
 
+def by_run(rewards: DataFrame) -> DataFrame:
+    """The key figures of each run."""
+    return rewards.groupBy("run_id").agg(*key_figures())
+
+
+def commute_verdicts(roster: DataFrame) -> DataFrame:
+    """Per business unit, the people with each commute status, and their mean distance."""
+    return roster.groupBy("business_unit", "geo_status").agg(
+        F.count("*").alias("n_employees"),
+        rounded_km(quotient(F.sum("distance_km"), F.count("distance_km"), 2)).alias("mean_km"),
+    )
+
+
 def by_business_unit(rewards: DataFrame, employees: DataFrame) -> DataFrame:
     """Figures per run and current unit. Rewards of people who have left are not counted."""
     return (
@@ -60,17 +74,13 @@ def eligibility_rates(rewards: DataFrame) -> DataFrame:
     def percent(count: str) -> Column:
         return quotient(F.col(count) * 100, F.col("n_employees"), 1).cast("decimal(4,1)")
 
-    return (
-        rewards.groupBy("run_id")
-        .agg(*key_figures())
-        .select(
-            "run_id",
-            "n_employees",
-            "n_prime",
-            percent("n_prime").alias("pct_prime"),
-            "n_wellness",
-            percent("n_wellness").alias("pct_wellness"),
-        )
+    return by_run(rewards).select(
+        "run_id",
+        "n_employees",
+        "n_prime",
+        percent("n_prime").alias("pct_prime"),
+        "n_wellness",
+        percent("n_wellness").alias("pct_wellness"),
     )
 
 

@@ -1,14 +1,14 @@
-"""Finding what is nearly the same: misspelt labels, mistyped addresses, people listed twice."""
+"""Finding what is nearly the same: misspelt labels, and people who are listed twice."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from movemerit.functions.text import folded, letters_and_digits, none_if_empty
+from movemerit.functions.text import folded, none_if_empty
 from movemerit.operators.components import lowest_connected
 from movemerit.operators.skew import lookup, measured
 
@@ -36,44 +36,6 @@ def suggest_labels(
     )
 
 
-def match_addresses(employees: DataFrame, gazetteer: DataFrame) -> DataFrame:
-    """For each home address that the register lacks, the listed one at most one edit away.
-
-    Only lower-case letters and digits are compared. Two texts are one edit apart exactly if they
-    agree before and after one position, so the search is an equi-join on such pairs of ends. The
-    register is reduced to one row per key first: a long street makes no pairs, and none is missed.
-    """
-    plain, index = F.col("plain"), F.col("index")
-    plain_address = letters_and_digits(F.col("address")).alias("plain")
-    unlisted = measured(
-        employees.where(F.col("address").isNotNull())
-        .groupBy("address")
-        .agg(F.count("*").alias("n_employees"))
-        .join(gazetteer, "address", "left_anti")
-        .select("*", plain_address)
-    )
-    listed = gazetteer.select(F.col("address").alias("matched_address"), plain_address)
-
-    before = F.left(plain, index)
-    onward, after = F.substr(plain, index + 1), F.substr(plain, index + 2)
-    offered = _at_each_position(listed, inside=[_key(before, after)], at_end=[_key(plain)])
-    sought = _at_each_position(
-        unlisted.select("plain").distinct(),
-        inside=[_key(before, after), _key(before, onward), _key(F.concat(before, after))],
-        at_end=[_key(before, onward), _key(plain)],
-    )
-    lowest = offered.groupBy("key").agg(F.min("matched_address").alias("matched_address"))
-    n_edits = (letters_and_digits(F.col("matched_address")) != plain).cast("int")
-    best = (
-        sought.join(lowest, "key")
-        .groupBy("plain")
-        .agg(F.min(F.struct(n_edits.alias("n_edits"), "matched_address")).alias("best"))
-    )
-    return unlisted.join(best, "plain", "left").select(
-        "address", "n_employees", "best.matched_address", "best.n_edits"
-    )
-
-
 def link_persons(employees: DataFrame) -> DataFrame:
     """Each employee's ``person_id`` and ``n_records``, following chains of changed details.
 
@@ -120,19 +82,3 @@ def link_persons(employees: DataFrame) -> DataFrame:
         F.coalesce("person_id", "employee_id").alias("person_id"),
         F.coalesce("n_records", F.lit(1)).alias("n_records"),
     )
-
-
-def _key(*ends: Column) -> Column:
-    """A 128-bit digest, so that a key's size does not depend on the length of the text."""
-    return F.unhex(F.md5(F.concat_ws("?", *ends)))
-
-
-def _at_each_position(texts: DataFrame, inside: list[Column], at_end: list[Column]) -> DataFrame:
-    """A row per ``key`` at each ``index`` of every non-empty plain text, and one past its end."""
-    length = F.length("plain")
-    keys = F.when(F.col("index") < length, F.array(*inside)).otherwise(F.array(*at_end))
-    return (
-        texts.where(length > 0)
-        .withColumn("index", F.explode(F.sequence(F.lit(0), length)))
-        .withColumn("key", F.explode(keys))
-    )

@@ -2,25 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from movemerit.functions import messages
-from movemerit.functions.dates import moment, second_text
+from movemerit.functions.dates import second_text
 from movemerit.functions.numbers import zero_if_none
 from movemerit.functions.text import empty_if_none
-from movemerit.operators.activities import of_employees, once_each
+from movemerit.operators.activities import of_employees, once_each, with_catalog
 from movemerit.operators.kpis import key_figures
 from movemerit.operators.ordering import top
 from movemerit.policy import Run
+from movemerit.sources.scratch import checkpoint
+
+SHOWN_COLUMNS = ("start_date", "sport_type", "distance_m", "elapsed_seconds", "comment_text")
+AUTHOR_COLUMNS = ("first_name", "last_name", "business_unit")
 
-_SHOWN = ("start_date", "sport_type", "distance_m", "elapsed_seconds", "comment_text")
-_AUTHOR = ("first_name", "last_name", "business_unit")
+_BUCKET_BITS = 10
 
 
 def with_authors(activities: DataFrame, employees: DataFrame) -> DataFrame:
     """Each activity of a known employee once, with what a message shows of both."""
-    return of_employees(activities, employees.select("employee_id", *_AUTHOR), *_SHOWN)
+    authors = employees.select("employee_id", *AUTHOR_COLUMNS)
+    return of_employees(activities, authors, *SHOWN_COLUMNS)
 
 
 def congratulations(authored: DataFrame, catalog: DataFrame, brand: str) -> DataFrame:
@@ -32,39 +38,37 @@ def congratulations(authored: DataFrame, catalog: DataFrame, brand: str) -> Data
         "unit_text": empty_if_none("business_unit"),
     }
     return (
-        authored.join(catalog.select("sport_type", "lead_in", "emoji"), "sport_type", "left")
+        with_catalog(authored, catalog)
         .withColumns(texts)
         .withColumn("payload", messages.activity_payload(brand))
     )
 
 
 def latest_activities(activities: DataFrame, employees: DataFrame, count: int) -> DataFrame:
-    """The ``count`` newest activities of known employees, ranked as ``seq``; low ids win ties.
+    """The ``count`` newest activities of known employees, ranked as ``seq``; low ids win ties."""
 
-    If ``count`` employees each have an activity at or after some time, nothing earlier can be
-    among the newest. That time comes from a narrow aggregate and is pushed into the scan, so only
-    the last few rows of the table are deduplicated and joined.
-    """
-    newest_per_employee = (
-        activities.groupBy("employee_id")
-        .agg(F.max("start_date").alias("newest"))
-        .join(employees, "employee_id", "left_semi")
-    )
-    leaders = newest_per_employee.select("newest").orderBy(F.desc("newest")).take(count)
-    if leaders and len(leaders) == count:
-        activities = activities.where(F.col("start_date") >= moment(leaders[-1].newest))
-    return top(with_authors(activities, employees), count, F.desc("start_date"), "activity_id")
+    def newest(rows: DataFrame) -> DataFrame:
+        return top(with_authors(rows, employees), count, F.desc("start_date"), "activity_id")
+
+    recent = F.col("start_date") >= _leading_edge(activities, F.max("start_date"), F.min)
+    return _from_shortlist(activities, recent, newest, count)
 
 
 def first_activities(activities: DataFrame, employees: DataFrame, count: int) -> DataFrame:
     """The ``count`` lowest activity ids, ranked as ``seq``. Unknown authors have empty names."""
-    lowest = [row.activity_id for row in once_each(activities).orderBy("activity_id").take(count)]
-    chosen = once_each(activities.where(F.col("activity_id").isin(lowest)), "employee_id", *_SHOWN)
-    authors = employees.select("employee_id", F.struct(*_AUTHOR).alias("author"))
-    nobody = F.struct(*(F.lit("").alias(name) for name in _AUTHOR))
-    authored = chosen.join(authors, "employee_id", "left")
-    named = authored.withColumn("author", F.coalesce("author", nobody))
-    return top(named.select(*chosen.columns, "author.*"), count, "activity_id")
+
+    def lowest(rows: DataFrame) -> DataFrame:
+        return top(once_each(rows, "employee_id", *SHOWN_COLUMNS), count, "activity_id")
+
+    early = F.col("activity_id") <= _leading_edge(activities, F.min("activity_id"), F.max)
+    chosen = _from_shortlist(activities, early, lowest, count)
+    authors = employees.select("employee_id", F.struct(*AUTHOR_COLUMNS).alias("author"))
+    nobody = F.struct(*(F.lit("").alias(name) for name in AUTHOR_COLUMNS))
+    return (
+        chosen.join(authors, "employee_id", "left")
+        .withColumn("author", F.coalesce("author", nobody))
+        .select(*chosen.columns, "author.*")
+    )
 
 
 def recaps(rewards: DataFrame, employees: DataFrame, run_log: DataFrame, run: Run) -> DataFrame:
@@ -102,3 +106,22 @@ def outbox(recap: DataFrame, cheers: DataFrame, run_id: str) -> DataFrame:
     ).unionByName(opening, allowMissingColumns=True)
     has_recap = F.bool_or(F.col("kind") == "recap").over(Window.partitionBy("run_id"))
     return queued.withColumn("has_recap", has_recap).where("has_recap").drop("has_recap")
+
+
+def _leading_edge(activities: DataFrame, best: Column, worst: Callable[[str], Column]) -> Column:
+    """A value that only a few thousand activities reach: the worst of the buckets' bests."""
+    bucket = F.shiftright(F.hash("activity_id"), 32 - _BUCKET_BITS)
+    bests = activities.groupBy(bucket).agg(best.alias("best"))
+    (text,) = bests.agg(worst("best").cast("string")).first()
+    return F.lit(text).cast(bests.schema["best"].dataType)
+
+
+def _from_shortlist(
+    activities: DataFrame, leading: Column, pick: Callable[[DataFrame], DataFrame], count: int
+) -> DataFrame:
+    """Pick among the leading rows, a filter that reaches the scan; among all if too few qualify.
+
+    The result is the same either way, but as a rule the table is neither deduplicated nor joined.
+    """
+    picked = checkpoint(pick(activities.where(leading)))
+    return picked if picked.count() == count else pick(activities)

@@ -55,8 +55,8 @@ class SplitWindow:
     """A running window whose groups are cut into blocks that are scanned in parallel.
 
     Each block starts from a carry: the aggregate of its group's earlier blocks, computed from one
-    row per block. ``block`` must never decrease along ``order``. It is null for groups that need
-    no splitting, and ``None`` if no group does. ``keys`` must not be null.
+    row per block. ``block`` must never decrease along ``order``; ``None`` leaves the groups whole.
+    Neither it nor the ``keys`` may be null.
     """
 
     keys: Sequence[str]
@@ -98,8 +98,7 @@ class SplitWindow:
             .rowsBetween(Window.unboundedPreceding, -1)
         )
         carries = (
-            blocked.where(F.col(_BLOCK).isNotNull())
-            .groupBy(*parts)
+            blocked.groupBy(*parts)
             .agg(*(aggregate(value).alias(name) for name, value in values.items()))
             .withColumns({name: aggregate(name).over(earlier_blocks) for name in values})
         )

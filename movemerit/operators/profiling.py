@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from movemerit.functions.dates import month_start
+from movemerit.operators.activities import with_catalog
 
 # 2**14 registers: a standard error of 0.8 %, in at most 16 KB per sketch.
 _HLL_BITS = 14
@@ -68,8 +69,8 @@ def heavy_accounts(activities: DataFrame, catalog: DataFrame, share: float = 0.0
     most_accounts, counters = F.lit(math.ceil(2 / share)), F.lit(math.ceil(16 / share))
     top = F.call_function("approx_top_k", F.col("employee_id"), most_accounts, counters)
     return (
-        activities.where(F.col("employee_id").isNotNull())
-        .join(catalog, "sport_type", "left_semi")
+        with_catalog(activities, catalog, "left_semi")
+        .where(F.col("employee_id").isNotNull())
         .groupBy("sport_type")
         .agg(top.alias("top"), F.count("*").alias("sport_total"))
         .select("sport_type", F.inline("top").alias("employee_id", "approx_rows"), "sport_total")

@@ -49,7 +49,7 @@ def check_by_road(
     commuters = located.where(F.col("transport_mode").isin(WALK, CYCLE)).withColumn(
         "place", F.struct("transport_mode", "lat", "lon")
     )
-    arcs = materialize(_arcs(junctions, roads, tile_degrees))
+    arcs = materialize(_arcs(junctions, roads, policy.office, tile_degrees))
     reached = metres_to_office(arcs, policy.office).join(junctions, "node")
     homes = commuters.select("place").distinct()
     routes = materialize(
@@ -90,8 +90,10 @@ def metres_to_office(arcs: DataFrame, office: tuple[float, float]) -> DataFrame:
         if labels.where("fresh").isEmpty():
             return labels.select("transport_mode", "node", "metres")
         entered = labels.where("fresh").select(*area).distinct()
-        streets, known = (rows.join(entered, area, "left_semi") for rows in (arcs, labels))
-        shorter = streets.groupBy(*area).cogroup(known.groupBy(*area)).applyInPandas(_relax, _LABELS)
+        streets, known = (
+            rows.join(entered, area, "left_semi").groupBy(*area) for rows in (arcs, labels)
+        )
+        shorter = streets.cogroup(known).applyInPandas(_relax, _LABELS)
         labels = (
             labels.withColumn("fresh", F.lit(False))
             .unionByName(shorter)
@@ -106,9 +108,16 @@ def _square(lat: Column, lon: Column, degrees: float, north: int = 0, east: int
     return (F.floor(lat / degrees) + north) * 10_000_000 + F.floor(lon / degrees) + east
 
 
-def _arcs(junctions: DataFrame, roads: DataFrame, tile_degrees: float) -> DataFrame:
-    """Each road once per direction and allowed mode, with the tiles of its two ends."""
-    tiled = junctions.withColumn("tile", _square(F.col("lat"), F.col("lon"), tile_degrees))
+def _arcs(
+    junctions: DataFrame, roads: DataFrame, office: tuple[float, float], tile_degrees: float
+) -> DataFrame:
+    """Each road once per direction and allowed mode, with the tiles of its two ends.
+
+    The office lies in the middle of a tile, so that most commutes cross no border.
+    """
+    south, west = (degrees - tile_degrees / 2 for degrees in office)
+    tile = _square(F.col("lat") - south, F.col("lon") - west, tile_degrees)
+    tiled = junctions.withColumn("tile", tile)
     ends = ("from_node", "to_node")
     both_ways = (
         F.struct(F.col(here).alias("node"), F.col(there).alias("next_node"))
@@ -132,7 +141,8 @@ def _nearest(places: DataFrame, nodes: DataFrame, *columns: str) -> DataFrame:
     squared = nodes.withColumn("square", _square(F.col("lat"), F.col("lon"), _SNAP_DEGREES))
     link_km = geo.haversine_km((lat, lon), (F.col("lat"), F.col("lon"))).alias("link_km")
     return (
-        on_earth.select("place", "place.transport_mode", F.explode(F.array(*around)).alias("square"))
+        on_earth.select("place", "place.transport_mode")
+        .withColumn("square", F.explode(F.array(*around)))
         .join(squared, ["transport_mode", "square"])
         .groupBy("place")
         .agg(F.min(F.struct(link_km, *columns)).alias("nearest"))

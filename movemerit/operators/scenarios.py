@@ -43,7 +43,7 @@ def price_policies(inputs: DataFrame, policies: Sequence[Policy]) -> DataFrame:
         )
 
     rows = F.array(*map(priced, policies))
-    figures = (aggregate(*parameters).alias(name) for (aggregate, parameters), name in names.items())
+    figures = (aggregate(*given).alias(name) for (aggregate, given), name in names.items())
     return (
         inputs.groupBy("business_unit")
         .agg(F.count("*").alias("n_employees"), *figures)

@@ -12,6 +12,7 @@ from movemerit.sources.scratch import materialize
 _SAMPLED_SHARE = 0.01
 _MAX_HOT_KEYS = 1000
 _SALTS_PER_PARTITION = 4
+_TINY_BYTES = 1 << 20
 _SALT = "_salt"
 
 
@@ -60,7 +61,15 @@ def hot_rows(rows: DataFrame, key: str) -> Column | None:
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's own size estimate lets it broadcast the rows."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return _estimated_bytes(rows) <= limit
+
+
+def broadcast_if_tiny(rows: DataFrame) -> DataFrame:
+    """For a table of a few keys, such as the sport catalog, whose every key would be a hot one.
+
+    Up to a megabyte it is broadcast even on a cluster that has automatic broadcasts switched off.
+    """
+    return F.broadcast(rows) if _estimated_bytes(rows) <= _TINY_BYTES else rows
 
 
 def measured(rows: DataFrame) -> DataFrame:
@@ -75,3 +84,7 @@ def measured(rows: DataFrame) -> DataFrame:
 def shuffle_partitions(rows: DataFrame) -> int:
     """How many ways the session splits a shuffle."""
     return rows.sparkSession._jsparkSession.sessionState().conf().numShufflePartitions()
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -13,16 +15,28 @@ from movemerit.operators.ordering import SplitWindow
 from movemerit.operators.skew import hot_rows
 
 
-def employee_timeline(profile: DataFrame, time: str) -> SplitWindow:
-    """A window per employee along a column. Accounts that are hot in ``profile`` split by hour."""
-    hot = hot_rows(profile.where(F.col("employee_id").isNotNull()), "employee_id")
-    block = None if hot is None else F.when(hot, hour_number(F.col(time)))
-    return SplitWindow(["employee_id"], [time], block)
+def along_timelines(
+    rows: DataFrame, time: str, scan: Callable[[DataFrame, SplitWindow], DataFrame]
+) -> DataFrame:
+    """Apply ``scan`` to the rows that have an employee, with a window per employee along ``time``.
 
-
-def activity_end() -> Column:
-    """When an activity ends. Without an end, or with one before its start, it ends at once."""
-    return F.greatest("start_date", "end_date")
+    Ordinary accounts are shuffled once, by employee, and whatever ``scan`` groups or sorts then
+    stays inside its task. Hot accounts go apart: their aggregates shuffle by finer keys, and their
+    window is cut into hours.
+    """
+    owned = rows.where(F.col("employee_id").isNotNull())
+    whole = SplitWindow(["employee_id"], [time], block=None)
+    hot = hot_rows(owned, "employee_id")
+    if hot is None:
+        return scan(owned.repartition("employee_id"), whole)
+    hourly = replace(whole, block=hour_number(F.col(time)))
+    ordinary = scan(owned.where(~hot).repartition("employee_id"), whole)
+    return ordinary.unionByName(scan(owned.where(hot), hourly))
+
+
+def activity_span() -> tuple[Column, Column]:
+    """An activity's ``start`` and ``end``. Without a later end_date, it ends at once."""
+    return F.col("start_date").alias("start"), F.greatest("start_date", "end_date").alias("end")
 
 
 def mark_openers(spans: DataFrame, timeline: SplitWindow, gap: timedelta) -> DataFrame:

@@ -13,8 +13,9 @@ from movemerit.functions.numbers import positive_part
 from movemerit.functions.text import fix_label
 from movemerit.operators.activities import once_each
 from movemerit.operators.cleaning import sport_declarers, with_declared_sport
+from movemerit.operators.ordering import SplitWindow
 from movemerit.operators.rewards import in_trailing_months
-from movemerit.operators.timelines import activity_end, employee_timeline, mark_openers
+from movemerit.operators.timelines import activity_span, along_timelines, mark_openers
 from movemerit.policy import SPORT_LABEL_FIXES, Policy, Run
 
 
@@ -58,24 +59,28 @@ def rolling_qualification(
         F.struct(start.alias("at"), F.lit(1).alias("change")),
         F.struct((start + span(period)).alias("at"), F.lit(-1).alias("change")),
     )
-    instants = (
-        once_each(activities, "employee_id", "start_date")
-        .select("employee_id", F.inline(changes))
-        .groupBy("employee_id", "at")
-        .agg(F.sum("change").alias("change"), F.bool_or(F.col("change") > 0).alias("is_start"))
-    )
     qualified_at = F.when(F.col("rolling") >= minimum, F.col("at"))
-    summary = (
-        employee_timeline(activities, "at")
-        .sum_so_far(instants, rolling=F.col("change"))
-        .where("is_start")
-        .groupBy("employee_id")
-        .agg(
-            F.max("rolling").alias("peak_count"),
-            F.min(qualified_at).alias("first_qualified_at"),
-            F.max(qualified_at).alias("last_qualified_at"),
+
+    def summarize(starts: DataFrame, timeline: SplitWindow) -> DataFrame:
+        instants = (
+            starts.distinct()
+            .select("employee_id", F.inline(changes))
+            .groupBy("employee_id", "at")
+            .agg(F.sum("change").alias("change"), F.bool_or(F.col("change") > 0).alias("is_start"))
         )
-    )
+        return (
+            timeline.sum_so_far(instants, rolling=F.col("change"))
+            .where("is_start")
+            .groupBy("employee_id")
+            .agg(
+                F.max("rolling").alias("peak_count"),
+                F.min(qualified_at).alias("first_qualified_at"),
+                F.max(qualified_at).alias("last_qualified_at"),
+            )
+        )
+
+    all_starts = activities.select("activity_id", "employee_id", start)
+    summary = along_timelines(all_starts, "at", summarize)
     declarers = sport_declarers(employees, sports)
     return declarers.join(summary, "employee_id", "left").fillna(0, "peak_count")
 
@@ -84,21 +89,26 @@ def overlap_adjusted(
     employees: DataFrame, sports: DataFrame, activities: DataFrame, policy: Policy
 ) -> DataFrame:
     """Eligibility when recordings that overlap or touch count as one outing."""
-    spans = (
-        once_each(activities, "employee_id", "start_date", activity_end().alias("end"))
-        .groupBy("employee_id", F.col("start_date").alias("start"))
-        .agg(F.max("end").alias("end"), F.count("*").alias("n_activities"))
-    )
     uncovered = (F.col("end") - F.greatest("start", "reach")).cast("decimal(18,6)")
-    counts = (
-        mark_openers(spans, employee_timeline(activities, "start"), timedelta())
-        .groupBy("employee_id")
-        .agg(
-            F.sum("n_activities").alias("n_activities"),
-            F.count_if("opens").alias("n_outings"),
-            F.sum(positive_part(uncovered)).cast("bigint").alias("active_seconds"),
+
+    def count_outings(recordings: DataFrame, timeline: SplitWindow) -> DataFrame:
+        spans = (
+            recordings.distinct()
+            .groupBy("employee_id", "start")
+            .agg(F.max("end").alias("end"), F.count("*").alias("n_activities"))
         )
-    )
+        return (
+            mark_openers(spans, timeline, timedelta())
+            .groupBy("employee_id")
+            .agg(
+                F.sum("n_activities").alias("n_activities"),
+                F.count_if("opens").alias("n_outings"),
+                F.sum(positive_part(uncovered)).cast("bigint").alias("active_seconds"),
+            )
+        )
+
+    recordings = activities.select("activity_id", "employee_id", *activity_span())
+    counts = along_timelines(recordings, "start", count_outings)
     sport, minimum = F.col("declared_sport"), policy.min_activities
     return _per_employee(employees, sports, counts).select(
         *counts.columns,

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from movemerit.operators import cleaning
 from movemerit.operators.activities import screen_activities
+from movemerit.operators.keyed import stacked
 from movemerit.session import side_by_side
 from movemerit.sources import workbooks
-from movemerit.sources.schemas import SPORT_COLUMNS
+from movemerit.sources.schemas import SCHEMAS, SPORT_COLUMNS
 from movemerit.sources.scratch import materialize
 from movemerit.sources.store import Store
 
@@ -30,7 +31,7 @@ class LoadCounts(NamedTuple):
 
 
 def load_workbooks(store: Store, files: DataFrame) -> None:
-    """Store spreadsheets' text as ``workbook_rows`` and a verdict on each as ``workbook_checks``."""
+    """Store the files' text as ``workbook_rows`` and a verdict on each as ``workbook_checks``."""
     sheets = materialize(workbooks.read_sheets(files))
     faults = [F.count_if(F.col("status") == name).alias(name) for name in workbooks.FAULTS]
     writes = {
@@ -58,7 +59,8 @@ def load_roster(
 def merge_employees(store: Store, hr_rows: DataFrame, at: datetime) -> DataFrame:
     """Load a delivery incrementally. Returns the new roster with each row's ``merge_action``."""
     incoming = cleaning.screen_employees(hr_rows, at)
-    merged = materialize(cleaning.merge_roster(store.read("employees"), incoming.accepted))
+    stored = store.read("employees", SCHEMAS["employees"])
+    merged = materialize(cleaning.merge_roster(stored, incoming.accepted))
     roster = cleaning.with_postal_code(merged.drop("merge_action"))
     _store_screened(store, "employees", cleaning.Screened(roster, incoming.rejected))
     return merged
@@ -78,6 +80,15 @@ def load_activities(store: Store, feed: DataFrame) -> LoadCounts:
     return counts
 
 
+def quarantine_summary(store: Store) -> DataFrame:
+    """The number of rows that the last load left out, per table_name and reason."""
+    reasons = stacked(
+        store.read(f"{table}_quarantine").select(F.lit(table).alias("table_name"), "reason")
+        for table in ("employees", "employee_sports", "activities")
+    )
+    return reasons.groupBy("table_name", "reason").agg(F.count("*").alias("n_rows"))
+
+
 def _store_screened(store: Store, table: str, screened: cleaning.Screened) -> LoadCounts:
     repeats = F.count_if(F.col("reason") == cleaning.REPEATED).alias("repeats")
     writes = {

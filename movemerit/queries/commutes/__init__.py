@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from movemerit.operators import commutes, geocoding, reports
-from movemerit.operators.matching import match_addresses
+from movemerit.operators.addresses import match_addresses
 from movemerit.operators.office_sites import best_sites
 from movemerit.plans import commutes as commute_stage
 from movemerit.queries.common import (

@@ -47,3 +47,18 @@ def upsert_employees(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     store = scratch_store(tables, "employees")
     return loading.merge_employees(store, tables.as_delivered("hr_rows"), NOW)
+
+
+def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all three deliveries; return how many rows each lost, by reason."""
+    tables = Tables(spark, data_dir)
+    store = scratch_store(tables, "sport_catalog")
+    loading.load_roster(store, tables["hr_rows"], tables["sport_rows"], NOW)
+    loading.load_activities(store, tables["activities"])
+    return loading.quarantine_summary(store)
+
+
+def employees_with_sport(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored roster with each employee's declared sport, if any."""
+    tables = Tables(spark, data_dir)
+    return with_declared_sport(tables["employees"], tables["employee_sports"])

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from movemerit.plans.nightly import AFTER_GATE, BEFORE_GATE, LOOKUP_TABLES, NightlyJob
-from movemerit.plans.quality import RunBlocked
+from movemerit.plans.quality import RunBlocked, logged_entry
 from movemerit.policy import Run
 from movemerit.queries.common import TONIGHT
 from movemerit.sources.bundles import complete_bundles
@@ -25,8 +25,9 @@ def rewards_run(spark: SparkSession, data_dir: str) -> DataFrame:
     job = _job(spark, data_dir, scratch_folder(spark), _LENIENT)
     with suppress(RunBlocked):
         job.execute()
-    outcome = job.store.read("run_log").select("run_id", "dq_score", "status")
-    return job.store.read("rewards").drop("created_at").join(outcome, "run_id")
+    entry = logged_entry(job.store, job.run.run_id)
+    outcome = {name: F.lit(entry[name]) for name in ("dq_score", "status")}
+    return job.store.read("rewards").drop("created_at").withColumns(outcome)
 
 
 def rewards_run_gated(spark: SparkSession, data_dir: str) -> DataFrame:

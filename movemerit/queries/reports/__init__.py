@@ -96,6 +96,16 @@ def kpi_global(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.company_wide(tables["rewards"], tables["run_log"])
 
 
+def run_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored run's five key figures, straight from its rewards and not from the log."""
+    return kpis.by_run(Tables(spark, data_dir)["rewards"])
+
+
+def commute_verdicts_by_bu(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the commute alerts and the homes without a position are, by business unit."""
+    return kpis.commute_verdicts(roster_with_commutes(Tables(spark, data_dir)))
+
+
 def eligibility_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of people eligible for each benefit, per run."""
     return kpis.eligibility_rates(Tables(spark, data_dir)["rewards"])

@@ -64,6 +64,14 @@ def reprocess_with_policy(spark: SparkSession, data_dir: str) -> DataFrame:
     return stacked(rewards.snapshot_of(store, run.run_id) for run in runs).drop("created_at")
 
 
+def reward_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Everything that decides an employee's rewards, to answer "why did I not get it?"."""
+    tables = Tables(spark, data_dir)
+    commute = ("transport_mode", "distance_km", "geo_status", "geo_reason")
+    inputs = current_inputs(tables, roster_with_commutes(tables))
+    return inputs.select("employee_id", "gross_salary", *commute, "declared_sport", "nb_activities")
+
+
 def row_hash_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whose reward inputs have changed since the newest stored run."""
     tables = Tables(spark, data_dir)

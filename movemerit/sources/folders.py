@@ -31,7 +31,7 @@ class Folder:
         """Sorted paths, relative to the folder, that match a glob pattern."""
         depth = pattern.count("/") + 1
         matches = self._fs.globStatus(self._locate(pattern)) or []
-        return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
+        return sorted("/".join(str(match.getPath()).split("/")[-depth:]) for match in matches)
 
     def read_text(self, name: str) -> str:
         """The content of a small text file."""

@@ -15,9 +15,12 @@ expire. A table takes one writer at a time.
 from __future__ import annotations
 
 import json
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from hashlib import sha256
+from operator import attrgetter
 from typing import Any
 from urllib.parse import quote, unquote
 
@@ -28,7 +31,11 @@ from pyspark.sql.types import StructType
 from movemerit.sources.folders import Folder
 from movemerit.sources.schemas import SCHEMAS
 
-_MARKER = "_schema.json"
+# Every other table must be adopted or written before it is read.
+STARTING_EMPTY = ("geocode_cache", "rewards", "run_log")
+
+# A marker holds the schema and is named after it, so equal schemas are known without reading them.
+_MARKER = "_schema-{}.json"
 _WHOLE = "whole"
 _ADDED = "added"
 
@@ -37,15 +44,18 @@ _ADDED = "added"
 class _Write:
     """One finished write. ``scope`` is whole, added, or the column that ``value`` belongs to."""
 
-    name: str
+    folder: str
+    marker: str
     number: int
     scope: str
     value: str | None
 
     @classmethod
-    def named(cls, name: str) -> _Write:
-        number, scope, *value = name.rpartition("/")[2].split("-", 2)
-        return cls(name, int(number), scope, unquote(value[0]) if value else None)
+    def marked_by(cls, path: str) -> _Write:
+        table, name, marker = path.split("/")
+        number, scope, *rest = name.split("-", 2)
+        value = unquote(rest[0]) if rest else None
+        return cls(f"{table}/{name}", marker, int(number), scope, value)
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
@@ -70,11 +80,11 @@ class Store:
 
     def names(self) -> list[str]:
         """The tables that were written or adopted."""
-        written = {name.partition("/")[0] for name in self.folder.names(f"*/*/{_MARKER}")}
+        written = {path.partition("/")[0] for path in self._markers("*")}
         return sorted(written | self._adopted.keys())
 
     def read(self, table: str, schema: str | None = None) -> DataFrame:
-        """The table's current rows. One that does not exist yet is empty, under ``schema``."""
+        """The table's current rows. With a ``schema``, one that does not exist yet is empty."""
         writes = self._current(table)
         slices = [write for write in writes if write.value is not None]
         parts = self._scans([write for write in writes if write.value is None])
@@ -83,9 +93,11 @@ class Store:
         if slices:
             replaced = F.col(slices[0].scope).cast("string").isin([w.value for w in slices])
             parts = [part.where(~replaced) for part in parts] + self._scans(slices)
-        if not parts:
+        if parts:
+            return reduce(DataFrame.unionByName, parts)
+        if schema or table in STARTING_EMPTY:
             return empty_table(self.spark, schema or SCHEMAS[table])
-        return reduce(DataFrame.unionByName, parts)
+        raise LookupError(f"the store at {self.folder.path} has no table {table!r}")
 
     def read_slice(self, table: str, column: str, value: object) -> DataFrame:
         """The rows with one value of a column, without listing the other slices' files."""
@@ -117,38 +129,43 @@ class Store:
 
     def superseded(self) -> list[str]:
         """Folders that no read uses: replaced data, and writes that never finished."""
-        current = {write.name for table in self.names() for write in self._current(table)}
+        current = {write.folder for table in self.names() for write in self._current(table)}
         folders = self.folder.names("*/[0-9]*-*")
         return [self.folder.child(name) for name in folders if name not in current]
 
     def _write(
         self, table: str, scope: str, rows: DataFrame, measures: Sequence[Column]
     ) -> dict[str, Any]:
-        taken = (_Write.named(name).number for name in self.folder.names(f"{table}/[0-9]*-*"))
+        folders = self.folder.names(f"{table}/[0-9]*-*")
+        taken = (int(folder.partition("/")[2].partition("-")[0]) for folder in folders)
         name = f"{table}/{max(taken, default=0) + 1:06d}-{scope}"
         observation = Observation()
         observed = rows.observe(observation, F.count("*").alias("rows"), *measures)
         observed.write.parquet(self.folder.child(name))
-        self.folder.write_text(f"{name}/{_MARKER}", rows.schema.json())
+        schema = rows.schema.toNullable().json()
+        marker = _MARKER.format(sha256(schema.encode()).hexdigest()[:16])
+        self.folder.write_text(f"{name}/{marker}", schema)
         return observation.get
 
+    def _markers(self, table: str) -> list[str]:
+        return self.folder.names(f"{table}/*/{_MARKER.format('*')}")
+
     def _current(self, table: str) -> list[_Write]:
-        markers = self.folder.names(f"{table}/*/{_MARKER}")
-        finished = (_Write.named(marker.rpartition("/")[0]) for marker in markers)
         current: dict[object, _Write] = {}
-        for write in sorted(finished, key=lambda write: write.number):
+        for write in sorted(map(_Write.marked_by, self._markers(table)), key=attrgetter("number")):
             if write.scope == _WHOLE:
                 current.clear()
             current[write.number if write.value is None else write.value] = write
-        return sorted(current.values(), key=lambda write: write.number)
+        return sorted(current.values(), key=attrgetter("number"))
 
     def _scans(self, writes: list[_Write]) -> list[DataFrame]:
         """One scan per distinct schema, however many folders there are."""
-        by_schema: dict[str, list[str]] = {}
+        by_marker = defaultdict(list)
         for write in writes:
-            schema = self.folder.read_text(f"{write.name}/{_MARKER}")
-            by_schema.setdefault(schema, []).append(self.folder.child(write.name))
-        return [
-            self.spark.read.schema(StructType.fromJson(json.loads(schema))).parquet(*paths)
-            for schema, paths in by_schema.items()
-        ]
+            by_marker[write.marker].append(write.folder)
+        scans = []
+        for marker, folders in by_marker.items():
+            described = json.loads(self.folder.read_text(f"{folders[0]}/{marker}"))
+            reader = self.spark.read.schema(StructType.fromJson(described))
+            scans.append(reader.parquet(*map(self.folder.child, folders)))
+        return scans

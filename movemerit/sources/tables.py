@@ -25,10 +25,13 @@ class Tables:
         """Where the table lies."""
         return f"{self.folder}/{name}.parquet"
 
+    def holds(self, name: str) -> bool:
+        """Whether the folder has the table."""
+        return Folder(self.spark, self.folder).holds(f"{name}.parquet")
+
     def pick(self, *names: str) -> dict[str, DataFrame]:
-        """Those of the named tables that the folder holds."""
-        folder = Folder(self.spark, self.folder)
-        return {name: self[name] for name in names if folder.holds(f"{name}.parquet")}
+        """Several tables by name. Only the geocode cache may be missing; it is then left out."""
+        return {name: self[name] for name in names if name != "geocode_cache" or self.holds(name)}
 
     def as_delivered(self, name: str) -> DataFrame:
         """The table with the columns its files really have, so that they can be checked."""

@@ -46,6 +46,10 @@ def workbook_files(spark: SparkSession, folder: str, sport_names: str = "(?i)spo
 def read_sheets(files: DataFrame) -> DataFrame:
     """Every row of every file's first tab, the header row included, with its cells by header."""
     contents = files.select("source_file", "sheet_kind", "file_bytes")
+    # Parsing costs far more than reading, so a delivery of few splits is spread over all cores.
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    if contents.rdd.getNumPartitions() < cores:
+        contents = contents.repartition(cores, "source_file")
     return contents.mapInArrow(xlsx.sheet_rows, from_arrow_schema(xlsx.SHEET_ROWS))
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import posixpath
 import re
+import string
 import zipfile
 import zlib
 from collections.abc import Iterator
@@ -82,14 +83,14 @@ def _first_tab(content: bytes) -> Tab:
         tab, number = {}, 0
         for row in _elements(book, sheet_path, "row"):
             number = int(row.get("r", number + 1))
-            tab[number], column = {}, 0
-            for cell in row.iterfind("{*}c"):
-                column = _column_number(cell.get("r")) if cell.get("r") else column + 1
-                kind, text = cell.get("t", "n"), cell.findtext("{*}v")
+            tab[number], column, space = {}, 0, _namespace(row)
+            for cell in row.findall(space + "c"):
+                column = _column_number(cell.get("r", "").rstrip(string.digits)) or column + 1
+                kind, text = cell.get("t", "n"), cell.findtext(space + "v")
                 if kind == "s" and text:
                     text = strings[int(text)]
                 elif kind == "inlineStr":
-                    text = "".join(map(_text, cell.iterfind("{*}is")))
+                    text = "".join(map(_text, cell.findall(space + "is")))
                 if text:
                     tab[number][column] = (text, kind == "n")
         return tab
@@ -107,22 +108,27 @@ def _part_paths(book: zipfile.ZipFile) -> tuple[str, str | None]:
 
 
 def _elements(book: zipfile.ZipFile, path: str, tag: str) -> Iterator[ElementTree.Element]:
+    ending = "}" + tag
     with book.open(path) as part:
         for _, element in ElementTree.iterparse(part):
-            if element.tag.rpartition("}")[2] == tag:
+            if element.tag.endswith(ending):
                 yield element
                 element.clear()
 
 
+def _namespace(element: ElementTree.Element) -> str:
+    return element.tag[: element.tag.index("}") + 1]
+
+
 def _text(item: ElementTree.Element) -> str:
     """Plain or formatted text, without its phonetic hints."""
-    pieces = item.findall("{*}t") + item.findall("{*}r/{*}t")
-    text = "".join(piece.text or "" for piece in pieces)
+    space = _namespace(item)
+    text = "".join(part.findtext(space + "t", "") for part in (item, *item.findall(space + "r")))
     return _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text)
 
 
-def _column_number(cell_name: str) -> int:
+def _column_number(letters: str) -> int:
     number = 0
-    for letter in cell_name.rstrip("0123456789"):
+    for letter in letters:
         number = number * 26 + ord(letter) - ord("A") + 1
     return number

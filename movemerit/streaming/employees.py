@@ -16,10 +16,10 @@ from movemerit.functions.dates import span
 from movemerit.functions.numbers import positive_part
 from movemerit.operators.cleaning import sport_declarers
 from movemerit.operators.keyed import stacked
-from movemerit.operators.notifications import congratulations, with_authors
-from movemerit.operators.ordering import first_per_key
+from movemerit.operators.notifications import AUTHOR_COLUMNS, SHOWN_COLUMNS, congratulations
+from movemerit.operators.ordering import SplitWindow, first_per_key
 from movemerit.operators.skew import lookup
-from movemerit.operators.timelines import activity_end, employee_timeline, merge_spans
+from movemerit.operators.timelines import activity_span, along_timelines, merge_spans
 from movemerit.policy import Policy
 from movemerit.sources.store import Store
 from movemerit.streaming.loading import first_arrivals
@@ -50,12 +50,13 @@ def congratulate(
     """Append one message per activity of a known employee to ``OUTBOX``, never two."""
 
     def queue(batch: DataFrame, batch_id: int) -> None:
+        authors = store.read("employees").select("employee_id", *AUTHOR_COLUMNS)
         with reused(batch):
-            authored = with_authors(batch, store.read("employees"))
+            authored = lookup(batch, authors, "employee_id", "inner", spread_by=["activity_id"])
             messages = congratulations(authored, store.read("sport_catalog"), policy.brand)
             OUTBOX.write(store, messages, batch_id)
 
-    arrivals = first_arrivals(activities, *activities.drop("activity_id").columns)
+    arrivals = first_arrivals(_owned(activities), "employee_id", *SHOWN_COLUMNS)
     return start(arrivals, store, OUTBOX.name, queue, interval)
 
 
@@ -111,38 +112,38 @@ def group_sessions(
     A late recording can bridge stored sessions. Those within reach of an employee's new recordings
     are withdrawn and merged with them; all others stay as they are.
     """
-    totals = ("n_activities", "total_distance_m")
+
+    def merge(spans: DataFrame, timeline: SplitWindow) -> DataFrame:
+        return merge_spans(spans, timeline, gap, "n_activities", "total_distance_m")
 
     def regroup(batch: DataFrame, batch_id: int) -> None:
         per_instant = batch.groupBy("employee_id", "start").agg(
             F.max("end").alias("end"),
             F.count("*").alias("n_activities"),
-            F.sum("distance_m").alias("total_distance_m"),
+            F.sum(positive_part("distance_m")).alias("total_distance_m"),
         )
-        with reused(per_instant) as spans:
-            reach = spans.groupBy("employee_id").agg(
-                (F.min("start") - span(gap)).alias("since"),
-                (F.max("end") + span(gap)).alias("until"),
-            )
-            changes = SESSIONS.changes(store, batch_id)
-            theirs = lookup(changes, reach, "employee_id", "inner", spread_by=["start"])
-            in_reach = (F.col("start") <= F.col("until")) & (F.col("end") >= F.col("since"))
-            with reused(SESSIONS.current(theirs).where(in_reach).select(*spans.columns)) as touched:
-                pieces = spans.unionByName(touched)
-                merged = merge_spans(pieces, employee_timeline(pieces, "start"), gap, *totals)
-                withdrawn = touched.withColumn("removed", F.lit(True))
-                standing = merged.withColumn("removed", F.lit(False))
-                SESSIONS.write(store, standing.unionByName(withdrawn), batch_id)
-
-    arrivals = first_arrivals(
-        _owned(activities),
-        "employee_id",
-        F.col("start_date").alias("start"),
-        activity_end().alias("end"),
-        positive_part("distance_m").alias("distance_m"),
-    )
+        with (
+            reused(per_instant) as spans,
+            reused(_within_reach(SESSIONS.changes(store, batch_id), spans, gap)) as touched,
+        ):
+            merged = along_timelines(spans.unionByName(touched), "start", merge)
+            withdrawn = touched.withColumn("removed", F.lit(True))
+            standing = merged.withColumn("removed", F.lit(False))
+            SESSIONS.write(store, standing.unionByName(withdrawn), batch_id)
+
+    arrivals = first_arrivals(_owned(activities), "employee_id", *activity_span(), "distance_m")
     return start(arrivals, store, SESSIONS.name, regroup, interval)
 
 
+def _within_reach(changes: DataFrame, spans: DataFrame, gap: timedelta) -> DataFrame:
+    """The stored sessions that lie among, or next to, their employee's new spans."""
+    reach = spans.groupBy("employee_id").agg(
+        (F.min("start") - span(gap)).alias("since"), (F.max("end") + span(gap)).alias("until")
+    )
+    theirs = lookup(changes, reach, "employee_id", "inner", spread_by=["start"])
+    near = (F.col("start") <= F.col("until")) & (F.col("end") >= F.col("since"))
+    return SESSIONS.current(theirs).where(near).drop("since", "until")
+
+
 def _owned(activities: DataFrame) -> DataFrame:
     return activities.where(F.col("employee_id").isNotNull())

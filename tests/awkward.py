@@ -233,6 +233,7 @@ def _places(chance):
 def _history(chance):
     pick = chance.choice
     flags = [True, True, False, None]
+    three_years_ago = datetime(2023, 2, 28, 2)
     return {
         "rewards": [
             {
@@ -254,7 +255,7 @@ def _history(chance):
         "run_log": [
             {
                 "run_id": run_id,
-                "run_date": datetime(2023, 2, 28, 2) + timedelta(hours=23 * chance.randint(-40, 40)),
+                "run_date": three_years_ago + timedelta(hours=23 * chance.randint(-40, 40)),
                 "status": pick([None, "SUCCESS", "SUCCESS", "success", "FAILURE"]),
                 "dq_score": pick([None, 79, 80, 100]),
                 "n_employees": pick([None, None, 0, 100, 110, 111, 90, 2**31 - 1]),

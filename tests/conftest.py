@@ -64,3 +64,10 @@ def table(spark):
 def new_store(spark, tmp_path):
     """``new_store(employees=...)`` opens the test's store with some adopted tables."""
     return lambda **adopted: Store(spark, str(tmp_path / "store"), adopted)
+
+
+@pytest.fixture
+def stocked_store(new_store, table):
+    """Like ``new_store``, with empty people and lookup tables in place of those not given."""
+    needed = ("employees", "employee_sports", "activities", "gazetteer", "sport_catalog")
+    return lambda **adopted: new_store(**{name: table(name) for name in needed} | adopted)

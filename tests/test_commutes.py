@@ -9,8 +9,8 @@ from itertools import product
 import numpy as np
 import pytest
 
+from movemerit.operators.addresses import match_addresses
 from movemerit.operators.geocoding import enrich, service_resolver
-from movemerit.operators.matching import match_addresses
 from movemerit.operators.office_sites import KM_PER_DEGREE, best_sites
 from movemerit.operators.routes import check_by_road
 from movemerit.plans.commutes import validate_commutes
@@ -99,6 +99,12 @@ def test_no_typo_is_missed_anywhere_in_an_address(table):
     assert by_key(matches, "address", "matched_address") == expected
 
 
+def test_an_exact_match_beats_lower_addresses_one_edit_away(table):
+    register = table("gazetteer", *({"address": text} for text in ("ab", "ba", "bb", "b-b")))
+    matches = match_addresses(table("employees", {"address": "B.B"}), register)
+    assert matches.collect() == [("B.B", 1, "b-b", 0)]
+
+
 def mean_km(homes, site):
     return np.hypot(*((np.array(homes) - site) * KM_PER_DEGREE).T).mean()
 
@@ -121,8 +127,11 @@ def assert_best_sites(sites, homes_by_unit):
 
 def test_best_office_site(spark, data_dir):
     homes = defaultdict(list)
-    placed = f"FROM employees JOIN ({sql_for('geocode_enrich')}) USING (employee_id) WHERE lat = lat"
-    for unit, *position in duckdb_over(data_dir).sql(f"SELECT business_unit, lat, lon {placed}").fetchall():
+    sql = f"""
+        SELECT business_unit, lat, lon
+        FROM employees JOIN ({sql_for("geocode_enrich")}) USING (employee_id)
+        WHERE lat IS NOT NULL"""
+    for unit, *position in duckdb_over(data_dir).sql(sql).fetchall():
         homes[unit].append(position)
     assert_best_sites(best_office_site(spark, data_dir).collect(), homes)
 
@@ -162,7 +171,8 @@ def test_routes_across_tiles_equal_a_single_dijkstra(spark):
         return done
 
     homes = [(f"{mode} {n}", mode, *spot) for mode in (WALK, CYCLE, CAR) for n, *spot in junctions]
-    homes += [("far", WALK, 50.0, 3.0), ("off the map", WALK, lat - 0.05, lon), ("?", WALK, None, None)]
+    unreachable = {"far": (50.0, 3.0), "off the map": (lat - 0.05, lon), "unplaced": (None, None)}
+    homes += [(name, WALK, *spot) for name, spot in unreachable.items()]
     checked = check_by_road(
         spark.createDataFrame(homes, ["employee_id", "transport_mode", "lat", "lon"]),
         spark.createDataFrame(junctions, ["node", "lat", "lon"]),
@@ -171,7 +181,7 @@ def test_routes_across_tiles_equal_a_single_dijkstra(spark):
         tile_degrees=0.1,
     )
     found = by_key(checked, "employee_id", "road_km", "road_status")
-    assert [found.pop(name)[1] for name in ("far", "off the map", "?")] == ["ALERTE", *["INCONNU"] * 2]
+    assert [found.pop(name)[1] for name in unreachable] == ["ALERTE", "INCONNU", "INCONNU"]
     assert len(found) == 2 * side * side
     for allowed, mode in enumerate((WALK, CYCLE)):
         metres = shortest(allowed)

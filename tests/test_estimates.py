@@ -31,7 +31,8 @@ def exactly(folder, sql):
 def test_active_employees(spark, data_dir):
     sql = """
         SELECT sport_type, period, count(*), count(DISTINCT employee_id)
-        FROM activities, unnest([strftime(start_date, '%Y-%m'), year(start_date)::TEXT, 'all']) p (period)
+        FROM activities,
+            unnest([strftime(start_date, '%Y-%m'), year(start_date)::TEXT, 'all']) p (period)
         WHERE employee_id IS NOT NULL GROUP BY ALL"""
     expected = {key: (n, close_to(people)) for key, (n, people) in exactly(data_dir, sql).items()}
     assert keyed(activities.approx_active_employees(spark, data_dir).collect()) == expected

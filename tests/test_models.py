@@ -41,8 +41,11 @@ def test_absurd_activities_get_a_prediction_and_copies_count_once(spark, awkward
     tables = Tables(spark, awkward_dir)
     sports, feed = known_sports(tables["sport_catalog"]), tables["activities"].distinct()
     rows = sorted(models.learn_sport_type(spark, awkward_dir).collect())
-    unlabelled = [a for a in feed.collect() if a.start_date >= CUT_OFF or a.sport_type not in sports]
-    assert [row.activity_id for row in rows] == sorted(each.activity_id for each in unlabelled)
+    assert [row.activity_id for row in rows] == sorted(
+        each.activity_id
+        for each in feed.collect()
+        if each.start_date >= CUT_OFF or each.sport_type not in sports
+    )
     assert all(row.predicted_sport in sports and 0 < row.confidence <= 1 for row in rows)
     assert sorted(infer_sports(feed, sports, CUT_OFF).collect()) == rows
 
@@ -60,8 +63,9 @@ def test_the_forecast_beats_a_constant_and_ignores_the_future(spark, company_dir
     tables = Tables(spark, company_dir)
     declarers = sport_declarers(tables["employees"], tables["employee_sports"])
     so_far = tables["activities"].where("start_date < '2025-07-01'")
-    at_midyear = by_key(forecast_wellness(declarers, so_far, 2025, 15), "employee_id", "probability")
-    assert at_midyear == {row.employee_id: row.probability for row in rows}
+    at_midyear = forecast_wellness(declarers, so_far, 2025, 15)
+    with_hindsight = {row.employee_id: row.probability for row in rows}
+    assert by_key(at_midyear, "employee_id", "probability") == with_hindsight
 
 
 def test_the_forecast_counts_exactly(spark, awkward_dir):
@@ -128,7 +132,8 @@ def test_segments_are_tight_and_repeatable(spark, shuffling_spark, company_dir):
 
 
 def test_fewer_people_than_segments(table):
-    segments = practice_segments(table("activities", {}), table("employees", {}), ["Judo", "Running"])
+    sports = ["Judo", "Running"]
+    segments = practice_segments(table("activities", {}), table("employees", {}), sports)
     assert segments.collect() == [("E1", 1, 1, 0.0)]
 
 
@@ -137,7 +142,8 @@ def test_made_up_recordings_surprise_more_than_personal_quirks(table):
 
     def run(who, minutes, pace, hour, **fields):
         seconds = int(minutes * 60 * chance.uniform(0.9, 1.1))
-        start = datetime(2025, 1, 1, hour) + timedelta(chance.randrange(300), chance.randrange(3600))
+        offset = timedelta(days=chance.randrange(300), seconds=chance.randrange(3600))
+        start = datetime(2025, 1, 1, hour) + offset
         recorded = {"start_date": start, "end_date": None, "elapsed_seconds": seconds}
         metres = int(seconds * pace * chance.uniform(0.95, 1.05))
         return {"employee_id": who, **recorded, "distance_m": metres, **fields}

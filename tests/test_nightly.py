@@ -75,8 +75,8 @@ def test_a_stopped_run_resumes_without_reloading_or_doubling(cli, new_store, spa
 
     assert cli("reprocess", "--run-id=generous", "--bonus-rate=0.1") == 0
     assert cli("erase") == 0
-    paid = store.read("rewards").where("eligible_prime")
-    assert by_key(paid, "run_id", "prime_amount") == {RUN.run_id: 2100, "generous": Decimal("4200.01")}
+    paid = by_key(store.read("rewards").where("eligible_prime"), "run_id", "prime_amount")
+    assert paid == {RUN.run_id: 2100, "generous": Decimal("4200.01")}
     assert store.read("outbox").where("message IS NOT NULL").isEmpty()
     assert cli("reset") == 0
     assert [store.read(name).count() for name in ("rewards", "run_log", "employees")] == [0, 0, 3]

@@ -13,8 +13,9 @@ from tests.comparison import assert_same_rows, duckdb_over
 
 
 @pytest.fixture
-def store(table, new_store):
-    return new_store(**{name: table(name, {}, {"employee_id": "E2"}) for name in PERSONAL_TABLES})
+def store(table, stocked_store):
+    people = ({}, {"employee_id": "E2"})
+    return stocked_store(**{name: table(name, *people) for name in PERSONAL_TABLES})
 
 
 def test_a_tier_refuses_other_columns_before_writing_anything(store, table):
@@ -23,7 +24,7 @@ def test_a_tier_refuses_other_columns_before_writing_anything(store, table):
         publishing.publish_tier(store, "analyst", datasets)
     with pytest.raises(PermissionError, match="pseudo_id"):
         publishing.publish_tier(store, "manager", publishing.shared_datasets(store, RUN))
-    assert store.names() == sorted(PERSONAL_TABLES)
+    assert store.folder.names() == []
 
 
 def test_views_join_on_salted_pseudonyms(spark, store):

@@ -44,8 +44,8 @@ def test_heavy_checks_are_errors_and_light_ones_warnings():
     assert statuses == ["ERREUR", "WARNING", "ERREUR", "WARNING", "WARNING", "WARNING", "OK"]
 
 
-def test_a_blocked_run_is_logged_first(table, new_store):
-    store = new_store(employees=table("employees", HOPELESS))
+def test_a_blocked_run_is_logged_first(table, stocked_store):
+    store = stocked_store(employees=table("employees", HOPELESS))
     with pytest.raises(RunBlocked, match="scored 70"):
         score_run(store, RUN)
     entry = logged_entry(store, RUN.run_id)
@@ -53,16 +53,17 @@ def test_a_blocked_run_is_logged_first(table, new_store):
     assert json.loads(entry.details_json)["ge_summary"] == {"total": 13, "passed": 12}
 
 
-def test_crashing_expectations_do_not_stop_the_checks(table, new_store):
+def test_crashing_expectations_do_not_stop_the_checks(table, stocked_store):
     crashing = F.when(F.col("activity_id") > 0, F.raise_error("boom")).cast("int")
     activities = table("activities", {}).repartition(1).withColumn("elapsed_seconds", crashing)
-    store = new_store(activities=activities)
+    store = stocked_store(activities=activities)
     report = score_run(store, RUN)
     assert (report.score, report.rules_passed, report.rules_total) == (100, 0, 0)
 
 
 def test_rules_tolerate_exactly_their_share_and_faulty_ones_fail_alone(spark):
-    rows = spark.createDataFrame([(1, "a"), (1, "b"), (2, ""), (9, None), (None, None)], "n int, t string")
+    values = [(1, "a"), (1, "b"), (2, ""), (9, None), (None, None)]
+    rows = spark.createDataFrame(values, "n int, t string")
     rules = [
         not_null("n", mostly=0.8),
         not_null("t", mostly=0.61),

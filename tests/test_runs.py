@@ -4,6 +4,7 @@ import json
 from datetime import datetime
 from decimal import Decimal
 
+from movemerit.operators.notifications import latest_activities
 from movemerit.plans import runs
 from movemerit.plans.notifying import Delivery, notify
 from movemerit.plans.rewards import compute_rewards, reprocess
@@ -15,9 +16,10 @@ from tests.builders import NOW, RUN, by_key, in_any_order
 
 def test_each_policy_becomes_a_run_beside_the_history(table, new_store):
     old, recent = {"start_date": datetime(2025, 2, 28, 1)}, {"start_date": datetime(2025, 2, 28, 2)}
+    ordinary = ("employees", "employee_sports", "gazetteer", "rewards")
     store = new_store(
         activities=table("activities", old, recent, {**recent, "activity_id": 2}),
-        **{name: table(name, {}) for name in ("employees", "employee_sports", "gazetteer", "rewards")},
+        **{name: table(name, {}) for name in ordinary},
     )
     policies = {
         "lenient": Policy(min_activities=2, wellness_days=7),
@@ -80,7 +82,13 @@ def test_audit_records_round_trip_the_log(spark, data_dir):
         assert (record["run_id"], record["details"]) == (run.run_id, as_object(run.details_json))
 
 
-def test_only_messages_that_failed_are_sent_again(table, new_store, tmp_path):
+def test_the_newest_known_activity_is_found_behind_thousands_of_strangers(table):
+    strangers = ({"employee_id": "nobody", "start_date": NOW} for _ in range(20_000))
+    latest = latest_activities(table("activities", {}, *strangers), table("employees", {}), 3)
+    assert by_key(latest, "seq", "activity_id") == {1: 1}
+
+
+def test_only_messages_that_failed_are_sent_again(table, stocked_store, tmp_path):
     posted, outage = tmp_path / "posted", tmp_path / "outage"
     outage.write_text("on")
 
@@ -90,7 +98,8 @@ def test_only_messages_that_failed_are_sent_again(table, new_store, tmp_path):
         with posted.open("a") as chat:
             chat.write(json.loads(payload)["blocks"][0]["type"] + " ")
 
-    store = new_store(**{name: table(name, {}) for name in ("employees", "activities", "rewards")})
+    ordinary = ("employees", "activities", "rewards")
+    store = stocked_store(**{name: table(name, {}) for name in ordinary})
     run = Run("20260101020000", NOW)
     assert notify(store, run) == Delivery(sent=0, failed=0)
     assert notify(store, run, sender) == Delivery(sent=1, failed=1)

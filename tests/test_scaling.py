@@ -29,7 +29,8 @@ def largest_share(rows):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_lookup_equals_the_join_without_its_straggler(shuffling_spark, facts, how):
     dimension = shuffling_spark.range(500).select(F.col("id").alias("key"), -F.col("id"))
-    plain, spread = facts.join(dimension, "key", how), lookup(facts, dimension, "key", how, spread_by=["id"])
+    plain = facts.join(dimension, "key", how)
+    spread = lookup(facts, dimension, "key", how, spread_by=["id"])
     assert in_any_order(spread) == in_any_order(plain)
     assert largest_share(spread) < 0.45 < 0.6 < largest_share(plain)
 
@@ -60,7 +61,7 @@ def test_first_per_key_is_limited_before_the_shuffle(facts):
 
 def test_a_split_window_equals_a_whole_one(facts):
     rows, value = facts.where("key IS NOT NULL"), F.hash("id") % 1000
-    split = SplitWindow(["key"], ["id"], F.when(F.col("key") == 0, F.floor(F.col("id") / 300)))
+    split = SplitWindow(["key"], ["id"], F.floor(F.col("id") / 300))
     whole = Window.partitionBy("key").orderBy("id")
     before = whole.rowsBetween(Window.unboundedPreceding, -1)
     for scan, expected in [

@@ -1,6 +1,5 @@
 """Stored tables, bundles and CSV: what survives a failure, and what reads back."""
 
-import json
 from datetime import datetime
 from pathlib import Path
 from unittest.mock import Mock
@@ -27,8 +26,8 @@ def ids(rows):
 def test_a_table_can_be_replaced_by_a_query_on_itself(spark, new_store):
     store = new_store(numbers=spark.range(3))
     store.append("numbers", spark.range(3, 5))
-    written = store.replace("numbers", store.read("numbers").where("id > 1"), F.sum("id").alias("s"))
-    assert written == {"rows": 3, "s": 9}
+    kept = store.read("numbers").where("id > 1")
+    assert store.replace("numbers", kept, F.sum("id").alias("total")) == {"rows": 3, "total": 9}
     assert ids(new_store().read("numbers")) == [2, 3, 4]
 
 
@@ -51,7 +50,8 @@ def test_replacing_a_slice_touches_no_other(table, new_store, run_id):
     store = new_store(rewards=rewards(run_id, "old").union(rewards("7", "other")))
     for _ in range(2):
         store.replace_slice("rewards", "run_id", run_id, rewards(run_id, "new"))
-        assert by_key(store.read("rewards"), "employee_id", "run_id") == {"new": run_id, "other": "7"}
+        runs = by_key(store.read("rewards"), "employee_id", "run_id")
+        assert runs == {"new": run_id, "other": "7"}
     assert store.read_slice("rewards", "run_id", "7").count() == 1
 
     store.replace_slice("rewards", "run_id", run_id, rewards(run_id))
@@ -59,9 +59,11 @@ def test_replacing_a_slice_touches_no_other(table, new_store, run_id):
     assert store.read_slice("rewards", "run_id", run_id).isEmpty()
 
 
-def test_an_unwritten_table_is_empty_and_typed(table, new_store):
+def test_results_start_empty_but_a_missing_lookup_table_is_an_error(table, new_store):
     log = new_store().read("run_log")
     assert log.isEmpty() and log.dtypes == table("run_log").dtypes
+    with pytest.raises(LookupError, match="gazetteer"):
+        new_store().read("gazetteer")
 
 
 def test_a_failed_bundle_leaves_nothing_and_keeps_earlier_ones(spark, tmp_path):
@@ -93,7 +95,8 @@ def test_an_unwritable_folder_fails_before_any_work(spark, tmp_path):
 
 def test_csv_reads_back_exactly(spark, tmp_path):
     # Made-up text that CSV readers tend to damage.
-    texts = [None, "", " a ", '"', '""', "a,b", "\\", '\\"', "#x", "\n", "a\r\nb\r", "\t", "é🙂" * 9999]
+    texts = [None, "", " a ", '"', '""', "a,b", "\\", '\\"', "#x", "\n", "a\r\nb\r", "\t"]
+    texts.append("é🙂" * 9999)
     at = datetime(2025, 3, 30, 2, 30, 0, 1)
     rows = spark.createDataFrame([(t, at, t) for t in texts], "a string, b timestamp_ntz, c string")
     write_csv(rows, str(tmp_path / "csv"))
@@ -109,9 +112,3 @@ def test_a_cluster_must_name_a_shared_folder():
     cluster.sparkContext.getCheckpointDir.return_value = None
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
-
-
-def test_the_marker_holds_the_schema(spark, new_store, tmp_path):
-    new_store().replace("numbers", spark.range(1))
-    marker = json.loads((tmp_path / "store/numbers/000001-whole/_schema.json").read_text())
-    assert [field["name"] for field in marker["fields"]] == ["id"]

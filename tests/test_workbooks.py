@@ -15,7 +15,8 @@ HR, SPORT = list(HR_HEADERS), list(SPORT_HEADERS)
 
 @pytest.mark.parametrize("shared", [True, False])
 def test_cells_become_text(table, shared):
-    person = ["007", (" Es", "sai"), "<Zoé>\n", 33010, "31/03/2020", "", None, 43921, 1.5, "a_x000D_"]
+    names = ["007", (" Es", "sai"), "<Zoé>\n"]
+    person = [*names, 33010, "31/03/2020", "", None, 43921, 1.5, "a_x000D_"]
     rows = {
         1: ["Note", *[None] * 20, *reversed(HR), "Nom"],
         2: ["ignored", *[None] * 20, *reversed(person), "second use of a header"],
@@ -35,6 +36,7 @@ def test_cells_become_text(table, shared):
 def test_bad_files_are_reported_and_fail_no_other(table, new_store, caplog):
     declaration = {2: ["E1", "Judo", "x", "y"]}
     sound = workbook({1: SPORT, **declaration})
+    # Made-up files, most of them damaged on purpose.
     contents = {
         "sound": sound,
         "extra": workbook({1: [*SPORT, "é", "Nom"], **declaration}),
@@ -43,7 +45,10 @@ def test_bad_files_are_reported_and_fail_no_other(table, new_store, caplog):
         "cut off": sound[:-40],
         "no bytes": b"",
     }
-    files = [{"source_file": k, "file_bytes": v, "sheet_kind": "sport"} for k, v in contents.items()]
+    files = [
+        {"source_file": name, "file_bytes": content, "sheet_kind": "sport"}
+        for name, content in contents.items()
+    ]
     store = new_store()
     load_workbooks(store, table("workbooks", *files))
 
