@@ -71,6 +71,15 @@ class Commands:
         """Erase stored employees whom the HR delivery no longer lists. Use it before loading."""
         personal_data.drop_leavers(self._store, self._inputs.as_delivered("hr_rows"))
 
+    def publish_report(self) -> None:
+        """Publish a stored run's report anew, under the present time."""
+        job = self._job()
+        publishing.publish_report(job.store, job.run, job.report_folder, job.report_format)
+
+    def record_runs(self) -> None:
+        """Log the runs that have rewards but no log row, such as reprocessed ones."""
+        runs.record(self._store, self._run, self._job().audit_folder)
+
     def publish_tiers(self) -> None:
         """Publish the analysts' and the managers' datasets."""
         folder, salt = f"{self.options.output}/tiers", os.environ.get("MOVEMERIT_SALT", "")
@@ -184,11 +193,14 @@ def build_parser() -> argparse.ArgumentParser:
     command(Commands.run, *folders)("--stop-after", choices=STAGES, default=STAGES[-1])
     command(Commands.stage, *folders, "run-id")("name", choices=STAGES)
     command(Commands.reprocess, "inputs", "store", "run-id")
-    for method in (Commands.merge_employees, Commands.drop_leavers, Commands.rectify):
-        command(method, "inputs", "store")
-    command(Commands.erase, "inputs", "store")
-    command(Commands.export, *folders)
+    command(Commands.publish_report, *folders, "run-id")
+    command(Commands.record_runs, "store", "output")
+    command(Commands.merge_employees, "inputs", "store")
+    command(Commands.drop_leavers, "inputs", "store")
     command(Commands.publish_tiers, *folders)
+    command(Commands.export, *folders)
+    command(Commands.rectify, "inputs", "store")
+    command(Commands.erase, "inputs", "store")
     command(Commands.purge, "store")("--years", type=int, default=3)
     command(Commands.reset, "store")
     command(Commands.superseded, "store")

@@ -10,7 +10,7 @@ from movemerit.functions.numbers import outside, positive_part
 from movemerit.functions.text import fix_label, none_if_empty
 from movemerit.operators.cleaning import UNKNOWN_EMPLOYEE, Screened
 from movemerit.operators.constraints import activity_constraints, first_broken, orphans
-from movemerit.operators.skew import broadcast_if_tiny, lookup, measured
+from movemerit.operators.skew import broadcast_if_tiny, key_by_key, lookup, measured
 from movemerit.policy import DISTANCE_RANGE, DURATION_RANGE, SPORT_LABEL_FIXES
 
 MAX_CATALOG_SIZE = 10_000
@@ -90,9 +90,8 @@ def screen_activities(feed: DataFrame, catalog: DataFrame, employees: DataFrame)
     shuffled only once, to drop repeats.
     """
     unknown = measured(orphans(feed, employees))
-    flagged = lookup(
-        complete(feed, catalog), unknown, "employee_id", spread_by=["activity_id"], profile=feed
-    )
+    completed, spread_by = complete(feed, catalog), ["activity_id", F.spark_partition_id()]
+    flagged = lookup(completed, unknown, "employee_id", spread_by=spread_by, profile=feed)
     reason = F.coalesce(
         first_broken(activity_constraints()), F.when(F.col("n_rows") > 0, UNKNOWN_EMPLOYEE)
     )
@@ -130,35 +129,40 @@ def rollup(activities: DataFrame, employees: DataFrame) -> DataFrame:
     belongs to one unit, so head counts add up across units. Only the four groupings of sport and
     month are therefore formed per person, and the other four come from the small result.
     """
-    facts = of_employees(
-        activities,
-        employees.select("employee_id", "business_unit"),
+    cell = ["totalled", "sport_type", "activity_month"]
+    totals = ["n_activities", "total_distance_m", "total_seconds"]
+    units = employees.select("employee_id", "business_unit")
+
+    def per_person(rows: DataFrame) -> DataFrame:
+        counted = rows.distinct().withColumns({"totalled": F.lit(0), "n_activities": F.lit(1)})
+        finest = _summed(counted, ["employee_id", *cell], totals)
+        subtotals = _with_total(_with_total(finest, "activity_month", 1), "sport_type", 2)
+        return _summed(subtotals, ["employee_id", *cell], totals).join(units, "employee_id")
+
+    facts = activities.select(
+        "activity_id",
+        "employee_id",
         "sport_type",
         month_start(F.col("start_date")).alias("activity_month"),
         positive_part("distance_m").alias("total_distance_m"),
         positive_part("elapsed_seconds").alias("total_seconds"),
-    ).withColumn("n_activities", F.lit(1))
-
-    def sums(*names: str) -> list[Column]:
-        return [F.sum(name).alias(name) for name in names]
-
-    person, cell = ["employee_id", "business_unit"], ["sport_type", "activity_month"]
-    groupings = [person + cell, person + cell[:1], person + cell[1:], person]
-    measures = ("n_activities", "n_employees", "total_distance_m", "total_seconds")
-    per_unit = (
-        facts.groupingSets(groupings, *person, *cell)
-        .agg(
-            F.grouping_id().alias("summed"),
-            F.lit(1).alias("n_employees"),
-            *sums("n_activities", "total_distance_m", "total_seconds"),
-        )
-        .groupBy("summed", "business_unit", *cell)
-        .agg(*sums(*measures))
     )
-    totalled = (F.col("summed") + 4 * F.grouping("business_unit")).cast("int")
-    with_unit = ["business_unit", "summed", *cell]
-    return (
-        per_unit.groupingSets([with_unit, with_unit[1:]], *with_unit)
-        .agg(totalled.alias("totalled"), *sums(*measures))
-        .select("totalled", "business_unit", *cell, *measures)
+    people = key_by_key(facts, "employee_id", per_person).withColumn("n_employees", F.lit(1))
+    group = ["totalled", "business_unit", "sport_type", "activity_month"]
+    measures = ["n_activities", "n_employees", "total_distance_m", "total_seconds"]
+    per_unit = _summed(people, group, measures)
+    return _summed(_with_total(per_unit, "business_unit", 4), group, measures)
+
+
+def _summed(rows: DataFrame, group: list[str], measures: list[str]) -> DataFrame:
+    return rows.groupBy(*group).agg(*(F.sum(name).alias(name) for name in measures))
+
+
+def _with_total(rows: DataFrame, dimension: str, bit: int) -> DataFrame:
+    """Each row once more, without the dimension. Unlike ``cube``, this keeps the partitioning."""
+    return rows.withColumn("bit", F.explode(F.lit([0, bit]))).withColumns(
+        {
+            "totalled": F.col("totalled") + F.col("bit"),
+            dimension: F.when(F.col("bit") == 0, F.col(dimension)),
+        }
     )

@@ -150,5 +150,5 @@ def _of_kind(requests: DataFrame, kind: str) -> DataFrame:
 
 
 def _filter_by_person(table: DataFrame, people: DataFrame, how: str) -> DataFrame:
-    ids = people.select("employee_id")
-    return lookup(table, ids, "employee_id", how, spread_by=table.columns).select(*table.columns)
+    ids, spread_by = people.select("employee_id"), [*table.columns, F.spark_partition_id()]
+    return lookup(table, ids, "employee_id", how, spread_by=spread_by).select(*table.columns)

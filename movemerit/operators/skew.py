@@ -1,8 +1,8 @@
-"""Joins that stay balanced when one key, such as a shared gym terminal, holds most of the rows."""
+"""Work that stays balanced when one key, such as a shared gym terminal, holds most of the rows."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,15 +22,16 @@ def lookup(
     key: str,
     how: str = "left",
     *,
-    spread_by: Sequence[str],
+    spread_by: Sequence[Column | str],
     profile: DataFrame | None = None,
 ) -> DataFrame:
     """``facts.join(dimension, key, how)`` for an inner, left, semi or anti join.
 
     A dimension under the session's broadcast limit needs no shuffle, so skew does not matter.
-    Beyond it, the facts of each hot key are salted by their ``spread_by`` columns and only those
-    keys' dimension rows are copied. ``profile`` is a cheaper table with the same keys, such as the
-    scan that ``facts`` was derived from, in which to look for hot keys.
+    Beyond it, the facts of each hot key are salted by ``spread_by`` and only those keys' dimension
+    rows are copied. Identical rows are parted by ``spark_partition_id``, which unlike ``rand``
+    gives a retried task the same salts. ``profile`` is a cheaper table with the same keys, such as
+    the scan that ``facts`` was derived from, in which to look for hot keys.
     """
     if fits_broadcast(dimension):
         return facts.join(dimension, key, how)
@@ -43,6 +44,27 @@ def lookup(
     return salted.join(copied, [key, _SALT], how).drop(_SALT)
 
 
+def key_by_key(
+    rows: DataFrame,
+    key: str,
+    work: Callable[[DataFrame], DataFrame],
+    hot_work: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """Apply a chain of aggregates and joins that never mixes keys to the rows that have a key.
+
+    Ordinary keys are shuffled once, and the whole chain then stays inside their task. Hot keys go
+    apart, so that each step pre-aggregates and shuffles by its own finer columns; ``hot_work``
+    replaces ``work`` for them. A small table is not worth sampling and is all treated as hot.
+    """
+    keyed, hot_work = rows.where(F.col(key).isNotNull()), hot_work or work
+    if fits_broadcast(keyed):
+        return hot_work(keyed)
+    hot = hot_rows(keyed, key)
+    if hot is None:
+        return work(keyed.repartition(key))
+    return work(keyed.where(~hot).repartition(key)).unionByName(hot_work(keyed.where(hot)))
+
+
 def hot_rows(rows: DataFrame, key: str) -> Column | None:
     """A test for keys that would fill half a shuffle partition alone; ``None`` if there are none.
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from movemerit.functions.dates import hour_number, span
 from movemerit.functions.numbers import is_true
 from movemerit.operators.ordering import SplitWindow
-from movemerit.operators.skew import hot_rows
+from movemerit.operators.skew import key_by_key
 
 
 def along_timelines(
@@ -20,18 +20,13 @@ def along_timelines(
 ) -> DataFrame:
     """Apply ``scan`` to the rows that have an employee, with a window per employee along ``time``.
 
-    Ordinary accounts are shuffled once, by employee, and whatever ``scan`` groups or sorts then
-    stays inside its task. Hot accounts go apart: their aggregates shuffle by finer keys, and their
-    window is cut into hours.
+    For hot accounts, the window is cut into hours.
     """
-    owned = rows.where(F.col("employee_id").isNotNull())
     whole = SplitWindow(["employee_id"], [time], block=None)
-    hot = hot_rows(owned, "employee_id")
-    if hot is None:
-        return scan(owned.repartition("employee_id"), whole)
     hourly = replace(whole, block=hour_number(F.col(time)))
-    ordinary = scan(owned.where(~hot).repartition("employee_id"), whole)
-    return ordinary.unionByName(scan(owned.where(hot), hourly))
+    return key_by_key(
+        rows, "employee_id", lambda some: scan(some, whole), lambda hot: scan(hot, hourly)
+    )
 
 
 def activity_span() -> tuple[Column, Column]:

@@ -15,6 +15,7 @@ from movemerit.operators.activities import once_each
 from movemerit.operators.cleaning import sport_declarers, with_declared_sport
 from movemerit.operators.ordering import SplitWindow
 from movemerit.operators.rewards import in_trailing_months
+from movemerit.operators.skew import key_by_key
 from movemerit.operators.timelines import activity_span, along_timelines, mark_openers
 from movemerit.policy import SPORT_LABEL_FIXES, Policy, Run
 
@@ -122,18 +123,23 @@ def declared_vs_practised(
 ) -> DataFrame:
     """Each employee's declared sport beside the one they record most, with a verdict."""
     sport = fix_label(F.col("sport_type"), SPORT_LABEL_FIXES).alias("sport")
-    per_sport = once_each(activities, "employee_id", sport).groupBy("employee_id", "sport").count()
     declared, total = F.col("declared_sport"), F.col("n_activities")
     by_frequency = F.when(F.col("sport").isNotNull(), F.struct(-F.col("count"), "sport"))
-    practice = (
-        with_declared_sport(per_sport, sports)
-        .groupBy("employee_id")
-        .agg(
-            F.min(by_frequency).sport.alias("main_sport"),
-            F.sum("count").alias("n_activities"),
-            F.sum(F.when(F.col("sport") == declared, F.col("count"))).alias("n_in_declared"),
+
+    def summarize(recorded: DataFrame) -> DataFrame:
+        per_sport = recorded.distinct().groupBy("employee_id", "sport").count()
+        return (
+            with_declared_sport(per_sport, sports)
+            .groupBy("employee_id")
+            .agg(
+                F.min(by_frequency).sport.alias("main_sport"),
+                F.sum("count").alias("n_activities"),
+                F.sum(F.when(F.col("sport") == declared, F.col("count"))).alias("n_in_declared"),
+            )
         )
-    )
+
+    labelled = activities.select("activity_id", "employee_id", sport)
+    practice = key_by_key(labelled, "employee_id", summarize)
     verdict = (
         F.when(declared.isNull() & (total >= policy.min_activities), "missed_benefit")
         .when(declared.isNull(), "undeclared")

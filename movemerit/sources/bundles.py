@@ -6,6 +6,7 @@ appear at once on HDFS and local disks; the marker does so on object stores, whe
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Mapping
 from functools import partial
 from itertools import chain, count
@@ -17,6 +18,8 @@ from movemerit.session import side_by_side
 from movemerit.sources.csv_files import write_csv
 from movemerit.sources.folders import Folder
 
+log = logging.getLogger(__name__)
+
 _MARKER = "_COMPLETE"
 
 Format = Literal["parquet", "csv", "text"]
@@ -44,6 +47,7 @@ def publish_bundle(
     """
     for final in chain([name], (f"attempt{number}_{name}" for number in count(2))):
         if folder.holds(f"{final}/{_MARKER}"):
+            log.warning("%s was published before and is kept as it is", folder.child(final))
             return folder.child(final)
         if not folder.holds(final):
             break

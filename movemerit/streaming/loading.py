@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import timedelta
 from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -28,8 +31,19 @@ HR_QUARANTINE = LiveTable("live_hr_rows_quarantine", SCHEMAS["hr_rows"])
 
 
 def first_arrivals(activities: DataFrame, *columns: Column | str) -> DataFrame:
-    """Each activity the first time that it arrives, with its id and the given columns."""
-    return activities.select("activity_id", *columns).dropDuplicates(["activity_id"])
+    """Each activity the first time that it arrives, with its id and the given columns.
+
+    Streaming deduplication has no step before its shuffle, so a device that re-sends one activity
+    in a loop would flood one task. Copies that lie close together are therefore dropped first.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch["activity_id"], return_index=True)
+            yield batch.take(firsts)
+
+    rows = activities.select("activity_id", *columns)
+    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates(["activity_id"])
 
 
 def is_late() -> Column:

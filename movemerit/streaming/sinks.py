@@ -15,11 +15,13 @@ from movemerit.operators.keyed import conform
 from movemerit.operators.ordering import first_per_key
 from movemerit.sources.store import Store
 
+# Unless the session says otherwise: state on disk, and no compression of short-lived caches.
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_STATE_SETTINGS = {
+_STREAM_SETTINGS = {
     _STATE_PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
 _STARTING = threading.Lock()
 
@@ -87,7 +89,7 @@ def start(
         .trigger(**trigger)
         .foreachBatch(write_batch)
     )
-    with _STARTING, _state_on_disk(stream.sparkSession):
+    with _STARTING, _stream_settings(stream.sparkSession):
         return writer.start()
 
 
@@ -102,12 +104,12 @@ def reused(batch: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+def _stream_settings(spark: SparkSession) -> Iterator[None]:
     """A starting stream copies the session's settings, so they are changed only for that moment."""
-    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
+    unset = [key for key in _STREAM_SETTINGS if spark.conf.get(key, None) is None]
     try:
         for key in unset:
-            spark.conf.set(key, _STATE_SETTINGS[key])
+            spark.conf.set(key, _STREAM_SETTINGS[key])
         yield
     finally:
         for key in unset:

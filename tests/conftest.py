@@ -11,11 +11,16 @@ from movemerit.sources.store import Store
 from tests.awkward import awkward_tables
 from tests.builders import frame, write_tables
 
+# Tiny tables finish long before the optimising compiler would pay off.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark():
     settings = {
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": QUICK_JVM,
+        "spark.sql.ui.explainMode": "simple",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "Europe/Paris",
     }

@@ -1,6 +1,8 @@
-"""Writing small .xlsx files in the different ways that real programs do."""
+"""Writing small .xlsx files in the ways that real programs do, and a naive way to read them."""
 
+import html
 import io
+import re
 import zipfile
 from xml.sax.saxutils import escape
 
@@ -53,3 +55,21 @@ def workbook(rows, shared=True):
         book.writestr("xl/tab.xml", sheet(rows))
         book.writestr("xl/texts.xml", f"<sst {_MAIN}>{''.join(strings)}</sst>")
     return content.getvalue()
+
+
+def cells_by_pattern(content):
+    """The first tab as ``{row: {column letters: (text, is a number)}}``, without an XML parser."""
+    book = zipfile.ZipFile(io.BytesIO(content))
+    parts = {name: book.read(name).decode() for name in book.namelist()}
+
+    def text_of(xml):
+        return html.unescape("".join(re.findall(r"<[tv](?: [^>]*)?>([^<]*)<", xml)))
+
+    link = re.search(r'r:id="(\w+)"', parts["xl/workbook.xml"])[1]
+    path = re.search(rf'Id="{link}"[^>]*Target="(.*?)"', parts["xl/_rels/workbook.xml.rels"])[1]
+    shared = re.findall(r"(?s)<si>(.*?)</si>", parts.get("xl/sharedStrings.xml", ""))
+    rows = {}
+    for column, row, rest in re.findall(r'(?s)<c r="([A-Z]+)(\d+)"(.*?)</c>', parts[f"xl/{path}"]):
+        text = text_of(shared[int(text_of(rest))] if rest.startswith(' t="s"') else rest)
+        rows.setdefault(int(row), {})[column] = (text or None, not rest.startswith(" t="))
+    return rows

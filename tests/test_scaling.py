@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from movemerit.operators.components import lowest_connected
 from movemerit.operators.ordering import SplitWindow, first_per_key, numbered, top
-from movemerit.operators.skew import hot_rows, lookup
+from movemerit.operators.privacy import without
+from movemerit.operators.skew import hot_rows, key_by_key, lookup
 from movemerit.queries.catalog import QUERIES
+from movemerit.sources.scratch import checkpoint
 from tests.builders import by_key, in_any_order
 from tests.comparison import plan_of
 
@@ -40,6 +42,22 @@ def test_a_small_dimension_is_broadcast_and_not_salted(spark):
     assert "BroadcastHashJoin" in plan and "_salt" not in plan
 
 
+@pytest.mark.parametrize("key", ["key", "id"])
+def test_hot_and_ordinary_keys_add_up_to_the_plain_result(facts, key):
+    def work(rows):
+        return rows.groupBy(key, F.col("id") % 7).count().groupBy(key).agg(F.max("count"))
+
+    plain = work(facts.where(F.col(key).isNotNull()))
+    assert in_any_order(key_by_key(facts, key, work)) == in_any_order(plain)
+
+
+def test_erasing_spreads_a_hot_group_of_identical_rows(shuffling_spark):
+    rows = shuffling_spark.range(20_000, numPartitions=32)
+    copies = rows.select(F.lit("E1").alias("employee_id"))
+    people = shuffling_spark.range(9).select(F.col("id").cast("string").alias("employee_id"))
+    assert largest_share(without(checkpoint(copies), people)) < 0.5
+
+
 def test_even_keys_are_not_hot(shuffling_spark):
     assert hot_rows(shuffling_spark.range(20_000), "id") is None
 

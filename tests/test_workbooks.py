@@ -1,5 +1,8 @@
 """Spreadsheets round-trip into text rows, and bad files are reported one by one."""
 
+from datetime import date, timedelta
+from zipfile import BadZipFile
+
 import pytest
 
 from movemerit.plans.loading import load_workbooks
@@ -8,7 +11,8 @@ from movemerit.sources import workbooks
 from movemerit.sources.schemas import HR_HEADERS, SPORT_HEADERS
 from movemerit.sources.tables import Tables
 from tests.builders import by_key
-from tests.spreadsheets import workbook
+from tests.comparison import assert_same_rows
+from tests.spreadsheets import cells_by_pattern, workbook
 
 HR, SPORT = list(HR_HEADERS), list(SPORT_HEADERS)
 
@@ -66,9 +70,28 @@ def test_bad_files_are_reported_and_fail_no_other(table, new_store, caplog):
     assert "2 workbooks cannot be read" in caplog.text
 
 
-def test_rows_come_only_from_files_that_pass(spark, company_dir):
-    statuses = by_key(source_contract(spark, company_dir), "source_file", "status")
-    rows = ingest_workbooks(spark, company_dir).collect()
-    assert len(statuses) == Tables(spark, company_dir)["workbooks"].count()
-    assert {statuses[row.source_file] for row in rows} == {"ok", "warning"}
-    assert len({row[:2] for row in rows}) == len(rows)
+def test_a_whole_delivery_against_a_naive_reader(spark, company_dir):
+    def value(name, text=None, is_number=False):
+        is_day = is_number and name.endswith("_date")
+        return str(date(1899, 12, 30) + timedelta(int(text))) if is_day else text
+
+    found = ingest_workbooks(spark, company_dir)
+    rows, verdicts = [], []
+    for file in Tables(spark, company_dir)["workbooks"].collect():
+        required = SPORT_HEADERS if file.sheet_kind == "sport" else HR_HEADERS
+        try:
+            sheet = cells_by_pattern(file.file_bytes)
+        except BadZipFile:
+            verdicts.append((file.source_file, "unreadable", None, None))
+            continue
+        columns = {text: column for column, (text, _) in sheet.pop(1).items()}
+        missing, extra = sorted(required.keys() - columns), sorted(columns.keys() - required)
+        status = "rejected" if missing else "warning" if extra else "ok"
+        verdicts.append((file.source_file, status, "|".join(missing), "|".join(extra)))
+        for number, cells in {} if missing else sheet.items():
+            named = {name: cells.get(columns[header], ()) for header, name in required.items()}
+            values = [value(name, *named.get(name, ())) for name in found.columns[3:]]
+            if any(values):
+                rows.append((file.source_file, number, file.sheet_kind, *values))
+    assert_same_rows(found.collect(), rows)
+    assert_same_rows(source_contract(spark, company_dir).collect(), verdicts)
