@@ -1,31 +1,29 @@
-"""Groups of employees with a similar mix of sports."""
+"""Groups of employees with a similar mix of sports, by k-means.
+
+Most people have one main sport, so grouping by it is already close to the answer, and a few of
+Lloyd's steps finish the job. MLlib's k-means cannot be given that start: its random one finds
+looser groups, and other ones whenever the data is partitioned differently.
+"""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from movemerit.functions.numbers import constant_array
 from movemerit.operators.activities import once_each
-from movemerit.sources.scratch import checkpoint, materialize
+from movemerit.sources.scratch import materialize
 
-_MIN_PARTITIONS = 8
-_ROWS_PER_PARTITION = 500_000
+# The groups stand once at most this share of people is nearer to another group's centre.
+_MISPLACED_SHARE = 0.002
 
 
 def practice_segments(
     activities: DataFrame, employees: DataFrame, sports: Sequence[str], n_segments: int = 6
 ) -> DataFrame:
-    """Each active employee's ``segment``, by k-means on each sport's share of their activities.
-
-    ``squared_distance`` is measured to the mean of the segment's members. Seeding draws per
-    partition, so the profiles are laid out by id alone and any rerun finds the same segments.
-    """
+    """Each active employee's ``segment`` and ``squared_distance`` to its members' mean mix."""
     total = F.count("*")
     shares = (F.count_if(F.col("sport_type") == sport) / total for sport in sports)
     profiles = materialize(
@@ -34,23 +32,38 @@ def practice_segments(
         .agg(total.alias("n_activities"), F.array(*shares).cast("array<double>").alias("mix"))
         .join(employees, "employee_id", "left_semi")
     )
-    members = _assign(profiles, n_segments)
+    segment = _by_main_sport(profiles, n_segments)
+    while True:
+        members = profiles.withColumn("segment", segment)
+        distances = _squared_distances(_centres(members, len(sports), n_segments))
+        own = F.element_at("distances", F.col("segment"))
+        measured = members.withColumn("distances", distances)
+        is_misplaced = own > F.array_min("distances") + 1e-9
+        n_people, n_misplaced = measured.agg(F.count("*"), F.count_if(is_misplaced)).first()
+        if n_misplaced <= n_people * _MISPLACED_SHARE:
+            result = measured.withColumn("squared_distance", own)
+            return result.select("employee_id", "n_activities", "segment", "squared_distance")
+        segment = F.array_position(distances, F.array_min(distances)).cast("int")
+
+
+def _by_main_sport(profiles: DataFrame, n_segments: int) -> Column:
+    """A segment for each of the commonest main sports, and the last one for all others."""
+    main = F.array_position("mix", F.array_max("mix"))
+    commonest = profiles.groupBy(main.alias("main")).count().orderBy(F.desc("count"), "main")
+    leading = constant_array([row.main for row in commonest.take(n_segments - 1)], "bigint")
+    return F.coalesce(F.nullifzero(F.array_position(leading, main)), F.lit(n_segments)).cast("int")
 
-    # Decimal sums do not depend on the order in which tasks finish.
-    means = (F.avg(F.col("mix")[i].cast("decimal(16,15)")) for i in range(len(sports)))
+
+def _centres(members: DataFrame, n_sports: int, n_segments: int) -> list[list[float] | None]:
+    """Each segment's mean mix. Decimal sums do not depend on the order in which tasks finish."""
+    means = (F.avg(F.col("mix")[index].cast("decimal(16,15)")) for index in range(n_sports))
     found = dict(members.groupBy("segment").agg(F.array(*means).cast("array<double>")).collect())
-    centres = constant_array([found.get(i) for i in range(n_segments + 1)], "array<double>")
-    gaps = (F.col("mix")[i] - centres[F.col("segment")][i] for i in range(len(sports)))
-    distance = sum((gap * gap for gap in gaps), F.lit(0.0)).alias("squared_distance")
-    return members.select("employee_id", "n_activities", "segment", distance)
-
-
-def _assign(profiles: DataFrame, n_segments: int) -> DataFrame:
-    n_people, differ = profiles.agg(F.count("*"), F.min("mix") != F.max("mix")).first()
-    if not differ:
-        return profiles.withColumn("segment", F.lit(1))
-    n_partitions = max(_MIN_PARTITIONS, math.ceil(n_people / _ROWS_PER_PARTITION))
-    laid_out = profiles.repartition(n_partitions, "employee_id").sortWithinPartitions("employee_id")
-    points = checkpoint(laid_out).withColumn("features", array_to_vector(F.col("mix")))
-    model = KMeans(k=n_segments, seed=1, maxIter=100, tol=1e-3).fit(points)
-    return model.transform(points).withColumn("segment", F.col("prediction") + 1)
+    return [found.get(segment) for segment in range(1, n_segments + 1)]
+
+
+def _squared_distances(centres: list[list[float] | None]) -> Column:
+    def to(centre: Column) -> Column:
+        gaps = F.zip_with("mix", centre, lambda own, mean: own - mean)
+        return F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap)
+
+    return F.transform(constant_array(centres, "array<double>"), to)
