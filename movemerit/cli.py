@@ -166,6 +166,7 @@ class Commands:
             resolver=self._resolver(),
             sender=self.options.send_with,
             report_format=self.options.report_format,
+            forgets_leavers=self.options.forget_leavers,
         )
 
     def _resolver(self) -> Resolver | None:
@@ -242,6 +243,7 @@ def _add_shared_options(parser: argparse.ArgumentParser, required: Sequence[str]
         parser.add_argument(f"--{name}", required=name in required, help=meaning)
     parser.add_argument("--at", type=datetime.fromisoformat, help="the present; by default now")
     parser.add_argument("--report-format", choices=("parquet", "csv"), default="parquet")
+    parser.add_argument("--forget-leavers", action="store_true", help="erase their earlier rewards")
     for name in ("--send-with", "--geocode-with"):
         parser.add_argument(name, type=resolve_name, metavar="MODULE:FUNCTION")
 

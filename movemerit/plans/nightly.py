@@ -13,6 +13,7 @@ from movemerit.operators.geocoding import Resolver
 from movemerit.operators.rewards import of_run
 from movemerit.plans import commutes, loading, notifying, publishing, quality, rewards, runs
 from movemerit.plans.notifying import Sender
+from movemerit.plans.personal_data import forget_leavers
 from movemerit.policy import Run
 from movemerit.sources import workbooks
 from movemerit.sources.bundles import Format
@@ -35,6 +36,8 @@ class NightlyJob:
 
     ``deliveries`` holds hr_rows, sport_rows and activities. With a ``workbook_folder``, the first
     two are read from its spreadsheets. Reports and audit records go under ``output_folder``.
+    ``forgets_leavers`` also erases the reward history of people who have left. That rewrites all
+    earlier runs, and happens only past the gate, so that a blocked delivery erases nothing.
     """
 
     deliveries: Tables
@@ -45,6 +48,7 @@ class NightlyJob:
     resolver: Resolver | None = None
     sender: Sender | None = None
     report_format: Format = "parquet"
+    forgets_leavers: bool = False
     started: float = field(default_factory=time.monotonic)
 
     @property
@@ -90,7 +94,7 @@ class NightlyJob:
             "activities": lambda: loading.load_activities(store, self.deliveries["activities"]),
             "commutes": lambda: commutes.validate_commutes(store, run.policy, self.resolver),
             "quality": lambda: quality.score_run(store, run),
-            "rewards": lambda: rewards.compute_rewards(store, run, has_repeats=False),
+            "rewards": self._reward,
             "report": lambda: publishing.publish_report(
                 store, run, self.report_folder, self.report_format, has_repeats=False
             ),
@@ -107,6 +111,11 @@ class NightlyJob:
             hr_rows, sport_rows = map(self.deliveries.as_delivered, ("hr_rows", "sport_rows"))
         loading.load_roster(self.store, hr_rows, sport_rows, self.run.at)
 
+    def _reward(self) -> None:
+        if self.forgets_leavers:
+            forget_leavers(self.store)
+        rewards.compute_rewards(self.store, self.run, has_repeats=False)
+
     def _finalize(self) -> None:
         run_id = self.run.run_id
         runs.finalize(self.store, run_id, time.monotonic() - self.started)

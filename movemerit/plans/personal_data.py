@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from movemerit.operators import privacy
 from movemerit.operators.cleaning import with_postal_code
 from movemerit.operators.commutes import COMMUTE_COLUMNS
+from movemerit.operators.constraints import orphans
 from movemerit.operators.geocoding import Resolver
-from movemerit.operators.keyed import update_by_key
+from movemerit.operators.keyed import stacked, update_by_key
 from movemerit.operators.skew import measured
 from movemerit.plans.commutes import validate_commutes
 from movemerit.policy import Policy
@@ -77,3 +78,15 @@ def drop_leavers(store: Store, hr_rows: DataFrame) -> DataFrame:
     removed = materialize(tallied)
     erase(store, removed)
     return removed
+
+
+def forget_leavers(store: Store) -> None:
+    """After a full load, remove from all earlier runs everyone whom the delivery did not name.
+
+    People whose row was merely rejected keep their history.
+    """
+    delivered = stacked(store.read(name) for name in ("employees", "employees_quarantine"))
+    history = store.read("rewards")
+    leavers = materialize(orphans(history, delivered))
+    if not leavers.isEmpty():
+        store.replace("rewards", privacy.without(history, leavers))

@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 
 from movemerit.cli import EXIT_BLOCKED, main
+from movemerit.plans.rewards import snapshot_of
 from movemerit.policy import CAR, WALK
 from movemerit.sources.schemas import HR_HEADERS, SPORT_HEADERS
 from tests.builders import HOME, NOW, RUN, by_key, write_tables
@@ -96,6 +97,20 @@ def test_a_blocked_run_is_loaded_and_logged_but_nothing_more(cli, new_store, tmp
     assert rewards_in(store) == REWARDS
 
 
+def test_leavers_are_forgotten_only_past_the_gate(cli, new_store, table):
+    store = new_store()
+    store.replace("rewards", table("rewards", {"employee_id": "both"}, {"employee_id": "leaver"}))
+
+    def earlier_run():
+        return {row.employee_id for row in snapshot_of(store, "20260101020000").collect()}
+
+    options = ("--forget-leavers", "--stop-after=rewards")
+    assert cli("run", *options, "--quality-threshold=96") == EXIT_BLOCKED
+    assert earlier_run() == {"both", "leaver"}
+    assert cli("run", *options) == 0
+    assert earlier_run() == {"both"}
+
+
 def test_the_roster_can_come_from_a_folder_of_workbooks(cli, new_store, tmp_path):
     person = [7, "Essai", "Camille", 33010, 43831, HOME, "CDI", "Commerce", 41250.5, WALK]
     (tmp_path / "inbox/site").mkdir(parents=True)
