@@ -9,14 +9,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from movemerit.functions.benefits import earns_wellness
 from movemerit.functions.numbers import is_true, zero_if_none
 from movemerit.functions.text import empty_if_none, fix_label
 from movemerit.operators.activities import implausibility, once_each, speed, with_catalog
 from movemerit.operators.cleaning import with_declared_sport
 from movemerit.operators.skew import broadcast_if_tiny, lookup, measured
-from movemerit.policy import SPORT_LABEL_FIXES
+from movemerit.policy import SPORT_LABEL_FIXES, Policy
 from movemerit.sources.scratch import materialize
 
+# The surprise of one trait that is five deviations off its habit.
+SUSPICIOUS_FROM = 12.5
+
 # Everybody's habit, and a declared sport, each weigh as much as this many of one's own activities.
 _PRIOR_WEIGHT = 3.0
 
@@ -24,11 +28,14 @@ _PRIOR_WEIGHT = 3.0
 _LEAST_VARIANCE = {"duration": 0.05**2, "speed": 0.03**2, "hour": 1.0}
 
 
-def score_activities(activities: DataFrame, sports: DataFrame, catalog: DataFrame) -> DataFrame:
+def score_activities(
+    activities: DataFrame, sports: DataFrame, catalog: DataFrame, policy: Policy = Policy()
+) -> DataFrame:
     """Each activity with an employee once: its ``surprise`` and the ``main_reason`` for it.
 
     Surprise is a negative log likelihood. A trait three deviations off its habit adds 4.5, and so
-    does a sport that the author has a one in ninety chance of recording.
+    does a sport that the author has a one in ninety chance of recording. ``spare_activities`` says
+    how many the author could lose and keep their wellness days; it is null if they get none.
     """
     owned = activities.where(F.col("employee_id").isNotNull())
     observed = materialize(_traits(owned, catalog))
@@ -59,13 +66,16 @@ def score_activities(activities: DataFrame, sports: DataFrame, catalog: DataFram
             for reason, part in reasons.items()
         )
     )
+    surprise, n_activities = F.round(sum(map(F.col, reasons.values())), 6), F.col("n_activities")
+    qualifies = earns_wellness(F.col("declared_sport"), n_activities, policy.min_activities)
     return judged.select(
         "activity_id",
         "employee_id",
         "sport_type",
-        "n_activities",
-        F.round(sum(map(F.col, reasons.values())), 6).alias("surprise"),
+        surprise.alias("surprise"),
+        (surprise >= SUSPICIOUS_FROM).alias("suspicious"),
         worst.reason.alias("main_reason"),
+        F.when(qualifies, n_activities - policy.min_activities).alias("spare_activities"),
     )
 
 

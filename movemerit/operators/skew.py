@@ -54,11 +54,9 @@ def key_by_key(
 
     Ordinary keys are shuffled once, and the whole chain then stays inside their task. Hot keys go
     apart, so that each step pre-aggregates and shuffles by its own finer columns; ``hot_work``
-    replaces ``work`` for them. A small table is not worth sampling and is all treated as hot.
+    replaces ``work`` for them.
     """
     keyed, hot_work = rows.where(F.col(key).isNotNull()), hot_work or work
-    if fits_broadcast(keyed):
-        return hot_work(keyed)
     hot = hot_rows(keyed, key)
     if hot is None:
         return work(keyed.repartition(key))

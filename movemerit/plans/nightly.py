@@ -6,9 +6,12 @@ import logging
 import time
 from collections.abc import Callable
 from dataclasses import dataclass, field, replace
-from datetime import datetime
 from urllib.parse import quote
 
+from pyspark.sql import Row
+from pyspark.sql import functions as F
+
+from movemerit.functions.dates import moment
 from movemerit.operators.geocoding import Resolver
 from movemerit.operators.rewards import of_run
 from movemerit.plans import commutes, loading, notifying, publishing, quality, rewards, runs
@@ -67,25 +70,31 @@ class NightlyJob:
         A run that is already in the log was loaded, geocoded and scored. It resumes at the gate,
         under its logged time, and so arrives at the same outputs under the same names.
         """
-        job, stages = self, STAGES[: STAGES.index(stop_after) + 1]
-        if entry := quality.logged_entry(self.store, self.run.run_id):
+        stages = STAGES[: STAGES.index(stop_after) + 1]
+        entry = quality.logged_entry(self.store, self.run.run_id)
+        if entry:
             log.info("run %s was scored before; resuming at the gate", self.run.run_id)
-            quality.apply_gate(self.run, entry.dq_score)
-            job, stages = self._as_of(entry.run_date), stages[len(BEFORE_GATE) :]
+            self._require_passed(entry)
+            stages = stages[len(BEFORE_GATE) :]
         for stage in stages:
-            job._action(stage)()
+            self._as_logged(entry)._action(stage)()
 
     def execute_stage(self, stage: str) -> None:
         """Run one stage. Those after the gate refuse a run that has not passed it."""
-        job = self
+        entry = quality.logged_entry(self.store, self.run.run_id)
         if stage in AFTER_GATE:
-            entry = quality.logged_entry(self.store, self.run.run_id)
-            quality.apply_gate(self.run, entry.dq_score if entry else None)
-            job = self._as_of(entry.run_date)
-        job._action(stage)()
-
-    def _as_of(self, at: datetime) -> NightlyJob:
-        return replace(self, run=replace(self.run, at=at))
+            self._require_passed(entry)
+        self._as_logged(entry)._action(stage)()
+
+    def _require_passed(self, entry: Row | None) -> None:
+        """A logged score vouches only for the tables as they were then."""
+        quality.apply_gate(self.run, entry.dq_score if entry else None)
+        newer = self.store.read("employees").where(F.col("loaded_at") > moment(entry.run_date))
+        if not newer.isEmpty():
+            raise quality.RunBlocked(f"the roster was loaded again after run {entry.run_id}")
+
+    def _as_logged(self, entry: Row | None) -> NightlyJob:
+        return replace(self, run=replace(self.run, at=entry.run_date)) if entry else self
 
     def _action(self, stage: str) -> Callable[[], object]:
         store, run = self.store, self.run

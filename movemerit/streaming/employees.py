@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from movemerit.functions.dates import span
+from movemerit.functions.dates import moment, span
 from movemerit.functions.numbers import positive_part
 from movemerit.operators.cleaning import sport_declarers
 from movemerit.operators.keyed import stacked
@@ -136,13 +136,18 @@ def group_sessions(
 
 
 def _within_reach(changes: DataFrame, spans: DataFrame, gap: timedelta) -> DataFrame:
-    """The stored sessions that lie among, or next to, their employee's new spans."""
+    """The stored sessions that lie among, or next to, their employee's new spans.
+
+    A session's end never moves back, so filtering before ``current`` hides no newer version.
+    """
     reach = spans.groupBy("employee_id").agg(
         (F.min("start") - span(gap)).alias("since"), (F.max("end") + span(gap)).alias("until")
     )
-    theirs = lookup(changes, reach, "employee_id", "inner", spread_by=["start"])
-    near = (F.col("start") <= F.col("until")) & (F.col("end") >= F.col("since"))
-    return SESSIONS.current(theirs).where(near).drop("since", "until")
+    (earliest,) = spans.agg(F.min("start")).first()
+    recent = changes.where(F.col("end") >= moment(earliest - gap)) if earliest else changes
+    theirs = lookup(recent, reach, "employee_id", "inner", spread_by=["start"])
+    near = theirs.where((F.col("start") <= F.col("until")) & (F.col("end") >= F.col("since")))
+    return SESSIONS.current(near.drop("since", "until"))
 
 
 def _owned(activities: DataFrame) -> DataFrame:

@@ -164,6 +164,8 @@ def test_made_up_recordings_surprise_more_than_personal_quirks(table):
     ranked = scores.orderBy(F.desc("surprise")).collect()
     assert len(ranked) == len(fakes) + len(genuine)
     assert [row.main_reason for row in sorted(ranked[:4])] == list(fakes)
+    suspects = {row.employee_id: row.spare_activities for row in ranked if row.suspicious}
+    assert suspects["E1"] == 0 and suspects.keys() <= {"E1", "E2", "E3", "E4"}
 
 
 def test_every_activity_with_an_author_gets_a_finite_score(spark, awkward_dir):

@@ -97,6 +97,12 @@ def test_a_blocked_run_is_loaded_and_logged_but_nothing_more(cli, new_store, tmp
     assert rewards_in(store) == REWARDS
 
 
+def test_a_passed_run_cannot_pay_on_a_later_delivery(cli):
+    assert cli("run", "--stop-after=quality") == 0
+    assert cli("stage", "roster", "--run-id=next night", "--at=2026-03-01") == 0
+    assert cli("run") == cli("stage", "rewards") == EXIT_BLOCKED
+
+
 def test_leavers_are_forgotten_only_past_the_gate(cli, new_store, table):
     store = new_store()
     store.replace("rewards", table("rewards", {"employee_id": "both"}, {"employee_id": "leaver"}))
@@ -125,6 +131,32 @@ def test_the_roster_can_come_from_a_folder_of_workbooks(cli, new_store, tmp_path
     assert new_store().read("employee_sports").first().declared_sport == "Running"
 
 
+def test_maintenance_commands_on_adopted_tables(spark, new_store, awkward_dir, tmp_path, capsys):
+    folders = {"inputs": awkward_dir, "adopt": awkward_dir, "store": tmp_path / "store"}
+    shared = [f"--{name}={path}" for name, path in {**folders, "output": tmp_path}.items()]
+    commands = [
+        ["merge-employees"],
+        ["rectify"],
+        ["drop-leavers"],
+        ["record-runs"],
+        ["purge", "--years=1", f"--at={NOW}"],
+        ["publish-report", "--run-id=007", "--report-format=csv"],
+        ["publish-tiers"],
+        ["export"],
+        ["stream", "progress", "--min-activities=2"],
+        ["query", "run_kpis", f"--save={tmp_path}/kpis"],
+        ["superseded"],
+    ]
+    assert [main([*command, *shared], spark) for command in commands] == [0] * len(commands)
+
+    outputs = {"store", "audit", "reports", "tiers", "exports", "kpis"}
+    assert {each.name for each in tmp_path.iterdir()} == outputs
+    assert len({each.parent for each in tmp_path.glob("reports/*/*/*.csv")}) == 8
+    assert new_store().read("run_log").where("run_date < '2025-02-28'").isEmpty()
+    assert new_store().read("wellness_progress").where("n_missing > 1").isEmpty()
+    assert f"{tmp_path}/store/employees/000001-whole" in capsys.readouterr().out
+
+
 def test_a_crash_is_not_mistaken_for_a_block(cli, tmp_path):
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         cli("run", f"--inputs={tmp_path}/missing")
