@@ -32,7 +32,9 @@ def match_addresses(employees: DataFrame, gazetteer: DataFrame) -> DataFrame:
         .join(gazetteer, "address", "left_anti")
         .select("*", plain)
     )
-    sought = _blocks(unlisted.select("plain").distinct(), surpluses=[-1, 0, 1])
+    # Spark's size estimates ignore ``explode``. Exploded rows are therefore written down or joined
+    # by merging, and never broadcast on a guess.
+    sought = materialize(_blocks(unlisted.select("plain").distinct(), surpluses=[-1, 0, 1]))
     listed = materialize(_sharing_a_block(_blocks(gazetteer.select("address", plain), [0]), sought))
 
     at, surplus = F.col("at"), F.col("surplus")
@@ -45,7 +47,7 @@ def match_addresses(employees: DataFrame, gazetteer: DataFrame) -> DataFrame:
     lowest = offered.groupBy("key").agg(F.min("address").alias("matched_address"))
     exact = listed.groupBy("plain").agg(F.min("address").alias("matched_address"))
     candidates = exact.withColumn("n_edits", F.lit(0)).union(
-        repaired.join(lowest, "key").select("plain", "matched_address", F.lit(1))
+        repaired.join(lowest.hint("merge"), "key").select("plain", "matched_address", F.lit(1))
     )
     nearest = F.min(F.struct("n_edits", "matched_address")).alias("nearest")
     return unlisted.join(candidates.groupBy("plain").agg(nearest), "plain", "left").select(

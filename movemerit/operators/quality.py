@@ -81,7 +81,8 @@ class QualityReport:
         ]
         summary = {"total": self.rules_total, "passed": self.rules_passed}
         verdict = {"score": self.score, "blocking": self.blocking}
-        return json.dumps({**verdict, "checks": checks, "ge_summary": summary})
+        report = {**verdict, "checks": checks, "ge_summary": summary}
+        return json.dumps(report, ensure_ascii=False, separators=(",", ":"))
 
 
 def count_findings(

@@ -143,7 +143,7 @@ def _nearest(places: DataFrame, nodes: DataFrame, *columns: str) -> DataFrame:
     return (
         on_earth.select("place", "place.transport_mode")
         .withColumn("square", F.explode(F.array(*around)))
-        .join(squared, ["transport_mode", "square"])
+        .join(squared.hint("merge"), ["transport_mode", "square"])
         .groupBy("place")
         .agg(F.min(F.struct(link_km, *columns)).alias("nearest"))
         .select("place", "nearest.*")

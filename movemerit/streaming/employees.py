@@ -66,7 +66,7 @@ def track_progress(
     """Keep ``PROGRESS``: each declarer's way to the activity minimum of a calendar year.
 
     A row keeps no more of its earliest starts than the minimum, which is all that a late upload
-    needs to move the day of qualification.
+    needs to move the day of qualification. Activities count from the moment a sport is declared.
     """
     key, minimum = list(PROGRESS.key), max(policy.min_activities, 1)
 

@@ -1,6 +1,5 @@
 """Comparing a DataFrame with what DuckDB makes of a SQL statement over the same files."""
 
-import json
 import re
 from pathlib import Path
 
@@ -34,8 +33,8 @@ def assert_matches_sql(result, sql, folder):
 
 
 def assert_same_rows(actual, expected, ordered=False):
-    """Rows are equal but for the last digits of doubles and the layout of JSON text."""
-    actual, expected = ([tuple(map(_plain, row)) for row in rows] for rows in (actual, expected))
+    """Rows are equal but for the last digits of doubles."""
+    actual, expected = list(map(tuple, actual)), list(map(tuple, expected))
     if not ordered:
         actual.sort(key=_sort_key)
         expected.sort(key=_sort_key)
@@ -52,14 +51,5 @@ def plan_of(result):
     return utilities.explainString(result._jdf.queryExecution(), "formatted")
 
 
-def _plain(value):
-    if isinstance(value, str) and value.startswith("{"):
-        try:
-            return json.dumps(json.loads(value), sort_keys=True)
-        except ValueError:
-            return value
-    return value
-
-
 def _sort_key(row):
     return [(value is None, str(value)) for value in row if not isinstance(value, float)]

@@ -69,6 +69,16 @@ def test_row_numbers_run_on_across_partitions(facts):
     assert largest_share(ranked) < 0.4
 
 
+def test_row_numbers_survive_the_loss_of_everything_that_executors_hold(spark, facts):
+    ranked = numbered(facts.repartition(7), F.desc("key"), "id")
+    before = ranked.collect()
+    executor = spark._jsc.sc().env()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    for cached in spark._jsc.getPersistentRDDs().values():
+        cached.unpersist(True)
+    assert ranked.where("row_no > 0").collect() == before
+
+
 def test_top_ranks_its_rows(facts):
     assert by_key(top(facts, 3, F.desc("id")), "seq", "id") == {1: 19_999, 2: 19_998, 3: 19_997}
 
