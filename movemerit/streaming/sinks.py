@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -23,6 +23,7 @@ _STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
+_ADAPTIVE = "spark.sql.adaptive.enabled"
 _STARTING = threading.Lock()
 
 
@@ -82,15 +83,26 @@ def start(
     With an ``interval`` such as ``"1 minute"`` it runs until stopped. Without one it handles what
     has arrived and ends, which suits a scheduler.
     """
+    spark = stream.sparkSession
+    adaptive = {_ADAPTIVE: spark.conf.get(_ADAPTIVE)}
+
+    def write_adaptively(batch: DataFrame, batch_id: int) -> None:
+        # Stateful streams switch adaptive execution off, but their part is planned by now.
+        with _configured(batch.sparkSession, adaptive):
+            write_batch(batch, batch_id)
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", store.folder.child(f"_progress/{name}"))
         .trigger(**trigger)
-        .foreachBatch(write_batch)
+        .foreachBatch(write_adaptively)
     )
-    with _STARTING, _stream_settings(stream.sparkSession):
-        return writer.start()
+    # A starting stream copies the session's settings, so they are changed only for that moment.
+    with _STARTING:
+        settings = {key: spark.conf.get(key, default) for key, default in _STREAM_SETTINGS.items()}
+        with _configured(spark, settings):
+            return writer.start()
 
 
 @contextmanager
@@ -104,13 +116,15 @@ def reused(batch: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def _stream_settings(spark: SparkSession) -> Iterator[None]:
-    """A starting stream copies the session's settings, so they are changed only for that moment."""
-    unset = [key for key in _STREAM_SETTINGS if spark.conf.get(key, None) is None]
+def _configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    earlier = {key: spark.conf.get(key, None) for key in settings}
     try:
-        for key in unset:
-            spark.conf.set(key, _STREAM_SETTINGS[key])
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

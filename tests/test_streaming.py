@@ -83,7 +83,9 @@ def test_a_late_recording_joins_two_sessions(spark, new_store, tmp_path):
 
 def test_hr_rows_without_an_id_are_quarantined(spark, new_store, awkward_dir):
     tables, store = Tables(spark, awkward_dir), new_store()
+    settings = spark.conf.getAll
     quarantine_hr_rows(tables.stream("hr_rows"), store).awaitTermination()
+    assert spark.conf.getAll == settings
     nameless = tables["hr_rows"].where("id_salarie IS NULL")
     assert HR_QUARANTINE.read(store).collect() == nameless.collect() != []
 
