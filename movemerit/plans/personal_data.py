@@ -55,19 +55,22 @@ def erase(store: Store, people: DataFrame) -> None:
     """Remove the people from every stored table that has an ``employee_id``.
 
     That includes quarantines and outboxes. The roster goes last, so after a stop it still shows
-    who has to go, and running again finishes the job.
+    who has to go. Running again finishes the job, and rewrites no table that is already clean.
     """
     ids = measured(people.select("employee_id"))
-    tables = {name: store.read(name) for name in store.names()}
-    rewrites = {
-        name: partial(store.replace, name, privacy.without(rows, ids))
-        for name, rows in tables.items()
-        if "employee_id" in rows.columns
-    }
-    rewrite_roster = rewrites.pop("employees", None)
+
+    def clear(table: str) -> None:
+        rows = store.read(table)
+        if "employee_id" not in rows.columns:
+            return
+        if not privacy.rows_of(rows.select("employee_id"), ids).isEmpty():
+            store.replace(table, privacy.without(rows, ids))
+
+    rewrites = {table: partial(clear, table) for table in store.names()}
+    clear_roster = rewrites.pop("employees", None)
     side_by_side(store.spark, rewrites)
-    if rewrite_roster:
-        rewrite_roster()
+    if clear_roster:
+        clear_roster()
 
 
 def drop_leavers(store: Store, hr_rows: DataFrame) -> DataFrame:

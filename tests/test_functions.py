@@ -1,4 +1,4 @@
-"""Column expressions on literal cases, and against plain Python over whole ranges."""
+"""Column expressions on made-up cases, and against plain Python over whole ranges."""
 
 import hashlib
 import math

@@ -64,6 +64,7 @@ def test_a_stopped_erasure_is_completed_by_running_it_again(store, table, monkey
     assert by_key(removed, "employee_id", "n_activity_rows", "n_reward_rows") == {"E1": (0, 1)}
     for name in PERSONAL_TABLES:
         assert [row.employee_id for row in store.read(name).collect()] == ["E2"]
+    assert store.superseded() == []
 
 
 def test_a_published_report_reads_back_unchanged(spark, new_store, awkward_dir, tmp_path):
