@@ -24,37 +24,38 @@ def match_addresses(employees: DataFrame, gazetteer: DataFrame) -> DataFrame:
 
     Only lower-case letters and digits are compared. Ties go to the lowest listed address.
     """
-    plain = letters_and_digits(F.col("address")).alias("plain")
     unlisted = materialize(
         employees.where(F.col("address").isNotNull())
         .groupBy("address")
         .agg(F.count("*").alias("n_employees"))
         .join(gazetteer, "address", "left_anti")
-        .select("*", plain)
+        .transform(_with_plain_text)
     )
     # Spark's size estimates ignore ``explode``. Exploded rows are therefore written down or joined
     # by merging, and never broadcast on a guess.
-    sought = materialize(_blocks(unlisted.select("plain").distinct(), surpluses=[-1, 0, 1]))
-    listed = materialize(_sharing_a_block(_blocks(gazetteer.select("address", plain), [0]), sought))
-
-    at, surplus = F.col("at"), F.col("surplus")
-    masked = F.when(at <= F.col("width"), F.overlay("piece", F.lit(_ANY), at))
-    offered = _variants(listed, masked.otherwise(F.col("piece")))
-    # A surplus letter is dropped, a missing one is left open, and otherwise one is masked.
-    filler, dropped = F.when(surplus > 0, "").otherwise(_ANY), (surplus >= 0).cast("int")
-    repaired = _variants(_sharing_a_block(sought, listed), F.overlay("piece", filler, at, dropped))
-
-    lowest = offered.groupBy("key").agg(F.min("address").alias("matched_address"))
-    exact = listed.groupBy("plain").agg(F.min("address").alias("matched_address"))
-    candidates = exact.withColumn("n_edits", F.lit(0)).union(
-        repaired.join(lowest.hint("merge"), "key").select("plain", "matched_address", F.lit(1))
+    typed = unlisted.select("plain", "text_id").distinct()
+    sought = materialize(_blocks(typed, surpluses=[-1, 0, 1]))
+    register = _with_plain_text(gazetteer.select("address"))
+    listed = materialize(_sharing_a_block(_blocks(register, surpluses=[0]), sought))
+
+    spellings = listed.groupBy("text_id").agg(F.min("address").alias("matched_address"))
+    near = _one_edit_apart(_sharing_a_block(sought, listed), listed).join(
+        spellings.withColumnRenamed("text_id", "listed_id"), "listed_id"
+    )
+    candidates = spellings.withColumn("n_edits", F.lit(0)).union(
+        near.select("text_id", "matched_address", F.lit(1))
     )
     nearest = F.min(F.struct("n_edits", "matched_address")).alias("nearest")
-    return unlisted.join(candidates.groupBy("plain").agg(nearest), "plain", "left").select(
+    return unlisted.join(candidates.groupBy("text_id").agg(nearest), "text_id", "left").select(
         "address", "n_employees", "nearest.matched_address", "nearest.n_edits"
     )
 
 
+def _with_plain_text(addresses: DataFrame) -> DataFrame:
+    plain = addresses.withColumn("plain", letters_and_digits(F.col("address")))
+    return plain.withColumn("text_id", _digest(F.col("plain")))
+
+
 def _blocks(texts: DataFrame, surpluses: list[int]) -> DataFrame:
     """A row per piece of each plain text, cut as a listed text ``surplus`` letters shorter is."""
     plain, surplus, number = F.col("plain"), F.col("surplus"), F.col("number")
@@ -82,8 +83,28 @@ def _sharing_a_block(blocks: DataFrame, others: DataFrame) -> DataFrame:
     return lookup(blocks, wanted, "block", "left_semi", spread_by=blocks.columns)
 
 
+def _one_edit_apart(sought: DataFrame, listed: DataFrame) -> DataFrame:
+    """Pairs of text_id and listed_id. A key leaves one position open, so at most 36 texts fit."""
+    at, surplus = F.col("at"), F.col("surplus")
+    masked = F.when(at <= F.col("width"), F.overlay("piece", F.lit(_ANY), at))
+    offered = _variants(listed, masked.otherwise(F.col("piece"))).toDF("listed_id", "key")
+    # A surplus letter is dropped, a missing one is left open, and otherwise one is masked.
+    filler, dropped = F.when(surplus > 0, "").otherwise(_ANY), (surplus >= 0).cast("int")
+    repaired = _variants(sought, F.overlay("piece", filler, at, dropped))
+    return repaired.join(offered.hint("merge"), "key").drop("key").distinct()
+
+
 def _variants(blocks: DataFrame, variant: Column) -> DataFrame:
-    """A ``key`` per position of each piece: a 128-bit digest, however long the address is."""
-    positions = F.explode(F.sequence(F.lit(1), F.col("width") + 1))
-    digested = blocks.withColumn("around", F.md5("around")).withColumn("at", positions)
-    return digested.withColumn("key", F.unhex(F.md5(F.concat("around", variant))))
+    """text_id and a ``key`` for each position of each piece."""
+    around = F.md5("around").alias("around")
+    return (
+        blocks.select("text_id", around, "piece", "width", "surplus")
+        .distinct()
+        .withColumn("at", F.explode(F.sequence(F.lit(1), F.col("width") + 1)))
+        .select("text_id", _digest(F.concat("around", variant)).alias("key"))
+    )
+
+
+def _digest(text: Column) -> Column:
+    """128 bits in place of a text, so that exploded rows stay small however long it is."""
+    return F.unhex(F.md5(text))

@@ -63,7 +63,8 @@ def erase(store: Store, people: DataFrame) -> None:
         rows = store.read(table)
         if "employee_id" not in rows.columns:
             return
-        if not privacy.rows_of(rows.select("employee_id"), ids).isEmpty():
+        held = rows.select("employee_id").distinct().join(ids, "employee_id", "left_semi")
+        if not held.isEmpty():
             store.replace(table, privacy.without(rows, ids))
 
     rewrites = {table: partial(clear, table) for table in store.names()}

@@ -99,6 +99,14 @@ def test_no_typo_is_missed_anywhere_in_an_address(table):
     assert by_key(matches, "address", "matched_address") == expected
 
 
+def test_a_very_long_address_is_compared_whole(table):
+    long = "".join(random.Random(1).choices("abc", k=40_000))
+    typed = {"one typo": f"{long[:-9]}z{long[-8:]}", "two typos": f"z{long}z"}
+    employees = table("employees", *({"address": text} for text in typed.values()))
+    matches = match_addresses(employees, table("gazetteer", {"address": long}))
+    assert by_key(matches, "address", "n_edits") == {typed["one typo"]: 1, typed["two typos"]: None}
+
+
 def test_an_exact_match_beats_lower_addresses_one_edit_away(table):
     register = table("gazetteer", *({"address": text} for text in ("ab", "ba", "bb", "b-b")))
     matches = match_addresses(table("employees", {"address": "B.B"}), register)
