@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from movemerit.sources.scratch import materialize
 
-_SAMPLED_SHARE = 0.01
-_MAX_HOT_KEYS = 1000
+SAMPLED_SHARE = 0.01
+
 _SALTS_PER_PARTITION = 4
 _TINY_BYTES = 1 << 20
 _SALT = "_salt"
@@ -68,14 +68,22 @@ def hot_rows(rows: DataFrame, key: str) -> Column | None:
 
     It comes from a sample, and only steers where rows go: no result depends on it.
     """
-    digest = F.xxhash64(key)
-    sample = rows.select(digest.alias("digest")).sample(_SAMPLED_SHARE, seed=0)
-    largest = sample.rollup("digest").count().orderBy(F.desc("count")).take(_MAX_HOT_KEYS + 1)
+    return hot_rows_in_sample(rows.select(key).sample(SAMPLED_SHARE, seed=0), key)
+
+
+def hot_rows_in_sample(sample: DataFrame, key: str) -> Column | None:
+    """``hot_rows`` from a sample that the caller has drawn.
+
+    At most two keys per shuffle partition can be that large, so all of them are fetched.
+    """
+    most = 2 * shuffle_partitions(sample)
+    digests = sample.select(F.xxhash64(key).alias("digest"))
+    largest = digests.rollup("digest").count().orderBy(F.desc("count")).take(most + 1)
     if not largest:
         return None
-    enough = max(largest[0]["count"] / (2 * shuffle_partitions(rows)), 2)
-    hot = [row.digest for row in largest if row.digest is not None and row["count"] >= enough]
-    return digest.isin(hot) if hot else None
+    enough = max(largest[0]["count"] / most, 2)
+    hot = [f"{row.digest}L" for row in largest if row.digest is not None and row["count"] >= enough]
+    return F.expr(f"xxhash64(`{key}`) IN ({', '.join(hot)})") if hot else None
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

@@ -43,10 +43,14 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Create a small text file that readers see either whole or not at all."""
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Create a small file that readers see either whole or not at all."""
         draft = f"{name}.{uuid.uuid4().hex}"
         stream = self._fs.create(self._locate(draft), False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         self.rename(draft, name)
