@@ -1,7 +1,7 @@
 """Tokenizing each distinct piece of text once.
 
-Most tokenizers never look across the point where a word is followed by white space. Cutting there
-turns a corpus into pieces that mostly repeat, and whose ids can be remembered and gathered.
+Most tokenizers never look across the end of a word. Cutting there turns a corpus into pieces that
+mostly repeat, and whose ids can be remembered and gathered.
 """
 
 from __future__ import annotations
@@ -17,9 +17,9 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-_REMEMBERED_PIECES = 500_000
+_REMEMBERED_PIECES = 600_000
 _REMEMBERED_LENGTH = 40
-_PROBE = "It's 12 345.\n\nEnd:\r\n  a\tb ,\nc !  \n"
+_PROBE = "It's 12 345.\n\nEnd:\r\n  a\tb ,\nc, e.g. d...  \n"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -50,8 +50,8 @@ class PieceEncoder:
         found = list(map(self._known.get, spellings))
         missing = [index for index, ids in enumerate(found) if ids is None]
         if len(self._known) > _REMEMBERED_PIECES:
-            # Frequent pieces are met first, so the older half is the one worth keeping.
-            self._known = dict(islice(self._known.items(), _REMEMBERED_PIECES // 2))
+            # Frequent pieces are met first, so the oldest are the ones worth keeping.
+            self._known = dict(islice(self._known.items(), _REMEMBERED_PIECES * 2 // 3))
         new = spellings[missing].tolist()
         for index, piece, ids in zip(missing, new, self._encode_pieces(new), strict=True):
             found[index] = ids
@@ -75,15 +75,18 @@ def byte_strings(values: np.ndarray, offsets: np.ndarray) -> pa.LargeBinaryArray
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
-def _cut(texts: pa.Array, at_spaces: bool) -> tuple[pa.Array, np.ndarray]:
+def _cut(texts: pa.Array, at_word_ends: bool) -> tuple[pa.Array, np.ndarray]:
     """All pieces, and the offsets of each text's."""
     content, offsets = flat_bytes(texts)
     cuts = np.zeros(len(content) + 1, bool)
-    if at_spaces:
+    if at_word_ends:
         cuts[1:-1] = ((content[1:] == ord(" ")) | (content[1:] == ord("\n"))) & (content[:-1] > 32)
         # The character before must be no space either: beyond ASCII, those start with C2 or E1-E3.
         cuts[2:-1] &= content[:-2] != 0xC2
         cuts[3:-1] &= (content[:-3] < 0xE1) | (content[:-3] > 0xE3)
+        folded = content[:-1] | 0x20
+        is_stop = (content[1:] == ord(".")) | (content[1:] == ord(","))
+        cuts[1:-1] |= is_stop & (folded >= ord("a")) & (folded <= ord("z"))
     cuts[offsets] = True
     bounds = np.flatnonzero(cuts)
     return byte_strings(content, bounds).view(pa.large_string()), np.searchsorted(bounds, offsets)
@@ -92,9 +95,8 @@ def _cut(texts: pa.Array, at_spaces: bool) -> tuple[pa.Array, np.ndarray]:
 def _ignores_cuts(tokenizer: Tokenizer) -> bool:
     """Whether pieces give the ids of the whole. If not, each text is encoded as one piece."""
     added = tokenizer.get_added_tokens_decoder().values()
-    if any(token.rstrip or token.content.split() != [token.content] for token in added):
-        return False
-    if tokenizer.pre_tokenizer is None:
+    spans_cuts = any(token.rstrip or set(token.content) & set(" \n.,") for token in added)
+    if spans_cuts or tokenizer.pre_tokenizer is None:
         return False
     split, pieces = tokenizer.pre_tokenizer.pre_tokenize_str, _cut(pa.array([_PROBE]), True)[0]
     apart = [word for piece in pieces.to_pylist() for word, _ in split(piece)]

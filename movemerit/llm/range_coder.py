@@ -25,7 +25,7 @@ from movemerit.llm.batches import offsets_of
 _MAGIC = b"CMR1"
 _SEAL, _HEADER = struct.Struct("<4sI"), struct.Struct("<III")
 _ID_BITS = 22
-_LANE_LENGTH = 512
+_LANE_LENGTH = 300
 _WORD = 32
 _WEIGHT_BITS = 8
 _PAIR_SLOT_BITS = 17
@@ -78,7 +78,7 @@ class _Guesser:
         self._entries = np.zeros(contexts, np.int64)
 
     def guess(self, contexts: np.ndarray) -> None:
-        entries, self._contexts = self._entries[contexts], contexts
+        entries, self._contexts = self._entries.take(contexts), contexts
         self.symbols, self.confidence = (entries >> 2) & ((1 << _ID_BITS) - 1), entries & 3
 
     def learn(self, symbols: np.ndarray, stamps: np.ndarray) -> np.ndarray:
@@ -112,11 +112,11 @@ class _Mixture:
         second.guess((self._before_last * 40503 + self._last) & ((1 << _PAIR_SLOT_BITS) - 1))
         agree = first.symbols == second.symbols
         self._situations = first.confidence << 3 | second.confidence << 1 | agree
-        self._w0, self._w1, self._w2 = (weights[self._situations] for weights in self._weights)
+        self._w0, self._w1, self._w2 = (own.take(self._situations) for own in self._weights)
 
     def interval(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The start and the size of each symbol's share."""
-        start, size = self._w0 * self._below[symbols], self._w0 * self._frequencies[symbols]
+        start, size = (self._w0 * own.take(symbols) for own in (self._below, self._frequencies))
         for guesses, weight in (self._first.symbols, self._w1), (self._second.symbols, self._w2):
             start += weight * (guesses < symbols)
             size += weight * (guesses == symbols)
@@ -125,11 +125,11 @@ class _Mixture:
     def symbols_at(self, points: np.ndarray) -> np.ndarray:
         """Whose share holds each point: take out the guesses' weights, then ask order 0."""
         first, second = self._first.symbols, self._second.symbols
-        past_first = points - self._w0 * self._below[first] - self._w2 * (second < first)
-        past_second = points - self._w0 * self._below[second] - self._w1 * (first <= second)
+        past_first = points - self._w0 * self._below.take(first) - self._w2 * (second < first)
+        past_second = points - self._w0 * self._below.take(second) - self._w1 * (first <= second)
         for past, weight in (past_first, self._w1), (past_second, self._w2):
             points = points - np.minimum(np.maximum(past, 0), weight)
-        return self._owners[points // self._w0]
+        return self._owners.take(points // self._w0)
 
     def learn(self, symbols: np.ndarray) -> None:
         self._stamps += len(symbols) << (_ID_BITS + 2)

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import json
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import accumulate, pairwise
 
@@ -23,16 +23,18 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from movemerit.llm.batches import Batches, in_tasks, lists_of, offsets_of, slices
 from movemerit.llm.frames import whole_text
-from movemerit.llm.pieces import PieceEncoder, share_tokenizer
+from movemerit.llm.pieces import PieceEncoder, byte_strings, flat_bytes, share_tokenizer
 from movemerit.llm.range_coder import CorruptBlock, checksum, compress, decompress
 from movemerit.sources.folders import Folder
 
 _BLOCKS = "shard int, offset long, doc_ids array<long>, lengths array<long>, block binary"
 _DOCUMENTS = "doc_id long, start long, n_tokens long, ids_crc32 long, token_ids array<int>"
 _MANIFEST = "manifest.json"
+_RUN_LENGTH = 500
 # Rows are megabytes each and compressed already, so row groups are closed after a few of them.
 _CONTAINER = {
     "compression": "none",
@@ -56,7 +58,7 @@ def write_tokens(
 
     def tokenized(batches: Batches) -> Batches:
         for batch in batches:
-            for part in slices(batch["text"], block_tokens):
+            for part in slices(batch["text"], 2 * block_tokens):
                 ids, offsets = _encoder(definition.value).encode(batch["text"][part])
                 ended = lists_of(np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets)))
                 yield pa.record_batch({"doc_id": batch["doc_id"][part], "ids": ended})
@@ -140,9 +142,43 @@ def _encoder(definition: str) -> PieceEncoder:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-
-    def encode_pieces(pieces: list[str]) -> Iterator[bytes]:
-        for piece in pieces:
-            yield array("i", tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
-
-    return PieceEncoder(tokenizer, encode_pieces)
+    tokens = map(tokenizer.id_to_token, range(tokenizer.get_vocab_size()))
+    token_bytes = np.array([len(token or "") for token in tokens])
+
+    def ids_of(text: str) -> bytes:
+        return array("i", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def one_by_one(pieces: list[str]) -> Iterable[bytes]:
+        return map(ids_of, pieces)
+
+    def in_runs(pieces: list[str]) -> Iterable[bytes]:
+        """A call costs as much as a word, so pieces go in runs and are parted by their lengths."""
+        ids = np.frombuffer(b"".join(map(ids_of, _runs(pieces))), np.int32)
+        bounds = flat_bytes(pa.array(pieces, pa.string()))[1]
+        parted = byte_strings(ids, np.searchsorted(offsets_of(token_bytes[ids]), bounds))
+        return parted.to_numpy(zero_copy_only=False)
+
+    return PieceEncoder(tokenizer, in_runs if _spells_bytes(tokenizer) else one_by_one)
+
+
+def _spells_bytes(tokenizer: Tokenizer) -> bool:
+    """Whether tokens have a letter for each byte of the text, and end where words do."""
+    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
+    return (
+        tokenizer.normalizer is None
+        and isinstance(splitter, ByteLevel)
+        and splitter.use_regex
+        and not splitter.add_prefix_space
+        and all(own.content.isascii() and not (own.lstrip or own.rstrip) for own in added)
+    )
+
+
+def _runs(pieces: list[str]) -> Iterator[str]:
+    """Join pieces only where a word meets white space, which is always a boundary of tokens."""
+    run = ""
+    for piece in pieces:
+        if len(run) > _RUN_LENGTH or piece[0] not in " \n" or run[-1:].isspace():
+            yield run
+            run = ""
+        run += piece
+    yield run
