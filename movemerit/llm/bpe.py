@@ -1,8 +1,8 @@
 """Byte-level BPE encoding and decoding, with words split at forced boundaries.
 
-A merge yields a token of the vocabulary. So where two bytes stand side by side in no token, no merge
-can ever join them, and the text on either side can be encoded without regard to the other. The
-fragments between such cuts are short and repeat, and each distinct one is merged once.
+A merge yields a token of the vocabulary. So where two bytes stand side by side in no token, no
+merge can ever join them, and the text on either side can be encoded without regard to the other.
+The fragments between such cuts are short and repeat, and each distinct one is merged once.
 
 The tokenizer's own normalizer and pre-tokenizer say what a word is, so that the ids are those that
 the ``tokenizers`` library gives for the same file.
@@ -76,7 +76,9 @@ class BytePairCodec:
             for rank, (left, right) in enumerate(pairs)
         }
         self._inner_ids, self._final_ids = (
-            np.array([vocabulary.get(chr(letter) + end, -1) for letter in range(_LETTERS)], np.int32)
+            np.array(
+                [vocabulary.get(chr(letter) + end, -1) for letter in range(_LETTERS)], np.int32
+            )
             for end in ("", suffix)
         )
         self.joinable = np.zeros((_LETTERS, _LETTERS), bool)
@@ -102,7 +104,8 @@ class BytePairCodec:
         offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
         if tokens.null_count:
             offsets = offsets_of(tokens.is_valid().to_numpy(zero_copy_only=False))[offsets]
-        joined = pc.binary_join(lists_of(tokens.drop_null(), offsets), b"" if self._joins_bytes else b" ")
+        gap = b"" if self._joins_bytes else b" "
+        joined = pc.binary_join(lists_of(tokens.drop_null(), offsets), gap)
         return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
 
     def _encode_pieces(self, pieces: list[str]) -> Iterator[bytes]:
@@ -136,7 +139,7 @@ class BytePairCodec:
         return per_text.to_numpy(zero_copy_only=False)
 
     def _merge(self, fragment: bytes) -> bytes:
-        """Merge the best-ranked pair, leftmost first, until none is left; n log n for any length."""
+        """Merge the best-ranked pair, leftmost first, until none is left, in n log n steps."""
         ids = [None, *array("i", fragment), None]
         before, after, rule_of = [*range(-1, len(ids))], [*range(1, len(ids) + 1)], self._merges.get
         queue = [(rule, left) for left, rule in enumerate(map(rule_of, pairwise(ids))) if rule]

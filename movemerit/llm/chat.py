@@ -58,12 +58,16 @@ class ChatTemplate:
         escape, *markers = self._reserved
         unusable = len(escape) != 1 or escape.isdigit() or len(set(markers)) < 3
         if unusable or any(not own or escape in own or own[0].isdigit() for own in markers):
-            raise ValueError("need one escape character and three markers without it or a leading digit")
+            raise ValueError(
+                "need one escape character and three markers without it or a leading digit"
+            )
         tails = [(own[start:], own) for own in markers for start in range(len(own))]
         for tail, own in tails:
             others = (other for other in markers if (tail, other) != (own, own))
             if any(other.startswith(tail) or tail.startswith(other) for other in others):
-                raise ValueError(f"the marker {own!r} can overlap another, which a text could exploit")
+                raise ValueError(
+                    f"the marker {own!r} can overlap another, which a text could exploit"
+                )
 
     @property
     def _reserved(self) -> tuple[str, ...]:

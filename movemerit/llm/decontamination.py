@@ -5,17 +5,16 @@ shingles as some item and starts at one that the benchmark knows. Its SimHash is
 majority of those shingles' bits. Unknown shingles get no vote, since they could only add noise, so
 the bulk of a corpus ends at the join with the weights.
 
-Fingerprints are cut into four blocks. Two within Hamming distance ``r`` differ by at most ``r // 4``
-bits in one of them, so an equi-join with all such variants of the items' blocks finds every pair
-within the radius (Norouzi, Punjani and Fleet, "Multi-Index Hashing", 2012). The exact weighted
-Jaccard similarity of the two bags of shingles, unknown ones included, then decides.
+Fingerprints are cut into four blocks. Two within Hamming distance ``r`` differ by at most
+``r // 4`` bits in one of them, so an equi-join with all such variants of the items' blocks finds
+every pair within the radius (Norouzi, Punjani and Fleet, "Multi-Index Hashing", 2012). The exact
+weighted Jaccard similarity of the two bags of shingles, unknown ones included, then decides.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -101,7 +100,7 @@ class _Ballot:
         """The bits with over half the weight: a bias lifts just those counters to their top bit."""
         bias = ((1 << (self.width - 1)) - 1 - F.shiftright(weight, 1)) * self._ones
         won = (F.shiftright(own + bias, self.width - 1).bitwiseAND(self._ones) for own in counters)
-        return reduce(lambda a, b: a.bitwiseOR(b), (F.shiftleft(own, n) for n, own in enumerate(won)))
+        return sum(F.shiftleft(own, n) for n, own in enumerate(won))
 
 
 @dataclass(frozen=True)
@@ -134,15 +133,21 @@ def _shingles(rows: DataFrame, keys: list[Column], width: int) -> DataFrame:
     worded = rows.select(*keys, words.alias("words"))
     names = worded.columns[:-1]
     runs = F.posexplode(F.arrays_zip(*word_runs("words", width))).alias("position", "run")
-    return worded.select(*names, runs).select(*names, "position", F.xxhash64("run").alias("shingle"))
+    return worded.select(*names, runs).select(
+        *names, "position", F.xxhash64("run").alias("shingle")
+    )
 
 
 def _index(benchmark: DataFrame, matching: Matching) -> _Index:
     keys = [F.xxhash64("item_id", "text").alias("item"), F.col("item_id")]
-    shingles = _shingles(benchmark.select("item_id", "text").distinct(), keys, matching.shingle_words)
+    shingles = _shingles(
+        benchmark.select("item_id", "text").distinct(), keys, matching.shingle_words
+    )
     bags = settle(shingles.groupBy("item", "item_id", "shingle").agg(F.count("*").alias("times")))
     sizes = bags.groupBy("item").agg(F.sum("times").alias("size"))
-    n_items, shortest, longest = (n or 1 for n in sizes.agg(F.count("*"), F.min("size"), F.max("size")).first())
+    n_items, shortest, longest = (
+        n or 1 for n in sizes.agg(F.count("*"), F.min("size"), F.max("size")).first()
+    )
 
     # The binary digits of the number of items for each one that holds the shingle.
     rarity = F.length(F.bin(F.floor(n_items / F.count("*"))))
@@ -203,11 +208,20 @@ def _windows(tiles: DataFrame, index: _Index, matching: Matching) -> DataFrame:
     largest = F.least(until_next, last - first + 1 + spare, F.lit(index.longest))
     return (
         tiles.select("*", F.posexplode(known).alias("first", "head"))
-        .where((F.floor(head.position / index.longest) == F.col("tile")) & (nearest < F.size(known)))
+        .where(
+            (F.floor(head.position / index.longest) == F.col("tile")) & (nearest < F.size(known))
+        )
         .withColumn("last", F.explode(F.sequence(nearest, F.size(known) - 1)))
         .where(smallest <= largest)
         .withColumn("print", index.ballot.fingerprint(counters, weight))
-        .select(*KEY, "tile", first, last, "print", F.explode(F.sequence(smallest, largest)).alias("size"))
+        .select(
+            *KEY,
+            "tile",
+            first,
+            last,
+            "print",
+            F.explode(F.sequence(smallest, largest)).alias("size"),
+        )
     )
 
 

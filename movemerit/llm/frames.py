@@ -29,7 +29,7 @@ def document_key() -> list[Column]:
 
 
 def packed(docs: DataFrame, *working: Column) -> DataFrame:
-    """The caller's columns as one struct, ``row``, so that no working column can clash with them."""
+    """The caller's columns as one struct, ``row``, so that no working column clashes."""
     return docs.select(F.struct("*").alias("row"), *working)
 
 
@@ -60,7 +60,7 @@ def settle(rows: DataFrame) -> DataFrame:
 
 
 def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
-    """Broadcast narrow rows whose counted number allows it. More are shuffled, whatever the estimate."""
+    """Broadcast narrow rows if their counted number allows it, and shuffle them otherwise."""
     return rows.hint("broadcast" if count <= _BROADCAST_ROWS else "merge")
 
 

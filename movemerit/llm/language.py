@@ -96,8 +96,8 @@ def fit_languages(
             sums += values.T @ np.hstack([values, targets])
         yield pa.record_batch({"sums": [sums.tobytes()]})
 
-    parts = in_tasks(examples.repartition(_FITTING_TASKS), normal_equations, "sums binary").collect()
-    sums = sum(np.frombuffer(part.sums) for part in parts).reshape(len(scale), -1)
+    parts = in_tasks(examples.repartition(_FITTING_TASKS), normal_equations, "sums binary")
+    sums = sum(np.frombuffer(part.sums) for part in parts.collect()).reshape(len(scale), -1)
     gram, moments = np.hsplit(sums, [len(scale)])
     penalty = kernel(pa.array([row.text for row in chosen])) + 1e-6 * np.eye(len(scale))
     coefficients = np.linalg.solve(gram + ridge * penalty, moments)

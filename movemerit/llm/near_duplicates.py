@@ -94,7 +94,9 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
 
 
 def _groups(docs: DataFrame, likeness: Likeness) -> DataFrame:
-    texts = docs.where(F.col("doc_id").isNotNull()).select(*document_key(), whole_text().alias("text"))
+    texts = docs.where(F.col("doc_id").isNotNull()).select(
+        *document_key(), whole_text().alias("text")
+    )
     sketches = settle(first_per_key(_sketches(texts, likeness), ["id"], ["variant", "content"]))
     originals = settle(first_per_key(sketches.where("n_shingles > 0"), ["content"], ["id"]))
     circles = settle(_circles(originals, likeness))

@@ -11,8 +11,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +19,8 @@ from movemerit.llm.frames import broadcast_if_few, computed, packed, settle, unp
 from movemerit.llm.text_statistics import CHARACTER_CLASSES, with_counts
 from movemerit.llm.trees import Split, Tree, grow_forest
 
+_LASSO_STEPS = 2000
+
 
 @dataclass(frozen=True)
 class RuleEnsemble:
@@ -49,29 +50,58 @@ def fit_rules(
     null labels and labels without a document are ignored. With one class or none, there are no
     rules and the score is the smoothed share of good labels.
     """
-    known = labels.where(F.col("quality").isin(0, 1)).select("doc_id", F.col("quality").alias("label"))
+    known = labels.where(F.col("quality").isin(0, 1)).select(
+        "doc_id", F.col("quality").alias("label")
+    )
     known = known.distinct().join(docs.select("doc_id"), "doc_id", "left_semi")
     drawn = settle(known.orderBy(F.xxhash64("doc_id", "label")).limit(max_examples))
     texts = docs.select("doc_id", whole_text().alias("text"))
     sample = _with_statistics(texts.join(broadcast_if_few(drawn, max_examples), "doc_id"))
     examples = settle(sample.select("doc_id", "label", *_statistics()).distinct().drop("doc_id"))
-    good, bad = examples.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
+    good, bad = examples.agg(
+        F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)
+    ).first()
     if not (good and bad):
         return RuleEnsemble(math.log((good + 1) / (bad + 1)), {})
 
     forest = grow_forest(examples, trees, depth, min_leaf=2)
-    rules = sorted({rule for tree in forest for rule in rules_of(tree)})
+    paths = {rule for tree in forest for rule in rules_of(tree)}
+    rules = sorted(paths, key=lambda rule: (rule.count(" AND "), rule))
     if not rules:
         return RuleEnsemble(math.log(good / bad), {})
     # Rows that satisfy the same rules are one weighted row to the regression.
-    holds = F.expr(f"array({', '.join(rules)})").cast("array<double>").alias("holds")
-    patterns = examples.select("label", holds).groupBy("label", "holds").count()
-    ordered = patterns.repartition(1).sortWithinPartitions("label", "holds")
-    regression = LogisticRegression(
-        regParam=lasso, elasticNetParam=1.0, standardization=False, weightCol="count", maxIter=60
-    ).fit(ordered.withColumn("features", array_to_vector("holds")))
-    weights = zip(rules, regression.coefficients.toArray().tolist(), strict=True)
-    return RuleEnsemble(regression.intercept, {rule: weight for rule, weight in weights if weight})
+    flags = ", ".join(f"IF({rule}, '1', '0')" for rule in rules)
+    holds = F.expr(f"concat({flags})").alias("holds")
+    patterns = sorted(examples.select(holds, "label").groupBy("holds", "label").count().collect())
+    digits, targets, counts = map(np.array, zip(*patterns, strict=True))
+    matrix = np.array([list(map(int, own)) for own in digits], float)
+    # Of rules that hold for the same rows, the shortest speaks for all.
+    matrix, firsts = np.unique(matrix, axis=1, return_index=True)
+    rules = [rules[first] for first in firsts]
+    intercept, *weights = lasso_logistic(matrix, targets, counts, lasso).tolist()
+    weighted = zip(rules, weights, strict=True)
+    return RuleEnsemble(intercept, {rule: weight for rule, weight in weighted if weight})
+
+
+def lasso_logistic(
+    matrix: np.ndarray, targets: np.ndarray, counts: np.ndarray, penalty: float
+) -> np.ndarray:
+    """The intercept and weights of least mean log loss plus ``penalty`` times the weights' L1 norm.
+
+    Accelerated proximal gradient steps (FISTA) set the weights of useless columns to exactly zero.
+    """
+    shares = counts / counts.sum()
+    means = shares @ matrix
+    design = np.hstack([np.ones((len(matrix), 1)), matrix - means])
+    step = 4 / np.linalg.eigvalsh(design.T * shares @ design)[-1]
+    shrinkage = np.append(0, np.full(matrix.shape[1], step * penalty))
+    weights = ahead = np.zeros(design.shape[1])
+    for done in range(_LASSO_STEPS):
+        errors = (1 + np.tanh(design @ ahead / 2)) / 2 - targets
+        moved = ahead - step * (errors * shares) @ design
+        previous, weights = weights, np.sign(moved) * np.maximum(np.abs(moved) - shrinkage, 0)
+        ahead = weights + done / (done + 3) * (weights - previous)
+    return np.append(weights[0] - means @ weights[1:], weights[1:]).round(6)
 
 
 def score_quality(docs: DataFrame, model: RuleEnsemble) -> DataFrame:
@@ -81,13 +111,17 @@ def score_quality(docs: DataFrame, model: RuleEnsemble) -> DataFrame:
     """
     rows = _with_statistics(packed(docs, whole_text().alias("text")))
     score = F.col("score")
-    return unpacked(computed(rows, score=model.score()), score=score, predicted=(score >= 0.5).cast("int"))
+    return unpacked(
+        computed(rows, score=model.score()), score=score, predicted=(score >= 0.5).cast("int")
+    )
 
 
 def rules_of(tree: Tree, path: dict[tuple[str, str], float] | None = None) -> Iterator[str]:
-    """The SQL condition of each node but the root. A deeper threshold replaces the one it tightens."""
+    """The SQL condition of each node but the root. A tighter threshold replaces a looser one."""
     if path:
-        yield " AND ".join(f"{name} {sign} {value!r}D" for (name, sign), value in sorted(path.items()))
+        yield " AND ".join(
+            f"{name} {sign} {value!r}D" for (name, sign), value in sorted(path.items())
+        )
     if isinstance(tree, Split):
         for sign, branch in ("<=", tree.low), (">", tree.high):
             yield from rules_of(branch, (path or {}) | {(tree.feature, sign): tree.threshold})

@@ -64,12 +64,18 @@ def language_references(
     top = (
         first_per_key(spelt, ["lang"], [times.desc(), word], common_words)
         .groupBy("lang")
-        .agg(F.sort_array(F.collect_list(F.struct(times, word)), False).alias("top"), F.sum(times).alias("covered"))
+        .agg(
+            F.sort_array(F.collect_list(F.struct(times, word)), False).alias("top"),
+            F.sum(times).alias("covered"),
+        )
     )
     usual_words = F.array_append("top.times", F.col("total") - F.col("covered"))
     return settle(
         totals.join(top, "lang", "left").select(
-            "lang", "usual_classes", F.col("top.word").alias("common"), usual_words.alias("usual_words")
+            "lang",
+            "usual_classes",
+            F.col("top.word").alias("common"),
+            usual_words.alias("usual_words"),
         )
     )
 
@@ -79,8 +85,8 @@ def judge_quality(
 ) -> DataFrame:
     """Add each row's counts, its ``class_distance`` and ``word_distance``, and the verdicts.
 
-    ``base_failed`` marks texts with too few words, or too many in repeated three-word runs. ``kept``
-    marks the others, unless a distance exceeds its limit by more than chance explains at that length.
+    ``base_failed`` marks texts with too few words, or too many in repeated three-word runs.
+    ``kept`` marks the others, unless a distance exceeds its limit by more than chance explains.
     ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` and ``n_repeat_words`` are described
     in ``text_statistics``.
 

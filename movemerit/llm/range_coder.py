@@ -45,7 +45,8 @@ def compress(ids: np.ndarray) -> bytes:
     symbols.reshape(-1)[: len(ids)] = (np.cumsum(occurs, dtype=np.int32) - 1)[ids]
     words, sizes = _encode(symbols, int(occurs.sum()))
     tables = zlib.compress(sizes.astype("<u2").tobytes() + np.packbits(occurs).tobytes())
-    body = _HEADER.pack(len(ids), checksum(ids), len(tables)) + tables + words.astype("<u4").tobytes()
+    header = _HEADER.pack(len(ids), checksum(ids), len(tables))
+    body = header + tables + words.astype("<u4").tobytes()
     return _SEAL.pack(_MAGIC, zlib.crc32(body)) + body
 
 

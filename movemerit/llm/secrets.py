@@ -17,20 +17,24 @@ from movemerit.llm.frames import KEY, computed, document_key, packed, settle, un
 from movemerit.llm.trees import Tree, grow_forest, tree_sql
 
 _CANDIDATE = r"""(?x) (?<![A-Za-z0-9]) (?:
+    # a key file
     -----BEGIN\x20[A-Z\x20]{0,20}PRIVATE\x20KEY-----[A-Za-z0-9+/=\s]++
-        -----END\x20[A-Z\x20]{0,20}PRIVATE\x20KEY-----                       # a key file
-  | (?<=:) (?<=://[^\s/:@]{1,64}:) [^\s/@]{6,}+ (?=@)                        # a password in a URL
-  | (?<=["']) (?<=[=:]\x20?["']) [^\s"']{8,}+ (?=["'])                       # a quoted value
-  | (?<=[=:]\x20?) (?!//|\w+://) [!\#-%*+\--9?-Z^_a-z~]{8,}+ ={0,2} (?!\p{L})  # a bare value
-  | (?<![\p{L}_+/-]) [\w+/-]{20,}+ (?:\.[\w-]{10,}+){0,2}+ (?:={1,2}+(?![\w"'])|(?!=))  # a long token
+    -----END\x20[A-Z\x20]{0,20}PRIVATE\x20KEY-----
+  | # a password in a URL
+    (?<=:) (?<=://[^\s/:@]{1,64}:) [^\s/@]{6,}+ (?=@)
+  | # an assigned value, quoted or bare
+    (?<=["']) (?<=[=:]\x20?["']) [^\s"']{8,}+ (?=["'])
+  | (?<=[=:]\x20?) (?!//|\w+://) [!\#-%*+\--9?-Z^_a-z~]{8,}+ ={0,2} (?!\p{L})
+  | # any long token
+    (?<![\p{L}_+/-]) [\w+/-]{20,}+ (?:\.[\w-]{10,}+){0,2}+ (?:={1,2}+(?![\w"'])|(?!=))
 )"""
 _BEFORE, _AFTER = 48, 24
 
 # Words that name a credential, and words that name something harmless that looks like one.
-_SECRET_WORDS = "token|secret|passw|pwd|passphrase|credential|auth(?!or\\b)|bearer|(?<!pub|public.)key"
-_HARMLESS_WORDS = "sha\\d|md5|hash|digest|checksum|commit|revision|etag|uuid|integrity|[\\W_]id\\b|public"
+_SECRET_WORDS = r"token|secret|passw|pwd|passphrase|credential|auth(?!or\b)|bearer|(?<!public.)key"
+_HARMLESS_WORDS = r"sha\d|md5|hash|digest|checksum|commit|revision|etag|uuid|integrity|_id\b|public"
 # How the tokens of well-known issuers, web tokens and key files begin.
-_ISSUERS = "^(?:A[KS]IA|AIza|gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k_live_|sk-|eyJ|-----BEGIN)"
+_ISSUERS = "^(A[KS]IA|AIza|gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k_live_|sk-|eyJ|-----)"
 _SAMPLE_PATHS = "test|example|sample|fixture|docs?/|readme"
 _SETTINGS_PATHS = r"\.env|conf|settings|secret|credential|\.ya?ml$|\.ini$|\.properties$"
 _GENERATED_PATHS = r"lock|\.sum$|\.min\.|\.log$"
@@ -82,7 +86,7 @@ def fit_secrets(
 
 
 def list_candidates(docs: DataFrame, path: str | None = None) -> DataFrame:
-    """A row to review per candidate: ``doc_id``, ``start``, ``value``, ``before``, ``after``, ``path``.
+    """Rows to review: ``doc_id``, ``start``, ``value``, ``before``, ``after`` and ``path``.
 
     ``start`` counts code points from 0. ``path`` names the column that says where a text came from.
     A repeated row gives its candidates once.
@@ -92,7 +96,9 @@ def list_candidates(docs: DataFrame, path: str | None = None) -> DataFrame:
     in_order = Window.partitionBy(*KEY, "path").orderBy("n")
     end = F.sum(F.col("found.gap") + F.length("found.value")).over(in_order)
     start = (end - F.length("found.value")).alias("start")
-    return listed.distinct().select("doc_id", start, "found.value", "found.before", "found.after", "path")
+    return listed.distinct().select(
+        "doc_id", start, "found.value", "found.before", "found.after", "path"
+    )
 
 
 def scan_secrets(
@@ -131,12 +137,16 @@ def mask_secrets(
 
 def _with_scores(docs: DataFrame, model: SecretModel, path: str | None) -> DataFrame:
     def describe(own: Column) -> Column:
-        return F.struct(*_features(own.value, own.before, own.after, F.col("path"), model.dictionary))
+        return F.struct(
+            *_features(own.value, own.before, own.after, F.col("path"), model.dictionary)
+        )
 
     rows = _with_candidates(packed(docs, *_inputs(path)))
     rows = computed(rows, features=F.transform("candidates", describe))
     votes = " + ".join(tree_sql(tree, "own") for tree in model.trees)
-    return computed(rows, scores=F.expr(f"transform(features, own -> ({votes}) / {len(model.trees)})"))
+    return computed(
+        rows, scores=F.expr(f"transform(features, own -> ({votes}) / {len(model.trees)})")
+    )
 
 
 def _masked(min_score: float, mask: str) -> Column:
@@ -153,7 +163,7 @@ def _inputs(path: str | None) -> list[Column]:
 
 
 def _with_candidates(rows: DataFrame) -> DataFrame:
-    """Add the matched ``values``, the ``gaps`` around them, and ``candidates`` with their context."""
+    """Add the matched ``values``, the ``gaps`` around them, and ``candidates`` in context."""
     rows = computed(rows, values=F.regexp_extract_all("text", F.lit(_CANDIDATE), 0))
     gaps = F.when(F.size("values") > 0, F.split("text", _CANDIDATE)).otherwise(F.array("text"))
 

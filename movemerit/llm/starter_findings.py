@@ -18,7 +18,7 @@ _TOKEN_NAMES = "token|api_key|apiKey|secret|client_secret|access_token|auth|secr
 _PASSWORD_NAMES = "password|passwd|db_password|pwd|passphrase"
 _DIGEST_NAMES = "commit|sha256|sha1|md5|checksum|etag|revision|integrity|request_id|uuid|public_key"
 _ASSIGNMENTS = """ = "|="|: "|": "| = '|=|: | = """
-_PATHS = "||||web|crawl|src/app.py|.env|config/app.yml|tests/test_api.py|README.md|yarn.lock|out.log"
+_PATHS = "||||web|crawl|src/app.py|.env|config/app.yml|tests/api.py|README.md|yarn.lock|out.log"
 _SYLLABLES = "an|be|ch|con|de|en|er|ge|ha|ing|keit|la|ment|nd|on|ou|que|re|sch|st|th|tion|ung"
 _ISSUERS = "ghp_|glpat-|xoxb-|sk_live_|sk-|AIza"
 
@@ -75,7 +75,9 @@ def _values() -> dict[str, Column]:
         "hex": _one_of([hexadecimal, hexadecimal, F.upper(hexadecimal)], "upper"),
         "alphanumeric": F.left(plain, 16 + _lot("length", 33)),
         "base64": F.concat(F.left(encoded, 27 + 4 * _lot("length", 15)), F.lit("=")),
-        "uuid": F.regexp_replace(F.left(digits, F.lit(32)), "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-"),
+        "uuid": F.regexp_replace(
+            F.left(digits, F.lit(32)), "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-"
+        ),
         "issued": F.concat(_pick(_ISSUERS, "issuer"), F.left(plain, 20 + _lot("length", 28))),
         "access_id": F.concat(F.lit("AKIA"), F.upper(F.left(plain, F.lit(16)))),
         "web_token": F.regexp_replace(plain, "^(.{33})(.{40})", "eyJ$1.eyJ$2."),
@@ -86,17 +88,31 @@ def _values() -> dict[str, Column]:
         ),
         "password": _one_of(
             [
-                F.concat(F.initcap(_word("word", 3)), _lot("digits", 10_000), _pick("!|#|$|", "sign")),
-                F.concat(F.left(plain, 5 + _lot("length", 8)), _pick("!|#|%|*", "sign"), F.right(plain, F.lit(3))),
+                F.concat(
+                    F.initcap(_word("word", 3)), _lot("digits", 10_000), _pick("!|#|$|", "sign")
+                ),
+                F.concat(
+                    F.left(plain, 5 + _lot("length", 8)),
+                    _pick("!|#|%|*", "sign"),
+                    F.right(plain, F.lit(3)),
+                ),
             ],
             "style",
         ),
         "identifier": _one_of(
-            [F.concat(terms[0], *map(F.initcap, terms[1:])), F.array_join(some_terms, "_"), F.array_join(some_terms, ".")],
+            [
+                F.concat(terms[0], *map(F.initcap, terms[1:])),
+                F.array_join(some_terms, "_"),
+                F.array_join(some_terms, "."),
+            ],
             "style",
         ),
         "placeholder": _one_of(
-            [F.upper(F.concat_ws("_", F.lit("your"), some_terms)), F.concat_ws("-", some_terms, F.lit("here")), F.format_string("${%s}", F.upper(F.array_join(some_terms, "_")))],
+            [
+                F.upper(F.concat_ws("_", F.lit("your"), some_terms)),
+                F.concat_ws("-", some_terms, F.lit("here")),
+                F.format_string("${%s}", F.upper(F.array_join(some_terms, "_"))),
+            ],
             "style",
         ),
         "filler": F.repeat(_pick("x|X|*|0", "sign"), 8 + _lot("length", 33)),
@@ -111,7 +127,9 @@ def _contexts() -> dict[str, Column]:
 
     def assignment(names: str) -> Column:
         name = _pick(names, "name")
-        return F.concat(prose, _one_of([name, F.upper(name)], "shout"), _pick(_ASSIGNMENTS, "equals"))
+        return F.concat(
+            prose, _one_of([name, F.upper(name)], "shout"), _pick(_ASSIGNMENTS, "equals")
+        )
 
     return {
         "prose": prose,
@@ -122,7 +140,13 @@ def _contexts() -> dict[str, Column]:
         "digest_mention": F.concat(prose, _pick(_DIGEST_NAMES, "name"), F.lit(" ")),
         "token_mention": F.concat(prose, _pick(_TOKEN_NAMES, "name"), F.lit(" ")),
         "bearer": F.lit("Authorization: Bearer "),
-        "url": F.concat(prose, _pick("https|postgres|amqp", "scheme"), F.lit("://"), _word("user", 2), F.lit(":")),
+        "url": F.concat(
+            prose,
+            _pick("https|postgres|amqp", "scheme"),
+            F.lit("://"),
+            _word("user", 2),
+            F.lit(":"),
+        ),
     }
 
 

@@ -44,6 +44,7 @@ _WORD_AND_GAP = re.compile(rb"\S+\s*")
 _PLACE = "id long, variant int, position int"
 _STRETCHES = f"route long, {_PLACE}, walk array<long>"
 _VISITS = f"{_PLACE}, before long, node long, after long"
+_SPELT = "id long, variant int, start int, stop int, path binary"
 _CUT = "text string, n_words long, n_removed long, removed array<struct<start: int, stop: int>>"
 
 
@@ -67,13 +68,13 @@ def remove_repeats(docs: DataFrame, k: int = 35) -> DataFrame:
 
 
 def repeated_paths(docs: DataFrame, k: int = 35) -> DataFrame:
-    """Each occurrence of a repeated path: its digest ``path``, the document, ``start``, ``stop``."""
+    """Each occurrence of a repeated path: its digest ``path``, document, ``start``, ``stop``."""
     if k < 2:
         raise ValueError("an edge needs at least two words")
     texts = docs.select(*document_key(), whole_text().alias("text"))
     paths = settle(_compact(settle(_visits(texts, k)), k))
     located = texts.join(paths.hint("shuffle_hash"), KEY)
-    spelt = settle(in_tasks(located, _spell, "id long, variant int, start int, stop int, path binary"))
+    spelt = settle(in_tasks(located, _spell, _SPELT))
     confirmed = spelt.groupBy("path").count().where(F.col("count") > 1).select("path")
     return lookup(spelt, confirmed, "path", "left_semi", spread_by=[*KEY, "start"])
 
@@ -113,7 +114,7 @@ def _visits(texts: DataFrame, k: int) -> DataFrame:
 
 
 def _compact(visits: DataFrame, k: int) -> DataFrame:
-    """Per document, the ``spans`` that lead from a junction, by a repeated edge, to the next one."""
+    """Per document, the ``spans`` that lead from a junction, by a repeated edge, to the next."""
     edges = settle(
         visits.groupBy("node", "after").agg(
             F.count("*").alias("walks"), F.min("before").alias("low"), F.max("before").alias("high")
@@ -179,7 +180,8 @@ def _drop_plain_nodes(batches: Batches) -> Batches:
         places = ranges(offsets[:-1] + 1, sizes - 2)
         places = places[np.argsort(walks[places])]
         before, after, is_first = walks[places - 1], walks[places + 1], run_starts(walks[places])
-        differs = run_starts(before) | run_starts(after) | (before == _OUTSIDE) | (after == _OUTSIDE)
+        is_end = (before == _OUTSIDE) | (after == _OUTSIDE)
+        differs = run_starts(before) | run_starts(after) | is_end
         is_junction = np.logical_or.reduceat(differs & ~is_first, np.flatnonzero(is_first))
         places = np.sort(places[is_junction[np.cumsum(is_first) - 1]])
         rows = np.searchsorted(offsets, places) - 1

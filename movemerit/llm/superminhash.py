@@ -31,7 +31,9 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     padded = np.zeros(bounds[-1], np.uint64)
     padded[ranges(bounds[:-1], counts)] = words
     shingles = window_hashes(padded, width)
-    return [distinct(shingles[start : max(start, end - width + 1)]) for start, end in pairwise(bounds)]
+    return [
+        distinct(shingles[start : max(start, end - width + 1)]) for start, end in pairwise(bounds)
+    ]
 
 
 def signatures(sets: list[np.ndarray], slots: int) -> np.ndarray:

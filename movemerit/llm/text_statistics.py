@@ -30,7 +30,7 @@ def marks_of(text: Column) -> Column:
 
 
 def class_counts(marks: Column, word_chars: Column, n_words: Column) -> list[Column]:
-    """How many characters are in each of ``CHARACTER_CLASSES``; each word is followed by one gap."""
+    """How many characters are in each of ``CHARACTER_CLASSES``; a word brings one gap."""
     marked = [_count(marks, members) for members in _MARKED_CLASSES.values()]
     other = F.length(F.regexp_replace(marks, f"[{''.join(_MARKED_CLASSES.values())}]+", ""))
     return [count.cast("long") for count in (word_chars - F.length(marks), *marked, other, n_words)]
@@ -57,7 +57,7 @@ def with_counts(rows: DataFrame) -> DataFrame:
 
 
 def with_repeats(rows: DataFrame, width: int = 3) -> DataFrame:
-    """From ``words``, add ``n_repeat_words``: those in a run of ``width`` that occurs twice or more.
+    """From ``words``, add ``n_repeat_words``: those in a run of ``width`` that occurs again.
 
     Sorting the runs puts equal ones side by side, so a long text costs n log n and no shuffle.
     """
@@ -75,7 +75,9 @@ def with_repeats(rows: DataFrame, width: int = 3) -> DataFrame:
 
         return equals(F.get(runs, index - 1)) | equals(F.get(runs, index + 1))
 
-    spans = F.transform(F.filter(runs, has_twin), lambda run: F.array(*(run.place + n for n in range(width))))
+    spans = F.transform(
+        F.filter(runs, has_twin), lambda run: F.array(*(run.place + n for n in range(width)))
+    )
     covered = F.size(F.array_distinct(F.flatten(spans))).cast("long")
     return computed(rows, n_repeat_words=covered).drop("runs")
 

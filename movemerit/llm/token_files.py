@@ -60,7 +60,9 @@ def write_tokens(
         for batch in batches:
             for part in slices(batch["text"], 2 * block_tokens):
                 ids, offsets = _encoder(definition.value).encode(batch["text"][part])
-                ended = lists_of(np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets)))
+                ended = lists_of(
+                    np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
+                )
                 yield pa.record_batch({"doc_id": batch["doc_id"][part], "ids": ended})
 
     def to_blocks(batches: Batches) -> Batches:
@@ -83,19 +85,23 @@ def write_tokens(
     keyed = texts.withColumns({"variant": F.hash("text"), "origin": F.spark_partition_id()})
     ordered = keyed.repartitionByRange("doc_id", "variant", "origin")
     ordered = ordered.sortWithinPartitions("doc_id", "variant").select("doc_id", "text")
-    in_tasks(ordered, to_blocks, _BLOCKS).write.options(**_CONTAINER).parquet(folder.child("blocks"))
+    blocks = in_tasks(ordered, to_blocks, _BLOCKS)
+    blocks.write.options(**_CONTAINER).parquet(folder.child("blocks"))
 
     size = F.aggregate("lengths", F.lit(0).cast("long"), lambda total, length: total + length)
     sizes = dict(_blocks(folder).groupBy("shard").agg(F.sum(size)).collect())
     shards = range(max(sizes, default=0) + 1)
     *starts, total = accumulate((sizes.get(shard, 0) for shard in shards), initial=0)
-    folder.write_text(_MANIFEST, json.dumps({"end_id": end_id, "n_tokens": total, "starts": starts}))
+    folder.write_text(
+        _MANIFEST, json.dumps({"end_id": end_id, "n_tokens": total, "starts": starts})
+    )
     return total
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
-    """Per document: ``doc_id``, its ``start`` in the stream, ``n_tokens``, ``ids_crc32``, ``token_ids``.
+    """Per document: ``doc_id``, ``start``, ``n_tokens``, ``ids_crc32`` and ``token_ids``.
 
+    ``start`` is the number of ids of all documents before it.
     A write that did not finish cannot be read, and a damaged block fails the job.
     """
     folder = Folder(spark, path)

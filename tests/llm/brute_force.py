@@ -48,7 +48,9 @@ def components(texts, percent):
         for shingle in own:
             holders[shingle].append(doc_id)
     groups = {doc_id: {doc_id} for doc_id in texts}
-    for a, b in {pair for ids in set(map(tuple, holders.values())) for pair in combinations(ids, 2)}:
+    for a, b in {
+        pair for ids in set(map(tuple, holders.values())) for pair in combinations(ids, 2)
+    }:
         if b not in groups[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
             merged = groups[a] | groups[b]
             groups.update(dict.fromkeys(merged, merged))

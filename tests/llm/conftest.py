@@ -8,7 +8,7 @@ from movemerit.sources.tables import Tables
 
 @pytest.fixture(scope="session")
 def documents(spark):
-    """``documents({doc_id: text})``, or a list of such pairs, as a DataFrame of three partitions."""
+    """``documents({doc_id: text})``, or a list of such pairs, in three partitions."""
 
     def build(texts, session=spark):
         pairs = list(texts.items() if isinstance(texts, dict) else texts)

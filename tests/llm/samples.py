@@ -34,7 +34,9 @@ ODD_TEXTS = dict(
 )
 
 _TRICKY_PARTS = [*" \n\t.,'aZsé\u0301\u00a0\u2003\x85\x1fΣ1", "  ", "the", "<|endoftext|>", "</w>"]
-TRICKY_TEXTS = st.lists(st.sampled_from(_TRICKY_PARTS) | st.text(max_size=2), max_size=30).map("".join)
+TRICKY_TEXTS = st.lists(
+    st.sampled_from(_TRICKY_PARTS) | st.text(max_size=2), max_size=30
+).map("".join)
 
 # Names that the operators give to their results and working columns.
 CLASHING = (

@@ -76,7 +76,9 @@ def test_the_machine_marks_the_turns_that_are_out_of_order(turns, block_turns):
     ]
     formatted = format_chats(turns(rows), block_turns=block_turns)
     marked = F.sort_array(F.collect_list(F.when(~F.col("in_order"), F.col("position"))))
-    assert dict(formatted.groupBy("conv_id").agg(marked).collect()) == dict(enumerate(faults.values()))
+    assert dict(formatted.groupBy("conv_id").agg(marked).collect()) == dict(
+        enumerate(faults.values())
+    )
     assert [row.conv_id for row in digest_chats(formatted).where("well_ordered").collect()] == [0]
 
 

@@ -63,8 +63,12 @@ def test_it_equals_comparing_every_window_with_every_item(spark, documents, item
                 both, either = window & sought, window | sought
                 similarity = weight(both.elements()) / weight(either.elements())
                 if similarity >= matching.similarity:
-                    apart = (fingerprint(window.elements()) ^ fingerprint(sought.elements())).bit_count()
-                    found += [(item, similarity, apart, start, len(words))] * (apart <= matching.radius)
+                    apart = (
+                        fingerprint(window.elements()) ^ fingerprint(sought.elements())
+                    ).bit_count()
+                    found += [(item, similarity, apart, start, len(words))] * (
+                        apart <= matching.radius
+                    )
             if found:
                 yield max(found, key=lambda leak: leak[1])
 

@@ -36,7 +36,9 @@ def test_with_every_text_a_landmark_it_is_plain_kernel_ridge_regression(spark):
         return np.array([[len(a & b) / (len(a) * len(b)) ** 0.5 for b in theirs] for a in ours])
 
     alphabets = {"aa": "abcdef", "bb": "defghi", "cc": "aeiouy"}
-    examples = [(" ".join(prose(n, 9, alphabets[lang])), lang) for lang in alphabets for n in (1, 2)]
+    examples = [
+        (" ".join(prose(n, 9, alphabets[lang])), lang) for lang in alphabets for n in (1, 2)
+    ]
     texts, unseen = [text for text, _ in examples], ["fade", "high tide", "you"]
     targets = np.repeat(np.eye(3), 2, axis=0)
     outputs = kernel(unseen, texts) @ np.linalg.solve(kernel(texts, texts) + np.eye(6), targets)

@@ -27,7 +27,9 @@ FAULTY = {
 @pytest.fixture
 def folder(documents, tmp_path):
     def write(texts):
-        described = {"lang": F.lit("aa"), "source": F.lit("web"), "n_chars": F.length("text").cast("long")}
+        described = {
+            "lang": F.lit("aa"), "source": F.lit("web"), "n_chars": F.length("text").cast("long")
+        }
         documents(texts).withColumns(described).write.parquet(f"{tmp_path}/documents.parquet")
         documents({1: ITEM}).toDF("item_id", "text").write.parquet(f"{tmp_path}/benchmark.parquet")
         return str(tmp_path)

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from movemerit.llm.quality_classifier import fit_rules, rules_of, score_quality
+from movemerit.llm.quality_classifier import fit_rules, lasso_logistic, rules_of, score_quality
 from movemerit.llm.quality_rules import jensen_shannon, judge_quality, language_references
 from movemerit.llm.queries import quality_rules, quality_scores
 from movemerit.llm.trees import Split
@@ -55,7 +55,10 @@ def test_word_distances_use_counts_over_the_whole_language(corpus, references):
     common = sorted(filter(str.isalpha, usual), key=lambda word: (-usual[word], word))[:16]
 
     def histogram(counts):
-        return [*(counts[word] for word in common), counts.total() - sum(map(counts.__getitem__, common))]
+        return [
+            *(counts[word] for word in common),
+            counts.total() - sum(map(counts.__getitem__, common)),
+        ]
 
     for row in judge_quality(german, references).collect():
         own = Counter(words_of(row.text))
@@ -113,13 +116,26 @@ def test_every_path_of_a_tree_is_a_rule():
     ]
 
 
+def test_the_lasso_meets_its_optimality_conditions():
+    chance = np.random.default_rng(1)
+    matrix, counts = chance.integers(2, size=(500, 20)), chance.integers(1, 9, size=500)
+    targets = chance.random(500) < 1 / (1 + np.exp(1 - 3 * matrix[:, 0] + 2 * matrix[:, 1]))
+    intercept, *weights = lasso_logistic(matrix, targets, counts, 0.03)
+    errors = (1 / (1 + np.exp(-intercept - matrix @ weights)) - targets) * counts / counts.sum()
+    assert np.flatnonzero(weights).tolist() == [0, 1]
+    assert [errors.sum(), *errors @ matrix[:, :2]] == pytest.approx([0, -0.03, 0.03], abs=1e-5)
+    assert np.abs(errors @ matrix[:, 2:]).max() <= 0.03
+
+
 def test_scores_on_odd_rows(spark, documents):
     docs = with_clashing_columns(documents([*ODD_TEXTS.items(), (None, "x"), (1, ODD_TEXTS[1])]))
     marks = [*((n, int(n > 1)) for n in ODD_TEXTS), (0, None), (None, 1), (99, 0), (5, 1)]
     labels = spark.createDataFrame(marks, "doc_id long, quality int")
     result = score_quality(docs, fit_rules(docs, labels))
     assert result.count() == docs.count()
-    assert all(0 < row.score < 1 and row.predicted == (row.score >= 0.5) for row in result.collect())
+    assert all(
+        0 < row.score < 1 and row.predicted == (row.score >= 0.5) for row in result.collect()
+    )
     assert result.where("doc_id IN (-3, -2)").select("score").distinct().count() == 1
     assert_passed_through(result, "score")
     for some, score in ("false", 0.5), ("doc_id IN (2, 3)", 0.75):
