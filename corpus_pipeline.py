@@ -1,4 +1,4 @@
-"""From raw documents to token ids: five stages of ``movemerit.llm``, each on what the last one kept."""
+"""From raw documents to token ids: five stages, each on what the last one kept."""
 
 from __future__ import annotations
 
