@@ -9,13 +9,13 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Mapping
 from functools import partial
-from itertools import chain, count
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from movemerit.session import side_by_side
-from movemerit.sources.csv_files import write_csv
+from movemerit.sources.csv_files import read_csv, write_csv
 from movemerit.sources.folders import Folder
 
 log = logging.getLogger(__name__)
@@ -26,9 +26,9 @@ Format = Literal["parquet", "csv", "text"]
 Builders = Mapping[str, Callable[[], DataFrame]]
 
 
-def complete_bundles(folder: Folder) -> list[str]:
-    """The names of the bundles that may be read."""
-    return [marker.partition("/")[0] for marker in folder.names(f"*/{_MARKER}")]
+def complete_bundles(folder: Folder, pattern: str = "*") -> list[str]:
+    """The sorted names of the bundles that may be read."""
+    return [marker.partition("/")[0] for marker in folder.names(f"{pattern}/{_MARKER}")]
 
 
 def tables_of(bundle: Folder) -> list[str]:
@@ -36,31 +36,37 @@ def tables_of(bundle: Folder) -> list[str]:
     return bundle.read_text(_MARKER).splitlines()
 
 
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """One table of a bundle, in whichever format it was published. CSV columns read as text."""
+    suffixes = {name.rpartition(".")[2] for name in Folder(spark, path).names("part-00000*")}
+    if "csv" in suffixes:
+        return read_csv(spark, path)
+    return spark.read.text(path) if "txt" in suffixes else spark.read.parquet(path)
+
+
 def publish_bundle(
     folder: Folder, name: str, prepare: Callable[[], Builders], file_format: Format = "parquet"
 ) -> str:
-    """Write a sub-folder per table and return the bundle's path. A complete bundle is kept as is.
+    """Write a sub-folder per table and return the bundle's path, which then holds these rows.
 
     ``prepare`` runs only once the folder has proved writable. It returns a function per table, and
-    those are built and written side by side. If a crash left the name taken but unmarked, the
-    bundle gets the prefix of a later attempt.
+    those are built and written side by side. A bundle of that name stays if it has the same rows.
+    Otherwise it is retired, as is one that a crash left unmarked.
     """
-    for final in chain([name], (f"attempt{number}_{name}" for number in count(2))):
-        if folder.holds(f"{final}/{_MARKER}"):
-            log.warning("%s was published before and is kept as it is", folder.child(final))
-            return folder.child(final)
-        if not folder.holds(final):
-            break
-
     with folder.staging() as draft:
         writes = {
             table: partial(_write, build, folder.child(f"{draft}/{table}"), file_format)
             for table, build in prepare().items()
         }
         side_by_side(folder.spark, writes)
-        folder.rename(draft, final)
-    folder.write_text(f"{final}/{_MARKER}", "\n".join(writes))
-    return folder.child(final)
+        if folder.holds(f"{name}/{_MARKER}"):
+            if _has_same_rows(folder, name, draft, list(writes)):
+                log.info("%s is up to date", folder.child(name))
+                return folder.child(name)
+            folder.rename(f"{name}/{_MARKER}", f"{name}/_WITHDRAWN")
+        folder.swap_in(draft, name)
+    folder.write_text(f"{name}/{_MARKER}", "\n".join(writes))
+    return folder.child(name)
 
 
 def _write(build: Callable[[], DataFrame], path: str, file_format: Format) -> None:
@@ -68,3 +74,17 @@ def _write(build: Callable[[], DataFrame], path: str, file_format: Format) -> No
         write_csv(build(), path)
     else:
         build().write.format(file_format).save(path)
+
+
+def _has_same_rows(folder: Folder, name: str, draft: str, tables: list[str]) -> bool:
+    def summary(path: str) -> tuple:
+        rows = read_published(folder.spark, folder.child(path))
+        digest = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38,0)")
+        return rows.dtypes, rows.agg(F.sum(digest)).first()
+
+    def agrees(table: str) -> bool:
+        return summary(f"{name}/{table}") == summary(f"{draft}/{table}")
+
+    if tables_of(Folder(folder.spark, folder.child(name))) != tables:
+        return False
+    return all(side_by_side(folder.spark, {own: partial(agrees, own) for own in tables}).values())

@@ -22,8 +22,8 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(**_DIALECT).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read what ``write_csv`` wrote."""
+def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+    """Read what ``write_csv`` wrote. Without a schema, every column is text."""
     # With the default null token, which is empty text, Spark would turn "" into null as well.
     options = {**_DIALECT, "multiLine": "true", "nullValue": uuid.uuid4().hex}
-    return spark.read.schema(schema).options(**options).csv(path)
+    return spark.read.options(**options).csv(path, schema)

@@ -9,6 +9,13 @@ from contextlib import contextmanager
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# Where a publication goes when another takes its name.
+RETIRED = "_retired"
+_STAGING = "_staging"
+
+# The paths that this process has made: the only ones that it will ever remove.
+_OWN: set[str] = set()
+
 
 class Folder:
     """A folder on the file system that its path names: local, HDFS or an object store."""
@@ -59,9 +66,37 @@ class Folder:
         """Rename within the folder, refusing a name that is taken."""
         if self.holds(new):
             raise FileExistsError(self.child(new))
+        self._fs.mkdirs(self._locate(new).getParent())
         if not self._fs.rename(self._locate(old), self._locate(new)):
             raise OSError(f"cannot rename {self.child(old)} to {new}")
 
+    def claim(self, name: str) -> bool:
+        """Take a name for a folder that the caller is about to make, unless it exists."""
+        is_free = not self.holds(name)
+        if is_free:
+            _OWN.add(self.child(name))
+        return is_free
+
+    def swap_in(self, draft: str, name: str) -> None:
+        """Give a staged folder its public name. What had that name is kept under ``RETIRED``."""
+        if self.holds(name):
+            shelf = f"{RETIRED}/{uuid.uuid4().hex}"
+            if self.child(name) in _OWN:
+                self.claim(shelf)
+            self.rename(name, f"{shelf}/{name}")
+        self.claim(name)
+        self.rename(draft, name)
+
+    def leftovers(self) -> list[str]:
+        """The paths of retired publications, and of drafts that a killed job left behind."""
+        return list(map(self.child, self.names(f"{RETIRED}/*") + self.names(f"{_STAGING}-*")))
+
+    def remove_if_own(self) -> bool:
+        """Remove the folder if this very process made it, and say whether it did."""
+        is_own = self.path in _OWN
+        _OWN.discard(self.path)
+        return is_own and self._fs.delete(self._to_hadoop(self.path), True)
+
     def temporary(self, prefix: str) -> str:
         """Make a new folder that lasts as long as the application, and return its path."""
         name = self._make_unique(prefix)
@@ -70,13 +105,12 @@ class Folder:
 
     @contextmanager
     def staging(self) -> Iterator[str]:
-        """Make a new hidden folder and yield its name. It is removed if the block fails."""
-        name = self._make_unique("_staging")
+        """Make a new hidden folder and yield its name. What is left in it at the end goes."""
+        name = self._make_unique(_STAGING)
         try:
             yield name
-        except BaseException:
+        finally:
             self._fs.delete(self._locate(name), True)
-            raise
 
     def _make_unique(self, prefix: str) -> str:
         name = f"{prefix}-{uuid.uuid4().hex}"

@@ -38,6 +38,15 @@ SCHEMAS = {
     "sport_catalog": """
         sport_type string, emoji string, lead_in string, has_distance boolean, min_speed double,
         usual_speed double, max_speed double""",
+    "road_junctions": """
+        junction_id bigint, lat double, lon double""",
+    "roads": """
+        road_id bigint, from_junction bigint, to_junction bigint, length_m int, may_walk boolean,
+        may_cycle boolean, one_way boolean""",
+    "audited_activities": """
+        activity_id bigint, employee_id string, start_date timestamp_ntz, end_date timestamp_ntz,
+        sport_type string, distance_m int, elapsed_seconds int, loaded_at timestamp_ntz,
+        finding string""",
 }
 
 # Where a delivered row stood. Together these give the file order.

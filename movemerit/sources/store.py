@@ -1,7 +1,7 @@
 """The tables that the jobs maintain, as plain Parquet folders that are never changed in place.
 
 Parquet has no ``UPDATE`` and an overwrite that fails halfway loses the table. So each write goes
-to a new numbered folder and counts only once its marker file exists::
+to a new numbered folder and counts only once a manifest names it::
 
     <root>/rewards/000001-whole/                  replaces everything before it
     <root>/rewards/000002-run_id-20260228020000/  replaces the rows of that run
@@ -9,53 +9,32 @@ to a new numbered folder and counts only once its marker file exists::
 
 A job can therefore read a table while it replaces it, and a crash leaves the earlier state
 readable. Nothing is deleted here: ``superseded`` lists what the storage's retention rule may
-expire. A table takes one writer at a time.
+expire. A table takes one writing process at a time.
 """
 
 from __future__ import annotations
 
-import json
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import replace
 from functools import reduce
-from hashlib import sha256
-from operator import attrgetter
+from itertools import count
 from typing import Any
-from urllib.parse import quote, unquote
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from movemerit.sources.folders import Folder
+from movemerit.sources.manifests import Manifest, Manifests, Write
 from movemerit.sources.schemas import SCHEMAS
 
 # Every other table must be adopted or written before it is read.
 STARTING_EMPTY = ("geocode_cache", "rewards", "run_log")
 
-# A marker holds the schema and is named after it, so equal schemas are known without reading them.
-_MARKER = "_schema-{}.json"
-_WHOLE = "whole"
-_ADDED = "added"
+_PART = "stored_part"
 
-
-@dataclass(frozen=True)
-class _Write:
-    """One finished write. ``scope`` is whole, added, or the column that ``value`` belongs to."""
-
-    folder: str
-    marker: str
-    number: int
-    scope: str
-    value: str | None
-
-    @classmethod
-    def marked_by(cls, path: str) -> _Write:
-        table, name, marker = path.split("/")
-        number, scope, *rest = name.split("-", 2)
-        value = unquote(rest[0]) if rest else None
-        return cls(f"{table}/{name}", marker, int(number), scope, value)
+Facts = Mapping[str, Any]
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
@@ -77,95 +56,188 @@ class Store:
         self.spark = spark
         self.folder = Folder(spark, root)
         self._adopted = dict(adopted or {})
+        self._manifests = Manifests(self.folder)
 
     def names(self) -> list[str]:
         """The tables that were written or adopted."""
-        written = {path.partition("/")[0] for path in self._markers("*")}
-        return sorted(written | self._adopted.keys())
-
-    def read(self, table: str, schema: str | None = None) -> DataFrame:
-        """The table's current rows. With a ``schema``, one that does not exist yet is empty."""
-        writes = self._current(table)
-        slices = [write for write in writes if write.value is not None]
-        parts = self._scans([write for write in writes if write.value is None])
-        if table in self._adopted and not any(write.scope == _WHOLE for write in writes):
-            parts.insert(0, self._adopted[table])
+        return sorted(self._manifests.tables() | self._adopted.keys())
+
+    def read(
+        self, table: str, schema: str | None = None, parts: Callable[[int], bool] | None = None
+    ) -> DataFrame:
+        """The table's current rows. With a ``schema``, one that does not exist yet is empty.
+
+        ``parts`` picks the partitions that are needed; the others may be left unread.
+        """
+        manifest = self._manifests.newest(table)
+        slices = [write for write in manifest.writes if write.column]
+        scans = self._scans((write for write in manifest.writes if not write.column), parts)
+        if table in self._adopted and not manifest.hides_adopted:
+            scans.insert(0, self._adopted[table])
         if slices:
-            replaced = F.col(slices[0].scope).cast("string").isin([w.value for w in slices])
-            parts = [part.where(~replaced) for part in parts] + self._scans(slices)
-        if parts:
-            return reduce(DataFrame.unionByName, parts)
+            replaced = F.col(slices[0].column).cast("string").isin([w.value for w in slices])
+            scans = [scan.where(~replaced) for scan in scans] + self._scans(slices, parts)
+        if scans:
+            return reduce(DataFrame.unionByName, scans)
         if schema or table in STARTING_EMPTY:
             return empty_table(self.spark, schema or SCHEMAS[table])
         raise LookupError(f"the store at {self.folder.path} has no table {table!r}")
 
     def read_slice(self, table: str, column: str, value: object) -> DataFrame:
         """The rows with one value of a column, without listing the other slices' files."""
-        for write in self._current(table):
-            if (write.scope, write.value) == (column, str(value)):
+        for write in self._manifests.newest(table).writes:
+            if (write.column, write.value) == (column, str(value)):
                 return self._scans([write])[0]
         return self.read(table).where(F.col(column) == value)
 
     def last_written(self, table: str) -> DataFrame:
         """The rows of the table's newest write."""
-        return self._scans(self._current(table)[-1:])[0]
-
-    def replace(self, table: str, rows: DataFrame, *measures: Column) -> dict[str, Any]:
-        """Make ``rows`` the whole table."""
-        return self._write(table, _WHOLE, rows, measures)
+        return self._scans(self._manifests.newest(table).writes[-1:])[0]
+
+    def facts(self, table: str) -> Facts:
+        """What the writer of the whole table recorded about it. Any later write voids that."""
+        return self._manifests.newest(table).facts
+
+    def replace(
+        self,
+        table: str,
+        rows: DataFrame,
+        *measures: Column,
+        facts: Facts | None = None,
+        part: Column | None = None,
+    ) -> dict[str, Any]:
+        """Make ``rows`` the whole table, partitioned by the non-null integer ``part`` if given."""
+        write, measured = self._write(table, "whole", rows, measures, part)
+        self._commit_whole(table, write, facts)
+        return measured
+
+    def replace_routed(
+        self,
+        rows: DataFrame,
+        route: Column,
+        columns: Mapping[str, Sequence[str]],
+        facts: Facts | None = None,
+    ) -> dict[str, int]:
+        """Replace several tables in one pass over the rows, and return their sizes.
+
+        ``route`` names each row's table, and ``columns`` says what each table shows.
+        """
+        sizes = Observation()
+        counts = (F.count_if(F.col(_PART) == table).alias(table) for table in columns)
+        with self.folder.staging() as draft:
+            routed = rows.withColumn(_PART, route).observe(sizes, *counts)
+            routed.write.partitionBy(_PART).parquet(self.folder.child(f"{draft}/rows"))
+            for table, shown in columns.items():
+                write = Write(self._new_folder(table, "whole"), _schema_of(rows.select(*shown)))
+                written = f"{draft}/rows/{_PART}={table}"
+                if not sizes.get[table]:
+                    rows.select(*shown).limit(0).write.parquet(self.folder.child(written))
+                self.folder.rename(written, write.folder)
+                self._commit_whole(table, write, facts)
+        return sizes.get
 
     def append(self, table: str, rows: DataFrame, *measures: Column) -> dict[str, Any]:
         """Add rows, all or none, to a table that is not kept in slices."""
-        return self._write(table, _ADDED, rows, measures)
+        write, measured = self._write(table, "added", rows, measures)
+        self._commit(table, write, lambda _: False)
+        return measured
 
     def replace_slice(
-        self, table: str, column: str, value: object, rows: DataFrame, *measures: Column
+        self,
+        table: str,
+        column: str,
+        value: object,
+        rows: DataFrame,
+        *measures: Column,
+        part: Column | None = None,
     ) -> dict[str, Any]:
         """Replace the rows whose ``column`` is ``value``, even by none, and touch no others.
 
         A table is always sliced by the same column, which is never null.
         """
-        return self._write(table, f"{column}-{quote(str(value), safe='')}", rows, measures)
+        scope = f"{column}-{quote(str(value), safe='')}"
+        write, measured = self._write(table, scope, rows, measures, part)
+        sliced = replace(write, column=column, value=str(value))
+        self._commit(table, sliced, lambda earlier: earlier.value == sliced.value)
+        return measured
+
+    def compact(self, table: str, fan_in: int) -> None:
+        """Merge every ``fan_in`` writes of one level into one write of the next.
+
+        The number of folders, and of times that a row is copied, then grows only with the logarithm
+        of the number of writes. This is for tables of which no slice but the newest is ever
+        written again, and that one is left as it is.
+        """
+        for level in count():
+            settled = self._manifests.newest(table).writes[:-1]
+            peers = [write for write in settled if write.level == level]
+            if len(peers) < fan_in:
+                return
+            merged, _ = self._write(
+                table, "merged", reduce(DataFrame.unionByName, self._scans(peers))
+            )
+
+            def in_their_place(manifest: Manifest) -> Manifest:
+                others = (write for write in manifest.writes if write not in peers)
+                return replace(manifest, writes=(replace(merged, level=level + 1), *others))
+
+            self._manifests.change(table, in_their_place)
+
+    def versions(self, table: str = "*") -> list[str]:
+        """All folders that are kept for a table, current or not."""
+        return list(map(self.folder.child, self.folder.names(f"{table}/[0-9]*-*")))
 
     def superseded(self) -> list[str]:
         """Folders that no read uses: replaced data, and writes that never finished."""
-        current = {write.folder for table in self.names() for write in self._current(table)}
-        folders = self.folder.names("*/[0-9]*-*")
-        return [self.folder.child(name) for name in folders if name not in current]
+        manifests = map(self._manifests.newest, self._manifests.tables())
+        current = {self.folder.child(write.folder) for own in manifests for write in own.writes}
+        return [path for path in self.versions() if path not in current] + self.folder.leftovers()
 
     def _write(
-        self, table: str, scope: str, rows: DataFrame, measures: Sequence[Column]
-    ) -> dict[str, Any]:
-        folders = self.folder.names(f"{table}/[0-9]*-*")
-        taken = (int(folder.partition("/")[2].partition("-")[0]) for folder in folders)
-        name = f"{table}/{max(taken, default=0) + 1:06d}-{scope}"
-        observation = Observation()
+        self,
+        table: str,
+        scope: str,
+        rows: DataFrame,
+        measures: Sequence[Column] = (),
+        part: Column | None = None,
+    ) -> tuple[Write, dict[str, Any]]:
+        name, schema, observation = self._new_folder(table, scope), _schema_of(rows), Observation()
+        if part is not None:
+            rows, measures = rows.withColumn(_PART, part), [
+                *measures, F.collect_set(_PART).alias(_PART)
+            ]
         observed = rows.observe(observation, F.count("*").alias("rows"), *measures)
-        observed.write.parquet(self.folder.child(name))
-        schema = rows.schema.toNullable().json()
-        marker = _MARKER.format(sha256(schema.encode()).hexdigest()[:16])
-        self.folder.write_text(f"{name}/{marker}", schema)
-        return observation.get
-
-    def _markers(self, table: str) -> list[str]:
-        return self.folder.names(f"{table}/*/{_MARKER.format('*')}")
-
-    def _current(self, table: str) -> list[_Write]:
-        current: dict[object, _Write] = {}
-        for write in sorted(map(_Write.marked_by, self._markers(table)), key=attrgetter("number")):
-            if write.scope == _WHOLE:
-                current.clear()
-            current[write.number if write.value is None else write.value] = write
-        return sorted(current.values(), key=attrgetter("number"))
-
-    def _scans(self, writes: list[_Write]) -> list[DataFrame]:
+        observed.write.parquet(self.folder.child(name), partitionBy=None if part is None else _PART)
+        measured = dict(observation.get)
+        parts = None if part is None else sorted(measured.pop(_PART))
+        return Write(name, schema, parts=parts), measured
+
+    def _new_folder(self, table: str, scope: str) -> str:
+        last = max((write.number for write in self._manifests.newest(table).writes), default=0)
+        names = (f"{table}/{number:06d}-{scope}" for number in count(last + 1))
+        return next(filter(self.folder.claim, names))
+
+    def _commit_whole(self, table: str, write: Write, facts: Facts | None) -> None:
+        self._manifests.change(table, lambda _: Manifest((write,), True, dict(facts or {})))
+
+    def _commit(self, table: str, write: Write, replaces: Callable[[Write], bool]) -> None:
+        def with_write(manifest: Manifest) -> Manifest:
+            kept = (earlier for earlier in manifest.writes if not replaces(earlier))
+            return Manifest((*kept, write), manifest.hides_adopted)
+
+        self._manifests.change(table, with_write)
+
+    def _scans(
+        self, writes: Iterable[Write], wanted: Callable[[int], bool] | None = None
+    ) -> list[DataFrame]:
         """One scan per distinct schema, however many folders there are."""
-        by_marker = defaultdict(list)
+        by_schema = defaultdict(list)
         for write in writes:
-            by_marker[write.marker].append(write.folder)
-        scans = []
-        for marker, folders in by_marker.items():
-            described = json.loads(self.folder.read_text(f"{folders[0]}/{marker}"))
-            reader = self.spark.read.schema(StructType.fromJson(described))
-            scans.append(reader.parquet(*map(self.folder.child, folders)))
-        return scans
+            path = self.folder.child(write.folder)
+            parts = [f"{path}/{_PART}={n}" for n in write.parts or () if not wanted or wanted(n)]
+            by_schema[write.schema] += [path] if write.parts is None else parts
+        return [self.spark.read.schema(own).parquet(*paths) for own, paths in by_schema.items()]
+
+
+def _schema_of(rows: DataFrame) -> str:
+    return ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)

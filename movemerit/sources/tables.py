@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from movemerit.sources.folders import Folder
 from movemerit.sources.schemas import SCHEMAS
 
+_BYTES_PER_CORE = 128 << 20
+
 
 @dataclass(frozen=True)
 class Tables:
@@ -38,9 +40,15 @@ class Tables:
         return self.spark.read.parquet(self.path(name))
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """The table's files as a stream under the declared schema."""
+        """The table's files as a stream under the declared schema.
+
+        A backlog is read in batches: of so many files, or else of a size that suits the cluster.
+        """
         reader = self.spark.readStream.schema(SCHEMAS[name])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        else:
+            cores = self.spark.sparkContext.defaultParallelism
+            reader = reader.option("maxBytesPerTrigger", _BYTES_PER_CORE * cores)
         # The file source takes a single file only when it is named by a pattern.
         return reader.parquet(f"{self.folder}/{{{name}}}.parquet")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from movemerit.functions.dates import moment, span
+from movemerit.functions.dates import span
 from movemerit.functions.numbers import positive_part
 from movemerit.operators.cleaning import sport_declarers
 from movemerit.operators.keyed import stacked
@@ -35,12 +35,17 @@ PROGRESS = LiveTable(
     """employee_id string, activity_year int, n_activities bigint, n_missing int,
     wellness_days int, qualified_at timestamp_ntz, earliest array<timestamp_ntz>""",
     key=["employee_id", "activity_year"],
+    part="activity_year",
 )
+# Sessions are kept by the month of their start. The rare ones that last for days could reach into
+# any month, so they have a partition of their own, which is always read.
+_LONG = -1
 SESSIONS = LiveTable(
     "activity_sessions",
     """employee_id string, start timestamp_ntz, end timestamp_ntz, n_activities bigint,
     total_distance_m bigint""",
     key=["employee_id", "start"],
+    part=f"IF(end > start + INTERVAL 1 DAY, {_LONG}, year(start) * 12 + month(start))",
 )
 
 
@@ -75,7 +80,9 @@ def track_progress(
         with reused(batch):
             counts = batch.groupBy(*key).agg(F.count("*").alias("n_activities"))
             starts = first_per_key(batch, key, ["start_date"], minimum)
-            stored = PROGRESS.changes(store, batch_id).join(counts, key, "left_semi")
+            years = {year for (year,) in batch.select("activity_year").distinct().collect()}
+            touched = PROGRESS.changes(store, batch_id, lambda year: year in years)
+            stored = touched.join(counts, key, "left_semi")
             parts = [
                 counts,
                 starts.select(*key, F.array("start_date").alias("earliest")),
@@ -124,7 +131,7 @@ def group_sessions(
         )
         with (
             reused(per_instant) as spans,
-            reused(_within_reach(SESSIONS.changes(store, batch_id), spans, gap)) as touched,
+            reused(_within_reach(store, batch_id, spans, gap)) as touched,
         ):
             merged = along_timelines(spans.unionByName(touched), "start", merge)
             withdrawn = touched.withColumn("removed", F.lit(True))
@@ -135,7 +142,7 @@ def group_sessions(
     return start(arrivals, store, SESSIONS.name, regroup, interval)
 
 
-def _within_reach(changes: DataFrame, spans: DataFrame, gap: timedelta) -> DataFrame:
+def _within_reach(store: Store, batch_id: int, spans: DataFrame, gap: timedelta) -> DataFrame:
     """The stored sessions that lie among, or next to, their employee's new spans.
 
     A session's end never moves back, so filtering before ``current`` hides no newer version.
@@ -143,9 +150,11 @@ def _within_reach(changes: DataFrame, spans: DataFrame, gap: timedelta) -> DataF
     reach = spans.groupBy("employee_id").agg(
         (F.min("start") - span(gap)).alias("since"), (F.max("end") + span(gap)).alias("until")
     )
-    (earliest,) = spans.agg(F.min("start")).first()
-    recent = changes.where(F.col("end") >= moment(earliest - gap)) if earliest else changes
-    theirs = lookup(recent, reach, "employee_id", "inner", spread_by=["start"])
+    ends = (F.col("start") - span(gap + timedelta(days=1)), F.col("end") + span(gap))
+    first, last = (F.year(end) * 12 + F.month(end) for end in ends)
+    months = [(_LONG, _LONG), *spans.groupBy(first).agg(F.max(last)).collect()]
+    changes = SESSIONS.changes(store, batch_id, lambda n: any(a <= n <= b for a, b in months))
+    theirs = lookup(changes, reach, "employee_id", "inner", spread_by=["start"])
     near = theirs.where((F.col("start") <= F.col("until")) & (F.col("end") >= F.col("since")))
     return SESSIONS.current(near.drop("since", "until"))
 

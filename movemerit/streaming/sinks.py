@@ -15,13 +15,12 @@ from movemerit.operators.keyed import conform
 from movemerit.operators.ordering import first_per_key
 from movemerit.sources.store import Store
 
-# Unless the session says otherwise: state on disk, and no compression of short-lived caches.
+# Unless the session says otherwise, state is kept on disk.
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _STREAM_SETTINGS = {
     _STATE_PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 _STARTING = threading.Lock()
@@ -32,21 +31,29 @@ class LiveTable:
     """A stored table that a stream keeps current by writing only what each batch changes.
 
     With a ``key``, a key's newest row wins, and a row marked ``removed`` deletes it. Every
-    ``compact_every`` batches the changes are folded into one copy. Without a key, rows just add up.
+    ``compact_every`` batches the changes are folded into one copy. Without a key, rows just add up,
+    and that many small folders are merged into a larger one. ``part`` is SQL for an integer by
+    which the rows are partitioned, so that a batch can read only what it touches.
     """
 
     name: str
     schema: str
     key: Sequence[str] = ()
     compact_every: int = 50
+    part: str | None = None
 
     def read(self, store: Store, before_batch: int | None = None) -> DataFrame:
         """The current rows, or those that a batch found when it was first run."""
         return self.current(self.changes(store, before_batch))
 
-    def changes(self, store: Store, before_batch: int | None = None) -> DataFrame:
+    def changes(
+        self,
+        store: Store,
+        before_batch: int | None = None,
+        parts: Callable[[int], bool] | None = None,
+    ) -> DataFrame:
         """All rows as written. Filter them by key before ``current`` to resolve only those keys."""
-        rows = store.read(self.name, self._written_schema)
+        rows = store.read(self.name, self._written_schema, parts)
         return rows if before_batch is None else rows.where(F.col("batch_id") < before_batch)
 
     def current(self, changes: DataFrame) -> DataFrame:
@@ -55,10 +62,13 @@ class LiveTable:
 
     def write(self, store: Store, rows: DataFrame, batch_id: int) -> None:
         """Store one batch's changes."""
+        part = F.expr(self.part) if self.part else None
         if self.key and batch_id and batch_id % self.compact_every == 0:
-            store.replace(self.name, self._standing(self.changes(store, batch_id)))
+            store.replace(self.name, self._standing(self.changes(store, batch_id)), part=part)
         marked = conform(rows, self._written_schema, batch_id=F.lit(batch_id), removed=F.lit(False))
-        store.replace_slice(self.name, "batch_id", batch_id, marked)
+        store.replace_slice(self.name, "batch_id", batch_id, marked, part=part)
+        if not self.key:
+            store.compact(self.name, self.compact_every)
 
     @property
     def _written_schema(self) -> str:

@@ -1,6 +1,7 @@
 """Stored tables, bundles and CSV: what survives a failure, and what reads back."""
 
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -8,7 +9,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from movemerit.sources.bundles import complete_bundles, publish_bundle, tables_of
+from movemerit.sources.bundles import complete_bundles, publish_bundle, read_published, tables_of
 from movemerit.sources.csv_files import read_csv, write_csv
 from movemerit.sources.folders import Folder
 from movemerit.sources.scratch import scratch_folder, shared_folder
@@ -81,8 +82,37 @@ def test_a_bundle_is_published_once_even_after_a_crash(spark, tmp_path):
     (tmp_path / "report").mkdir()
     folder, prepare = Folder(spark, tmp_path), Mock(return_value={"a": lambda: spark.range(1)})
     assert publish_bundle(folder, "report", prepare) == publish_bundle(folder, "report", prepare)
-    assert complete_bundles(folder) == ["attempt2_report"]
-    prepare.assert_called_once()
+    assert complete_bundles(folder) == ["report"]
+    assert len(list(tmp_path.rglob("a/_SUCCESS"))) == 1
+
+
+@pytest.mark.parametrize("file_format", ["parquet", "csv", "text"])
+def test_new_rows_under_an_old_name_are_what_readers_get(spark, tmp_path, file_format):
+    folder = Folder(spark, tmp_path)
+    for text in ("old", "new", "new"):
+        tables = {"a": partial(spark.range(1).select, F.lit(text))}
+        path = publish_bundle(folder, "report", tables.copy, file_format)
+        assert read_published(spark, f"{path}/a").collect() == [(text,)]
+    (retired,) = folder.leftovers()
+    assert read_published(spark, f"{retired}/report/a").collect() == [("old",)]
+
+
+def test_only_folders_of_this_process_can_be_removed(spark, new_store, tmp_path):
+    (tmp_path / "store/numbers/000001-whole").mkdir(parents=True)
+    store = new_store()
+    for _ in range(2):
+        store.replace("numbers", spark.range(2))
+    assert [Folder(spark, path).remove_if_own() for path in store.superseded()] == [False, True]
+    assert not store.folder.remove_if_own()
+    assert [Path(path).name for path in store.superseded()] == ["000001-whole"]
+
+
+def test_facts_last_until_the_next_write(spark, new_store):
+    store = new_store()
+    store.replace("numbers", spark.range(2), facts={"sorted": True})
+    assert new_store().facts("numbers") == {"sorted": True}
+    new_store().append("numbers", spark.range(1))
+    assert store.facts("numbers") == {} and ids(store.read("numbers")) == [0, 0, 1]
 
 
 def test_an_unwritable_folder_fails_before_any_work(spark, tmp_path):

@@ -2,6 +2,7 @@
 
 import random
 from dataclasses import replace
+from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,9 +11,10 @@ from pyspark.sql import functions as F
 
 from movemerit.queries import live
 from movemerit.queries.sql import sql_for
+from movemerit.sources.folders import Folder
 from movemerit.sources.store import Store
 from movemerit.sources.tables import Tables
-from movemerit.streaming.employees import SESSIONS, group_sessions
+from movemerit.streaming.employees import SESSIONS, group_sessions, track_progress
 from movemerit.streaming.loading import HR_QUARANTINE, quarantine_hr_rows
 from movemerit.streaming.sinks import LiveTable
 from tests.builders import NOW, arrow_table, by_key
@@ -26,8 +28,8 @@ class CrashingStore(Store):
 
     crashed = False
 
-    def replace_slice(self, table, column, value, rows, *measures):
-        written = super().replace_slice(table, column, value, rows, *measures)
+    def replace_slice(self, table, column, value, rows, *measures, **options):
+        written = super().replace_slice(table, column, value, rows, *measures, **options)
         if value == 1 and not self.crashed:
             self.crashed = True
             raise InterruptedError
@@ -101,3 +103,49 @@ def test_compaction_keeps_the_rows_and_survives_a_replay(spark, new_store):
     for each in (plain, compacted):
         assert by_key(each.read(store), "id", "value") == {0: 0, 2: 2, 3: 2}
     assert compacted.changes(store).count() == 5 < plain.changes(store).count()
+
+
+def test_a_batch_lists_no_folders_and_small_ones_are_merged(spark, new_store, monkeypatch):
+    feed, store = LiveTable("feed", "id bigint", compact_every=3), new_store()
+    monkeypatch.setattr(Folder, "names", lambda *_: pytest.fail("a folder was listed"))
+    for batch_id in (0, 1, 2, 3, 3, 4, 5, 6, 7, 8, 9, 9, 10):
+        feed.write(store, spark.range(batch_id, batch_id + 1, numPartitions=1), batch_id)
+    rows = feed.read(new_store())
+    assert sorted(row.id for row in rows.collect()) == list(range(11))
+    assert len({path.rpartition("/")[0] for path in rows.inputFiles()}) == 3
+
+
+@pytest.mark.parametrize("job", [track_progress, group_sessions])
+def test_a_batch_reads_only_the_partitions_that_it_touches(
+    spark, stocked_store, table, tmp_path, job
+):
+    (tmp_path / "activities.parquet").mkdir()
+    store = stocked_store(**{name: table(name, {}) for name in ("employees", "employee_sports")})
+
+    def arrive(first_id, *years):
+        starts = (NOW.replace(year=year) for year in years)
+        rows = [
+            {"activity_id": n, "start_date": at, "end_date": at}
+            for n, at in enumerate(starts, first_id)
+        ]
+        pq.write_table(
+            arrow_table("activities", rows), tmp_path / f"activities.parquet/{first_id}.parquet"
+        )
+        job(Tables(spark, str(tmp_path)).stream("activities"), store).awaitTermination()
+
+    arrive(1, 2024, 2025, 2026)
+    _, untouched, _ = sorted(tmp_path.glob("store/*/*/stored_part=*"))
+    for path in untouched.glob("*.parquet"):
+        path.write_text("deliberately damaged, so that reading it would fail")
+    arrive(10, 2024, 2026)
+
+
+def test_a_session_of_many_months_is_found_from_any_of_them(spark, new_store, tmp_path):
+    (tmp_path / "activities.parquet").mkdir()
+    store, feed = new_store(), Tables(spark, str(tmp_path)).stream("activities")
+    for number, (first, last) in enumerate([(300, 300), (300, 0), (100, 100)]):
+        span = {"start_date": NOW - timedelta(first), "end_date": NOW - timedelta(last)}
+        rows = arrow_table("activities", [{"activity_id": number, **span}])
+        pq.write_table(rows, tmp_path / f"activities.parquet/{number}.parquet")
+        group_sessions(feed, store).awaitTermination()
+    assert [row.n_activities for row in SESSIONS.read(store).collect()] == [3]
