@@ -35,12 +35,13 @@ KM_PER_DEGREE = (111.19, 80.57)
 # millimetre to beyond any place on Earth, which makes at most 158 x 1,001 cells.
 _CELL_SIZE = 0.04
 _RINGS = (-700, 300)
-_MAX_PASSES = 50
 _SOLVER_STEPS = 600
+_LEAST_GAIN = 1e-7
 
 _SOLUTION = """
     business_unit string, n_homes bigint, office_mean_km double, site_lat double, site_lon double,
-    site_mean_km double, least_possible_km double, step_north double, step_east double"""
+    site_mean_km double, least_possible_km double, step_north double, step_east double,
+    earlier_mean_km double"""
 
 
 def best_sites(
@@ -49,6 +50,7 @@ def best_sites(
     """Per unit, a site whose mean distance is proven to be within ``tolerance`` of the least.
 
     ``located`` has employee_id, business_unit, lat and lon. People without a position are ignored.
+    A tolerance too fine for the grid cannot be proven; that unit ends once a pass gains nothing.
     """
     homes = materialize(
         located.where(F.col("lat").isNotNull()).select(
@@ -59,19 +61,20 @@ def best_sites(
         homes.groupBy("unit").agg(_mean("lat").alias("site_lat"), _mean("lon").alias("site_lon"))
     )
     proven = F.col("site_mean_km") <= F.col("least_possible_km") * (1 + tolerance)
-    results = []
-    for _ in range(_MAX_PASSES):
+    stalled = F.col("site_mean_km") >= F.col("earlier_mean_km") * (1 - _LEAST_GAIN)
+    guesses, results = guesses.withColumn("earlier_mean_km", F.lit(math.inf)), []
+    while True:
         cells = _cells(lookup(homes, guesses, "unit", "inner", spread_by=["employee_id"]), office)
         solved = materialize(cells.groupBy("business_unit").applyInPandas(_solve_unit, _SOLUTION))
-        results.append(solved.where(proven).drop("least_possible_km", "step_north", "step_east"))
-        guesses = solved.where(~proven).select(
+        results.append(solved.where(proven | stalled).select(*solved.columns[:6]))
+        guesses = solved.where(~(proven | stalled)).select(
             F.struct("business_unit").alias("unit"),
             (F.col("site_lat") + F.col("step_north") / KM_PER_DEGREE[0]).alias("site_lat"),
             (F.col("site_lon") + F.col("step_east") / KM_PER_DEGREE[1]).alias("site_lon"),
+            F.col("site_mean_km").alias("earlier_mean_km"),
         )
         if guesses.isEmpty():
             return stacked(results)
-    raise ArithmeticError(f"no site within a tolerance of {tolerance} after {_MAX_PASSES} passes")
 
 
 def weighted_median(points: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, float]:
@@ -120,6 +123,7 @@ def _cells(homes: DataFrame, office: tuple[float, float]) -> DataFrame:
         F.col("unit.business_unit").alias("business_unit"),
         "site_lat",
         "site_lon",
+        "earlier_mean_km",
         clamp(F.floor(F.log(radius) / _CELL_SIZE), *_RINGS).alias("ring"),
         F.floor(F.atan2(north, east) / _CELL_SIZE).alias("sector"),
     ).agg(
@@ -135,7 +139,7 @@ def _solve_unit(cells: pd.DataFrame) -> pd.DataFrame:
     cells = cells.sort_values(["ring", "sector"])
     step, bound = weighted_median(cells[["north", "east"]].to_numpy(), cells.n_homes.to_numpy())
     n_homes = cells.n_homes.sum()
-    return cells.iloc[:1][["business_unit", "site_lat", "site_lon"]].assign(
+    return cells.iloc[:1][["business_unit", "site_lat", "site_lon", "earlier_mean_km"]].assign(
         n_homes=n_homes,
         office_mean_km=cells.km_to_office.sum() / n_homes,
         site_mean_km=cells.km_to_site.sum() / n_homes,

@@ -1,9 +1,9 @@
 """Commutes along a road network in place of the straight line.
 
-``junctions`` has node, lat and lon. ``roads`` has from_node, to_node, length_m and the flags
-walkable and cyclable, and runs both ways. Everyone goes to the same office, so one shortest-path
-search per mode serves all employees. A pass runs Dijkstra's algorithm inside every map tile that a
-shorter route has just entered; the number of passes is that of tiles crossed, not of junctions.
+Everyone goes to the same office, so one shortest-path search per mode, backwards from the office,
+serves all employees. Arcs are laid along a space-filling curve and cut into tiles of equal size, so
+a crowded town makes more tiles and not a larger one. A pass runs Dijkstra's algorithm inside every
+tile that a shorter route has just entered; there are as many passes as tiles crossed.
 """
 
 from __future__ import annotations
@@ -12,26 +12,27 @@ import heapq
 import math
 import sys
 from collections import defaultdict
-from itertools import product
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from movemerit.functions import geo
+from movemerit.functions.numbers import clamp, is_true
 from movemerit.operators.commutes import km_to_office, limit_km
+from movemerit.operators.keyed import stacked
+from movemerit.operators.nearest import nearest_points
+from movemerit.operators.ordering import numbered
 from movemerit.operators.skew import lookup
 from movemerit.policy import CYCLE, WALK, Policy
+from movemerit.session import side_by_side
 from movemerit.sources.scratch import materialize
 
 # Executors get this module's task code with the task, so they need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A home joins the network at a junction in its own square of this size, or in a neighbouring one.
-_SNAP_DEGREES = 0.005
-
-_LABELS = "transport_mode string, tile bigint, node bigint, metres bigint, fresh boolean"
+_CURVE_BITS = 20
 
 
 def check_by_road(
@@ -39,133 +40,136 @@ def check_by_road(
     junctions: DataFrame,
     roads: DataFrame,
     policy: Policy,
-    tile_degrees: float = 0.5,
+    arcs_per_tile: int = 50_000,
 ) -> DataFrame:
     """Each active commuter's distance and status, both by straight line and by road.
 
-    No route is shorter than the straight line, so a home that is too far stays an alert even if
-    the network does not reach it.
+    Homes and the office join the network in a straight line, at the nearest junction that has a
+    road for the mode. A road is closed if its length or the right to use it is missing or invalid,
+    or if one of its ends is unknown. Whoever has no route is ``INCONNU``, unless even the straight
+    line is too long.
     """
-    commuters = located.where(F.col("transport_mode").isin(WALK, CYCLE)).withColumn(
-        "place", F.struct("transport_mode", "lat", "lon")
-    )
-    arcs = materialize(_arcs(junctions, roads, policy.office, tile_degrees))
-    reached = metres_to_office(arcs, policy.office).join(junctions, "node")
-    homes = commuters.select("place").distinct()
-    routes = materialize(
-        _nearest(homes, reached, "metres").select(
-            "place", (F.col("link_km") + F.col("metres") / 1000).alias("route_km")
-        )
+    commuters = materialize(
+        located.where(F.col("transport_mode").isin(WALK, CYCLE))
+        .select("employee_id", "transport_mode", "lat", "lon")
+        .withColumn("place", F.struct("transport_mode", "lat", "lon"))
     )
-    straight_km, road_km = geo.rounded_km(km_to_office(policy)), geo.rounded_km(F.col("route_km"))
+
+    def search(mode: str) -> DataFrame:
+        homes = commuters.where(F.col("transport_mode") == mode)
+        arcs = materialize(_tiled(_arcs(roads, mode), junctions, arcs_per_tile))
+        found = _route_lengths(homes, junctions, arcs, policy.office)
+        place = F.struct(F.lit(mode).alias("transport_mode"), "lat", "lon")
+        return materialize(found.select(place.alias("place"), "route_km"))
+
+    searches = {WALK: lambda: search(WALK), CYCLE: lambda: search(CYCLE)}
+    routes = stacked(side_by_side(located.sparkSession, searches).values())
+    straight_km, road_km = geo.rounded_km(km_to_office(policy)), F.round("route_km", 2)
     straight, by_road = (geo.commute_status(km, limit_km(policy)) for km in (straight_km, road_km))
     return lookup(commuters, routes, "place", spread_by=["employee_id"]).select(
         "employee_id",
         "transport_mode",
         straight_km.alias("straight_km"),
-        road_km.alias("road_km"),
+        road_km.cast("decimal(18,2)").alias("road_km"),
         straight.alias("straight_status"),
         F.when(straight == geo.ALERT, straight).otherwise(by_road).alias("road_status"),
     )
 
 
-def metres_to_office(arcs: DataFrame, office: tuple[float, float]) -> DataFrame:
-    """The length of the shortest route, per transport_mode and node, where there is one."""
-    lat, lon = (F.lit(float(degrees)) for degrees in office)
-    doors = (
-        arcs.sparkSession.range(1, numPartitions=1)
-        .select(F.explode(F.lit([WALK, CYCLE])).alias("transport_mode"))
-        .select(F.struct("transport_mode", lat.alias("lat"), lon.alias("lon")).alias("place"))
-    )
-    labels = _nearest(doors, arcs, "tile", "node").select(
-        "place.transport_mode",
-        "tile",
-        "node",
-        F.ceil(F.col("link_km") * 1000).alias("metres"),
-        F.lit(True).alias("fresh"),
+def metres_from(starts: DataFrame, arcs: DataFrame) -> DataFrame:
+    """The shortest way in ``metres`` to each ``node`` that the arcs reach from a start ``node``."""
+    tiles = materialize(arcs.select("node", "tile").distinct())
+    # ``found_in`` is the tile that has just improved a label, and so has nothing more to do for it.
+    labels = starts.select(
+        "node", F.lit(0).cast("long").alias("metres"), F.lit(-1).alias("found_in")
     )
-    area = ["transport_mode", "tile"]
     while True:
         labels = materialize(labels)
-        if labels.where("fresh").isEmpty():
-            return labels.select("transport_mode", "node", "metres")
-        entered = labels.where("fresh").select(*area).distinct()
-        streets, known = (
-            rows.join(entered, area, "left_semi").groupBy(*area) for rows in (arcs, labels)
-        )
-        shorter = streets.cogroup(known).applyInPandas(_relax, _LABELS)
+        placed = labels.join(tiles, "node")
+        entered = materialize(placed.where("found_in != tile").select("tile").distinct())
+        if entered.isEmpty():
+            return labels.drop("found_in")
+        streets, known = (rows.join(entered, "tile", "left_semi") for rows in (arcs, placed))
+        shorter = streets.groupBy("tile").cogroup(known.groupBy("tile"))
         labels = (
-            labels.withColumn("fresh", F.lit(False))
-            .unionByName(shorter)
-            .groupBy(*area, "node")
-            .agg(F.min(F.struct("metres", "fresh")).alias("best"))
-            .select(*area, "node", "best.*")
+            labels.withColumn("found_in", F.lit(None))
+            .unionByName(shorter.applyInArrow(_relax, "node long, metres long, found_in long"))
+            .groupBy("node")
+            .agg(F.min(F.struct("metres", "found_in")).alias("best"))
+            .select("node", "best.*")
         )
 
 
-def _square(lat: Column, lon: Column, degrees: float, north: int = 0, east: int = 0) -> Column:
-    """A number for the map square of a position, or for one some squares further on."""
-    return (F.floor(lat / degrees) + north) * 10_000_000 + F.floor(lon / degrees) + east
+def _route_lengths(
+    homes: DataFrame, junctions: DataFrame, arcs: DataFrame, office: tuple[float, float]
+) -> DataFrame:
+    """``route_km`` for each ``lat`` and ``lon`` of the homes that has a route."""
+    ends = arcs.select(F.explode(F.array("node", "next_node")).alias("node")).distinct()
+    usable = materialize(junctions.withColumnRenamed("junction_id", "node").join(ends, "node"))
+    lat, lon = (F.lit(float(degrees)) for degrees in office)
+    places = homes.select("lat", "lon").union(homes.sparkSession.range(1).select(lat, lon))
+    junction = (F.col("nearest.lat"), F.col("nearest.lon"))
+    link_km = geo.haversine_km((F.col("lat"), F.col("lon")), junction)
+    links = materialize(nearest_points(places, usable).withColumn("link_km", link_km))
+
+    door = links.where((F.col("lat") == lat) & (F.col("lon") == lon))
+    (door_km,) = door.agg(F.min("link_km")).first()
+    nodes = usable.select("node", F.struct("lat", "lon").alias("nearest"))
+    reached = metres_from(nodes.join(door, "nearest", "left_semi"), arcs).join(nodes, "node")
+    entries = materialize(reached.groupBy("nearest").agg(F.min("metres").alias("metres")))
+    routed = lookup(links, entries, "nearest", "inner", spread_by=["lat", "lon"])
+    return routed.withColumn("route_km", F.col("link_km") + F.col("metres") / 1000 + door_km)
+
+
+def _arcs(roads: DataFrame, mode: str) -> DataFrame:
+    """From ``node`` back to each ``next_node`` from which the mode may come."""
+    allowed = F.col("may_walk" if mode == WALK else "may_cycle") & (F.col("length_m") >= 0)
+    open_roads = roads.where(allowed & (F.col("from_junction") != F.col("to_junction")))
+    two_way = open_roads if mode == WALK else open_roads.where(~is_true(F.col("one_way")))
+    arcs = open_roads.select("to_junction", "from_junction", "length_m").union(
+        two_way.select("from_junction", "to_junction", "length_m")
+    )
+    named = arcs.toDF("node", "next_node", "length_m")
+    return named.groupBy("node", "next_node").agg(F.min("length_m").alias("length_m"))
+
 
+def _tiled(arcs: DataFrame, junctions: DataFrame, arcs_per_tile: int) -> DataFrame:
+    curve = junctions.select(F.col("junction_id").alias("node"), _along_curve().alias("curve"))
+    far_ends = curve.select(F.col("node").alias("next_node"))
+    arcs = materialize(arcs)
+    placed = lookup(arcs, curve, "node", "inner", spread_by=["next_node"])
+    known = lookup(placed, far_ends, "next_node", "left_semi", spread_by=["node"], profile=arcs)
+    tile = F.floor((F.col("row_no") - 1) / arcs_per_tile).alias("tile")
+    return numbered(known, "curve", "node", "next_node").select(tile, *arcs.columns)
 
-def _arcs(
-    junctions: DataFrame, roads: DataFrame, office: tuple[float, float], tile_degrees: float
-) -> DataFrame:
-    """Each road once per direction and allowed mode, with the tiles of its two ends.
 
-    The office lies in the middle of a tile, so that most commutes cross no border.
-    """
-    south, west = (degrees - tile_degrees / 2 for degrees in office)
-    tile = _square(F.col("lat") - south, F.col("lon") - west, tile_degrees)
-    tiled = junctions.withColumn("tile", tile)
-    ends = ("from_node", "to_node")
-    both_ways = (
-        F.struct(F.col(here).alias("node"), F.col(there).alias("next_node"))
-        for here, there in (ends, ends[::-1])
-    )
-    modes = F.array(F.when(F.col("walkable"), WALK), F.when(F.col("cyclable"), CYCLE))
-    return (
-        roads.withColumn("transport_mode", F.explode(modes))
-        .where(F.col("transport_mode").isNotNull() & (F.col("length_m") >= 0))
-        .select("transport_mode", F.inline(F.array(*both_ways)), "length_m")
-        .join(tiled, "node")
-        .join(tiled.select("node", "tile").toDF("next_node", "next_tile"), "next_node")
-    )
+def _along_curve() -> Column:
+    """The place on a Z-order curve: the bits of longitude and latitude, interleaved."""
 
+    def spread_out(degrees: str) -> Column:
+        step = F.floor(clamp(F.col(degrees) / 360 + 0.5, 0, 1) * 2**_CURVE_BITS)
+        return F.conv(F.bin(step), 4, 10).cast("long")
 
-def _nearest(places: DataFrame, nodes: DataFrame, *columns: str) -> DataFrame:
-    """For each ``place``, ``link_km`` to the nearest node of its mode, and that node's columns."""
-    lat, lon = F.col("place.lat"), F.col("place.lon")
-    around = (_square(lat, lon, _SNAP_DEGREES, *step) for step in product((-1, 0, 1), repeat=2))
-    on_earth = places.where((F.abs(lat) <= 90) & (F.abs(lon) <= 180))
-    squared = nodes.withColumn("square", _square(F.col("lat"), F.col("lon"), _SNAP_DEGREES))
-    link_km = geo.haversine_km((lat, lon), (F.col("lat"), F.col("lon"))).alias("link_km")
-    return (
-        on_earth.select("place", "place.transport_mode")
-        .withColumn("square", F.explode(F.array(*around)))
-        .join(squared.hint("merge"), ["transport_mode", "square"])
-        .groupBy("place")
-        .agg(F.min(F.struct(link_km, *columns)).alias("nearest"))
-        .select("place", "nearest.*")
-    )
+    return 2 * spread_out("lat") + spread_out("lon")
 
 
-def _relax(area: tuple, arcs: pd.DataFrame, labels: pd.DataFrame) -> pd.DataFrame:
-    """Dijkstra from a tile's fresh labels. Improvements beyond the tile are fresh in turn."""
-    mode, tile = area
+def _relax(arcs: pa.Table, labels: pa.Table) -> pa.Table:
+    """Dijkstra over one tile's arcs from its fresh labels; returns the labels that got shorter."""
     leaving = defaultdict(list)
-    for arc in arcs.itertuples():
-        leaving[arc.node].append(arc)
-    best = dict(zip(labels.node, labels.metres, strict=True))
-    queue = sorted((label.metres, label.node) for label in labels[labels.fresh].itertuples())
-    improved = {}
+    for node, *arc in zip(*arcs.select(["node", "next_node", "length_m"]).to_pydict().values()):
+        leaving[node].append(arc)
+    best = dict(zip(labels["node"].to_pylist(), labels["metres"].to_pylist(), strict=True))
+    fresh = labels["node"].filter(labels["found_in"].is_valid()).to_pylist()
+    queue, improved = sorted((best[node], node) for node in fresh), {}
     while queue:
         metres, node = heapq.heappop(queue)
         if metres > best[node]:
             continue
-        for arc in leaving[node]:
-            if (total := metres + arc.length_m) < best.get(arc.next_node, math.inf):
-                best[arc.next_node], improved[arc.next_node] = total, arc.next_tile
-                heapq.heappush(queue, (total, arc.next_node))
-    rows = [(mode, where, node, best[node], where != tile) for node, where in improved.items()]
-    return pd.DataFrame(rows, columns=["transport_mode", "tile", "node", "metres", "fresh"])
+        for next_node, length in leaving[node]:
+            if (total := metres + length) < best.get(next_node, math.inf):
+                best[next_node] = improved[next_node] = total
+                heapq.heappush(queue, (total, next_node))
+    columns = (improved, improved.values(), [labels["tile"][0].as_py()] * len(improved))
+    return pa.table(
+        [pa.array(list(own), pa.int64()) for own in columns], ["node", "metres", "found_in"]
+    )

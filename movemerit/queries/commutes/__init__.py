@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from movemerit.operators import commutes, geocoding, reports
 from movemerit.operators.addresses import match_addresses
 from movemerit.operators.office_sites import best_sites
+from movemerit.operators.routes import check_by_road
 from movemerit.plans import commutes as commute_stage
 from movemerit.queries.common import (
     GEO_TABLES,
@@ -76,3 +77,10 @@ def best_office_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per unit, the site with the shortest mean commute beside today's office."""
     tables = Tables(spark, data_dir)
     return best_sites(geocoding.locate(tables["employees"], known_addresses(tables)), POLICY.office)
+
+
+def road_commute_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every active commuter's distance and verdict, by straight line and along the roads."""
+    tables = Tables(spark, data_dir)
+    located = geocoding.locate(tables["employees"], known_addresses(tables))
+    return check_by_road(located, tables["road_junctions"], tables["roads"], POLICY)

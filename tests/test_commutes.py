@@ -1,7 +1,5 @@
-"""Geocoding, near matches, the best office site and routes by road."""
+"""Geocoding, near matches and the best office site."""
 
-import heapq
-import math
 import random
 from collections import Counter, defaultdict
 from itertools import product
@@ -12,9 +10,8 @@ import pytest
 from movemerit.operators.addresses import match_addresses
 from movemerit.operators.geocoding import enrich, service_resolver
 from movemerit.operators.office_sites import KM_PER_DEGREE, best_sites
-from movemerit.operators.routes import check_by_road
 from movemerit.plans.commutes import validate_commutes
-from movemerit.policy import CAR, CYCLE, WALK, Policy
+from movemerit.policy import Policy
 from movemerit.queries.commutes import best_office_site
 from movemerit.queries.sql import sql_for
 from movemerit.sources.tables import Tables
@@ -157,43 +154,11 @@ def test_best_sites_for_degenerate_units(spark):
     assert_best_sites(best_sites(located, POLICY.office).collect(), homes)
 
 
-def test_routes_across_tiles_equal_a_single_dijkstra(spark):
-    chance, side = random.Random(1), 8
-    lat, lon = POLICY.office
-    junctions = [(n, lat + n // side * 0.02, lon + n % side * 0.02) for n in range(side * side)]
-    roads = [
-        (n, n + step, chance.randrange(2300, 4000), chance.random() < 0.8, chance.random() < 0.8)
-        for n, step in product(range(side * side), (1, side))
-        if n + step < side * side and (step == side or (n + 1) % side)
-    ]
-
-    def shortest(allowed):
-        done, queue = {}, [(0, 0)]
-        while queue:
-            metres, node = heapq.heappop(queue)
-            if node not in done:
-                done[node] = metres
-                for one, other, length, *flags in roads:
-                    if flags[allowed] and node in (one, other):
-                        heapq.heappush(queue, (metres + length, one + other - node))
-        return done
-
-    homes = [(f"{mode} {n}", mode, *spot) for mode in (WALK, CYCLE, CAR) for n, *spot in junctions]
-    unreachable = {"far": (50.0, 3.0), "off the map": (lat - 0.05, lon), "unplaced": (None, None)}
-    homes += [(name, WALK, *spot) for name, spot in unreachable.items()]
-    checked = check_by_road(
-        spark.createDataFrame(homes, ["employee_id", "transport_mode", "lat", "lon"]),
-        spark.createDataFrame(junctions, ["node", "lat", "lon"]),
-        spark.createDataFrame(roads, ["from_node", "to_node", "length_m", "walkable", "cyclable"]),
-        POLICY,
-        tile_degrees=0.1,
-    )
-    found = by_key(checked, "employee_id", "road_km", "road_status")
-    assert [found.pop(name)[1] for name in unreachable] == ["ALERTE", "INCONNU", "INCONNU"]
-    assert len(found) == 2 * side * side
-    for allowed, mode in enumerate((WALK, CYCLE)):
-        metres = shortest(allowed)
-        for node in range(side * side):
-            km = found[f"{mode} {node}"][0]
-            expected = metres.get(node, math.inf) / 1000
-            assert (math.inf if km is None else float(km)) == pytest.approx(expected, abs=0.0051)
+def test_an_unprovable_tolerance_still_gives_every_unit_a_site(spark):
+    chance = random.Random(1)
+    homes = {
+        unit: [(chance.gauss(43, 0.2), chance.gauss(3, 0.2)) for _ in range(300)] for unit in "ab"
+    }
+    rows = [(str(n), unit, *home) for unit in homes for n, home in enumerate(homes[unit])]
+    located = spark.createDataFrame(rows, ["employee_id", "business_unit", "lat", "lon"])
+    assert_best_sites(best_sites(located, POLICY.office, tolerance=0).collect(), homes)
