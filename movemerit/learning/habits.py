@@ -1,31 +1,44 @@
 """How unlike its author's own habits each activity is, to find recordings that were made up.
 
-A habit is the mean and spread of an employee's duration, speed and hour in one sport. Each activity
-is judged against the author's other ones, and short histories lean on everybody's.
+A habit is the median and the spread of an employee's duration and speed in one sport, and their
+usual time of day. Medians and quartiles keep several fakes from covering for each other. Whoever
+has recorded a sport only a few times is held against everybody's habit.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from movemerit.functions.benefits import earns_wellness
-from movemerit.functions.numbers import is_true, zero_if_none
+from movemerit.functions.dates import seconds_between
+from movemerit.functions.numbers import clamp, is_true, zero_if_none
 from movemerit.functions.text import empty_if_none, fix_label
 from movemerit.operators.activities import implausibility, once_each, speed, with_catalog
 from movemerit.operators.cleaning import with_declared_sport
-from movemerit.operators.skew import broadcast_if_tiny, lookup, measured
+from movemerit.operators.skew import lookup, lookup_label, measured
 from movemerit.policy import SPORT_LABEL_FIXES, Policy
 from movemerit.sources.scratch import materialize
 
 # The surprise of one trait that is five deviations off its habit.
 SUSPICIOUS_FROM = 12.5
 
-# Everybody's habit, and a declared sport, each weigh as much as this many of one's own activities.
-_PRIOR_WEIGHT = 3.0
-
-# The traits that are compared, each with the least variance that is ever assumed for it.
-_LEAST_VARIANCE = {"duration": 0.05**2, "speed": 0.03**2, "hour": 1.0}
+# The traits that are compared on a logarithmic scale, each with the least spread ever assumed.
+_LEAST_SPREAD = {"duration": 0.1, "speed": 0.04}
+_HABIT_FROM = 5
+# The quartiles of a normal distribution lie this many deviations from its median.
+_QUARTILE = 0.6745
+# In a short history, the narrower half understates the spread by about this factor.
+_NARROWING = 1.5
+# A declared sport weighs as much as this many recordings of it.
+_DECLARED_WEIGHT = 3.0
+# People start within about this many hours of their usual time, but for this share of outings.
+_HOUR_SPREAD, _ANY_HOUR_SHARE = 1.5, 0.02
+_INCOMPLETE_SURPRISE = 4.0
+# Recordings are twins if both duration and speed agree to this share; each twin adds so much.
+_TWIN_TOLERANCE, _TWIN_SURPRISE = 0.005, 6.25
 
 
 def score_activities(
@@ -34,101 +47,159 @@ def score_activities(
     """Each activity with an employee once: its ``surprise`` and the ``main_reason`` for it.
 
     Surprise is a negative log likelihood. A trait three deviations off its habit adds 4.5, and so
-    does a sport that the author has a one in ninety chance of recording. ``spare_activities`` says
-    how many the author could lose and keep their wellness days; it is null if they get none.
+    does a sport that the author has a one in ninety chance of recording. A recording that cannot
+    have happened is suspicious by itself. ``spare_activities`` says how many the author could lose
+    and keep their wellness days; it is null if they get none.
     """
-    owned = activities.where(F.col("employee_id").isNotNull())
-    observed = materialize(_traits(owned, catalog))
-    own = materialize(
-        observed.groupBy("employee_id", "sport").agg(
-            F.count("*").alias("n"), *(_moments(trait).alias(trait) for trait in _LEAST_VARIANCE)
-        )
-    )
-    common = own.groupBy("sport").agg(
-        F.struct(*(_norm(trait).alias(trait) for trait in _LEAST_VARIANCE)).alias("common")
-    )
-    # Unknown labels count as one sport, so an employee's map is no larger than the catalog.
-    habit = F.struct("sport", F.struct("n", *_LEAST_VARIANCE))
-    habits = own.groupBy("employee_id").agg(
-        F.sum("n").alias("n_activities"), F.map_from_entries(F.collect_list(habit)).alias("habits")
-    )
-    authors = measured(with_declared_sport(habits, sports))
-    judged = (
-        lookup(observed, authors, "employee_id", "inner", spread_by=["activity_id"])
-        .join(broadcast_if_tiny(materialize(common)), "sport")
-        .withColumn("own", F.col("habits")[F.col("sport")])
-        .withColumns({"rarity": _rarity(), **{name: _deviation(name) for name in _LEAST_VARIANCE}})
-    )
-    reasons = {"unusual_sport": "rarity", **{f"unusual_{name}": name for name in _LEAST_VARIANCE}}
-    worst = F.greatest(
-        *(
-            F.struct(F.round(part, 6).alias("surprise"), F.lit(reason).alias("reason"))
-            for reason, part in reasons.items()
-        )
-    )
-    surprise, n_activities = F.round(sum(map(F.col, reasons.values())), 6), F.col("n_activities")
+    observed = materialize(_traits(activities.where(F.col("employee_id").isNotNull()), catalog))
+    twins = observed.groupBy("shape").agg((F.count("duration") - 1).alias("twins"))
+    judged = observed
+    for known, key in (_habits(observed, sports), "practice"), (twins.where("twins > 0"), "shape"):
+        judged = lookup(judged, measured(known), key, spread_by=["activity_id"], profile=observed)
+
+    parts = {
+        "impossible": F.when(F.col("plausible"), 0.0).otherwise(SUSPICIOUS_FROM),
+        "incomplete": F.when(F.col("duration").isNull(), _INCOMPLETE_SURPRISE).otherwise(0.0),
+        "copied": _copying(),
+        "unusual_sport": _rarity(),
+        "unusual_hour": _untimeliness(),
+        **{f"unusual_{trait}": _deviation(trait) for trait in _LEAST_SPREAD},
+    }
+    ranked = (F.struct(F.round(own, 6).alias("part"), F.lit(own).alias("reason")) for own in parts)
+    surprise, n_activities = F.round(sum(map(F.col, parts)), 6), F.col("n_activities")
     qualifies = earns_wellness(F.col("declared_sport"), n_activities, policy.min_activities)
-    return judged.select(
+    return judged.withColumns(parts).select(
         "activity_id",
         "employee_id",
         "sport_type",
         surprise.alias("surprise"),
         (surprise >= SUSPICIOUS_FROM).alias("suspicious"),
-        worst.reason.alias("main_reason"),
+        F.greatest(*ranked).reason.alias("main_reason"),
         F.when(qualifies, n_activities - policy.min_activities).alias("spare_activities"),
     )
 
 
+def accuracy_by_threshold(
+    scores: DataFrame, audited: DataFrame, thresholds: tuple[float, ...]
+) -> DataFrame:
+    """Precision and recall of flagging from each threshold, by the auditors' ``finding``."""
+    findings = once_each(audited.where(F.col("finding").isNotNull()), "finding")
+    flagged, made_up = F.col("surprise") >= F.col("threshold"), F.col("finding") == "made_up"
+    caught = F.count_if(flagged & made_up)
+    return (
+        scores.join(findings, "activity_id")
+        .withColumn("threshold", F.explode(F.lit(list(thresholds))))
+        .groupBy("threshold")
+        .agg(
+            F.count("*").alias("n_audited"),
+            F.count_if(made_up).alias("n_made_up"),
+            F.count_if(flagged).alias("n_flagged"),
+            F.try_divide(caught, F.count_if(flagged)).alias("precision"),
+            F.try_divide(caught, F.count_if(made_up)).alias("recall"),
+        )
+    )
+
+
 def _traits(activities: DataFrame, catalog: DataFrame) -> DataFrame:
-    fixed = activities.withColumn("sport_type", fix_label(F.col("sport_type"), SPORT_LABEL_FIXES))
-    listed = F.when(F.col("has_distance").isNotNull(), F.col("sport_type"))
+    """Impossible recordings are judged by their traits, but form no habit."""
+    start = F.col("start_date")
+    seconds = F.coalesce("elapsed_seconds", seconds_between(start, F.col("end_date")))
+    label = fix_label(F.col("sport_type"), SPORT_LABEL_FIXES)
+    fixed = activities.withColumns({"sport_type": label, "elapsed_seconds": seconds})
+    sport = empty_if_none(F.when(F.col("has_distance").isNotNull(), F.col("sport_type")))
+    duration, pace = F.log("elapsed_seconds"), F.log(speed())
+    steps = (F.floor(trait / _TWIN_TOLERANCE) for trait in (duration, pace))
     return once_each(
         with_catalog(fixed, catalog),
         "employee_id",
         "sport_type",
-        empty_if_none(listed).alias("sport"),
-        implausibility().isNull().alias("plausible"),
-        F.log("elapsed_seconds").alias("duration"),
-        F.log(speed()).alias("speed"),
-        (F.hour("start_date") + F.minute("start_date") / 60).alias("hour"),
+        sport.alias("sport"),
+        F.array("employee_id", sport).alias("practice"),
+        F.xxhash64("employee_id", sport, *steps).alias("shape"),
+        (implausibility().isNull() & ~is_true(F.col("elapsed_seconds") == 0)).alias("plausible"),
+        duration.alias("duration"),
+        pace.alias("speed"),
+        ((F.hour(start) + F.minute(start) / 60) * (math.tau / 24)).alias("clock_angle"),
     )
 
 
-def _learned(trait: str) -> Column:
-    """Impossible recordings are judged but form no habit."""
-    return F.when(F.col("plausible"), F.col(trait))
+def _habits(observed: DataFrame, sports: DataFrame) -> DataFrame:
+    """Per employee and sport: ``n``, each trait's centre and spread, and facts about the author."""
+
+    def summary(trait: str) -> Column:
+        value = F.when(F.col("plausible"), F.col(trait))
+        quartiles = F.percentile_approx(value, [0.25, 0.5, 0.75], 1000)
+        # Fakes lie to one side and stretch that half, so the narrower half is the honest one.
+        half = F.least(quartiles[1] - quartiles[0], quartiles[2] - quartiles[1])
+        spread = F.when(F.count(value) >= _HABIT_FROM, half / _QUARTILE)
+        return F.struct(quartiles[1].alias("centre"), spread.alias("spread")).alias(trait)
+
+    def norm(trait: str) -> Column:
+        """People weigh the same, so no shared account sets the norm."""
+        own = F.col(trait)
+        return F.struct(
+            F.avg(own.centre).alias("centre"),
+            F.stddev_pop(own.centre).alias("across"),
+            (_NARROWING * F.avg(own.spread)).alias("within"),
+        ).alias(f"common_{trait}")
+
+    def habit(trait: str, least: float) -> Column:
+        own, common = F.col(trait), F.col(f"common_{trait}")
+        within = F.greatest(own.spread, common.within, F.lit(least))
+        centre = F.when(own.spread.isNull(), common.centre).otherwise(own.centre)
+        spread = F.when(own.spread.isNull(), F.hypot(within, common.across)).otherwise(within)
+        return F.struct(centre.alias("centre"), spread.alias("spread")).alias(f"usual_{trait}")
+
+    practices = materialize(
+        observed.groupBy("employee_id", "sport").agg(
+            F.count("*").alias("n"),
+            F.sum(F.sin("clock_angle")).alias("sines"),
+            F.sum(F.cos("clock_angle")).alias("cosines"),
+            *map(summary, _LEAST_SPREAD),
+        )
+    )
+    norms = practices.groupBy("sport").agg(*map(norm, _LEAST_SPREAD))
+    authors = practices.groupBy("employee_id").agg(
+        F.sum("n").alias("n_activities"),
+        F.atan2(F.sum("sines"), F.sum("cosines")).alias("usual_angle"),
+    )
+    return (
+        lookup_label(practices, materialize(norms), "sport", "inner", spread_by=["employee_id"])
+        .join(with_declared_sport(authors, sports), "employee_id")
+        .select(
+            F.array("employee_id", "sport").alias("practice"),
+            "n",
+            "n_activities",
+            "declared_sport",
+            "usual_angle",
+            *(habit(*own) for own in _LEAST_SPREAD.items()),
+        )
+    )
 
 
-def _moments(trait: str) -> Column:
-    value = _learned(trait)
-    return F.struct(
-        F.count(value).alias("n"),
-        zero_if_none(F.sum(value)).alias("total"),
-        zero_if_none(F.sum(value * value)).alias("squares"),
-    )
+def _deviation(trait: str) -> Column:
+    """Half the squared distance from the habit, in deviations."""
+    usual = F.col(f"usual_{trait}")
+    return zero_if_none(F.pow((F.col(trait) - usual.centre) / usual.spread, 2) / 2)
 
 
-def _norm(trait: str) -> Column:
-    """A sport's mean and variance. People weigh the same, so no shared account sets the norm."""
-    moments = F.col(trait)
-    mean = F.avg(F.try_divide(moments.total, moments.n))
-    variance = F.avg(F.try_divide(moments.squares, moments.n)) - mean * mean
-    return F.struct(mean.alias("mean"), variance.alias("variance"))
+def _untimeliness() -> Column:
+    """The hours lie on a circle. Anyone goes out at an odd one now and then, so this is bounded."""
+    concentration = (24 / math.tau / _HOUR_SPREAD) ** 2
+    closeness = F.exp(concentration * (F.cos(F.col("clock_angle") - F.col("usual_angle")) - 1))
+    return F.abs(F.log(_ANY_HOUR_SHARE + (1 - _ANY_HOUR_SHARE) * closeness))
 
 
-def _deviation(trait: str) -> Column:
-    """Half the squared distance from the habit, in deviations, with this activity left out."""
-    own, common, value = F.col("own")[trait], F.col("common")[trait], _learned(trait)
-    weight = own.n - value.isNotNull().cast("int") + _PRIOR_WEIGHT
-    common_square = common.variance + common.mean * common.mean
-    mean = (own.total - zero_if_none(value) + _PRIOR_WEIGHT * common.mean) / weight
-    square = (own.squares - zero_if_none(value * value) + _PRIOR_WEIGHT * common_square) / weight
-    variance = F.greatest(square - mean * mean, F.lit(_LEAST_VARIANCE[trait]))
-    return zero_if_none(F.pow(F.col(trait) - mean, 2) / variance / 2)
+def _copying() -> Column:
+    """One file uploaded again and again.
+
+    Where most recordings are alike it is just a routine, and a long history has twins by chance.
+    """
+    unexplained = clamp(F.col("twins") - F.floor(F.col("n") / 100), 0, 3)
+    return F.when(2 * F.col("twins") < F.col("n"), _TWIN_SURPRISE * unexplained).otherwise(0.0)
 
 
 def _rarity() -> Column:
     """Minus the log of the chance that the author's next activity is of this sport."""
-    declared = is_true(F.col("declared_sport") == F.col("sport")).cast("int")
-    chance = (F.col("own.n") + _PRIOR_WEIGHT * declared) / (F.col("n_activities") + _PRIOR_WEIGHT)
-    return -F.log(chance)
+    declared = is_true(F.col("declared_sport") == F.col("sport")).cast("int") * _DECLARED_WEIGHT
+    return -F.log((F.col("n") + declared) / (F.col("n_activities") + _DECLARED_WEIGHT))

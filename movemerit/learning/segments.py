@@ -3,17 +3,17 @@
 Most people have one main sport, so grouping by it is already close to the answer, and a few of
 Lloyd's steps finish the job. MLlib's k-means cannot be given that start: its random one finds
 looser groups, and other ones whenever the data is partitioned differently.
+
+Mixes and centres are tables with a row per sport that occurs, so the catalog may have any size.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from movemerit.functions.numbers import constant_array
-from movemerit.operators.activities import once_each
+from movemerit.operators.activities import once_each, with_catalog
+from movemerit.operators.skew import lookup_label
 from movemerit.sources.scratch import materialize
 
 # The groups stand once at most this share of people is nearer to another group's centre.
@@ -21,49 +21,60 @@ _MISPLACED_SHARE = 0.002
 
 
 def practice_segments(
-    activities: DataFrame, employees: DataFrame, sports: Sequence[str], n_segments: int = 6
+    activities: DataFrame, employees: DataFrame, catalog: DataFrame, n_segments: int = 6
 ) -> DataFrame:
     """Each active employee's ``segment`` and ``squared_distance`` to its members' mean mix."""
-    total = F.count("*")
-    shares = (F.count_if(F.col("sport_type") == sport) / total for sport in sports)
+    listed = once_each(with_catalog(activities, catalog, "left_semi"), "employee_id", "sport_type")
     profiles = materialize(
-        once_each(activities.where(F.col("sport_type").isin(*sports)), "employee_id", "sport_type")
+        listed.groupBy("employee_id", "sport_type")
+        .count()
         .groupBy("employee_id")
-        .agg(total.alias("n_activities"), F.array(*shares).cast("array<double>").alias("mix"))
+        .agg(
+            F.sum("count").alias("n_activities"),
+            F.collect_list(F.struct("count", "sport_type")).alias("mix"),
+        )
         .join(employees, "employee_id", "left_semi")
     )
-    segment = _by_main_sport(profiles, n_segments)
+    members = profiles.withColumn("segment", _by_main_sport(profiles, n_segments))
+    own, nearest = F.element_at("distances", F.col("segment")), F.array_min("distances")
     while True:
-        members = profiles.withColumn("segment", segment)
-        distances = _squared_distances(_centres(members, len(sports), n_segments))
-        own = F.element_at("distances", F.col("segment"))
-        measured = members.withColumn("distances", distances)
-        is_misplaced = own > F.array_min("distances") + 1e-9
-        n_people, n_misplaced = measured.agg(F.count("*"), F.count_if(is_misplaced)).first()
+        measured = materialize(_with_distances(members, n_segments))
+        n_people, n_misplaced = measured.agg(F.count("*"), F.count_if(own > nearest + 1e-9)).first()
         if n_misplaced <= n_people * _MISPLACED_SHARE:
             result = measured.withColumn("squared_distance", own)
             return result.select("employee_id", "n_activities", "segment", "squared_distance")
-        segment = F.array_position(distances, F.array_min(distances)).cast("int")
+        moved = measured.withColumn("segment", F.array_position("distances", nearest).cast("int"))
+        members = moved.drop("distances")
 
 
 def _by_main_sport(profiles: DataFrame, n_segments: int) -> Column:
     """A segment for each of the commonest main sports, and the last one for all others."""
-    main = F.array_position("mix", F.array_max("mix"))
+    main = F.array_max("mix").sport_type
     commonest = profiles.groupBy(main.alias("main")).count().orderBy(F.desc("count"), "main")
-    leading = constant_array([row.main for row in commonest.take(n_segments - 1)], "bigint")
+    leading = F.lit([row.main for row in commonest.take(n_segments - 1)]).cast("array<string>")
     return F.coalesce(F.nullifzero(F.array_position(leading, main)), F.lit(n_segments)).cast("int")
 
 
-def _centres(members: DataFrame, n_sports: int, n_segments: int) -> list[list[float] | None]:
-    """Each segment's mean mix. Decimal sums do not depend on the order in which tasks finish."""
-    means = (F.avg(F.col("mix")[index].cast("decimal(16,15)")) for index in range(n_sports))
-    found = dict(members.groupBy("segment").agg(F.array(*means).cast("array<double>")).collect())
-    return [found.get(segment) for segment in range(1, n_segments + 1)]
+def _with_distances(members: DataFrame, n_segments: int) -> DataFrame:
+    """Add the squared ``distances`` to all centres, null for a segment without members.
 
+    Each is the centre's squared length, corrected for the few sports that the person practises.
+    """
+    segments, sizes = range(1, n_segments + 1), dict(members.groupBy("segment").count().collect())
+    share = F.col("count") / F.col("n_activities")
+    shares = members.select("employee_id", "segment", "n_activities", F.inline("mix"))
+    means = (
+        _sum(F.when(F.col("segment") == n, share).otherwise(0)) / sizes.get(n) for n in segments
+    )
+    centres = materialize(shares.groupBy("sport_type").agg(F.array(*means).alias("means")))
+    mean = {n: F.col("means")[n - 1] for n in segments}
+    lengths = centres.agg(*(_sum(mean[n] ** 2) for n in segments)).first()
+    distances = (F.abs(_sum(share * (share - 2 * mean[n])) + lengths[n - 1]) for n in segments)
+    compared = lookup_label(shares, centres, "sport_type", "inner", spread_by=["employee_id"])
+    per_person = compared.groupBy("employee_id").agg(F.array(*distances).alias("distances"))
+    return members.join(per_person, "employee_id")
 
-def _squared_distances(centres: list[list[float] | None]) -> Column:
-    def to(centre: Column) -> Column:
-        gaps = F.zip_with("mix", centre, lambda own, mean: own - mean)
-        return F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap)
 
-    return F.transform(constant_array(centres, "array<double>"), to)
+def _sum(value: Column) -> Column:
+    """Decimal sums do not depend on the order in which tasks finish."""
+    return F.sum(value.cast("decimal(17,15)")).cast("double")

@@ -1,22 +1,22 @@
 """Telling the sport from how long, how fast and when: naive Bayes over binned features.
 
 Training is one count per sport, feature and bin. Counts are exact, so the model is the same however
-the data is partitioned, and a missing or absurd value is simply a bin of its own.
+the data is partitioned, and a missing or absurd value is simply a bin of its own. The model stays
+a table, so the catalog may have any size.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
 from datetime import datetime
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from movemerit.functions.dates import moment, seconds_between
-from movemerit.functions.numbers import clamp, constant_array, is_true
-from movemerit.operators.activities import once_each
+from movemerit.functions.numbers import clamp, is_true
+from movemerit.operators.activities import once_each, with_catalog
+from movemerit.operators.skew import lookup, lookup_label
+from movemerit.sources.scratch import materialize
 
 _BINS = 128
 _SMOOTHING = 0.1
@@ -27,48 +27,55 @@ _SPEED_STEP = 0.08
 _HOUR_STEP = 2
 
 
-@dataclass(frozen=True, eq=False)
-class SportModel:
-    """Log probabilities by feature, bin and sport. The first feature's include the priors."""
-
-    sports: list[str]
-    log_chances: np.ndarray
-
-    @classmethod
-    def fit(cls, labelled: DataFrame) -> SportModel:
-        """Learn from activities whose sport_type comes from a catalog."""
-        examples = once_each(labelled, "sport_type", _bins().alias("bins"))
-        binned = examples.select("sport_type", F.posexplode("bins").alias("feature", "bin"))
-        tallies = binned.groupBy(*binned.columns).count().collect()
-        sports = sorted({row.sport_type for row in tallies})
-        counts = np.full((3, _BINS, len(sports)), _SMOOTHING)
-        for sport, feature, number, count in tallies:
-            counts[feature, number, sports.index(sport)] += count
-        counts[1:] /= counts[1:].sum(axis=1, keepdims=True)
-        return cls(sports, np.log(counts))
-
-    def predict(self, activities: DataFrame) -> DataFrame:
-        """Each activity once, with its sport_type, predicted_sport and confidence."""
-        binned = once_each(activities, "sport_type", _bins().alias("bins"))
-        sport, confidence = F.lit(None).cast("string"), F.lit(None).cast("double")
-        if self.sports:
-            table = constant_array(self.log_chances.tolist(), "array<array<double>>")
-            evidence = [table[feature][F.col("bins")[feature]] for feature in range(3)]
-            indexes = range(len(self.sports))
-            scores = F.array(*(sum(chances[index] for chances in evidence) for index in indexes))
-            binned = binned.withColumn("scores", scores).withColumn("best", F.array_max("scores"))
-            sport = F.lit(self.sports)[F.array_position("scores", F.col("best")) - 1]
-            confidence = 1 / sum(F.exp(F.col("scores")[index] - F.col("best")) for index in indexes)
-        predictions = sport.alias("predicted_sport"), confidence.alias("confidence")
-        return binned.select("activity_id", "sport_type", *predictions)
-
-
-def infer_sports(activities: DataFrame, sports: Sequence[str], train_before: datetime) -> DataFrame:
-    """Train on earlier activities of a known sport, and predict all the others."""
-    is_training = is_true(F.col("sport_type").isin(*sports)) & (
-        F.col("start_date") < moment(train_before)
+def infer_sports(activities: DataFrame, catalog: DataFrame, train_before: datetime) -> DataFrame:
+    """Train on earlier activities of a listed sport, and predict each of the others once.
+
+    Activities with the same three bins get the same answer, so only distinct bins are scored.
+    """
+    listed = with_catalog(activities, catalog.select("sport_type", F.lit(True).alias("listed")))
+    is_training = is_true(F.col("listed")) & (F.col("start_date") < moment(train_before))
+    binned = once_each(listed, "sport_type", _bins().alias("bins"), is_training.alias("training"))
+    binned = materialize(binned)
+    questions = binned.where("NOT training")
+    answers = materialize(_answers(questions.select("bins").distinct(), binned.where("training")))
+    answered = lookup(questions, answers, "bins", spread_by=["activity_id"])
+    return answered.select("activity_id", "sport_type", "predicted_sport", "confidence")
+
+
+def _answers(questions: DataFrame, examples: DataFrame) -> DataFrame:
+    """The likeliest sport for each ``bins``, and its share of all sports' likelihood.
+
+    A sport's likelihood is its ``base``, for bins in which it was never seen, times a ``lift`` for
+    each in which it was. So a question meets only the sports seen in its bins, and the one with the
+    highest base; all others count through the sum of their bases.
+    """
+    clues = F.transform("bins", lambda number, feature: feature * _BINS + number)
+    tallies = materialize(examples.groupBy("sport_type", "bins").count())
+    sizes = tallies.groupBy("sport_type").agg(F.sum("count").alias("size"))
+    bases = sizes.select("sport_type", ((F.col("size") + _BINS * _SMOOTHING) ** -2).alias("base"))
+    (all_bases,) = bases.agg(F.sum("base")).first()
+    lifts = (
+        tallies.select("sport_type", "count", F.explode(clues).alias("clue"))
+        .groupBy("sport_type", "clue")
+        .agg((1 + F.sum("count") / _SMOOTHING).alias("lift"))
+        .join(bases, "sport_type")
+    )
+    fallback = bases.orderBy(F.desc("base"), "sport_type").limit(1)
+    model = lifts.unionByName(fallback.withColumns({"clue": F.lit(-1), "lift": F.lit(1.0)}))
+    asked = questions.select("bins", F.explode(F.array_append(clues, -1)).alias("clue"))
+    # Multiplied in a fixed order, equal likelihoods stay equal however the rows are partitioned.
+    lifted = F.aggregate(F.sort_array(F.collect_list("lift")), F.col("base"), lambda a, b: a * b)
+    total = F.sum(F.col("likelihood") - F.col("base")) + all_bases
+    return (
+        lookup_label(asked, materialize(model), "clue", "inner", spread_by=["bins"])
+        .groupBy("bins", "sport_type", "base")
+        .agg(lifted.alias("likelihood"))
+        .groupBy("bins")
+        .agg(
+            F.min(F.struct(-F.col("likelihood"), "sport_type")).sport_type.alias("predicted_sport"),
+            F.round(F.max("likelihood") / total, 9).alias("confidence"),
+        )
     )
-    return SportModel.fit(activities.where(is_training)).predict(activities.where(~is_training))
 
 
 def _bins() -> Column:

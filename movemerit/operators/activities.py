@@ -8,13 +8,11 @@ from pyspark.sql import functions as F
 from movemerit.functions.dates import month_start, plus_seconds, seconds_between
 from movemerit.functions.numbers import outside, positive_part
 from movemerit.functions.text import fix_label, none_if_empty
-from movemerit.operators.cleaning import UNKNOWN_EMPLOYEE, Screened
+from movemerit.operators.cleaning import UNKNOWN_EMPLOYEE
 from movemerit.operators.constraints import activity_constraints, first_broken, orphans
-from movemerit.operators.skew import broadcast_if_tiny, key_by_key, lookup, measured
+from movemerit.operators.skew import key_by_key, lookup, lookup_label, measured
 from movemerit.policy import DISTANCE_RANGE, DURATION_RANGE, SPORT_LABEL_FIXES
 
-MAX_CATALOG_SIZE = 10_000
-
 
 def once_each(activities: DataFrame, *columns: Column | str) -> DataFrame:
     """``activity_id`` and the given columns, once per activity.
@@ -42,16 +40,8 @@ def activity_counts(activities: DataFrame, has_repeats: bool = True) -> DataFram
 
 
 def with_catalog(activities: DataFrame, catalog: DataFrame, how: str = "left") -> DataFrame:
-    """Join the sport catalog, without shuffling the activities."""
-    return activities.join(broadcast_if_tiny(catalog), "sport_type", how)
-
-
-def known_sports(catalog: DataFrame) -> list[str]:
-    """The catalog's sports in code point order, for use as literals in a plan."""
-    rows = catalog.select("sport_type").take(MAX_CATALOG_SIZE + 1)
-    if len(rows) > MAX_CATALOG_SIZE:
-        raise ValueError(f"a sport catalog holds at most {MAX_CATALOG_SIZE} sports")
-    return sorted(row.sport_type for row in rows)
+    """Join the sport catalog; one of ordinary size needs no shuffle of the activities."""
+    return lookup_label(activities, catalog, "sport_type", how, spread_by=["activity_id"])
 
 
 def speed() -> Column:
@@ -82,8 +72,8 @@ def complete(feed: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def screen_activities(feed: DataFrame, catalog: DataFrame, employees: DataFrame) -> Screened:
-    """Complete the feed and split it, once per activity, into sound rows and rejected ones.
+def judge_activities(feed: DataFrame, catalog: DataFrame, employees: DataFrame) -> DataFrame:
+    """The completed feed, each activity once, with the ``reason`` to reject it or null.
 
     An activity without an employee is sound; one that names an unknown employee is not. The feed
     is joined to the few unknown ids and not to the whole roster, so as a rule its wide rows are
@@ -95,11 +85,7 @@ def screen_activities(feed: DataFrame, catalog: DataFrame, employees: DataFrame)
     reason = F.coalesce(
         first_broken(activity_constraints()), F.when(F.col("n_rows") > 0, UNKNOWN_EMPLOYEE)
     )
-    judged = flagged.select(*feed.columns, reason.alias("reason"))
-    return Screened(
-        judged.where(F.col("reason").isNull()).drop("reason").distinct(),
-        judged.where(F.col("reason").isNotNull()).distinct(),
-    )
+    return flagged.select(*feed.columns, reason.alias("reason")).distinct()
 
 
 def implausibility() -> Column:

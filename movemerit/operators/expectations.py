@@ -19,13 +19,13 @@ from movemerit.policy import DISTANCE_RANGE, DURATION_RANGE, SALARY_RANGE, VALID
 log = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Rule:
     """An expectation that holds if at least the share ``mostly`` of the checked rows meets it."""
 
     kind: str
     column: str
-    values: tuple = ()
+    values: tuple | DataFrame = ()
     mostly: float = 1.0
 
 
@@ -44,9 +44,10 @@ def between(column: str, low: object, high: object, mostly: float = 1.0) -> Rule
     return Rule("between", column, (low, high), mostly)
 
 
-def in_set(column: str, values: Iterable[object], mostly: float = 1.0) -> Rule:
-    """Values are among the given ones."""
-    return Rule("in_set", column, tuple(values), mostly)
+def in_set(column: str, values: Iterable[object] | DataFrame, mostly: float = 1.0) -> Rule:
+    """Values are among the given ones, which may be a one-column table of any size."""
+    allowed = values if isinstance(values, DataFrame) else tuple(values)
+    return Rule("in_set", column, allowed, mostly)
 
 
 STANDARD_SUITES = {
@@ -67,11 +68,12 @@ STANDARD_SUITES = {
 }
 
 
-def evaluate(table: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def evaluate(table: DataFrame, rules: Sequence[Rule], keys: Sequence[str] = ()) -> DataFrame:
     """One row per rule: rule_no, rule_kind, column_name, n_checked, n_bad, success, suite_passed.
 
     Row rules share one scan, and each uniqueness rule shuffles only its own column. A rule that
-    cannot be evaluated fails with null counts and stops no other.
+    cannot be evaluated fails with null counts and stops no other. ``keys`` are columns that are
+    known to be unique, and so need no shuffle.
     """
     if not rules:
         raise ValueError("a suite needs at least one rule")
@@ -81,8 +83,10 @@ def evaluate(table: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     for number, rule in enumerate(rules, 1):
         checked, bad = f"checked_{number}", f"bad_{number}"
         try:
-            if rule.kind == "unique":
+            if rule.kind == "unique" and rule.column not in keys:
                 value_tallies.append(_tally_repeats(table, rule.column).toDF(checked, bad))
+            elif isinstance(rule.values, DataFrame):
+                value_tallies.append(_tally_unlisted(table, rule).toDF(checked, bad))
             else:
                 is_checked, offends = _tally_rows(table, rule)
                 row_tallies += [is_checked.alias(checked), offends.alias(bad)]
@@ -120,9 +124,20 @@ def _column(table: DataFrame, name: str) -> Column:
 
 
 def _tally_repeats(table: DataFrame, name: str) -> DataFrame:
+    return _value_counts(table, name).select("count", F.when(F.col("count") > 1, F.col("count")))
+
+
+def _tally_unlisted(table: DataFrame, rule: Rule) -> DataFrame:
+    counts, allowed = _value_counts(table, rule.column), rule.values.toDF("allowed").distinct()
+    if (counts.dtypes[0][1] == "string") != (allowed.dtypes[0][1] == "string"):
+        raise ValueError(f"{rule.column!r} cannot be compared with {allowed.dtypes[0][1]} values")
+    matched = counts.join(allowed, F.col("value") == F.col("allowed"), "left")
+    return matched.select("count", F.when(F.col("allowed").isNull(), F.col("count")))
+
+
+def _value_counts(table: DataFrame, name: str) -> DataFrame:
     value = _column(table, name)
-    counts = table.where(value.isNotNull()).groupBy(value.alias("value")).count()
-    return counts.select("count", F.when(F.col("count") > 1, F.col("count")))
+    return table.where(value.isNotNull()).groupBy(value.alias("value")).count()
 
 
 def _tally_rows(table: DataFrame, rule: Rule) -> tuple[Column, Column]:
@@ -134,6 +149,8 @@ def _tally_rows(table: DataFrame, rule: Rule) -> tuple[Column, Column]:
     match rule.kind, rule.values:
         case "not_null", _:
             checked, offends = F.lit(True), value.isNull()
+        case "unique", _:
+            checked, offends = value.isNotNull(), F.lit(False)
         case "between", (low, high):
             checked, offends = value.isNotNull(), ~value.between(low, high)
         case "in_set", allowed:

@@ -2,37 +2,62 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from movemerit.functions.text import folded, none_if_empty
 from movemerit.operators.components import lowest_connected
 from movemerit.operators.skew import lookup, measured
+from movemerit.sources.scratch import materialize
 
 
-def suggest_labels(
-    rows: DataFrame, column: str, known: Sequence[str], max_edits: int = 2
-) -> DataFrame:
-    """Each unknown value of a column with its count and the nearest known label, if one is near."""
-    label = F.col("label")
-    candidates = F.transform(
-        F.lit(list(known)).cast("array<string>"),
-        lambda right: F.struct(
-            F.levenshtein(folded(label), folded(right), max_edits).alias("n_edits"),
-            right.alias("suggestion"),
-        ),
+def suggest_labels(rows: DataFrame, column: str, known: DataFrame, max_edits: int = 2) -> DataFrame:
+    """Each unknown value of a column with its count and the nearest known label, if one is near.
+
+    ``known`` has one column and any number of rows. Cut into one piece more than there may be
+    edits, a known label keeps a piece intact in every near spelling, at nearly the same place. So
+    joining on pieces finds all of them, without comparing every pair.
+    """
+    known = known.toDF("label").distinct()
+    labels = rows.select(F.col(column).alias("label")).where(F.col("label").isNotNull())
+    counts = labels.groupBy("label").agg(F.count("*").alias("n_rows"))
+    unknown = materialize(counts.join(known, "label", "left_anti"))
+
+    def pieces(texts: DataFrame, slack: int) -> DataFrame:
+        """The pieces of known labels up to ``slack`` longer or shorter, moved by up to as much."""
+
+        def around(centre: Column) -> Column:
+            return F.explode(F.sequence(centre - slack, centre + slack))
+
+        text, size, index = folded(F.col("label")), F.col("size"), F.col("index")
+        start, end = (F.floor(own * size / (max_edits + 1)) for own in (index, index + 1))
+        return (
+            texts.select("label", around(F.length(text)).alias("size"))
+            .withColumn("index", F.explode(F.sequence(F.lit(0), F.lit(max_edits))))
+            .withColumn("place", around(start + 1))
+            .select(
+                "label", size, index, F.substr(text, F.col("place"), end - start).alias("piece")
+            )
+            .distinct()
+        )
+
+    index = pieces(known, 0).withColumnRenamed("label", "suggestion").hint("merge")
+    edits = F.levenshtein(folded(F.col("label")), folded(F.col("suggestion")), max_edits)
+    nearest = (
+        pieces(unknown, max_edits)
+        .join(index, ["size", "index", "piece"])
+        .where(edits >= 0)
+        .groupBy("label")
+        .agg(F.min(F.struct(edits.alias("n_edits"), "suggestion")).alias("nearest"))
     )
-    nearest = F.array_min(F.filter(candidates, lambda candidate: candidate.n_edits >= 0))
-    return (
-        rows.select(F.col(column).alias("label"))
-        .where(label.isNotNull() & ~label.isin(*known))
-        .groupBy(F.lit(column).alias("column_name"), "label")
-        .agg(F.count("*").alias("n_rows"))
-        .withColumn("nearest", nearest)
-        .select("column_name", "label", "n_rows", "nearest.suggestion", "nearest.n_edits")
+    return unknown.join(nearest, "label", "left").select(
+        F.lit(column).alias("column_name"),
+        "label",
+        "n_rows",
+        "nearest.suggestion",
+        "nearest.n_edits",
     )
 
 

@@ -92,12 +92,16 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return _estimated_bytes(rows) <= limit
 
 
-def broadcast_if_tiny(rows: DataFrame) -> DataFrame:
-    """For a table of a few keys, such as the sport catalog, whose every key would be a hot one.
+def lookup_label(
+    facts: DataFrame, labels: DataFrame, key: str, how: str, *, spread_by: Sequence[Column | str]
+) -> DataFrame:
+    """``lookup`` in a table that as a rule has a few keys, all hot, such as the sport catalog.
 
     Up to a megabyte it is broadcast even on a cluster that has automatic broadcasts switched off.
     """
-    return F.broadcast(rows) if _estimated_bytes(rows) <= _TINY_BYTES else rows
+    if _estimated_bytes(labels) <= _TINY_BYTES:
+        return facts.join(F.broadcast(labels), key, how)
+    return lookup(facts, labels, key, how, spread_by=spread_by)
 
 
 def measured(rows: DataFrame) -> DataFrame:

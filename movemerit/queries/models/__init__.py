@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from movemerit.learning.active_commute import active_commute_chances
-from movemerit.learning.habits import score_activities
+from movemerit.learning.habits import SUSPICIOUS_FROM, accuracy_by_threshold, score_activities
 from movemerit.learning.segments import practice_segments
 from movemerit.learning.sport_type import infer_sports
 from movemerit.learning.wellness_forecast import forecast_wellness
-from movemerit.operators.activities import known_sports
 from movemerit.operators.cleaning import sport_declarers
 from movemerit.operators.geocoding import locate
 from movemerit.operators.sampling import sample_per_group
@@ -23,8 +22,8 @@ from movemerit.sources.tables import Tables
 def learn_sport_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """The likeliest sport of unlabelled activities, and of all since October 2025."""
     tables = Tables(spark, data_dir)
-    sports = known_sports(tables["sport_catalog"])
-    return infer_sports(tables["activities"], sports, train_before=datetime(2025, 10, 1))
+    catalog = tables["sport_catalog"]
+    return infer_sports(tables["activities"], catalog, train_before=datetime(2025, 10, 1))
 
 
 def learn_wellness_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,8 +43,7 @@ def learn_active_commute(spark: SparkSession, data_dir: str) -> DataFrame:
 def learn_practice_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six groups of employees by their mix of sports."""
     tables = Tables(spark, data_dir)
-    sports = known_sports(tables["sport_catalog"])
-    return practice_segments(tables["activities"], tables["employees"], sports)
+    return practice_segments(tables["activities"], tables["employees"], tables["sport_catalog"])
 
 
 def learn_suspicious_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,6 +53,14 @@ def learn_suspicious_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_activities(feed, sports, tables["sport_catalog"])
 
 
+def suspicion_against_audits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each level of surprise finds the recordings that auditors found made up."""
+    tables = Tables(spark, data_dir)
+    audited = tables["audited_activities"]
+    scores = score_activities(audited, tables["employee_sports"], tables["sport_catalog"])
+    return accuracy_by_threshold(scores, audited, (5.0, 7.5, 10.0, SUSPICIOUS_FROM, 20.0, 40.0))
+
+
 def bonus_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable random 5 % of each unit's bonus recipients, for a manual check."""
     tables = Tables(spark, data_dir)

@@ -58,7 +58,7 @@ def expectation_suite(spark: SparkSession, data_dir: str) -> DataFrame:
         unique("activity_id", mostly=0.98),
         between("distance_m", *DISTANCE_RANGE, mostly=0.99),
         between("elapsed_seconds", 600, 14_400, mostly=0.99),
-        in_set("sport_type", activities.known_sports(tables["sport_catalog"]), mostly=0.95),
+        in_set("sport_type", tables["sport_catalog"].select("sport_type"), mostly=0.95),
         not_null("heart_rate"),
         Rule("is_pretty", "comment_text"),
     ]
@@ -97,10 +97,11 @@ def delivery_quality_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_fix_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unknown modes and sports in the raw data, with the known label each is probably meant as."""
     tables = Tables(spark, data_dir)
-    sports = activities.known_sports(tables["sport_catalog"])
+    sports = tables["sport_catalog"].select("sport_type")
+    modes = spark.range(1).select(F.explode(F.lit(list(VALID_MODES))))
     return stacked(
         [
-            suggest_labels(tables["hr_rows"], "moyen_deplacement", VALID_MODES),
+            suggest_labels(tables["hr_rows"], "moyen_deplacement", modes),
             suggest_labels(tables["sport_rows"], "pratique_sport", sports),
             suggest_labels(tables["activities"], "sport_type", sports),
         ]

@@ -8,11 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from movemerit.learning.active_commute import active_commute_chances
-from movemerit.learning.habits import score_activities
+from movemerit.learning.habits import SUSPICIOUS_FROM, score_activities
 from movemerit.learning.segments import practice_segments
 from movemerit.learning.sport_type import infer_sports
 from movemerit.learning.wellness_forecast import forecast_wellness
-from movemerit.operators.activities import known_sports
 from movemerit.operators.cleaning import sport_declarers
 from movemerit.policy import CAR, WALK
 from movemerit.queries import models
@@ -26,20 +25,22 @@ CUT_OFF = datetime(2025, 10, 1)
 
 def test_sports_are_predicted_without_seeing_their_labels(spark, company_dir):
     tables = Tables(spark, company_dir)
-    sports = known_sports(tables["sport_catalog"])
+    catalog = tables["sport_catalog"]
+    sports = {row.sport_type for row in catalog.collect()}
     rows = models.learn_sport_type(spark, company_dir).collect()
     hits = [row.predicted_sport == row.sport_type for row in rows if row.sport_type in sports]
     assert np.mean(hits) > 0.85
 
     hidden = F.when(F.col("start_date") < str(CUT_OFF), F.col("sport_type"))
-    blind = infer_sports(tables["activities"].withColumn("sport_type", hidden), sports, CUT_OFF)
+    blind = infer_sports(tables["activities"].withColumn("sport_type", hidden), catalog, CUT_OFF)
     predictions = by_key(blind, "activity_id", "predicted_sport", "confidence")
     assert predictions == {row.activity_id: row[2:] for row in rows}
 
 
 def test_absurd_activities_get_a_prediction_and_copies_count_once(spark, awkward_dir):
     tables = Tables(spark, awkward_dir)
-    sports, feed = known_sports(tables["sport_catalog"]), tables["activities"].distinct()
+    catalog, feed = tables["sport_catalog"], tables["activities"].distinct()
+    sports = {row.sport_type for row in catalog.collect()}
     rows = sorted(models.learn_sport_type(spark, awkward_dir).collect())
     assert [row.activity_id for row in rows] == sorted(
         each.activity_id
@@ -47,11 +48,12 @@ def test_absurd_activities_get_a_prediction_and_copies_count_once(spark, awkward
         if each.start_date >= CUT_OFF or each.sport_type not in sports
     )
     assert all(row.predicted_sport in sports and 0 < row.confidence <= 1 for row in rows)
-    assert sorted(infer_sports(feed, sports, CUT_OFF).collect()) == rows
+    assert sorted(infer_sports(feed, catalog, CUT_OFF).collect()) == rows
 
 
 def test_without_training_there_is_no_prediction(table):
-    assert infer_sports(table("activities", {}), [], CUT_OFF).first() == (1, "Running", None, None)
+    predicted = infer_sports(table("activities", {}), table("sport_catalog"), CUT_OFF)
+    assert predicted.first() == (1, "Running", None, None)
 
 
 def test_the_forecast_beats_a_constant_and_ignores_the_future(spark, company_dir):
@@ -132,7 +134,7 @@ def test_segments_are_tight_and_repeatable(spark, shuffling_spark, company_dir):
 
 
 def test_fewer_people_than_segments(table):
-    sports = ["Judo", "Running"]
+    sports = table("sport_catalog", {"sport_type": "Judo"}, {})
     segments = practice_segments(table("activities", {}), table("employees", {}), sports)
     assert segments.collect() == [("E1", 1, 1, 0.0)]
 
@@ -168,6 +170,29 @@ def test_made_up_recordings_surprise_more_than_personal_quirks(table):
     assert suspects["E1"] == 0 and suspects.keys() <= {"E1", "E2", "E3", "E4"}
 
 
+def test_empty_and_clustered_fakes_are_flagged_but_not_a_start_after_midnight(table):
+    def run(who, n, **fields):
+        start, seconds = datetime(2025, 1, 1 + n, 23, 50), 1700 + 20 * n
+        usual = {"start_date": start, "end_date": None, "elapsed_seconds": seconds}
+        return {"employee_id": who, **usual, "distance_m": 3 * seconds, **fields}
+
+    fakes = [run("empty", 14, elapsed_seconds=0, distance_m=0)]
+    fakes += [run("five", 10 + n, elapsed_seconds=58 + n, distance_m=180) for n in range(5)]
+    histories = {"empty": 14, "five": 10, "night owl": 14}
+    genuine = [run(who, n) for who, count in histories.items() for n in range(count)]
+    genuine.append(run("night owl", 14, start_date=datetime(2025, 2, 1, 0, 5)))
+    feed, catalog = table("activities", *fakes, *genuine), table("sport_catalog", {})
+    flagged = score_activities(feed, table("employee_sports"), catalog).where("suspicious")
+    reasons = by_key(flagged, "activity_id", "main_reason")
+    assert reasons == {1: "impossible", **dict.fromkeys(range(2, 7), "unusual_duration")}
+
+
+def test_suspicion_agrees_with_the_auditors(spark, company_dir):
+    accuracy = models.suspicion_against_audits(spark, company_dir)
+    precision, recall = by_key(accuracy, "threshold", "precision", "recall")[SUSPICIOUS_FROM]
+    assert precision > 0.6 and recall > 0.45
+
+
 def test_every_activity_with_an_author_gets_a_finite_score(spark, awkward_dir):
     scores = by_key(models.learn_suspicious_activity(spark, awkward_dir), "activity_id", "surprise")
     owned = Tables(spark, awkward_dir)["activities"].where("employee_id IS NOT NULL").collect()
