@@ -19,6 +19,7 @@ def parse_details(text: Column) -> Column:
     )
     return F.coalesce(
         F.when(is_one_object, F.try_variant_get(wrapped, "$[0][0]", "variant")),
+        _known_fields(text),
         F.parse_json(F.lit("{}")),
     )
 
@@ -37,3 +38,13 @@ def rule_count(details: Column, name: str) -> Column:
     as_json = F.to_json(F.try_variant_get(details, f"$.ge_summary.{name}", "variant"))
     number = as_json.try_cast("double")
     return zero_if_none(F.when(number == F.rint(number), number.try_cast("int")))
+
+
+def _known_fields(text: Column) -> Column:
+    """A variant refuses JSON in which any key is repeated, but a struct skips what it lacks."""
+    names = ("score", "blocking", "checks", "volumes", "dq_checks", "ge_summary", "excel_path")
+    schema = f"details struct<{', '.join(f'{name} variant' for name in names)}>, ended boolean"
+    wrapped = F.concat(F.lit('{"details":'), text, F.lit(',"ended":true}'))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    parsed = F.from_json(wrapped, schema, strict)
+    return F.when(parsed.ended, F.try_parse_json(F.to_json(parsed.details)))

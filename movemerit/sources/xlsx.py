@@ -83,6 +83,8 @@ def _first_tab(content: bytes) -> Tab:
         tab, number = {}, 0
         for row in _elements(book, sheet_path, "row"):
             number = int(row.get("r", number + 1))
+            if not 0 < number < 2**31:
+                raise ValueError(f"no sheet has a row {number}")
             tab[number], column, space = {}, 0, _namespace(row)
             for cell in row.findall(space + "c"):
                 column = _column_number(cell.get("r", "").rstrip(string.digits)) or column + 1

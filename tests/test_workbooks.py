@@ -70,6 +70,17 @@ def test_bad_files_are_reported_and_fail_no_other(table, new_store, caplog):
     assert "2 workbooks cannot be read" in caplog.text
 
 
+def test_an_impossible_row_number_spoils_only_its_own_file(table, new_store):
+    def file(row):
+        content = workbook({1: list(SPORT_HEADERS), row: ["E1", "Judo"]})
+        return {"source_file": str(row), "sheet_kind": "sport", "file_bytes": content}
+
+    store = new_store()
+    load_workbooks(store, table("workbooks", file(2), file(2**31)))
+    statuses = by_key(store.read("workbook_checks"), "source_file", "status")
+    assert statuses == {"2": "ok", "2147483648": "unreadable"}
+
+
 def test_a_whole_delivery_against_a_naive_reader(spark, company_dir):
     def value(name, text=None, is_number=False):
         is_day = is_number and name.endswith("_date")
