@@ -1,8 +1,13 @@
-"""The command line. It exits with 0 on success, 3 if the quality gate blocks, and 1 on a crash."""
+"""The command line.
+
+It exits with 0 on success, 3 if the quality gate blocks, 4 if outputs are out of date or still hold
+erased people, and 1 on a crash.
+"""
 
 from __future__ import annotations
 
 import argparse
+import json
 import logging
 import os
 from collections.abc import Callable, Sequence
@@ -15,21 +20,27 @@ from pyspark.sql import SparkSession
 
 from movemerit.operators import privacy
 from movemerit.operators.geocoding import Resolver, service_resolver
-from movemerit.plans import database, loading, personal_data, publishing, rewards, runs
+from movemerit.operators.run_log import FINISHED, Outcome
+from movemerit.plans import database, loading, personal_data, publishing, reconciling, rewards, runs
+from movemerit.plans.erasure import TracesRemain, erase_everywhere
 from movemerit.plans.nightly import LOOKUP_TABLES, STAGES, NightlyJob
-from movemerit.plans.quality import RunBlocked
+from movemerit.plans.onboarding import onboard
+from movemerit.plans.publishing import Outputs
+from movemerit.plans.quality import RunBlocked, require_fit_tables
 from movemerit.policy import Policy, Run
 from movemerit.queries.catalog import QUERIES
 from movemerit.session import build_session
 from movemerit.sources.database import TABLE_KEYS, Database
 from movemerit.sources.store import Store
 from movemerit.sources.tables import Tables
+from movemerit.sources.workbooks import workbook_files
 from movemerit.streaming import employees, monitoring
 from movemerit.streaming.loading import ingest_activities, quarantine_hr_rows, upsert_hr_rows
 
 log = logging.getLogger(__name__)
 
 EXIT_BLOCKED = 3
+EXIT_UNSETTLED = 4
 
 # Each streaming job with the table that it follows.
 _STREAMS = {
@@ -61,8 +72,22 @@ class Commands:
 
     def reprocess(self) -> None:
         """Compute rewards from the stored tables as a new run, or in place of a stored one."""
+        require_fit_tables(self._store, self._run)
         rewards.compute_rewards(self._store, self._run)
 
+    def reconcile(self) -> None:
+        """Check that a run's log row, audit record, report and tiers show its stored rewards."""
+        if self.options.repair:
+            require_fit_tables(self._store, self._run)
+            reconciling.republish(self._store, self._run, *self._publishing)
+        reconciling.require_agreement(self._store, self._run.run_id, self._outputs)
+
+    def onboard(self) -> None:
+        """Add the people in newly joined sites' workbooks to the roster."""
+        folder = self.options.workbooks
+        files = workbook_files(self.spark, folder) if folder else self._inputs["workbooks"]
+        onboard(self._store, files, self._run, self._resolver())
+
     def merge_employees(self) -> None:
         """Load the HR delivery incrementally."""
         loading.merge_employees(self._store, self._inputs.as_delivered("hr_rows"), self._run.at)
@@ -73,21 +98,23 @@ class Commands:
 
     def publish_report(self) -> None:
         """Publish a stored run's report anew, under the present time."""
-        job = self._job()
-        publishing.publish_report(job.store, job.run, job.report_folder, job.report_format)
+        require_fit_tables(self._store, self._run)
+        folder, file_format = self._outputs.reports, self.options.report_format
+        publishing.publish_report(self._store, self._run, folder, file_format)
 
     def record_runs(self) -> None:
-        """Log the runs that have rewards but no log row, such as reprocessed ones."""
-        runs.record(self._store, self._run, self._job().audit_folder)
+        """Log the runs that have rewards but no log row, or with --run-id only that one."""
+        given = self.options
+        outcome = Outcome(given.status, given.score, given.duration, given.details)
+        runs.record(self._store, self._run, self._outputs.audit, outcome, given.run_id)
 
     def publish_tiers(self) -> None:
         """Publish the analysts' and the managers' datasets."""
-        folder, salt = f"{self.options.output}/tiers", os.environ.get("MOVEMERIT_SALT", "")
-        publishing.publish_tiers(self._store, self._run, folder, salt)
+        publishing.publish_tiers(self._store, self._run, self._outputs.tiers, _salt())
 
     def export(self) -> None:
         """Answer access requests with a CSV export."""
-        requests, folder = self._inputs["privacy_requests"], f"{self.options.output}/exports"
+        requests, folder = self._inputs["privacy_requests"], self._outputs.exports
         personal_data.export(self._store, requests, folder, self._run.file_stamp)
 
     def rectify(self) -> None:
@@ -100,6 +127,14 @@ class Commands:
         people = privacy.requesters(self._inputs["privacy_requests"], "erase")
         personal_data.erase(self._store, people)
 
+    def erase_everywhere(self) -> None:
+        """Erase, publish the tiers and a run's report anew, and list folders that keep a trace."""
+        people = privacy.requesters(self._inputs["privacy_requests"], "erase")
+        traces = erase_everywhere(self._store, people, self._run, *self._publishing).collect()
+        if traces:
+            print(*sorted(trace.path for trace in traces), sep="\n")
+            raise TracesRemain(f"{len(traces)} folders of earlier runs must still be expired")
+
     def purge(self) -> None:
         """Remove run log rows that are older than the retention period."""
         runs.purge(self._store, self._run.at, self.options.years)
@@ -109,8 +144,9 @@ class Commands:
         runs.reset_results(self._store)
 
     def superseded(self) -> None:
-        """List the store's folders that are no longer read and may be expired."""
-        print(*self._store.superseded(), sep="\n")
+        """List the folders of the store, and of --output, that are no longer read."""
+        retired = self._outputs.leftovers(self.spark) if self.options.output else []
+        print(*self._store.superseded(), *retired, sep="\n")
 
     def pull(self) -> None:
         """Copy the tables of a relational database into the store."""
@@ -156,6 +192,14 @@ class Commands:
                 adopted |= tables.pick(*filter(tables.holds, names))
         return Store(self.spark, options.store, adopted)
 
+    @property
+    def _outputs(self) -> Outputs:
+        return Outputs(self.options.output)
+
+    @property
+    def _publishing(self) -> tuple[Outputs, str, str]:
+        return self._outputs, self.options.report_format, _salt()
+
     def _job(self) -> NightlyJob:
         return NightlyJob(
             self._inputs,
@@ -167,6 +211,7 @@ class Commands:
             sender=self.options.send_with,
             report_format=self.options.report_format,
             forgets_leavers=self.options.forget_leavers,
+            duration_seconds=self.options.duration,
         )
 
     def _resolver(self) -> Resolver | None:
@@ -175,7 +220,7 @@ class Commands:
     def _database(self) -> Database:
         variables = {"user": "MOVEMERIT_DB_USER", "password": "MOVEMERIT_DB_PASSWORD"}
         login = {key: os.environ[name] for key, name in variables.items() if name in os.environ}
-        return Database(self.spark, self.options.url, login)
+        return Database(self.spark, self.options.url, login, dict(self.options.table))
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -195,18 +240,28 @@ def build_parser() -> argparse.ArgumentParser:
     command(Commands.stage, *folders, "run-id")("name", choices=STAGES)
     command(Commands.reprocess, "inputs", "store", "run-id")
     command(Commands.publish_report, *folders, "run-id")
-    command(Commands.record_runs, "store", "output")
+    option = command(Commands.reconcile, *folders, "run-id")
+    option("--repair", action="store_true", help="first bring them up to date")
+    option = command(Commands.record_runs, "store", "output")
+    option("--status", default=FINISHED)
+    option("--score", type=int)
+    option("--details", type=json.loads, metavar="JSON")
+    command(Commands.onboard, "inputs", "store")
     command(Commands.merge_employees, "inputs", "store")
     command(Commands.drop_leavers, "inputs", "store")
     command(Commands.publish_tiers, *folders)
     command(Commands.export, *folders)
     command(Commands.rectify, "inputs", "store")
     command(Commands.erase, "inputs", "store")
+    command(Commands.erase_everywhere, *folders, "run-id")
     command(Commands.purge, "store")("--years", type=int, default=3)
     command(Commands.reset, "store")
     command(Commands.superseded, "store")
     for method in (Commands.pull, Commands.push):
-        command(method, "store")("url", help="the database's JDBC URL")
+        option = command(method, "store")
+        option("url", help="the database's JDBC URL")
+        pair = partial(str.split, sep="=")
+        option("--table", action="append", default=[], type=pair, metavar="OURS=THEIRS")
     option = command(Commands.stream, "inputs", "store")
     option("name", choices=_STREAMS)
     option("--interval", help='time between batches, such as "1 minute"')
@@ -227,9 +282,16 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     except RunBlocked as blocked:
         log.error("blocked: %s", blocked)
         return EXIT_BLOCKED
+    except (reconciling.OutputsDisagree, TracesRemain) as unsettled:
+        log.error("%s", unsettled)
+        return EXIT_UNSETTLED
     return 0
 
 
+def _salt() -> str:
+    return os.environ.get("MOVEMERIT_SALT", "")
+
+
 def _add_shared_options(parser: argparse.ArgumentParser, required: Sequence[str]) -> None:
     places = {
         "inputs": "the folder of delivered tables and lookup tables",
@@ -242,6 +304,7 @@ def _add_shared_options(parser: argparse.ArgumentParser, required: Sequence[str]
     for name, meaning in places.items():
         parser.add_argument(f"--{name}", required=name in required, help=meaning)
     parser.add_argument("--at", type=datetime.fromisoformat, help="the present; by default now")
+    parser.add_argument("--duration", type=float, help="seconds to log; by default as measured")
     parser.add_argument("--report-format", choices=("parquet", "csv"), default="parquet")
     parser.add_argument("--forget-leavers", action="store_true", help="erase their earlier rewards")
     for name in ("--send-with", "--geocode-with"):

@@ -17,6 +17,7 @@ from movemerit.operators.keyed import conform, paired
 from movemerit.operators.ordering import first_per_key
 from movemerit.policy import SPORT_LABEL_FIXES
 from movemerit.sources.schemas import HR_COLUMNS, POSITION, SCHEMAS, SPORT_COLUMNS
+from movemerit.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -50,10 +51,13 @@ def first_rows(rows: DataFrame) -> DataFrame:
     return first_per_key(rows, ["employee_id"], POSITION)
 
 
-def screen_employees(hr_rows: DataFrame, loaded_at: datetime) -> Screened:
+def screen_employees(
+    hr_rows: DataFrame, loaded_at: datetime, keep_position: bool = False
+) -> Screened:
     """One typed row per employee. Only an id's first row counts, even if it is the faulty one."""
     rows = under_stored_names(hr_rows, HR_COLUMNS)
-    judged = first_rows(rows).withColumn("reason", first_broken(employee_constraints()))
+    reason = first_broken(employee_constraints())
+    judged = materialize(first_rows(rows).withColumn("reason", reason))
     typed = judged.where(F.col("reason").isNull()).withColumns(
         {
             "birth_date": parse_date(F.col("birth_date")),
@@ -61,7 +65,8 @@ def screen_employees(hr_rows: DataFrame, loaded_at: datetime) -> Screened:
             "gross_salary": parse_salary(F.col("gross_salary")),
         }
     )
-    accepted = conform(typed, SCHEMAS["employees"], loaded_at=moment(loaded_at))
+    position = ", source_file string, source_row int" if keep_position else ""
+    accepted = conform(typed, SCHEMAS["employees"] + position, loaded_at=moment(loaded_at))
     return Screened(with_postal_code(accepted), _rejected(rows, judged))
 
 
@@ -72,7 +77,8 @@ def screen_sports(sport_rows: DataFrame, employees: DataFrame, loaded_at: dateti
     reason = F.coalesce(
         first_broken(sport_constraints()), F.when(F.col("known").isNull(), UNKNOWN_EMPLOYEE)
     )
-    judged = first_rows(rows).join(known, "employee_id", "left").withColumn("reason", reason)
+    matched = first_rows(rows).join(known, "employee_id", "left")
+    judged = materialize(matched.withColumn("reason", reason))
     fixed = judged.where(F.col("reason").isNull()).withColumn(
         "declared_sport", fix_label(F.col("declared_sport"), SPORT_LABEL_FIXES)
     )

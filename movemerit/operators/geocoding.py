@@ -68,6 +68,11 @@ def cache_entries(cache: DataFrame) -> DataFrame:
     ).drop("coords")
 
 
+def cached_address() -> Column:
+    """The address in ``cache_key``, whoever the provider is; null for a key without one."""
+    return F.get(F.split("cache_key", _SEPARATOR, 2), 1)
+
+
 def cached_positions(cache: DataFrame, provider: str) -> DataFrame:
     """One provider's answers as address, lat and lon, misses included."""
     prefix = provider + _SEPARATOR

@@ -17,13 +17,15 @@ _POSITION_BITS = 33
 _BLOCK = "_block"
 
 
-def numbered(rows: DataFrame, *order: Column | str) -> DataFrame:
-    """The rows in a total order, led by a gapless ``row_no`` from 1.
+def numbered(rows: DataFrame, *order: Column | str, distinct: bool = False) -> DataFrame:
+    """The rows in a total order, led by a gapless ``row_no`` from 1; ``distinct`` drops copies.
 
     Each range partition numbers its own rows, and one count per partition shifts those numbers.
     The checkpoint pins the partitions, whose bounds Spark would sample anew for every action.
     """
-    placed = checkpoint(rows.orderBy(*order).withColumn("row_no", F.monotonically_increasing_id()))
+    ranged = rows.repartitionByRange(*order)
+    ordered = (ranged.distinct() if distinct else ranged).sortWithinPartitions(*order)
+    placed = checkpoint(ordered.withColumn("row_no", F.monotonically_increasing_id()))
     partition = F.shiftright("row_no", _POSITION_BITS).cast("int")
     sizes = dict(placed.groupBy(partition).count().collect())
     firsts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from movemerit.functions.dates import whole_years
 from movemerit.functions.numbers import total_euros, zero_if_none
-from movemerit.functions.text import pseudonym
+from movemerit.functions.text import empty_if_none, pseudonym
 from movemerit.operators.keyed import stacked
 from movemerit.operators.ordering import first_per_key
 from movemerit.operators.skew import lookup
@@ -85,6 +85,13 @@ def without(table: DataFrame, people: DataFrame) -> DataFrame:
     return _filter_by_person(table, people, "left_anti")
 
 
+def addresses_only_of(people: DataFrame, homes: DataFrame, roster: DataFrame) -> DataFrame:
+    """The people's addresses in ``homes`` at which nobody else on the roster lives."""
+    address = empty_if_none("address").alias("address")
+    theirs = homes.join(people, "employee_id", "left_semi").select(address)
+    return theirs.subtract(roster.join(people, "employee_id", "left_anti").select(address))
+
+
 def leavers(employees: DataFrame, hr_rows: DataFrame) -> DataFrame:
     """Stored employees whom no delivered row names, not even an invalid one."""
     delivered = hr_rows.select(F.col("id_salarie").alias("employee_id")).distinct()

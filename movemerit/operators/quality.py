@@ -85,10 +85,8 @@ class QualityReport:
         return json.dumps(report, ensure_ascii=False, separators=(",", ":"))
 
 
-def count_findings(
-    roster: DataFrame, sports: DataFrame, activities: DataFrame, today: date
-) -> DataFrame:
-    """One row with a column per check. ``roster`` has its commutes checked."""
+def count_people_findings(roster: DataFrame, sports: DataFrame, today: date) -> DataFrame:
+    """One row with a column per check on people. ``roster`` has its commutes checked."""
     surplus_rows = F.count("*") - F.count_distinct(F.struct("employee_id"))
     of_roster = roster.agg(
         surplus_rows.alias("duplicate_ids"),
@@ -96,13 +94,8 @@ def count_findings(
         F.count_if(bonus_refused(F.col("geo_status"))).alias("geo_alerts"),
     )
     unknown_ids = sports.select("employee_id").subtract(roster.select("employee_id"))
-    negative = activities.where(F.col("distance_m") < 0)
-    counts = [
-        of_roster,
-        unknown_ids.agg(F.count("*").alias("orphan_sports")),
-        negative.agg(F.count("*").alias("negative_distance")),
-    ]
-    return stacked(counts).agg(*(F.max(name).alias(name) for name in CHECK_WEIGHTS))
+    counts = stacked([of_roster, unknown_ids.agg(F.count("*").alias("orphan_sports"))])
+    return counts.agg(*(F.max(name).alias(name) for name in counts.columns))
 
 
 def score_by_file(hr_rows: DataFrame, today: date, threshold: int) -> DataFrame:

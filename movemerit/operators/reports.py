@@ -16,6 +16,7 @@ from movemerit.operators.kpis import count_both, key_figures
 from movemerit.operators.ordering import numbered
 from movemerit.operators.rewards import of_run
 from movemerit.operators.run_log import stored_reports
+from movemerit.operators.skew import hot_rows
 from movemerit.policy import Run
 
 IDENTITY = ("employee_id", "last_name", "first_name", "business_unit", "contract_type")
@@ -102,9 +103,15 @@ def kpi_summary(people: DataFrame, run_log: DataFrame, run: Run) -> DataFrame:
 
 
 def activity_log(activities: DataFrame, has_repeats: bool = True) -> DataFrame:
-    """Every activity once, numbered from the newest back."""
-    distinct = activities.distinct() if has_repeats else activities
-    return numbered(distinct, F.desc("start_date"), "activity_id")
+    """Every activity once, numbered from the newest back.
+
+    The shuffle that sorts the rows also brings copies together. Only those of a much repeated id
+    are merged before it, so that they do not fill one range.
+    """
+    hot = hot_rows(activities, "activity_id") if has_repeats else None
+    if hot is not None:
+        activities = activities.where(~hot).union(activities.where(hot).distinct())
+    return numbered(activities, F.desc("start_date"), "activity_id", distinct=has_repeats)
 
 
 def run_history(rewards: DataFrame, employees: DataFrame) -> DataFrame:

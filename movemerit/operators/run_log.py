@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Mapping
+from dataclasses import dataclass
 from datetime import datetime
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +31,31 @@ AUDIT_SCHEMA = """
                 n_alerts bigint>"""
 
 
+@dataclass(frozen=True)
+class Outcome:
+    """How a run ended. What is ``None`` is not known, and leaves a logged value as it is."""
+
+    status: str = FINISHED
+    dq_score: int | None = None
+    duration_seconds: float | None = None
+    details: Mapping[str, Any] | None = None
+
+    def columns(self, unknown_as_null: bool) -> list[Column]:
+        """The outcome under the log's names and types."""
+        details = None if self.details is None else json.dumps(self.details, ensure_ascii=False)
+        typed = {
+            "status": (self.status, "string"),
+            "dq_score": (self.dq_score, "int"),
+            "duration_seconds": (self.duration_seconds, "decimal(8,2)"),
+            "details_json": (details, "string"),
+        }
+        return [
+            F.lit(value).cast(kind).alias(name)
+            for name, (value, kind) in typed.items()
+            if unknown_as_null or value is not None
+        ]
+
+
 def scored_entry(spark: SparkSession, run: Run, report: QualityReport) -> DataFrame:
     """The log row of a run that has just been scored."""
     return spark.range(1, numPartitions=1).select(
@@ -44,27 +73,17 @@ def with_reports(run_log: DataFrame, entries: DataFrame) -> DataFrame:
     return upsert(run_log, entries, "run_id", updates=["status", "dq_score", "details_json"])
 
 
-def finalized(run_log: DataFrame, rewards: DataFrame, duration_seconds: float) -> DataFrame:
-    """Mark the logged runs that occur in ``rewards`` as finished, with their key figures."""
-    figures = rewards.groupBy("run_id").agg(
-        *key_figures(),
-        F.lit(FINISHED).alias("status"),
-        F.lit(duration_seconds).cast("decimal(8,2)").alias("duration_seconds"),
-    )
+def finalized(run_log: DataFrame, rewards: DataFrame, outcome: Outcome) -> DataFrame:
+    """Give the logged runs that occur in ``rewards`` their outcome and their key figures."""
+    figures = rewards.groupBy("run_id").agg(*key_figures(), *outcome.columns(unknown_as_null=False))
     return update_by_key(run_log, figures, "run_id")
 
 
-def finished_entries(rewards: DataFrame, job_version: str) -> DataFrame:
+def finished_entries(rewards: DataFrame, job_version: str, outcome: Outcome) -> DataFrame:
     """A complete log row for each run in ``rewards``, dated by its earliest reward."""
-    return rewards.groupBy("run_id").agg(
-        F.min("created_at").alias("run_date"),
-        F.lit(job_version).alias("job_version"),
-        F.lit(FINISHED).alias("status"),
-        F.lit(None).cast("int").alias("dq_score"),
-        *key_figures(),
-        F.lit(None).cast("decimal(8,2)").alias("duration_seconds"),
-        F.lit(None).cast("string").alias("details_json"),
-    )
+    status, score, *closing = outcome.columns(unknown_as_null=True)
+    heading = F.min("created_at").alias("run_date"), F.lit(job_version).alias("job_version")
+    return rewards.groupBy("run_id").agg(*heading, status, score, *key_figures(), *closing)
 
 
 def retained(run_log: DataFrame, now: datetime, years: int) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from movemerit.functions.benefits import bonus_refused
 from movemerit.operators import geocoding
-from movemerit.operators.commutes import COMMUTE_COLUMNS, check_commutes
+from movemerit.operators.commutes import check_commutes
 from movemerit.operators.geocoding import Resolver
 from movemerit.policy import Policy
 from movemerit.sources.store import Store
@@ -51,21 +51,28 @@ def validate_commutes(store: Store, policy: Policy, resolver: Resolver | None =
     refresh_cache(store, employees, policy.geocoder, resolver)
     book = geocoding.cached_positions(store.read("geocode_cache"), policy.geocoder)
     alerts = F.count_if(bonus_refused(F.col("geo_status"))).alias("alerts")
-    written = store.replace("employees", check_commutes(employees, book, policy), alerts)
+    checked = check_commutes(employees, book, policy)
+    written = store.replace("employees", checked, alerts, facts=_commute_facts(policy))
     log.info("commutes: %d alerts among %d employees", written["alerts"], written["rows"])
     return written["alerts"]
 
 
 def checked_roster(store: Store, policy: Policy) -> DataFrame:
-    """The employees with their stored verdicts or, if the stage has not run, with fresh ones."""
+    """The employees with their stored verdicts if this policy made them, or with fresh ones."""
     employees = store.read("employees")
-    if set(COMMUTE_COLUMNS) <= set(employees.columns):
+    if store.facts("employees") == _commute_facts(policy):
         return employees
     cache, gazetteer = store.read("geocode_cache"), store.read("gazetteer")
     book = geocoding.address_book(cache, gazetteer, policy.geocoder)
     return check_commutes(employees, book, policy)
 
 
+def _commute_facts(policy: Policy) -> dict[str, object]:
+    """Everything in a policy that a verdict depends on."""
+    limits = [policy.walk_limit_km, policy.cycle_limit_km]
+    return {"office": list(policy.office), "geocoder": policy.geocoder, "limits_km": limits}
+
+
 def _is_damaged(table: DataFrame) -> bool:
     try:
         table.write.format("noop").mode("append").save()

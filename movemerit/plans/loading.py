@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from movemerit.operators import cleaning
-from movemerit.operators.activities import screen_activities
+from movemerit.operators.activities import judge_activities
 from movemerit.operators.keyed import stacked
 from movemerit.session import side_by_side
 from movemerit.sources import workbooks
@@ -21,6 +21,8 @@ from movemerit.sources.store import Store
 
 log = logging.getLogger(__name__)
 
+_ONCE_EACH = "once_each"
+
 
 class LoadCounts(NamedTuple):
     """How many rows the table now holds, and how many delivered rows were left out and why."""
@@ -67,19 +69,29 @@ def merge_employees(store: Store, hr_rows: DataFrame, at: datetime) -> DataFrame
 
 
 def load_activities(store: Store, feed: DataFrame) -> LoadCounts:
-    """Replace the activities with the completed, validated feed, each activity once."""
-    screened = screen_activities(feed, store.read("sport_catalog"), store.read("employees"))
+    """Replace the activities with the completed, validated feed, each activity once.
+
+    The wide rows are read and shuffled once, and go to the table or its quarantine in one write.
+    """
+    judged = judge_activities(feed, store.read("sport_catalog"), store.read("employees"))
+    route = F.when(F.col("reason").isNull(), "activities").otherwise("activities_quarantine")
+    columns = {"activities_quarantine": judged.columns, "activities": feed.columns}
     actions = {
         "delivered": feed.count,
-        "loaded": lambda: store.replace("activities", screened.accepted)["rows"],
-        "rejected": lambda: store.replace("activities_quarantine", screened.rejected)["rows"],
+        "stored": lambda: store.replace_routed(judged, route, columns, {_ONCE_EACH: True}),
     }
-    delivered, loaded, rejected = side_by_side(store.spark, actions).values()
-    counts = LoadCounts(loaded, delivered - loaded - rejected, rejected)
+    delivered, sizes = side_by_side(store.spark, actions).values()
+    repeated = delivered - sum(sizes.values())
+    counts = LoadCounts(sizes["activities"], repeated, sizes["activities_quarantine"])
     log.info("activities: %s", counts)
     return counts
 
 
+def may_repeat(store: Store) -> bool:
+    """Whether the stored activities may hold copies, as any do that did not come from a load."""
+    return not store.facts("activities").get(_ONCE_EACH)
+
+
 def quarantine_summary(store: Store) -> DataFrame:
     """The number of rows that the last load left out, per table_name and reason."""
     reasons = stacked(

@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
+import json
 import logging
+import math
 import time
 from collections.abc import Callable
-from dataclasses import dataclass, field, replace
-from urllib.parse import quote
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from movemerit.functions.dates import moment
 from movemerit.operators.geocoding import Resolver
-from movemerit.operators.rewards import of_run
 from movemerit.plans import commutes, loading, notifying, publishing, quality, rewards, runs
+from movemerit.plans.journal import Journal
 from movemerit.plans.notifying import Sender
 from movemerit.plans.personal_data import forget_leavers
+from movemerit.plans.publishing import Outputs
 from movemerit.policy import Run
 from movemerit.sources import workbooks
 from movemerit.sources.bundles import Format
@@ -41,6 +43,7 @@ class NightlyJob:
     two are read from its spreadsheets. Reports and audit records go under ``output_folder``.
     ``forgets_leavers`` also erases the reward history of people who have left. That rewrites all
     earlier runs, and happens only past the gate, so that a blocked delivery erases nothing.
+    The logged duration is the sum over all stages, unless a scheduler gives ``duration_seconds``.
     """
 
     deliveries: Tables
@@ -52,17 +55,12 @@ class NightlyJob:
     sender: Sender | None = None
     report_format: Format = "parquet"
     forgets_leavers: bool = False
-    started: float = field(default_factory=time.monotonic)
+    duration_seconds: float | None = None
 
     @property
-    def report_folder(self) -> str:
-        """Where report bundles are published."""
-        return f"{self.output_folder}/reports"
-
-    @property
-    def audit_folder(self) -> str:
-        """Where audit records are written."""
-        return f"{self.output_folder}/audit"
+    def outputs(self) -> Outputs:
+        """Where the report and the audit record go."""
+        return Outputs(self.output_folder)
 
     def execute(self, stop_after: str = STAGES[-1]) -> None:
         """Run the stages in order. Raises ``RunBlocked`` if the data does not pass the gate.
@@ -77,14 +75,15 @@ class NightlyJob:
             self._require_passed(entry)
             stages = stages[len(BEFORE_GATE) :]
         for stage in stages:
-            self._as_logged(entry)._action(stage)()
+            self._as_logged(entry)._perform(stage, time.monotonic())
 
     def execute_stage(self, stage: str) -> None:
         """Run one stage. Those after the gate refuse a run that has not passed it."""
+        started = time.monotonic()
         entry = quality.logged_entry(self.store, self.run.run_id)
         if stage in AFTER_GATE:
             self._require_passed(entry)
-        self._as_logged(entry)._action(stage)()
+        self._as_logged(entry)._perform(stage, started)
 
     def _require_passed(self, entry: Row | None) -> None:
         """A logged score vouches only for the tables as they were then."""
@@ -96,37 +95,71 @@ class NightlyJob:
     def _as_logged(self, entry: Row | None) -> NightlyJob:
         return replace(self, run=replace(self.run, at=entry.run_date)) if entry else self
 
+    def _perform(self, stage: str, started: float) -> None:
+        """A stage that fails or is blocked has still taken its time, so that is noted too."""
+        result = None
+        try:
+            result = self._action(stage)()
+        finally:
+            if stage != "finalize":
+                details = result if isinstance(result, dict) else {}
+                Journal(self.store, self.run.run_id).add(stage, time.monotonic() - started, details)
+
     def _action(self, stage: str) -> Callable[[], object]:
         store, run = self.store, self.run
         return {
             "roster": self._load_roster,
-            "activities": lambda: loading.load_activities(store, self.deliveries["activities"]),
+            "activities": self._load_activities,
             "commutes": lambda: commutes.validate_commutes(store, run.policy, self.resolver),
             "quality": lambda: quality.score_run(store, run),
             "rewards": self._reward,
-            "report": lambda: publishing.publish_report(
-                store, run, self.report_folder, self.report_format, has_repeats=False
-            ),
+            "report": self._report,
             "notify": lambda: notifying.notify(store, run, self.sender),
             "finalize": self._finalize,
         }[stage]
 
-    def _load_roster(self) -> None:
+    def _load_roster(self) -> dict[str, int]:
         if self.workbook_folder:
             files = workbooks.workbook_files(self.store.spark, self.workbook_folder)
             loading.load_workbooks(self.store, files)
             hr_rows, sport_rows = workbooks.as_deliveries(self.store.read("workbook_rows"))
         else:
             hr_rows, sport_rows = map(self.deliveries.as_delivered, ("hr_rows", "sport_rows"))
-        loading.load_roster(self.store, hr_rows, sport_rows, self.run.at)
+        people, sports = loading.load_roster(self.store, hr_rows, sport_rows, self.run.at).values()
+        return {"employees": people.loaded, "sports": sports.loaded}
+
+    def _load_activities(self) -> dict[str, int]:
+        counts = loading.load_activities(self.store, self.deliveries["activities"])
+        return {"activities": counts.loaded}
 
     def _reward(self) -> None:
         if self.forgets_leavers:
             forget_leavers(self.store)
-        rewards.compute_rewards(self.store, self.run, has_repeats=False)
+        rewards.compute_rewards(self.store, self.run)
+
+    def _report(self) -> dict[str, str]:
+        folder = self.outputs.reports
+        return {"path": publishing.publish_report(self.store, self.run, folder, self.report_format)}
 
     def _finalize(self) -> None:
         run_id = self.run.run_id
-        runs.finalize(self.store, run_id, time.monotonic() - self.started)
-        entry = of_run(self.store.read("run_log"), run_id)
-        runs.write_audit(entry, self.audit_folder, f"run_{quote(run_id, safe='')}")
+        journal, entry = Journal(self.store, run_id), quality.logged_entry(self.store, run_id)
+        reported, scored = journal.details(), _logged_details(entry)
+        details = {
+            "volumes": {**reported.get("roster", {}), **reported.get("activities", {})},
+            "dq_checks": scored.pop("checks", None) or scored.get("dq_checks"),
+            "excel_path": reported.get("report", {}).get("path"),
+        }
+        seconds = math.ceil(journal.seconds() * 100) / 100
+        runs.finalize(
+            self.store, run_id, self.duration_seconds or seconds, details=scored | details
+        )
+        runs.audit_run(self.store, run_id, self.outputs.audit)
+
+
+def _logged_details(entry: Row) -> dict:
+    """An adopted log may hold anything in place of a JSON object."""
+    try:
+        return {**json.loads(entry.details_json)}
+    except (TypeError, ValueError):
+        return {}

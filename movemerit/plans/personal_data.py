@@ -5,12 +5,13 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from movemerit.operators import privacy
 from movemerit.operators.cleaning import with_postal_code
 from movemerit.operators.commutes import COMMUTE_COLUMNS
 from movemerit.operators.constraints import orphans
-from movemerit.operators.geocoding import Resolver
+from movemerit.operators.geocoding import Resolver, cached_address
 from movemerit.operators.keyed import stacked, update_by_key
 from movemerit.operators.skew import measured
 from movemerit.plans.commutes import validate_commutes
@@ -54,8 +55,9 @@ def rectify(
 def erase(store: Store, people: DataFrame) -> None:
     """Remove the people from every stored table that has an ``employee_id``.
 
-    That includes quarantines and outboxes. The roster goes last, so after a stop it still shows
-    who has to go. Running again finishes the job, and rewrites no table that is already clean.
+    That includes quarantines and outboxes, and the geocode cache forgets the addresses that only
+    they lived at. The roster goes last, so after a stop it still shows who has to go. Running again
+    finishes the job, and rewrites no table that is already clean.
     """
     ids = measured(people.select("employee_id"))
 
@@ -65,10 +67,19 @@ def erase(store: Store, people: DataFrame) -> None:
             return
         held = rows.select("employee_id").distinct().join(ids, "employee_id", "left_semi")
         if not held.isEmpty():
-            store.replace(table, privacy.without(rows, ids))
+            store.replace(table, privacy.without(rows, ids), facts=store.facts(table))
+
+    def clear_cache() -> None:
+        roster, cache = store.read("employees"), store.read("geocode_cache")
+        homes = materialize(privacy.addresses_only_of(ids, roster, roster))
+        is_home = cached_address() == F.col("address")
+        if not cache.join(homes, is_home, "left_semi").isEmpty():
+            store.replace("geocode_cache", cache.join(homes, is_home, "left_anti"))
 
     rewrites = {table: partial(clear, table) for table in store.names()}
     clear_roster = rewrites.pop("employees", None)
+    if clear_roster and "geocode_cache" in rewrites:
+        rewrites["geocode_cache"] = clear_cache
     side_by_side(store.spark, rewrites)
     if clear_roster:
         clear_roster()

@@ -4,19 +4,21 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
+from dataclasses import dataclass
 from functools import partial
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from movemerit.operators import kpis, privacy, reports
 from movemerit.operators.rewards import of_run
 from movemerit.operators.run_log import check_history
 from movemerit.plans.commutes import checked_roster
+from movemerit.plans.loading import may_repeat
 from movemerit.plans.rewards import snapshot_of
 from movemerit.policy import Run
 from movemerit.session import side_by_side
-from movemerit.sources.bundles import Builders, Format, publish_bundle
+from movemerit.sources.bundles import Builders, Format, complete_bundles, publish_bundle
 from movemerit.sources.folders import Folder
 from movemerit.sources.scratch import materialize
 from movemerit.sources.store import Store
@@ -42,9 +44,39 @@ ALLOWED_COLUMNS = {
 MANAGER_DATASETS = ("kpi_by_bu", "kpi_global")
 
 
-def publish_report(
-    store: Store, run: Run, folder: str, file_format: Format = "parquet", has_repeats: bool = True
-) -> str:
+@dataclass(frozen=True)
+class Outputs:
+    """Where each kind of publication lies under one output folder."""
+
+    root: str
+
+    @property
+    def reports(self) -> str:
+        """Report bundles."""
+        return f"{self.root}/reports"
+
+    @property
+    def audit(self) -> str:
+        """Audit records."""
+        return f"{self.root}/audit"
+
+    @property
+    def tiers(self) -> str:
+        """The audiences' datasets."""
+        return f"{self.root}/tiers"
+
+    @property
+    def exports(self) -> str:
+        """Answers to access requests."""
+        return f"{self.root}/exports"
+
+    def leftovers(self, spark: SparkSession) -> list[str]:
+        """Publications that have been replaced or were never finished."""
+        roots = (self.reports, self.audit, self.tiers, self.exports)
+        return [path for root in roots for path in Folder(spark, root).leftovers()]
+
+
+def publish_report(store: Store, run: Run, folder: str, file_format: Format = "parquet") -> str:
     """Publish the run's eight tables as one bundle named after the time, and return its path."""
 
     def tables() -> Builders:
@@ -57,17 +89,25 @@ def publish_report(
             "wellness_list": lambda: reports.wellness_list(people),
             "geo_alert_list": lambda: reports.geo_alert_list(people),
             "kpi_summary": lambda: reports.kpi_summary(people, run_log, run),
-            "activity_log": lambda: reports.activity_log(store.read("activities"), has_repeats),
+            "activity_log": lambda: reports.activity_log(
+                store.read("activities"), may_repeat(store)
+            ),
             "quality_check_table": lambda: check_history(of_run(run_log, run.run_id)),
             "run_history": lambda: reports.run_history(store.read("rewards"), people),
         }
 
-    name = f"report_{quote(run.run_id, safe='')}_{run.file_stamp}"
+    name = _report_name(run.run_id, run.file_stamp)
     path = publish_bundle(Folder(store.spark, folder), name, tables, file_format)
     log.info("report published at %s", path)
     return path
 
 
+def newest_report(spark: SparkSession, folder: str, run_id: str) -> str | None:
+    """The path of the run's latest complete report, if it has one."""
+    names = complete_bundles(Folder(spark, folder), _report_name(run_id, "????????_??????"))
+    return f"{folder}/{names[-1]}" if names else None
+
+
 def shared_datasets(store: Store, run: Run, salt: str = "") -> dict[str, DataFrame]:
     """The four datasets that may leave HR, by name."""
     rewards, employees = store.read("rewards"), store.read("employees")
@@ -86,22 +126,41 @@ def create_views(store: Store, run: Run, salt: str = "") -> None:
         dataset.createOrReplaceTempView(name)
 
 
-def publish_tiers(store: Store, run: Run, folder: str, salt: str = "") -> dict[str, Store]:
-    """Publish to ``<folder>/analyst`` and ``<folder>/manager``, for the storage's access rules.
+def publish_tiers(store: Store, run: Run, folder: str, salt: str = "") -> None:
+    """Publish plain Parquet at ``<folder>/<tier>/<dataset>``, for the storage's access rules.
 
     Managers get copies of the analysts' aggregates, so both always see the same figures.
     """
-    tiers = {tier: Store(store.spark, f"{folder}/{tier}") for tier in ALLOWED_COLUMNS}
-    publish_tier(tiers["analyst"], "analyst", shared_datasets(store, run, salt))
-    aggregates = {name: tiers["analyst"].read(name) for name in MANAGER_DATASETS}
-    publish_tier(tiers["manager"], "manager", aggregates)
-    return tiers
+    tiers, read = Folder(store.spark, folder), store.spark.read.parquet
+    publish_tier(tiers, "analyst", shared_datasets(store, run, salt))
+    aggregates = {name: read(tiers.child(f"analyst/{name}")) for name in MANAGER_DATASETS}
+    publish_tier(tiers, "manager", aggregates)
+
 
+def publish_tier(tiers: Folder, tier: str, datasets: Mapping[str, DataFrame]) -> None:
+    """Replace an audience's datasets. Nothing is written if any column is not allowed for it.
 
-def publish_tier(target: Store, tier: str, datasets: Mapping[str, DataFrame]) -> None:
-    """Replace an audience's datasets. Nothing is written if any column is not allowed for it."""
+    They are built outside the audience's folder, and the earlier ones leave it.
+    """
     for name, dataset in datasets.items():
         if refused := sorted(set(dataset.columns) - ALLOWED_COLUMNS[tier]):
             raise PermissionError(f"{name} would show {refused} to the {tier} tier")
-    writes = {name: partial(target.replace, name, dataset) for name, dataset in datasets.items()}
-    side_by_side(target.spark, writes)
+    with tiers.staging() as draft:
+        writes = {
+            name: partial(dataset.write.parquet, tiers.child(f"{draft}/{name}"))
+            for name, dataset in datasets.items()
+        }
+        side_by_side(tiers.spark, writes)
+        for name in datasets:
+            tiers.swap_in(f"{draft}/{name}", f"{tier}/{name}")
+
+
+def published_tiers(spark: SparkSession, folder: str) -> dict[tuple[str, str], DataFrame]:
+    """What dashboards find in the tiers, by tier and dataset."""
+    tiers = Folder(spark, folder)
+    names = [name for tier in ALLOWED_COLUMNS for name in tiers.names(f"{tier}/*")]
+    return {tuple(name.split("/")): spark.read.parquet(tiers.child(name)) for name in names}
+
+
+def _report_name(run_id: str, stamp: str) -> str:
+    return f"report_{quote(run_id, safe='')}_{stamp}"

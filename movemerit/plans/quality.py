@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -10,10 +11,11 @@ from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from movemerit.operators import run_log
-from movemerit.operators.expectations import STANDARD_SUITES, evaluate_standard_suites
+from movemerit.operators.expectations import STANDARD_SUITES, between, evaluate
 from movemerit.operators.keyed import stacked
-from movemerit.operators.quality import QualityReport, count_findings
+from movemerit.operators.quality import QualityReport, count_people_findings
 from movemerit.plans.commutes import checked_roster
+from movemerit.plans.loading import may_repeat
 from movemerit.policy import Run
 from movemerit.session import side_by_side
 from movemerit.sources.store import Store
@@ -27,15 +29,12 @@ class RunBlocked(Exception):
 
 def assess(store: Store, run: Run) -> QualityReport:
     """Run the weighted checks and the standard expectations on the stored tables."""
-    findings = count_findings(
-        checked_roster(store, run.policy),
-        store.read("employee_sports"),
-        store.read("activities"),
-        run.at.date(),
-    )
-    actions = {"findings": findings.first, "rules": lambda: _count_passed_rules(store)}
-    found, rules = side_by_side(store.spark, actions).values()
-    return QualityReport(found.asDict(), run.policy.quality_threshold, *rules)
+    roster, sports = checked_roster(store, run.policy), store.read("employee_sports")
+    findings = count_people_findings(roster, sports, run.at.date())
+    actions = {"findings": findings.first, "rules": lambda: _apply_rules(store)}
+    found, (negative, *rules) = side_by_side(store.spark, actions).values()
+    counts = found.asDict() | {"negative_distance": negative}
+    return QualityReport(counts, run.policy.quality_threshold, *rules)
 
 
 def log_report(store: Store, report: QualityReport, *runs: Run) -> None:
@@ -66,11 +65,29 @@ def apply_gate(run: Run, score: int | None) -> None:
         raise RunBlocked(f"run {run.run_id} scored {score}, below {run.policy.quality_threshold}")
 
 
-def _count_passed_rules(store: Store) -> tuple[int, int]:
-    """Expectations only inform, so their failure to run must not stop the checks."""
+def require_fit_tables(store: Store, run: Run) -> None:
+    """The gate for work outside the nightly job, which pays or publishes from the stored tables.
+
+    They must pass as they are now, and so must the run's own score if one was logged.
+    """
+    entry = logged_entry(store, run.run_id)
+    if entry and entry.dq_score is not None:
+        apply_gate(run, entry.dq_score)
+    apply_gate(run, assess(store, run).score)
+
+
+def _apply_rules(store: Store) -> tuple[int, int, int]:
+    """The negative distances, counted in the rules' own scan; the rules; and those that passed.
+
+    Expectations only inform, so their failure to run must not stop the checks.
+    """
+    suites = dict(STANDARD_SUITES)
+    suites["activities"] = (*suites.pop("activities"), between("distance_m", 0, math.inf))
+    keys = () if may_repeat(store) else ("activity_id",)
     try:
-        results = evaluate_standard_suites(**{name: store.read(name) for name in STANDARD_SUITES})
-        return tuple(results.agg(F.count("*"), F.count_if("success")).first())
+        results = stacked(evaluate(store.read(name), own, keys) for name, own in suites.items())
+        *rules, negative = results.collect()
+        return negative.n_bad, len(rules), sum(rule.success for rule in rules)
     except (Py4JJavaError, PySparkException):
         log.exception("the expectation suites could not be evaluated")
-        return 0, 0
+        return store.read("activities").where(F.col("distance_m") < 0).count(), 0, 0

@@ -14,6 +14,7 @@ from movemerit.operators.commutes import judge_distances
 from movemerit.operators.kpis import key_figures
 from movemerit.operators.rewards import counted_activities, decide_rewards, reward_inputs
 from movemerit.plans.commutes import checked_roster
+from movemerit.plans.loading import may_repeat
 from movemerit.policy import Run
 from movemerit.session import side_by_side
 from movemerit.sources.scratch import materialize
@@ -22,12 +23,9 @@ from movemerit.sources.store import Store
 log = logging.getLogger(__name__)
 
 
-def compute_rewards(store: Store, run: Run, has_repeats: bool = True) -> dict[str, Any]:
-    """Store the run's snapshot and return its key figures.
-
-    Pass ``has_repeats=False`` if the activities went through the loading stage.
-    """
-    return _store_snapshot(store, _inputs(store, run, has_repeats), run)
+def compute_rewards(store: Store, run: Run) -> dict[str, Any]:
+    """Store the run's snapshot and return its key figures."""
+    return _store_snapshot(store, _inputs(store, run), run)
 
 
 def reprocess(store: Store, runs: Sequence[Run]) -> dict[str, dict[str, Any]]:
@@ -41,7 +39,7 @@ def reprocess(store: Store, runs: Sequence[Run]) -> dict[str, dict[str, Any]]:
         policy = run.policy
         basis = (run.at, policy.trailing_months, policy.office, policy.geocoder)
         if basis not in shared:
-            shared[basis] = materialize(_inputs(store, run, has_repeats=True))
+            shared[basis] = materialize(_inputs(store, run))
         writes[run.run_id] = partial(_store_snapshot, store, shared[basis], run)
     return side_by_side(store.spark, writes)
 
@@ -51,8 +49,8 @@ def snapshot_of(store: Store, run_id: str) -> DataFrame:
     return store.read_slice("rewards", "run_id", run_id)
 
 
-def _inputs(store: Store, run: Run, has_repeats: bool) -> DataFrame:
-    counts = activity_counts(counted_activities(store.read("activities"), run), has_repeats)
+def _inputs(store: Store, run: Run) -> DataFrame:
+    counts = activity_counts(counted_activities(store.read("activities"), run), may_repeat(store))
     roster = checked_roster(store, run.policy)
     needed = roster.select("employee_id", "gross_salary", "transport_mode", "distance_km")
     return reward_inputs(needed, store.read("employee_sports"), counts)

@@ -2,42 +2,75 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import datetime
+from typing import Any
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from movemerit.operators import run_log
+from movemerit.operators.rewards import of_run
+from movemerit.operators.run_log import FINISHED, Outcome
 from movemerit.plans.rewards import snapshot_of
 from movemerit.policy import Run
-from movemerit.sources.bundles import publish_bundle
+from movemerit.sources.bundles import complete_bundles, publish_bundle
 from movemerit.sources.folders import Folder
 from movemerit.sources.scratch import materialize
-from movemerit.sources.store import Store
+from movemerit.sources.store import Store, empty_table
 
 
-def finalize(store: Store, run_id: str | None = None, duration_seconds: float = 0.0) -> None:
-    """Close one run, or all. A run without rewards or without a log row is left as it is."""
+def finalize(
+    store: Store,
+    run_id: str | None = None,
+    duration_seconds: float | None = 0.0,
+    *,
+    status: str = FINISHED,
+    dq_score: int | None = None,
+    details: Mapping[str, Any] | None = None,
+) -> None:
+    """Close one run, or all. A run without rewards or without a log row is left as it is.
+
+    A duration, score or details of ``None`` keep what the log has.
+    """
     rewards = store.read("rewards") if run_id is None else snapshot_of(store, run_id)
-    store.replace("run_log", run_log.finalized(store.read("run_log"), rewards, duration_seconds))
+    outcome = Outcome(status, dq_score, duration_seconds, details)
+    store.replace("run_log", run_log.finalized(store.read("run_log"), rewards, outcome))
 
 
-def record(store: Store, run: Run, audit_folder: str) -> DataFrame:
-    """Log the runs that have rewards but no log row, with an audit record for each.
+def record(
+    store: Store,
+    run: Run,
+    audit_folder: str,
+    outcome: Outcome = Outcome(),
+    run_id: str | None = None,
+) -> DataFrame:
+    """Log the runs that have rewards but no log row, or just ``run_id``, with an audit record each.
 
-    Returns every run id in the rewards with its ``outcome``, inserted or refused.
+    Returns every run id that was tried with its ``outcome``, inserted or refused.
     """
+    rewards = store.read("rewards") if run_id is None else snapshot_of(store, run_id)
     logged = store.read("run_log").select("run_id", F.lit("refused").alias("outcome"))
-    entries = run_log.finished_entries(store.read("rewards"), run.policy.job_version)
+    entries = run_log.finished_entries(rewards, run.policy.job_version, outcome)
     attempts = materialize(entries.join(logged, "run_id", "left").fillna("inserted", "outcome"))
     inserted = attempts.where(F.col("outcome") == "inserted").drop("outcome")
-    write_audit(inserted, audit_folder, f"recorded_{run.file_stamp}")
+    # A run is inserted only once, so its id makes a name that no other call can take.
+    (first,) = inserted.agg(F.min("run_id")).first()
+    if first is not None:
+        write_audit(inserted, audit_folder, f"recorded_from_{quote(first, safe='')}")
     store.append("run_log", inserted)
     return attempts.select("run_id", "outcome")
 
 
+def audit_run(store: Store, run_id: str, folder: str) -> str:
+    """Write one run's audit record as the log now has it; return its path."""
+    entry = of_run(store.read("run_log"), run_id)
+    return write_audit(entry, folder, f"run_{quote(run_id, safe='')}")
+
+
 def write_audit(entries: DataFrame, folder: str, name: str) -> str:
-    """Write log rows as JSON lines under a name that is never rewritten; return their path."""
+    """Write log rows as JSON lines, in place of any under that name; return their path."""
     records = {"records": lambda: run_log.audit_records(entries)}
     path = publish_bundle(Folder(entries.sparkSession, folder), name, lambda: records, "text")
     return f"{path}/records"
@@ -45,9 +78,16 @@ def write_audit(entries: DataFrame, folder: str, name: str) -> str:
 
 def read_audit(spark: SparkSession, path: str) -> DataFrame:
     """Audit records under their declared schema, each with its JSON text as ``record``."""
-    lines = spark.read.text(path).toDF("record")
-    parsed = lines.withColumn("fields", F.from_json("record", run_log.AUDIT_SCHEMA))
-    return parsed.select("fields.*", "record")
+    return _parsed(spark.read.text(path))
+
+
+def newest_audit(spark: SparkSession, folder: str, run_id: str) -> DataFrame:
+    """The run's last written record in the audit trail, if there is one."""
+    paths = [f"{folder}/{name}/records" for name in complete_bundles(Folder(spark, folder))]
+    if not paths:
+        return _parsed(empty_table(spark, "value string"))
+    own = spark.read.text(paths).where(F.get_json_object("value", "$.run_id") == run_id)
+    return _parsed(own.orderBy(F.desc("_metadata.file_modification_time")).limit(1))
 
 
 def purge(store: Store, now: datetime, years: int = 3) -> None:
@@ -59,3 +99,8 @@ def reset_results(store: Store) -> None:
     """Empty the rewards and the run log, keeping their columns and every other table."""
     for table in ("rewards", "run_log"):
         store.replace(table, store.read(table).limit(0))
+
+
+def _parsed(lines: DataFrame) -> DataFrame:
+    parsed = lines.withColumn("fields", F.from_json("value", run_log.AUDIT_SCHEMA))
+    return parsed.select("fields.*", F.col("value").alias("record"))

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from movemerit.operators.cleaning import with_declared_sport
 from movemerit.plans import loading
-from movemerit.queries.common import NOW, scratch_store
+from movemerit.plans.onboarding import onboard
+from movemerit.queries.common import GEO_TABLES, NOW, TONIGHT, scratch_store
 from movemerit.sources import workbooks
 from movemerit.sources.tables import Tables
 
@@ -49,6 +50,16 @@ def upsert_employees(spark: SparkSession, data_dir: str) -> DataFrame:
     return loading.merge_employees(store, tables.as_delivered("hr_rows"), NOW)
 
 
+def onboard_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the workbooks' new people to the roster; return them with commute verdict and bonus."""
+    tables = Tables(spark, data_dir)
+    store = scratch_store(tables, "employees", "employee_sports", *GEO_TABLES)
+    shown = """employee_id source_file source_row last_name first_name birth_date hire_date
+        business_unit gross_salary transport_mode declared_sport distance_km geo_status
+        eligible_prime prime_amount"""
+    return onboard(store, tables["workbooks"], TONIGHT).select(shown.split())
+
+
 def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all three deliveries; return how many rows each lost, by reason."""
     tables = Tables(spark, data_dir)

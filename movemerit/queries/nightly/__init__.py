@@ -7,8 +7,10 @@ from contextlib import suppress
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from movemerit.plans.nightly import AFTER_GATE, BEFORE_GATE, LOOKUP_TABLES, NightlyJob
+from movemerit.plans.journal import Journal
+from movemerit.plans.nightly import AFTER_GATE, BEFORE_GATE, LOOKUP_TABLES, STAGES, NightlyJob
 from movemerit.plans.quality import RunBlocked, logged_entry
+from movemerit.plans.runs import newest_audit
 from movemerit.policy import Run
 from movemerit.queries.common import TONIGHT
 from movemerit.sources.bundles import complete_bundles
@@ -18,6 +20,9 @@ from movemerit.sources.store import Store
 from movemerit.sources.tables import Tables
 
 _LENIENT = TONIGHT.with_policy(quality_threshold=55)
+_DETAILS = """
+    volumes struct<employees bigint, sports bigint>, dq_checks array<string>,
+    ge_summary struct<total int, passed int>, excel_path string"""
 
 
 def rewards_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,6 +72,39 @@ def rewards_run_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def complete_run_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start each stage on its own; return what the log row and the audit record say of the run."""
+    folder = scratch_folder(spark)
+    with suppress(RunBlocked):
+        for stage in STAGES:
+            _job(spark, data_dir, folder, _LENIENT).execute_stage(stage)
+    job, run_id = _job(spark, data_dir, folder, _LENIENT), _LENIENT.run_id
+
+    def read_back(kind: str, rows: DataFrame, details: Column) -> DataFrame:
+        finished = rows.where("status = 'SUCCESS'").withColumn(
+            "own", F.from_json(details, _DETAILS)
+        )
+        heading = F.lit(kind).alias("record_kind"), "run_id", "status", "dq_score"
+        bundle = finished.select("own.excel_path").first()
+        report_rows = spark.read.parquet(f"{bundle[0]}/employee_report").count() if bundle else 0
+        seconds, staged = F.col("duration_seconds"), round(Journal(job.store, run_id).seconds(), 2)
+        return finished.select(
+            *heading,
+            F.col("own.volumes.employees").alias("loaded_employees"),
+            F.col("own.volumes.sports").alias("loaded_sports"),
+            F.size("own.dq_checks").alias("n_checks"),
+            F.col("own.ge_summary.total").alias("rules_total"),
+            F.col("own.ge_summary.passed").alias("rules_passed"),
+            F.lit(report_rows).cast("bigint").alias("report_rows"),
+            ((seconds > 0) & (seconds >= staged)).alias("duration_covers_stages"),
+        )
+
+    audited = newest_audit(spark, job.outputs.audit, run_id)
+    return read_back("run_log", job.store.read("run_log"), F.col("details_json")).union(
+        read_back("audit_record", audited, F.get_json_object("record", "$.details"))
+    )
+
+
 def _job(spark: SparkSession, data_dir: str, folder: str, run: Run) -> NightlyJob:
     deliveries = Tables(spark, data_dir)
     store = Store(spark, f"{folder}/store", deliveries.pick(*LOOKUP_TABLES))
@@ -78,5 +116,5 @@ def _size(store: Store, table: str) -> Column:
 
 
 def _announcements(job: NightlyJob) -> list[Column]:
-    bundles = complete_bundles(Folder(job.store.spark, job.report_folder))
+    bundles = complete_bundles(Folder(job.store.spark, job.outputs.reports))
     return [F.lit(len(bundles)).alias("n_bundles"), _size(job.store, "outbox").alias("n_messages")]

@@ -2,23 +2,29 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from movemerit.operators import privacy
 from movemerit.operators.keyed import stacked
 from movemerit.operators.rewards import bonus_due
-from movemerit.plans import personal_data, publishing
+from movemerit.plans import erasure, personal_data, publishing
 from movemerit.plans.personal_data import PERSONAL_TABLES
 from movemerit.queries.common import (
     GEO_TABLES,
+    LAST_RUN,
     POLICY,
     TODAY,
     TONIGHT,
     roster_with_commutes,
     scratch_store,
 )
-from movemerit.sources.scratch import scratch_folder
+from movemerit.session import side_by_side
+from movemerit.sources.bundles import tables_of
+from movemerit.sources.folders import Folder
+from movemerit.sources.scratch import materialize, scratch_folder
 from movemerit.sources.tables import Tables
 
 # For each exported table: what identifies a record, when it was stored, and its free text.
@@ -49,18 +55,17 @@ def reidentification_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each audience's datasets; return their sizes and columns as read back."""
     store = scratch_store(Tables(spark, data_dir), "employees", "rewards", "run_log", *GEO_TABLES)
-    tiers = publishing.publish_tiers(store, TONIGHT, scratch_folder(spark))
-
-    def described(tier: str, name: str) -> DataFrame:
-        dataset = tiers[tier].read(name)
-        return dataset.agg(
+    folder = scratch_folder(spark)
+    publishing.publish_tiers(store, TONIGHT, folder)
+    return stacked(
+        dataset.agg(
             F.lit(tier).alias("tier"),
             F.lit(name).alias("dataset"),
             F.count("*").alias("n_rows"),
             F.lit(",".join(sorted(dataset.columns))).alias("column_names"),
         )
-
-    return stacked(described(tier, name) for tier in tiers for name in tiers[tier].names())
+        for (tier, name), dataset in publishing.published_tiers(spark, folder).items()
+    )
 
 
 def personal_data_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,6 +124,32 @@ def cascade_erase(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def erase_everywhere(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase from a store and its publications; return each dataset's size and remaining traces."""
+    tables, copied = Tables(spark, data_dir), (*PERSONAL_TABLES, "geocode_cache")
+    store = scratch_store(tables, "run_log", "gazetteer")
+    outputs = publishing.Outputs(scratch_folder(spark))
+    side_by_side(spark, {name: partial(store.replace, name, tables[name]) for name in copied})
+    publishing.publish_tiers(store, LAST_RUN, outputs.tiers)
+    bundle = Folder(spark, publishing.publish_report(store, LAST_RUN, outputs.reports))
+    key = ["location", "dataset"]
+
+    def sizes(column: str) -> DataFrame:
+        datasets = {("store", name): store.read(name) for name in copied}
+        datasets |= publishing.published_tiers(spark, outputs.tiers)
+        datasets |= {
+            ("report", own): spark.read.parquet(bundle.child(own)) for own in tables_of(bundle)
+        }
+        counts = (rows.agg(*map(F.lit, place), F.count("*")) for place, rows in datasets.items())
+        return materialize(stacked(count.toDF(*key, column) for count in counts))
+
+    before = sizes("rows_before")
+    people = privacy.requesters(tables["privacy_requests"], "erase")
+    traces = erasure.erase_everywhere(store, people, LAST_RUN, outputs)
+    left = traces.groupBy(*key).agg(F.sum("n_traces").alias("traces_left"))
+    return before.join(sizes("rows_after"), key).join(left, key, "left").fillna(0)
+
+
 def refresh_drop_leavers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Erase those whom the new HR delivery no longer lists; return what went with each."""
     tables = Tables(spark, data_dir)

@@ -7,9 +7,18 @@ from pyspark.sql import functions as F
 
 from movemerit.operators import run_log
 from movemerit.operators.keyed import stacked
-from movemerit.plans import quality, runs
+from movemerit.plans import publishing, quality, rewards, runs
+from movemerit.plans.reconciling import compare_outputs
 from movemerit.policy import Run
-from movemerit.queries.common import GEO_TABLES, NOW, PEOPLE_TABLES, POLICY, TONIGHT, scratch_store
+from movemerit.queries.common import (
+    GEO_TABLES,
+    LAST_RUN,
+    NOW,
+    PEOPLE_TABLES,
+    POLICY,
+    TONIGHT,
+    scratch_store,
+)
 from movemerit.sources.scratch import scratch_folder
 from movemerit.sources.tables import Tables
 
@@ -73,6 +82,33 @@ def run_audit_json(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def reconcile_run_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correct a published run to 7 %; return each output's figures before and after publishing."""
+    store = scratch_store(
+        Tables(spark, data_dir), "rewards", "run_log", *PEOPLE_TABLES, *GEO_TABLES
+    )
+    outputs, corrected = publishing.Outputs(scratch_folder(spark)), LAST_RUN.with_policy(
+        bonus_rate=0.07
+    )
+
+    def publish(run: Run) -> None:
+        runs.finalize(store)
+        runs.write_audit(store.read("run_log"), outputs.audit, "all_runs")
+        publishing.publish_report(store, run, outputs.reports)
+        publishing.publish_tiers(store, run, outputs.tiers)
+
+    def compared(phase: str) -> DataFrame:
+        return compare_outputs(store, LAST_RUN.run_id, outputs).select(
+            F.lit(phase).alias("phase"), "*"
+        )
+
+    publish(LAST_RUN)
+    rewards.compute_rewards(store, corrected)
+    replayed = compared("replayed")
+    publish(corrected)
+    return replayed.union(compared("republished"))
+
+
 def run_health_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unfinished runs, low scores, jumps in headcount and missed nights."""
     return run_log.health_alerts(Tables(spark, data_dir)["run_log"], POLICY.quality_threshold)

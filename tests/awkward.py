@@ -77,6 +77,7 @@ DETAILS = [
     "{'checks': [{}]}",
     '{"checks": [{"name": "cut',
     '{"checks": [{}]} and more',
+    '{"checks": [{}]}} and more',
     '{"checks": [{}]}, {"checks": []}',
     *map(
         json.dumps,

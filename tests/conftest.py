@@ -6,20 +6,38 @@ from pathlib import Path
 
 import pytest
 
+from movemerit.cli import main
+from movemerit.policy import CAR, WALK
 from movemerit.session import build_session
 from movemerit.sources.store import Store
 from tests.awkward import awkward_tables
-from tests.builders import frame, write_tables
+from tests.builders import NOW, RUN, frame, write_tables
+from tests.events import EventLog
 
 # Tiny tables finish long before the optimising compiler would pay off.
 QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+UNLOGGED = ("TaskStart", "TaskEnd", "StageSubmitted", "StageCompleted", "JobStart")
+
+# Made-up people: how their HR row differs from the ordinary one, and their number of activities.
+STAFF = {
+    "both": ({}, 15),
+    "bonus": ({"salaire_brut": "42000.10"}, 14),
+    "wellness": ({"moyen_deplacement": WALK, "adresse": "far"}, 18),
+    "nothing": ({"moyen_deplacement": CAR}, 0),
+}
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": QUICK_JVM,
+        "spark.eventLog.enabled": "true",
+        "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
+        "spark.eventLog.compress": "false",
+        "spark.eventLog.rolling.enabled": "false",
+        "spark.eventLog.excludedPatterns": ",".join(f"SparkListener{own}" for own in UNLOGGED),
+        "spark.sql.maxMetadataStringLength": "500",
         "spark.sql.ui.explainMode": "simple",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "Europe/Paris",
@@ -29,6 +47,11 @@ def spark():
     return session
 
 
+@pytest.fixture(scope="session")
+def events(spark):
+    return EventLog(spark)
+
+
 @pytest.fixture(scope="session")
 def shuffling_spark(spark):
     """A session that treats small tables as large: no broadcasts and no merged partitions."""
@@ -41,6 +64,8 @@ def shuffling_spark(spark):
 @pytest.fixture(scope="session")
 def company_dir():
     """The tables of a company of 1,500 people."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
@@ -76,3 +101,20 @@ def stocked_store(new_store, table):
     """Like ``new_store``, with empty people and lookup tables in place of those not given."""
     needed = ("employees", "employee_sports", "activities", "gazetteer", "sport_catalog")
     return lambda **adopted: new_store(**{name: table(name) for name in needed} | adopted)
+
+
+@pytest.fixture
+def cli(spark, tmp_path):
+    """Run a command on a small delivery that scores 95."""
+    write_tables(
+        tmp_path / "inputs",
+        hr_rows=[{"id_salarie": name, **fields} for name, (fields, _) in STAFF.items()],
+        sport_rows=[{"id_salarie": name} for name in STAFF],
+        activities=[{"employee_id": name} for name, (_, n) in STAFF.items() for _ in range(n)],
+        gazetteer=[{}, {"address": "far", "lat": 45.0}],
+        sport_catalog=[{}],
+        privacy_requests=[{"employee_id": "both", "request_kind": "erase"}],
+    )
+    folders = [f"--{name}={tmp_path / name}" for name in ("inputs", "store", "output")]
+    shared = [*folders, f"--run-id={RUN.run_id}", f"--at={NOW}"]
+    return lambda command, *options: main([command, *shared, *options], spark)

@@ -5,7 +5,11 @@ from datetime import datetime
 import pytest
 
 from movemerit.plans.loading import LoadCounts, load_activities, load_roster, merge_employees
-from tests.builders import NOW, by_key, in_any_order
+from movemerit.plans.onboarding import onboard
+from movemerit.policy import WALK
+from movemerit.sources.schemas import HR_HEADERS, SPORT_HEADERS
+from tests.builders import HOME, NOW, RUN, by_key, in_any_order
+from tests.spreadsheets import workbook
 
 
 def test_every_delivered_row_is_accounted_for(table, new_store, caplog):
@@ -94,3 +98,40 @@ def test_merging_a_delivery_twice_changes_nothing(table, new_store):
     second = merge_employees(store, delivery, datetime(2026, 3, 1))
     assert {row.merge_action for row in second.collect()} == {"unchanged", "absent"}
     assert in_any_order(store.read("employees")) == roster
+
+
+def test_onboarding_adds_only_newcomers_and_only_once(table, stocked_store):
+    def sheet(name, headers, *rows):
+        content = workbook(dict(enumerate([list(headers), *rows], 1)))
+        kind = "sport" if headers is SPORT_HEADERS else "hr"
+        return {"source_file": name, "sheet_kind": kind, "file_bytes": content}
+
+    def person(employee_id, salary=40_000, address=HOME):
+        return [employee_id, "Neuf", "Alix", 33010, 43831, address, "CDI", "Site", salary, WALK]
+
+    files = table(
+        "workbooks",
+        sheet("b", HR_HEADERS, person(7, 99_000), person("N2", address="far"), person("N3", 0)),
+        sheet("a", HR_HEADERS, person("E1"), person("7")),
+        sheet("s", SPORT_HEADERS, ["E1", "Judo"], [7, "Runing"]),
+        {"source_file": "broken", "file_bytes": b"not a workbook"},
+    )
+    store = stocked_store(
+        employees=table("employees", {}),
+        employee_sports=table("employee_sports", {}, {"employee_id": "7", "declared_sport": None}),
+        gazetteer=table("gazetteer", {}, {"address": "far", "lat": 45.0}),
+    )
+    shown = ("source_file", "source_row", "declared_sport", "geo_status", "prime_amount")
+    assert by_key(onboard(store, files, RUN), "employee_id", *shown) == {
+        "7": ("a", 3, "Running", "OK", 2000),
+        "N2": ("b", 3, None, "ALERTE", 0),
+    }
+    assert onboard(store, files, RUN).isEmpty()
+    names = by_key(store.read("employees"), "employee_id", "last_name")
+    assert names == {"E1": "Essai", "7": "Neuf", "N2": "Neuf"}
+    sports = by_key(store.read("employee_sports"), "employee_id", "declared_sport")
+    assert sports == {"E1": "Running", "7": "Running"}
+    rejected = by_key(store.read("onboarding_hr_quarantine"), "source_row", "source_file", "reason")
+    assert rejected == {2: ("b", "duplicate_key:employee_id"), 4: ("b", "check:gross_salary")}
+    assert by_key(store.read("workbook_checks"), "source_file", "status")["broken"] == "unreadable"
+    assert store.read("geocode_cache").count() == 2

@@ -7,17 +7,11 @@ import pytest
 
 from movemerit.cli import EXIT_BLOCKED, main
 from movemerit.plans.rewards import snapshot_of
-from movemerit.policy import CAR, WALK
+from movemerit.policy import WALK
 from movemerit.sources.schemas import HR_HEADERS, SPORT_HEADERS
-from tests.builders import HOME, NOW, RUN, by_key, write_tables
+from tests.builders import HOME, NOW, RUN, by_key
 from tests.spreadsheets import workbook
 
-STAFF = {
-    "both": ({}, 15),
-    "bonus": ({"salaire_brut": "42000.10"}, 14),
-    "wellness": ({"moyen_deplacement": WALK, "adresse": "far"}, 18),
-    "nothing": ({"moyen_deplacement": CAR}, 0),
-}
 REWARDS = {
     "both": (Decimal("2500.00"), 5, False, "Prime + Bien-être"),
     "bonus": (Decimal("2100.00"), 0, False, "Prime uniquement"),
@@ -26,23 +20,6 @@ REWARDS = {
 }
 
 
-@pytest.fixture
-def cli(spark, tmp_path):
-    """Run a command on a small delivery that scores 95."""
-    write_tables(
-        tmp_path / "inputs",
-        hr_rows=[{"id_salarie": name, **fields} for name, (fields, _) in STAFF.items()],
-        sport_rows=[{"id_salarie": name} for name in STAFF],
-        activities=[{"employee_id": name} for name, (_, n) in STAFF.items() for _ in range(n)],
-        gazetteer=[{}, {"address": "far", "lat": 45.0}],
-        sport_catalog=[{}],
-        privacy_requests=[{"employee_id": "both", "request_kind": "erase"}],
-    )
-    folders = [f"--{name}={tmp_path / name}" for name in ("inputs", "store", "output")]
-    shared = [*folders, f"--run-id={RUN.run_id}", f"--at={NOW}"]
-    return lambda command, *options: main([command, *shared, *options], spark)
-
-
 def rewards_in(store):
     shown = ("prime_amount", "wellness_days", "geo_alert_prime", "reward_category")
     return by_key(store.read("rewards"), "employee_id", *shown)
@@ -140,7 +117,7 @@ def test_maintenance_commands_on_adopted_tables(spark, new_store, awkward_dir, t
         ["drop-leavers"],
         ["record-runs"],
         ["purge", "--years=1", f"--at={NOW}"],
-        ["publish-report", "--run-id=007", "--report-format=csv"],
+        ["publish-report", "--run-id=007", "--report-format=csv", "--quality-threshold=25"],
         ["publish-tiers"],
         ["export"],
         ["stream", "progress", "--min-activities=2"],

@@ -21,9 +21,9 @@ def store(table, stocked_store):
 def test_a_tier_refuses_other_columns_before_writing_anything(store, table):
     datasets = {"fine": table("employees").select("business_unit"), "leak": table("employees")}
     with pytest.raises(PermissionError, match="birth_date"):
-        publishing.publish_tier(store, "analyst", datasets)
+        publishing.publish_tier(store.folder, "analyst", datasets)
     with pytest.raises(PermissionError, match="pseudo_id"):
-        publishing.publish_tier(store, "manager", publishing.shared_datasets(store, RUN))
+        publishing.publish_tier(store.folder, "manager", publishing.shared_datasets(store, RUN))
     assert store.folder.names() == []
 
 
@@ -38,6 +38,13 @@ def test_an_export_holds_every_column_and_nobody_else(store, table, tmp_path):
         assert exported.collect() == table(name, {}).collect()
 
 
+def test_a_second_export_under_one_name_holds_only_its_own_requesters(store, table, tmp_path):
+    for person in ("E1", "E2"):
+        requests = table("privacy_requests", {"request_kind": "access", "employee_id": person})
+        exported = personal_data.export(store, requests, str(tmp_path), "export")
+        assert {row.employee_id for rows in exported.values() for row in rows.collect()} == {person}
+
+
 def test_rectifying_twice_equals_rectifying_once(store, table):
     request = {"request_kind": "rectify", "new_transport_mode": WALK}
     requests = table("privacy_requests", {**request, "new_address": "earlier"}, request)
@@ -52,10 +59,10 @@ def test_rectifying_twice_equals_rectifying_once(store, table):
 def test_a_stopped_erasure_is_completed_by_running_it_again(store, table, monkeypatch):
     delivery, replace = table("hr_rows", {"id_salarie": "E2"}), store.replace
 
-    def stop_at_rewards(name, rows):
+    def stop_at_rewards(name, rows, **options):
         if name == "rewards":
             raise InterruptedError
-        return replace(name, rows)
+        return replace(name, rows, **options)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(store, "replace", stop_at_rewards)

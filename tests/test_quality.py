@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from movemerit.operators.expectations import Rule, between, evaluate, in_set, not_null, unique
-from movemerit.operators.quality import CHECK_WEIGHTS, QualityReport, count_findings
-from movemerit.plans.quality import RunBlocked, logged_entry, score_run
-from tests.builders import NOW, RUN, by_key
+from movemerit.operators.quality import CHECK_WEIGHTS, QualityReport
+from movemerit.plans.quality import RunBlocked, assess, logged_entry, score_run
+from tests.builders import RUN, by_key
 
 HOPELESS = {"gross_salary": Decimal(0), "transport_mode": None, "hire_date": date(2099, 1, 1)}
 
@@ -26,15 +26,25 @@ HOPELESS = {"gross_salary": Decimal(0), "transport_mode": None, "hire_date": dat
     ],
 )
 def test_a_check_costs_its_weight_once(
-    table, employees, status, sport_id, metres, findings, score, blocking
+    table,
+    stocked_store,
+    monkeypatch,
+    employees,
+    status,
+    sport_id,
+    metres,
+    findings,
+    score,
+    blocking,
 ):
-    found = count_findings(
-        table("employees", *employees).withColumn("geo_status", F.lit(status)),
-        table("employee_sports", {"employee_id": sport_id}),
-        table("activities", {"distance_m": metres}),
-        NOW.date(),
-    ).first()
-    report = QualityReport(found.asDict(), threshold=80)
+    roster = table("employees", *employees).withColumn("geo_status", F.lit(status))
+    monkeypatch.setattr("movemerit.plans.quality.checked_roster", lambda *_: roster)
+    store = stocked_store(
+        employee_sports=table("employee_sports", {"employee_id": sport_id}),
+        activities=table("activities", {"distance_m": metres}),
+    )
+    report = assess(store, RUN)
+    found = tuple(report.findings[name] for name in CHECK_WEIGHTS)
     assert (found, report.score, report.blocking) == (findings, score, blocking)
 
 

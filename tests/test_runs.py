@@ -5,6 +5,7 @@ from datetime import datetime
 from decimal import Decimal
 
 from movemerit.operators.notifications import latest_activities
+from movemerit.operators.run_log import Outcome, stored_reports
 from movemerit.plans import runs
 from movemerit.plans.notifying import Delivery, notify
 from movemerit.plans.rewards import compute_rewards, reprocess
@@ -50,6 +51,23 @@ def test_a_run_is_recorded_once(spark, table, new_store, tmp_path):
     assert by_key(audit, "run_id", "kpis.cost_eur") == {"007": Decimal("1.50")}
 
 
+def test_every_recorded_run_has_its_outcome_and_an_audit_record(spark, table, new_store, tmp_path):
+    store = new_store(rewards=table("rewards", {"run_id": "a"}, {"run_id": "b"}))
+    runs.record(store, RUN, f"{tmp_path}/audit", Outcome("PARTIAL", 85, 12.5, {"note": "é"}), "b")
+    runs.record(store, RUN, f"{tmp_path}/audit")
+    expected = {"a": ("SUCCESS", None, None), "b": ("PARTIAL", 85, 12.5)}
+    for rows in store.read("run_log"), runs.read_audit(spark, f"{tmp_path}/audit/*/records"):
+        assert by_key(rows, "run_id", "status", "dq_score", "duration_seconds") == expected
+    record = runs.newest_audit(spark, f"{tmp_path}/audit", "b").first().record
+    assert json.loads(record)["details"] == {"note": "é"}
+
+
+def test_a_repeated_unrelated_key_does_not_hide_a_report(table):
+    details = '{"x": 1, "x": {"y": 1, "y": 2}, "checks": [{}, {}], "ge_summary": {"total": 13}}'
+    (report,) = stored_reports(table("run_log", {"details_json": details})).collect()
+    assert (report.n_checks, report.rules_total) == (2, 13)
+
+
 def test_finalizing_keeps_the_details_and_holds_large_totals(table, new_store):
     top_bonus = {"prime_amount": Decimal("99999999.99")}
     store = new_store(

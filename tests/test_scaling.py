@@ -1,6 +1,7 @@
 """The building blocks for large and skewed tables give plain answers and spread their work."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import Window
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from movemerit.operators.components import lowest_connected
 from movemerit.operators.ordering import SplitWindow, first_per_key, numbered, top
 from movemerit.operators.privacy import without
-from movemerit.operators.skew import hot_rows, key_by_key, lookup
+from movemerit.operators.skew import hot_rows, hot_rows_in_sample, key_by_key, lookup
 from movemerit.queries.catalog import QUERIES
 from movemerit.sources.scratch import checkpoint
 from tests.builders import by_key, in_any_order
@@ -62,6 +63,13 @@ def test_even_keys_are_not_hot(shuffling_spark):
     assert hot_rows(shuffling_spark.range(20_000), "id") is None
 
 
+def test_thousands_of_keys_can_be_hot(spark):
+    wide = spark.newSession()
+    wide.conf.set("spark.sql.shuffle.partitions", "2000")
+    sample = wide.range(15_000, numPartitions=1).select((F.col("id") % 1500).alias("key"))
+    assert sample.where(hot_rows_in_sample(sample, "key")).count() == 15_000
+
+
 def test_row_numbers_run_on_across_partitions(facts):
     ranked = numbered(facts, F.desc("key"), "id")
     expected = facts.orderBy(F.desc("key"), "id").collect()
@@ -126,3 +134,19 @@ def test_components_span_tasks_and_long_chains(shuffling_spark):
 def test_filters_and_columns_reach_the_scan(spark, empty_dir, name, wanted, unwanted):
     plan = plan_of(QUERIES[name](spark, empty_dir))
     assert wanted in plan and unwanted not in plan
+
+
+@pytest.mark.parametrize(
+    ("name", "pattern", "times"),
+    [
+        ("load_activities", r"FileScan.*comment_text.*/activities\.parquet", 1),
+        ("quality_report", r"FileScan.*/activities\.parquet", 2),
+        ("rewards_run_gated", r"FileScan parquet \[\w.*/store/activities/", 1),
+        ("activity_log", r"Exchange.*start_date", 1),
+        ("clean_sources", r"Window \[row_number", 2),
+    ],
+)
+def test_costly_steps_are_not_repeated(spark, events, company_dir, name, pattern, times):
+    with events.watching() as nodes:
+        QUERIES[name](spark, company_dir)
+    assert sum(bool(re.match(pattern, node)) for node in nodes) == times
