@@ -119,5 +119,6 @@ def _ship_package(context: SparkContext) -> None:
             archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
     spark = SparkSession.active()
     folder = Folder(spark, scratch_folder(spark))
-    folder.write_bytes("movemerit-tasks.zip", content.getvalue())
-    context.addPyFile(folder.child("movemerit-tasks.zip"))
+    name = f"{folder.path.rpartition('/')[2]}.zip"
+    folder.write_bytes(name, content.getvalue())
+    context.addPyFile(folder.child(name))
