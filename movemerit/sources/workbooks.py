@@ -7,6 +7,7 @@ ordinary DataFrame work. A bad file is reported and never fails the others.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -43,21 +44,23 @@ def workbook_files(spark: SparkSession, folder: str, sport_names: str = "(?i)spo
     )
 
 
-def read_sheets(files: DataFrame) -> DataFrame:
-    """Every row of every file's first tab, the header row included, with its cells by header."""
+def read_sheets(files: DataFrame, headers_only: bool = False) -> DataFrame:
+    """Every file's header row and, unless ``headers_only``, the rows of the complete files."""
+    hr, sport = ([] if headers_only else list(own) for own in (HR_HEADERS, SPORT_HEADERS))
+    read = partial(xlsx.sheet_rows, lambda kind: sport if kind == "sport" else hr)
     contents = files.select("source_file", "sheet_kind", "file_bytes")
     # Parsing costs far more than reading, so a delivery of few splits is spread over all cores.
     cores = files.sparkSession.sparkContext.defaultParallelism
     if contents.rdd.getNumPartitions() < cores:
         contents = contents.repartition(cores, "source_file")
-    return contents.mapInArrow(xlsx.sheet_rows, from_arrow_schema(xlsx.SHEET_ROWS))
+    return contents.mapInArrow(read, from_arrow_schema(xlsx.SHEET_ROWS))
 
 
 def check_headers(sheets: DataFrame) -> DataFrame:
     """Per file: unreadable, rejected for a missing header, a warning for an extra one, or ok."""
-    extra = F.array_except(F.map_keys("cells"), _required_headers())
+    extra = F.array_except("headers", _required_headers())
     status = (
-        F.when(F.col("cells").isNull(), "unreadable")
+        F.when(F.col("headers").isNull(), "unreadable")
         .when(F.size(_missing_headers()) > 0, "rejected")
         .when(F.size(extra) > 0, "warning")
         .otherwise("ok")
@@ -77,7 +80,7 @@ def data_rows(sheets: DataFrame) -> DataFrame:
         name: F.when(_is_sport(), sport.get(name)).otherwise(hr.get(name)) for name in hr | sport
     }
     return (
-        sheets.where((F.col("source_row") > 1) & (F.size(_missing_headers()) == 0))
+        sheets.where(F.col("source_row") > 1)
         .select(*POSITION, "sheet_kind", *(value.alias(name) for name, value in columns.items()))
         .dropna(how="all", subset=list(columns))
     )
@@ -102,15 +105,15 @@ def _required_headers() -> Column:
 
 
 def _missing_headers() -> Column:
-    return F.array_except(_required_headers(), F.map_keys("cells"))
+    return F.array_except(_required_headers(), "headers")
 
 
 def _values(headers: Mapping[str, str]) -> dict[str, Column]:
     values = {}
-    for header, name in headers.items():
-        text = F.col("cells")[header]
+    for index, name in enumerate(headers.values()):
+        text = F.get("cells", index)
         if name in _DATE_COLUMNS:
-            day = F.when(F.array_contains("numbers", header), serial_date(text))
+            day = F.when(F.get("numbers", index), serial_date(text))
             text = F.coalesce(day.cast("string"), text)
         values[name] = text
     return values

@@ -8,19 +8,21 @@ import re
 import string
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from xml.etree import ElementTree
 
 import pyarrow as pa
 
-# ``cells`` has a key for every header of the file. An unreadable file has one row, without cells.
+# Row 1 of each file has its ``headers``, null if it is unreadable. Later rows have ``cells`` and
+# whether each is a number, in the order of the required headers.
 SHEET_ROWS = pa.schema(
     [
         ("source_file", pa.string()),
         ("sheet_kind", pa.string()),
         ("source_row", pa.int32()),
-        ("cells", pa.map_(pa.string(), pa.string())),
-        ("numbers", pa.list_(pa.string())),
+        ("headers", pa.list_(pa.string())),
+        ("cells", pa.list_(pa.string())),
+        ("numbers", pa.list_(pa.bool_())),
     ]
 )
 
@@ -41,15 +43,20 @@ _ROWS_PER_BATCH = 10_000
 Tab = dict[int, dict[int, tuple[str, bool]]]
 
 
-def sheet_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn batches of (source_file, sheet_kind, file_bytes) into batches of ``SHEET_ROWS``."""
+def sheet_rows(
+    required: Callable[[str], Sequence[str]], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Turn batches of (source_file, sheet_kind, file_bytes) into batches of ``SHEET_ROWS``.
+
+    ``required`` gives the headers to read for a kind. A file that lacks one has only its row 1.
+    """
     pending: list[tuple] = []
     for batch in batches:
         for name, kind, content in zip(*batch.to_pydict().values(), strict=True):
             try:
-                rows = _under_headers(_first_tab(content))
+                rows = _under_headers(_first_tab(content), required(kind))
             except _DAMAGED:
-                rows = [(1, None, None)]
+                rows = [(1, None, None, None)]
             pending += [(name, kind, *row) for row in rows]
             if len(pending) >= _ROWS_PER_BATCH:
                 yield _as_batch(pending)
@@ -62,17 +69,16 @@ def _as_batch(rows: list[tuple]) -> pa.RecordBatch:
     return pa.record_batch(list(zip(*rows, strict=True)), schema=SHEET_ROWS)
 
 
-def _under_headers(tab: Tab) -> list[tuple]:
-    """Row number, text by header, and the headers of number cells. A header's first use counts."""
+def _under_headers(tab: Tab, required: Sequence[str]) -> list[tuple]:
+    """The last four fields of ``SHEET_ROWS``. A header's first use counts."""
     columns: dict[str, int] = {}
-    for column, (header, _) in tab.setdefault(1, {}).items():
+    for column, (header, _) in tab.pop(1, {}).items():
         columns.setdefault(header, column)
-    rows = []
-    for number, row in tab.items():
-        cells = {header: row.get(column, (None, False)) for header, column in columns.items()}
-        texts = [(header, text) for header, (text, _) in cells.items()]
-        numbers = [header for header, (_, is_number) in cells.items() if is_number]
-        rows.append((number, texts, numbers))
+    rows = [(1, list(columns), None, None)]
+    if required and columns.keys() >= set(required):
+        for number, row in tab.items():
+            cells = (row.get(columns[header], (None, False)) for header in required)
+            rows.append((number, None, *zip(*cells, strict=True)))
     return rows
 
 
