@@ -81,9 +81,10 @@ class ChatTemplate:
 
     def unescaped(self, text: Column) -> Column:
         """The inverse of ``escaped``."""
+        restored = text
         for code, reserved in reversed(list(enumerate(self._reserved))):
-            text = F.replace(text, F.lit(f"{self.escape}{code}"), F.lit(reserved))
-        return text
+            restored = F.replace(restored, F.lit(f"{self.escape}{code}"), F.lit(reserved))
+        return F.when(text.contains(self.escape), restored).otherwise(text)
 
     def allows(self, state: Column, step: Column) -> Column:
         """Whether the machine has a transition from ``state`` for a role, or for ``END``."""
@@ -106,13 +107,15 @@ class ChatTemplate:
     def parse(self, formatted: Column) -> Column:
         """The ``role`` and ``text`` of every turn in formatted text."""
 
-        def read(turn: Column) -> Column:
-            body = F.substring_index(turn, self.end, 1)
-            role, text = (F.substring_index(body, self.separator, side) for side in (1, -1))
+        def parts(text: Column, marker: str) -> Column:
+            return F.split(text, rf"\Q{marker}\E")
+
+        def read(fields: Column) -> Column:
+            role, text = F.get(fields, 0), F.get(parts(F.get(fields, 1), self.end), 0)
             return F.struct(self.unescaped(role).alias("role"), self.unescaped(text).alias("text"))
 
-        turns = F.filter(F.split(formatted, rf"\Q{self.begin}\E"), lambda _, index: index > 0)
-        return F.transform(turns, read)
+        turns = F.filter(parts(formatted, self.begin), lambda _, index: index > 0)
+        return F.transform(F.transform(turns, lambda turn: parts(turn, self.separator)), read)
 
 
 def format_chats(
@@ -170,7 +173,7 @@ def digest_chats(formatted: DataFrame, template: ChatTemplate = ChatTemplate())
     text = F.array_join("segments.text", "")
     learned = F.transform(F.filter("segments", lambda own: own.loss), lambda own: own.text)
     parsed = computed(formatted, turns=template.parse(text))
-    lines = F.transform("turns", lambda own: F.format_string("%s\n%s\n", own.role, own.text))
+    lines = F.transform("turns", lambda own: F.concat_ws("\n", own.role, own.text, F.lit("")))
     rows = parsed.select(
         "conv_id",
         "position",
