@@ -13,16 +13,15 @@ weighted Jaccard similarity of the two bags of shingles, unknown ones included,
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from movemerit.functions.numbers import constant_array
 from movemerit.llm.frames import (
     KEY,
     broadcast_if_few,
-    computed,
     document_key,
     packed,
     settle,
@@ -30,7 +29,6 @@ from movemerit.llm.frames import (
     whole_text,
     word_runs,
 )
-from movemerit.operators.skew import lookup
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 _BITS, _BLOCKS = 60, 4
@@ -105,55 +103,49 @@ class _Ballot:
 
 @dataclass(frozen=True)
 class _Index:
-    """The benchmark: shingle ``weights``, fingerprinted ``items``, and the range of their sizes."""
+    """The benchmark: shingle ``weights``, fingerprinted ``items`` and their ``bags``."""
 
     weights: DataFrame
     items: DataFrame
+    bags: DataFrame
     n_items: int
-    shortest: int
-    longest: int
+    sizes: list[int]
     lightest: int
     top_weight: int
     ballot: _Ballot
 
-    def fewest_known(self, matching: Matching) -> int:
-        """With fewer known shingles, a window cannot be similar enough to any item."""
-        return max(1, int(matching.similarity * self.lightest / self.top_weight))
-
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
     index = _index(benchmark, matching)
     tiles = settle(_tiles(docs, index, matching))
-    candidates = settle(_within_radius(_windows(tiles, index, matching), index, matching))
+    windows = settle(_windows(tiles, index, matching))
+    candidates = settle(_within_radius(windows, index, matching))
     return settle(_verified(candidates, tiles, index, matching))
 
 
 def _shingles(rows: DataFrame, keys: list[Column], width: int) -> DataFrame:
     words = F.regexp_extract_all(F.lower(whole_text()), F.lit(_WORD), 0)
     worded = rows.select(*keys, words.alias("words"))
-    names = worded.columns[:-1]
+    names, shingle = worded.columns[:-1], F.xxhash64("run").alias("shingle")
     runs = F.posexplode(F.arrays_zip(*word_runs("words", width))).alias("position", "run")
-    return worded.select(*names, runs).select(
-        *names, "position", F.xxhash64("run").alias("shingle")
-    )
+    return worded.select(*names, runs).select(*names, "position", shingle)
 
 
 def _index(benchmark: DataFrame, matching: Matching) -> _Index:
     keys = [F.xxhash64("item_id", "text").alias("item"), F.col("item_id")]
-    shingles = _shingles(
-        benchmark.select("item_id", "text").distinct(), keys, matching.shingle_words
-    )
+    distinct = benchmark.select("item_id", "text").distinct()
+    shingles = _shingles(distinct, keys, matching.shingle_words)
     bags = settle(shingles.groupBy("item", "item_id", "shingle").agg(F.count("*").alias("times")))
-    sizes = bags.groupBy("item").agg(F.sum("times").alias("size"))
-    n_items, shortest, longest = (
-        n or 1 for n in sizes.agg(F.count("*"), F.min("size"), F.max("size")).first()
-    )
+    # There are no more sizes than the longest item has words.
+    sized = bags.groupBy("item").agg(F.sum("times").alias("size"))
+    per_size = dict(sized.groupBy("size").count().collect()) or {1: 1}
+    n_items, n_shingles = sum(per_size.values()), sum(size * n for size, n in per_size.items())
 
     # The binary digits of the number of items for each one that holds the shingle.
-    rarity = F.length(F.bin(F.floor(n_items / F.count("*"))))
-    weights = settle(bags.groupBy("shingle").agg(rarity.alias("weight")))
-    weights, top_weight = broadcast_if_few(weights, weights.count()), n_items.bit_length()
-    ballot = _Ballot.counting_to(2 * longest * top_weight)
+    rarity = F.length(F.bin(F.floor(n_items / F.count("*")))).alias("weight")
+    weights = settle(bags.groupBy("shingle").agg(rarity, F.max("times").alias("most")))
+    weights, top_weight = broadcast_if_few(weights, n_shingles), n_items.bit_length()
+    ballot = _Ballot.counting_to(2 * max(per_size) * top_weight)
     weight = F.col("weight") * F.col("times")
     counters = [F.sum(votes) for votes in ballot.votes("shingle", weight).values()]
     items = settle(
@@ -163,23 +155,26 @@ def _index(benchmark: DataFrame, matching: Matching) -> _Index:
             F.sum("times").alias("size"),
             F.sum(weight).alias("item_weight"),
             ballot.fingerprint(counters, F.sum(weight)).alias("item_print"),
-            F.collect_list(F.struct("shingle", "weight", "times")).alias("bag"),
         )
     )
     lightest = items.agg(F.min("item_weight")).first()[0] or 1
-    return _Index(weights, items, n_items, shortest, longest, lightest, top_weight, ballot)
+    bags = broadcast_if_few(bags.drop("item_id"), n_shingles)
+    return _Index(weights, items, bags, n_items, sorted(per_size), lightest, top_weight, ballot)
 
 
 def _tiles(docs: DataFrame, index: _Index, matching: Matching) -> DataFrame:
     """The ``known`` shingles of overlapping stretches of twice the longest item, with running sums.
 
     Every window lies in the tile in whose first half it starts, so however long a document is,
-    no row or group is larger than that.
+    no row or group is larger than that. A tile is left out if all its shingles, each as often as
+    any item has it, weigh too little for a match.
     """
-    own = F.floor(F.col("position") / index.longest)
+    own = F.floor(F.col("position") / index.sizes[-1])
     so_far = Window.partitionBy(*KEY, "tile").orderBy("position")
     summed = {"total": F.col("weight")} | index.ballot.votes("shingle", F.col("weight"))
-    entry = F.struct("position", "shingle", "weight", *summed)
+    known = F.sort_array(F.collect_list(F.struct("position", "shingle", "weight", *summed)))
+    offers = F.collect_set(F.struct("shingle", (F.col("weight") * F.col("most")).alias("weight")))
+    offered = F.aggregate(offers.weight, F.lit(0).cast("long"), lambda total, more: total + more)
     return (
         _shingles(docs, document_key(), matching.shingle_words)
         .join(index.weights, "shingle")
@@ -187,41 +182,40 @@ def _tiles(docs: DataFrame, index: _Index, matching: Matching) -> DataFrame:
         .withColumn("tile", F.explode(F.sequence(F.greatest(own - 1, F.lit(0)), own)))
         .withColumns({name: F.sum(value).over(so_far) for name, value in summed.items()})
         .groupBy(*KEY, "tile")
-        .agg(F.sort_array(F.collect_list(entry)).alias("known"))
-        .where(F.size("known") >= index.fewest_known(matching))
+        .agg(known.alias("known"), offered.alias("offered"))
+        .where(F.col("offered") >= int(matching.similarity * index.lightest))
     )
 
 
 def _windows(tiles: DataFrame, index: _Index, matching: Matching) -> DataFrame:
-    """The fingerprint of each window, from the ``first``-th known shingle to the ``last``-th.
+    """Each window's ``size``, weight and fingerprint, and its ``first`` and ``last`` known shingle.
 
-    Sizes at which the unknown shingles alone rule out a match are not listed.
+    An unknown shingle weighs as much as the rarest known one. Windows in which those alone rule out
+    a match are not listed.
     """
-    first, last, known = F.col("first"), F.col("last"), F.col("known")
-    head, tail, nearest = F.col("head"), known[last], first + index.fewest_known(matching) - 1
-    own = index.ballot.votes("head.shingle", head.weight)
-    weight = tail.total - head.total + head.weight
-    counters = [tail[name] - head[name] + votes for name, votes in own.items()]
-    spare = F.ceil(weight * ((1 / matching.similarity - 1) / index.top_weight))
-    smallest = F.greatest(tail.position - head.position + 1, F.lit(index.shortest))
-    until_next = F.get(known, last + 1).position - head.position
-    largest = F.least(until_next, last - first + 1 + spare, F.lit(index.longest))
+    known, head, size, last = map(F.col, ("known", "head", "size", "last"))
+
+    def until_next(own: Column, number: Column) -> Column:
+        gap = F.get(known, number + 1).position - own.position
+        return F.array_repeat(number, F.coalesce(gap, F.lit(1)))
+
+    # For each position from the tile's first known shingle on, the last one up to there.
+    latest = F.flatten(F.transform(known, until_next))
+    end = F.least(head.position - known[0].position + size, F.size("latest")) - 1
+    weight = known[last].total - head.total + head.weight
+    window_weight = weight + (size - (last - F.col("first") + 1)) * index.top_weight
+    votes = index.ballot.votes("head.shingle", head.weight)
+    counters = [known[last][name] - head[name] + own for name, own in votes.items()]
     return (
-        tiles.select("*", F.posexplode(known).alias("first", "head"))
-        .where(
-            (F.floor(head.position / index.longest) == F.col("tile")) & (nearest < F.size(known))
-        )
-        .withColumn("last", F.explode(F.sequence(nearest, F.size(known) - 1)))
-        .where(smallest <= largest)
-        .withColumn("print", index.ballot.fingerprint(counters, weight))
-        .select(
-            *KEY,
-            "tile",
-            first,
-            last,
-            "print",
-            F.explode(F.sequence(smallest, largest)).alias("size"),
-        )
+        tiles.withColumn("latest", latest)
+        .select("*", F.posexplode(known).alias("first", "head"))
+        .where(F.floor(head.position / index.sizes[-1]) == F.col("tile"))
+        .withColumn("size", F.explode(constant_array(index.sizes, "int")))
+        .withColumn("last", F.col("latest")[end])
+        .withColumns({"window_weight": window_weight, "known_weight": weight})
+        .where(F.col("known_weight") / F.col("window_weight") >= matching.similarity)
+        .withColumn("print", index.ballot.fingerprint(counters, F.col("known_weight")))
+        .select(*KEY, "tile", "first", last, size, "window_weight", "print")
     )
 
 
@@ -238,19 +232,18 @@ def _within_radius(windows: DataFrame, index: _Index, matching: Matching) -> Dat
         return F.explode(F.array(*blocks)).alias("block")
 
     slack = matching.radius // _BLOCKS
-    flips = ", ".join(str(bits) for bits in range(1 << _BLOCK_BITS) if bits.bit_count() <= slack)
+    flips = [bits for bits in range(1 << _BLOCK_BITS) if bits.bit_count() <= slack]
     variants = (
         index.items.select("item", "item_print", block_keys("item_print"))
-        .withColumn("flip", F.explode(F.expr(f"array({flips})")))
+        .withColumn("flip", F.explode(constant_array(flips, "int")))
         .select("item", "item_print", F.col("block").bitwiseXOR(F.col("flip")).alias("block"))
     )
-    count = index.n_items * _BLOCKS * sum(math.comb(_BLOCK_BITS, n) for n in range(slack + 1))
     distance = F.bit_count(F.col("print").bitwiseXOR(F.col("item_print")))
     return (
         windows.select("*", block_keys("print"))
-        .join(broadcast_if_few(variants, count), "block")
+        .join(broadcast_if_few(variants, index.n_items * _BLOCKS * len(flips)), "block")
         .where(distance <= matching.radius)
-        .select(*KEY, "tile", "first", "last", "item", distance.alias("distance"))
+        .select(*KEY, "tile", "first", "last", "window_weight", "item", distance.alias("distance"))
         .distinct()
     )
 
@@ -258,34 +251,31 @@ def _within_radius(windows: DataFrame, index: _Index, matching: Matching) -> Dat
 def _verified(
     candidates: DataFrame, tiles: DataFrame, index: _Index, matching: Matching
 ) -> DataFrame:
-    """Per document, its ``leaks``. An unknown shingle weighs as much as the rarest known one."""
-    n_known = F.col("last") - F.col("first") + 1
-    window = F.slice("known", F.col("first") + 1, n_known)
-
-    def total(values: Column) -> Column:
-        return F.aggregate(values, F.lit(0).cast("long"), lambda so_far, value: so_far + value)
-
-    def in_both(entry: Column) -> Column:
-        times = F.size(F.filter("window", lambda own: own.shingle == entry.shingle))
-        return entry.weight * F.least(entry.times, times)
-
-    window_weight = total(F.col("window.weight")) + (F.col("size") - n_known) * index.top_weight
-    similarity = F.col("shared") / (window_weight + F.col("item_weight") - F.col("shared"))
-    start = F.col("window")[0].position
-    leak = F.struct(
-        "item_id",
-        similarity.alias("similarity"),
-        "distance",
-        start.alias("start"),
-        (F.col("size") + matching.shingle_words - 1).alias("n_words"),
+    """Per document, its ``leaks``, from a join of each candidate's shingles with its item's."""
+    first, shared = F.col("first"), F.col("shared")
+    contents = tiles.select(*KEY, "tile", "known.position", "known.shingle", "known.weight")
+    inside = (
+        F.slice(own, first + 1, F.col("last") - first + 1).alias(own)
+        for own in ("shingle", "weight")
     )
-    located = candidates.join(tiles, [*KEY, "tile"]).withColumn("window", window).drop("known")
-    pairs = lookup(located, index.items, "item", "inner", spread_by=KEY, profile=candidates)
+    pair = [*KEY, "item", "start", "window_weight", "distance"]
+    similarity = shared / (F.col("window_weight") + F.col("item_weight") - shared)
+    n_words = F.col("size") + matching.shingle_words - 1
+    leak = F.struct("item_id", "similarity", "distance", "start", n_words.alias("n_words"))
     return (
-        computed(pairs, shared=total(F.transform("bag", in_both)))
-        .where(similarity >= matching.similarity)
+        candidates.join(contents.hint("merge"), [*KEY, "tile"])
+        .withColumn("start", F.col("position")[first])
+        .select(*pair, F.inline(F.arrays_zip(*inside)))
+        .join(index.bags, ["item", "shingle"])
+        .groupBy(*pair, "shingle")
+        .agg(F.least(F.sum("weight"), F.max(F.col("weight") * F.col("times"))).alias("shared"))
+        .groupBy(*pair)
+        .agg(F.sum(shared).alias("shared"))
+        .join(broadcast_if_few(index.items, index.n_items), "item")
+        .withColumn("similarity", similarity)
+        .where(F.col("similarity") >= matching.similarity)
         .groupBy(*KEY, "item")
-        .agg(F.max_by(leak, F.struct(similarity, -start)).alias("leak"))
+        .agg(F.max_by(leak, F.struct("similarity", -F.col("start"))).alias("leak"))
         .groupBy(*KEY)
         .agg(F.sort_array(F.collect_list("leak")).alias("leaks"))
     )

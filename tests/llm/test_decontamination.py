@@ -100,6 +100,12 @@ def test_layout_and_an_edit_do_not_hide_an_item_but_a_fragment_is_no_leak(docume
     assert_passed_through(kept)
 
 
+def test_a_very_long_item_beside_a_short_one(documents, items):
+    long, short = " ".join(prose(1, 2000)), " ".join(prose(2, 9))
+    flagged = flag_contamination(documents({1: f"{short} {long}"}), items({1: long, 2: short}))
+    assert flagged.first().leaks == [(1, 1.0, 0, 9, 2000), (2, 1.0, 0, 0, 9)]
+
+
 def test_empty_tables(documents, items):
     assert flag_contamination(documents({}), items({1: "a b c d"})).collect() == []
     assert flag_contamination(documents({1: "a b c"}), items({})).first() == (1, "a b c", False, [])
