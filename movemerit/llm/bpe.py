@@ -13,7 +13,6 @@ from __future__ import annotations
 import json
 import re
 from array import array
-from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
@@ -24,14 +23,19 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from movemerit.llm.batches import annotate, lists_of, offsets_of
-from movemerit.llm.pieces import PieceEncoder, byte_strings, flat_bytes, share_tokenizer
+from movemerit.llm.batches import annotate, lists_of, offsets_of, slices
+from movemerit.llm.pieces import (
+    SLICE_BYTES,
+    PieceEncoder,
+    byte_strings,
+    flat_bytes,
+    share_tokenizer,
+)
 
 # Byte-level vocabularies spell these bytes as themselves, and the others from U+0100 upwards.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _BYTE_OF = {0x100 + n: byte for n, byte in enumerate(sorted(set(range(256)) - set(_PRINTABLE)))}
 _LETTERS = 0x100 + len(_BYTE_OF)
-_SLICE_BYTES = 1 << 21
 
 
 def encode(docs: DataFrame, tokenizer_path: str, *, with_decoded: bool = False) -> DataFrame:
@@ -48,7 +52,7 @@ def encode(docs: DataFrame, tokenizer_path: str, *, with_decoded: bool = False)
         return [ids, codec.decode(ids)] if with_decoded else [ids]
 
     results = "token_ids array<int>" + (", decoded string" if with_decoded else "")
-    return annotate(docs, "text", compute, results, _SLICE_BYTES)
+    return annotate(docs, "text", compute, results, SLICE_BYTES)
 
 
 def decode(rows: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -108,15 +112,20 @@ class BytePairCodec:
         joined = pc.binary_join(lists_of(tokens.drop_null(), offsets), gap)
         return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
 
-    def _encode_pieces(self, pieces: list[str]) -> Iterator[bytes]:
+    def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
+        parts = (self._encode_some(pieces[part]) for part in slices(pieces))
+        return pa.chunked_array(parts, pa.large_binary()).combine_chunks()
+
+    def _encode_some(self, pieces: pa.Array) -> list[bytes]:
         """Added tokens are taken out first; they are the odd parts of a split piece."""
-        parts = list(map(self._added_pattern.split, pieces))
-        plain = iter(self._encode_plain([text for own in parts for text in own[::2]]))
+        parts = list(map(self._added_pattern.split, pieces.to_numpy(zero_copy_only=False)))
+        plain, encoded = iter(self._encode_plain([text for own in parts for text in own[::2]])), []
         for own in parts:
             ids = [next(plain)]
             for token in own[1::2]:
                 ids += array("i", [self._added[token]]).tobytes(), next(plain)
-            yield b"".join(ids)
+            encoded.append(b"".join(ids))
+        return encoded
 
     def _encode_plain(self, texts: list[str]) -> np.ndarray:
         words, word_counts = [], [0]

@@ -7,18 +7,26 @@ mostly repeat, and whose ids can be remembered and gathered.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterable
-from itertools import islice
+from array import array
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-_REMEMBERED_PIECES = 600_000
-_REMEMBERED_LENGTH = 40
+from movemerit.llm.batches import ranges
+from movemerit.llm.hashing import mix
+
+# The more text is encoded at once, the more of its pieces repeat.
+SLICE_BYTES = 4 << 20
+
+_REMEMBERED_BYTES = 64 << 20
+_SLOT_BITS = 23
+_BYTE_FACTORS = mix(np.arange(1, 65, dtype=np.uint64)).astype(np.uint32)
 _PROBE = "It's 12 345.\n\nEnd:\r\n  a\tb ,\nc, e.g. d...  \n"
 
 
@@ -33,33 +41,65 @@ def share_tokenizer(spark: SparkSession, path: str) -> Broadcast[str]:
 
 
 class PieceEncoder:
-    """Encodes texts through ``encode_pieces``, which gives each piece's ids as int32 bytes."""
+    """Encodes texts through ``encode_pieces``, which gives each piece's ids as int32 bytes.
 
-    def __init__(
-        self, tokenizer: Tokenizer, encode_pieces: Callable[[list[str]], Iterable[bytes]]
-    ) -> None:
+    Known pieces lie in two flat pools and are found through a table of hash slots, which takes a
+    fraction of a dictionary's memory and needs no Python object per piece.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, encode_pieces: Callable[[pa.Array], pa.Array]) -> None:
         self._encode_pieces = encode_pieces
         self._may_cut = _ignores_cuts(tokenizer)
-        self._known: dict[str, bytes] = {}
+        self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids end to end, and the offsets of each text's. Null is the empty text."""
         pieces, firsts = _cut(texts, self._may_cut)
         coded = pieces.dictionary_encode()
-        spellings = coded.dictionary.to_numpy(zero_copy_only=False)
-        found = list(map(self._known.get, spellings))
-        missing = [index for index, ids in enumerate(found) if ids is None]
-        if len(self._known) > _REMEMBERED_PIECES:
-            # Frequent pieces are met first, so the oldest are the ones worth keeping.
-            self._known = dict(islice(self._known.items(), _REMEMBERED_PIECES * 2 // 3))
-        new = spellings[missing].tolist()
-        for index, piece, ids in zip(missing, new, self._encode_pieces(new), strict=True):
-            found[index] = ids
-            if len(piece) <= _REMEMBERED_LENGTH:
-                self._known[piece] = ids
-        content, offsets = flat_bytes(pa.array(found, pa.large_binary()).take(coded.indices))
+        content, offsets = flat_bytes(self._ids_of(coded.dictionary).take(coded.indices))
         return content.view(np.int32), offsets[firsts] // 4
 
+    def _ids_of(self, pieces: pa.Array) -> pa.Array:
+        slots = _slots(pieces)
+        rows = self._rows[slots]
+        missing = np.flatnonzero(pc.not_equal(self._pieces.take(rows).view(pieces.type), pieces))
+        new = pieces.take(missing)
+        found, order = [self._ids.take(rows), self._encode_pieces(new)], np.arange(len(pieces))
+        order[missing] = len(pieces) + np.arange(len(missing))
+        if self._pieces.nbytes + self._ids.nbytes < _REMEMBERED_BYTES:
+            free = np.flatnonzero(rows[missing] == 0)
+            self._rows[slots[missing[free]]] = self._pieces.extend(new.take(free))
+            self._ids.extend(found[1].take(free))
+        elif len(missing) > len(pieces) / 2:
+            self._forget()
+        return pa.concat_arrays(found).take(order)
+
+    def _forget(self) -> None:
+        self._pieces, self._ids = _Pool(), _Pool()
+        self._rows = np.zeros(1 << _SLOT_BITS, np.int32)
+
+
+class _Pool:
+    """Byte strings end to end. Row 0 is the empty string, which no piece equals."""
+
+    def __init__(self) -> None:
+        self._content, self._offsets = bytearray(), array("q", [0, 0])
+
+    @property
+    def nbytes(self) -> int:
+        return len(self._content) + 8 * len(self._offsets)
+
+    def extend(self, values: pa.Array) -> np.ndarray:
+        """Add the values and return their rows."""
+        first, (content, offsets) = len(self._offsets) - 1, flat_bytes(values)
+        self._offsets.frombytes((offsets[1:] + len(self._content)).tobytes())
+        self._content += content.data
+        return first + np.arange(len(values))
+
+    def take(self, rows: np.ndarray) -> pa.Array:
+        buffers = [None, pa.py_buffer(self._offsets), pa.py_buffer(self._content)]
+        return pa.Array.from_buffers(pa.large_binary(), len(self._offsets) - 1, buffers).take(rows)
+
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all strings end to end, and the offsets of each. Null is the empty string."""
@@ -71,22 +111,32 @@ def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def byte_strings(values: np.ndarray, offsets: np.ndarray) -> pa.LargeBinaryArray:
     """The bytes of the values between each two neighbouring offsets, without copying them."""
-    buffers = [None, pa.py_buffer(offsets.astype(np.int64) * values.itemsize), pa.py_buffer(values)]
+    buffers = [None, pa.py_buffer(offsets * np.int64(values.itemsize)), pa.py_buffer(values)]
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
+def word_ends(content: np.ndarray) -> np.ndarray:
+    """For each offset into UTF-8 text, whether a word ends there before a space or a stop."""
+    ends, before, after = np.zeros(len(content) + 1, bool), content[:-1], content[1:]
+    ends[1:-1] = ((after == ord(" ")) | (after == ord("\n"))) & (before > ord(" "))
+    # The character before must be no space either: beyond ASCII, those start with C2 or E1 to E3.
+    ends[2:-1] &= content[:-2] != 0xC2
+    ends[3:-1] &= (content[:-3] < 0xE1) | (content[:-3] > 0xE3)
+    is_letter = (before | 0x20) - ord("a") < 26
+    ends[1:-1] |= ((after == ord(".")) | (after == ord(","))) & is_letter
+    return ends
+
+
+def _slots(pieces: pa.Array) -> np.ndarray:
+    content, offsets = flat_bytes(pieces)
+    factors = _BYTE_FACTORS.take(ranges(0, np.diff(offsets)) & (len(_BYTE_FACTORS) - 1))
+    return np.add.reduceat(content * factors, offsets[:-1], dtype=np.uint32) >> (32 - _SLOT_BITS)
+
+
 def _cut(texts: pa.Array, at_word_ends: bool) -> tuple[pa.Array, np.ndarray]:
     """All pieces, and the offsets of each text's."""
     content, offsets = flat_bytes(texts)
-    cuts = np.zeros(len(content) + 1, bool)
-    if at_word_ends:
-        cuts[1:-1] = ((content[1:] == ord(" ")) | (content[1:] == ord("\n"))) & (content[:-1] > 32)
-        # The character before must be no space either: beyond ASCII, those start with C2 or E1-E3.
-        cuts[2:-1] &= content[:-2] != 0xC2
-        cuts[3:-1] &= (content[:-3] < 0xE1) | (content[:-3] > 0xE3)
-        folded = content[:-1] | 0x20
-        is_stop = (content[1:] == ord(".")) | (content[1:] == ord(","))
-        cuts[1:-1] |= is_stop & (folded >= ord("a")) & (folded <= ord("z"))
+    cuts = word_ends(content) if at_word_ends else np.zeros(len(content) + 1, bool)
     cuts[offsets] = True
     bounds = np.flatnonzero(cuts)
     return byte_strings(content, bounds).view(pa.large_string()), np.searchsorted(bounds, offsets)

@@ -52,7 +52,7 @@ def token_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place and checksum in range-coded token files, as read back from them."""
     path = scratch_folder(spark)
     write_tokens(_documents(spark, data_dir), path, tokenizer_file(BYTE_TOKENIZER), end_id=0)
-    return read_tokens(spark, path).drop("token_ids")
+    return read_tokens(spark, path, with_ids=False)
 
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,6 +30,8 @@ _WORD = 32
 _WEIGHT_BITS = 8
 _PAIR_SLOT_BITS = 17
 _REFRESH_STEPS = 32
+# From the right, a hex digit for what confidences 0 to 3 become after a miss, then after a hit.
+_NEXT_CONFIDENCE = 0x3321_2111
 
 
 class CorruptBlock(ValueError):
@@ -61,7 +63,7 @@ def decompress(block: bytes) -> np.ndarray:
     alphabet = np.flatnonzero(np.unpackbits(np.frombuffer(tables[2 * lanes :], np.uint8)))
     words = np.frombuffer(body[_HEADER.size + table_bytes :], "<u4")
     symbols = _decode(words, np.frombuffer(tables, "<u2", lanes), steps, len(alphabet))
-    ids = alphabet.astype(np.int32)[symbols.reshape(-1)[:count]]
+    ids = alphabet.astype(np.int32).take(symbols.reshape(-1)[:count])
     if checksum(ids) != expected:
         raise CorruptBlock("the decoded ids do not match their checksum")
     return ids
@@ -76,18 +78,19 @@ class _Guesser:
     """Per context, the symbol that tends to follow it and a confidence from 0 to 3."""
 
     def __init__(self, contexts: int) -> None:
-        self._entries = np.zeros(contexts, np.int64)
+        self._entries = np.zeros(contexts, np.int32)
 
     def guess(self, contexts: np.ndarray) -> None:
         entries, self._contexts = self._entries.take(contexts), contexts
-        self.symbols, self.confidence = (entries >> 2) & ((1 << _ID_BITS) - 1), entries & 3
-
-    def learn(self, symbols: np.ndarray, stamps: np.ndarray) -> np.ndarray:
-        """Return which guesses were right. Of lanes in one context, the latest stamp prevails."""
-        right = self.symbols == symbols
-        confidence = np.minimum(np.maximum(self.confidence + 2 * right - 1, 1), 3)
-        favourites = symbols + (self.symbols - symbols) * (self.confidence >> 1)
-        np.maximum.at(self._entries, self._contexts, stamps | favourites << 2 | confidence)
+        self.symbols, self.confidence = entries & ((1 << _ID_BITS) - 1), entries >> _ID_BITS
+
+    def learn(self, symbols: np.ndarray) -> np.ndarray:
+        """Return 1 where the guess was right. Of lanes in one context, the surest prevails."""
+        right, firm = (self.symbols == symbols).astype(np.int32), self.confidence >> 1
+        confidence = (_NEXT_CONFIDENCE >> (right << 4 | self.confidence << 2)) & 3
+        favourites = symbols + (self.symbols - symbols) * firm
+        self._entries[self._contexts] = 0
+        np.maximum.at(self._entries, self._contexts, confidence << _ID_BITS | favourites)
         return right
 
 
@@ -95,14 +98,13 @@ class _Mixture:
     """A distribution over ``2**bits`` per lane: scaled frequencies, plus a weight on each guess."""
 
     def __init__(self, alphabet: int, lanes: int) -> None:
-        self._scale = max(16, alphabet.bit_length())
+        self._scale = min(max(16, alphabet.bit_length() + 1), _ID_BITS)
         self.bits = self._scale + _WEIGHT_BITS
         self._counts = np.zeros(alphabet, np.int64)
         # Per situation (two confidences, and whether the guesses agree), the wins of each order.
         self._wins = np.tile(np.array([8, 1, 1]), (32, 1))
         self._first, self._second = _Guesser(alphabet), _Guesser(1 << _PAIR_SLOT_BITS)
         self._last = self._before_last = np.zeros(lanes, np.int64)
-        self._stamps = np.arange(lanes) << (_ID_BITS + 2)
         self._steps = 0
 
     def predict(self) -> None:
@@ -112,16 +114,11 @@ class _Mixture:
         first.guess(self._last)
         second.guess((self._before_last * 40503 + self._last) & ((1 << _PAIR_SLOT_BITS) - 1))
         agree = first.symbols == second.symbols
-        self._situations = first.confidence << 3 | second.confidence << 1 | agree
-        self._w0, self._w1, self._w2 = (own.take(self._situations) for own in self._weights)
-
-    def interval(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The start and the size of each symbol's share."""
-        start, size = (self._w0 * own.take(symbols) for own in (self._below, self._frequencies))
-        for guesses, weight in (self._first.symbols, self._w1), (self._second.symbols, self._w2):
-            start += weight * (guesses < symbols)
-            size += weight * (guesses == symbols)
-        return start.view(np.uint64), size.view(np.uint64)
+        self._situations = (first.confidence << 3 | second.confidence << 1 | agree).astype(np.int64)
+        weights = self._weights.take(self._situations)
+        one, two = weights >> _WEIGHT_BITS, weights & ((1 << _WEIGHT_BITS) - 1)
+        self._w0 = (1 << _WEIGHT_BITS) - one - two
+        self._w1, self._w2 = one << self._scale, two << self._scale
 
     def symbols_at(self, points: np.ndarray) -> np.ndarray:
         """Whose share holds each point: take out the guesses' weights, then ask order 0."""
@@ -129,25 +126,30 @@ class _Mixture:
         past_first = points - self._w0 * self._below.take(first) - self._w2 * (second < first)
         past_second = points - self._w0 * self._below.take(second) - self._w1 * (first <= second)
         for past, weight in (past_first, self._w1), (past_second, self._w2):
-            points = points - np.minimum(np.maximum(past, 0), weight)
+            points = points - np.minimum(past * (past > 0), weight)
         return self._owners.take(points // self._w0)
 
-    def learn(self, symbols: np.ndarray) -> None:
-        self._stamps += len(symbols) << (_ID_BITS + 2)
-        first, second = (own.learn(symbols, self._stamps) for own in (self._first, self._second))
+    def take_in(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The start and the size of each symbol's share. The model then learns the symbols."""
+        self._last, self._before_last = symbols.astype(np.int64), self._last
+        start, size = (self._w0 * own.take(self._last) for own in (self._below, self._frequencies))
+        start += self._w1 * (self._first.symbols < symbols)
+        start += self._w2 * (self._second.symbols < symbols)
+        first, second = self._first.learn(symbols), self._second.learn(symbols)
+        size += self._w1 * first + self._w2 * second
         np.add.at(self._wins.reshape(-1), self._situations * 3 + np.maximum(first, 2 * second), 1)
-        np.add.at(self._counts, symbols, 1)
-        self._last, self._before_last = symbols, self._last
+        np.add.at(self._counts, self._last, 1)
         self._steps += 1
+        return start.astype(np.uint64), size.astype(np.uint64)
 
     def _refresh(self) -> None:
         """Rescale counts and wins. Every symbol keeps a share, and so does order 0."""
         counts, total = 4 * self._counts + 1, 1 << self._scale
-        self._frequencies = 1 + counts * (total - len(counts)) // counts.sum()
-        self._below = offsets_of(self._frequencies)
-        self._owners = np.repeat(np.arange(len(counts)), self._frequencies)
+        self._frequencies = (1 + counts * (total - len(counts)) // counts.sum()).astype(np.int32)
+        self._below = offsets_of(self._frequencies).astype(np.int32)
+        self._owners = np.repeat(np.arange(len(counts), dtype=np.int32), self._frequencies)
         _, first, second = (self._wins.T << _WEIGHT_BITS) // self._wins.sum(axis=1)
-        self._weights = ((1 << _WEIGHT_BITS) - first - second, first * total, second * total)
+        self._weights = (first << _WEIGHT_BITS | second).astype(np.int32)
 
 
 def _shape(count: int) -> tuple[int, int]:
@@ -162,18 +164,16 @@ def _encode(symbols: np.ndarray, alphabet: int) -> tuple[np.ndarray, np.ndarray]
     low, width = np.zeros(lanes, np.uint64), np.full(lanes, 2**64 - 1, np.uint64)
     lows, is_due = np.empty((steps + 1, lanes), np.uint64), np.ones((steps + 1, lanes), bool)
     for step, column in enumerate(symbols.T.copy()):
-        column = column.astype(np.int64)
         model.predict()
-        (start, size), unit = model.interval(column), width >> model.bits
+        (start, size), unit = model.take_in(column), width >> model.bits
         lows[step], width = low + unit * start, unit * size
         is_due[step] = width < 2**_WORD
         shift = is_due[step] * np.uint64(_WORD)
         low, width = lows[step] << shift, width << shift
-        model.learn(column)
     lows[steps] = low + (2**_WORD - 1)
 
     # A low end that wrapped around since the lane's last word carries into that word.
-    lows, sizes = lows.T[is_due.T], is_due.sum(axis=0)
+    lows, sizes = lows.T.compress(is_due.T.ravel()), is_due.sum(axis=0)
     words, carries = lows >> _WORD, lows[1:] < lows[:-1] << _WORD
     carries[np.cumsum(sizes)[:-1] - 1] = False
     while carries.any():
@@ -194,12 +194,11 @@ def _decode(words: np.ndarray, sizes: np.ndarray, steps: int, alphabet: int) ->
     for step in range(steps):
         model.predict()
         unit = width >> model.bits
-        symbols[step] = column = model.symbols_at((code // unit).view(np.int64))
-        start, size = model.interval(column)
+        symbols[step] = column = model.symbols_at((code // unit).astype(np.int32))
+        start, size = model.take_in(column)
         code, width = code - unit * start, unit * size
         due = np.flatnonzero(width < 2**_WORD)
         cursors[due] += 1
-        code[due] = code[due] << _WORD | words[cursors[due]]
+        code[due] = code.take(due) << _WORD | words.take(cursors.take(due))
         width[due] <<= _WORD
-        model.learn(column)
     return symbols.T

@@ -13,28 +13,36 @@ from __future__ import annotations
 
 import json
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from movemerit.llm.batches import Batches, in_tasks, lists_of, offsets_of, slices
 from movemerit.llm.frames import whole_text
-from movemerit.llm.pieces import PieceEncoder, byte_strings, flat_bytes, share_tokenizer
+from movemerit.llm.pieces import (
+    SLICE_BYTES,
+    PieceEncoder,
+    byte_strings,
+    flat_bytes,
+    share_tokenizer,
+    word_ends,
+)
 from movemerit.llm.range_coder import CorruptBlock, checksum, compress, decompress
 from movemerit.sources.folders import Folder
 
 _BLOCKS = "shard int, offset long, doc_ids array<long>, lengths array<long>, block binary"
-_DOCUMENTS = "doc_id long, start long, n_tokens long, ids_crc32 long, token_ids array<int>"
+_DOCUMENTS = "doc_id long, start long, n_tokens long, ids_crc32 long"
 _MANIFEST = "manifest.json"
-_RUN_LENGTH = 500
+_PIECES_PER_RUN = 50
 # Rows are megabytes each and compressed already, so row groups are closed after a few of them.
 _CONTAINER = {
     "compression": "none",
@@ -58,7 +66,7 @@ def write_tokens(
 
     def tokenized(batches: Batches) -> Batches:
         for batch in batches:
-            for part in slices(batch["text"], 2 * block_tokens):
+            for part in slices(batch["text"], min(SLICE_BYTES, 4 * block_tokens)):
                 ids, offsets = _encoder(definition.value).encode(batch["text"][part])
                 ended = lists_of(
                     np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
@@ -80,32 +88,34 @@ def write_tokens(
             )
             offset += len(ids)
 
-    # The input partition comes last in the order, so that even identical rows can be spread out.
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
-    keyed = texts.withColumns({"variant": F.hash("text"), "origin": F.spark_partition_id()})
-    ordered = keyed.repartitionByRange("doc_id", "variant", "origin")
-    ordered = ordered.sortWithinPartitions("doc_id", "variant").select("doc_id", "text")
-    blocks = in_tasks(ordered, to_blocks, _BLOCKS)
-    blocks.write.options(**_CONTAINER).parquet(folder.child("blocks"))
-
-    size = F.aggregate("lengths", F.lit(0).cast("long"), lambda total, length: total + length)
-    sizes = dict(_blocks(folder).groupBy("shard").agg(F.sum(size)).collect())
-    shards = range(max(sizes, default=0) + 1)
-    *starts, total = accumulate((sizes.get(shard, 0) for shard in shards), initial=0)
-    folder.write_text(
-        _MANIFEST, json.dumps({"end_id": end_id, "n_tokens": total, "starts": starts})
-    )
+    with folder.staging() as draft:
+        for attempt, ordered in enumerate(_orderings(texts)):
+            written = folder.child(f"{draft}/{attempt}")
+            in_tasks(ordered, to_blocks, _BLOCKS).write.options(**_CONTAINER).parquet(written)
+            stored = F.inline(F.arrays_zip(F.col("doc_ids").alias("doc_id"), "lengths"))
+            shards = _shards(_blocks(spark, written).select("shard", stored), F.sum("lengths"))
+            if _are_apart(shards):
+                break
+        folder.rename(f"{draft}/{attempt}", "blocks")
+    *starts, total = accumulate((shard.size for shard in shards), initial=0)
+    starts = dict(zip((shard.shard for shard in shards), starts, strict=True))
+    manifest = {"end_id": end_id, "n_tokens": total, "starts": starts}
+    folder.write_text(_MANIFEST, json.dumps(manifest))
     return total
 
 
-def read_tokens(spark: SparkSession, path: str) -> DataFrame:
+def read_tokens(spark: SparkSession, path: str, *, with_ids: bool = True) -> DataFrame:
     """Per document: ``doc_id``, ``start``, ``n_tokens``, ``ids_crc32`` and ``token_ids``.
 
-    ``start`` is the number of ids of all documents before it.
+    ``start`` is the number of ids of all documents before it. Without ``with_ids``, the ids are
+    decoded and checksummed all the same, but not handed to Spark.
+
     A write that did not finish cannot be read, and a damaged block fails the job.
     """
     folder = Folder(spark, path)
     starts = json.loads(folder.read_text(_MANIFEST))["starts"]
+    schema = StructType.fromDDL(_DOCUMENTS + (", token_ids array<int>" if with_ids else ""))
 
     def to_documents(batches: Batches) -> Batches:
         for row in (row for batch in batches for row in batch.to_struct_array()):
@@ -113,21 +123,49 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
             offsets = offsets_of(lengths.to_numpy())
             if offsets[-1] != len(ids):
                 raise CorruptBlock("the documents' lengths do not add up to their block")
+            start = starts[str(row["shard"].as_py())] + row["offset"].as_py()
             yield pa.record_batch(
                 {
                     "doc_id": row["doc_ids"].values,
-                    "start": starts[row["shard"].as_py()] + row["offset"].as_py() + offsets[:-1],
+                    "start": start + offsets[:-1],
                     "n_tokens": lengths,
-                    "ids_crc32": [checksum(ids[start:end]) for start, end in pairwise(offsets)],
+                    "ids_crc32": [checksum(ids[first:end]) for first, end in pairwise(offsets)],
                     "token_ids": lists_of(ids, offsets),
                 }
-            )
+            ).select(schema.names)
 
-    return in_tasks(_blocks(folder), to_documents, _DOCUMENTS)
+    return in_tasks(_blocks(spark, folder.child("blocks")), to_documents, schema)
 
 
-def _blocks(folder: Folder) -> DataFrame:
-    return folder.spark.read.schema(_BLOCKS).parquet(folder.child("blocks"))
+def _blocks(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(_BLOCKS).parquet(path)
+
+
+def _orderings(texts: DataFrame) -> Iterator[DataFrame]:
+    """Ways to get sorted partitions that each hold one range of ids, the cheapest first.
+
+    A corpus that is stored by id needs no shuffle. Spark does not promise the same partitions
+    twice, though, so the caller checks what was written and may ask for the next way.
+    """
+    placed = texts.withColumns({"variant": F.hash("text"), "shard": F.spark_partition_id()})
+    present = _shards(placed, F.count("*"))
+    if len(present) >= texts.sparkSession.sparkContext.defaultParallelism and _are_apart(present):
+        yield texts.sortWithinPartitions("doc_id", F.hash("text"))
+    # The input partition comes last in the order, so that even identical rows can be spread out.
+    ranged = placed.repartitionByRange("doc_id", "variant", "shard")
+    yield ranged.sortWithinPartitions("doc_id", "variant").select(*texts.columns)
+
+
+def _shards(rows: DataFrame, size: Column) -> list[Row]:
+    """One row per partition, by its lowest id."""
+    doc_id = F.coalesce("doc_id", F.lit(-(2**63)))
+    ends = F.min(doc_id).alias("low"), F.max(doc_id).alias("high")
+    shards = rows.groupBy("shard").agg(*ends, size.alias("size")).collect()
+    return sorted(shards, key=lambda shard: (shard.low, shard.shard))
+
+
+def _are_apart(shards: list[Row]) -> bool:
+    return all(earlier.high < later.low for earlier, later in pairwise(shards))
 
 
 def _filled(batches: Batches, tokens: int) -> Batches:
@@ -154,15 +192,17 @@ def _encoder(definition: str) -> PieceEncoder:
     def ids_of(text: str) -> bytes:
         return array("i", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def one_by_one(pieces: list[str]) -> Iterable[bytes]:
-        return map(ids_of, pieces)
+    def one_by_one(pieces: pa.Array) -> pa.Array:
+        return pa.array(map(ids_of, pieces.to_pylist()), pa.large_binary())
 
-    def in_runs(pieces: list[str]) -> Iterable[bytes]:
+    def in_runs(pieces: pa.Array) -> pa.Array:
         """A call costs as much as a word, so pieces go in runs and are parted by their lengths."""
-        ids = np.frombuffer(b"".join(map(ids_of, _runs(pieces))), np.int32)
-        bounds = flat_bytes(pa.array(pieces, pa.string()))[1]
-        parted = byte_strings(ids, np.searchsorted(offsets_of(token_bytes[ids]), bounds))
-        return parted.to_numpy(zero_copy_only=False)
+        content, bounds = flat_bytes(pieces)
+        stops = ~word_ends(content)[bounds]
+        stops[::_PIECES_PER_RUN] = True
+        runs = byte_strings(content, bounds[stops]).view(pa.large_string())
+        ids = np.frombuffer(b"".join(map(ids_of, runs.to_pylist())), np.int32)
+        return byte_strings(ids, np.searchsorted(offsets_of(token_bytes[ids]), bounds))
 
     return PieceEncoder(tokenizer, in_runs if _spells_bytes(tokenizer) else one_by_one)
 
@@ -177,14 +217,3 @@ def _spells_bytes(tokenizer: Tokenizer) -> bool:
         and not splitter.add_prefix_space
         and all(own.content.isascii() and not (own.lstrip or own.rstrip) for own in added)
     )
-
-
-def _runs(pieces: list[str]) -> Iterator[str]:
-    """Join pieces only where a word meets white space, which is always a boundary of tokens."""
-    run = ""
-    for piece in pieces:
-        if len(run) > _RUN_LENGTH or piece[0] not in " \n" or run[-1:].isspace():
-            yield run
-            run = ""
-        run += piece
-    yield run

@@ -58,6 +58,24 @@ def test_odd_rows_over_many_blocks_and_shards(documents, shuffling_spark, tmp_pa
     assert [*(row.start for row in stored), total] == [0, *ends]
 
 
+@pytest.mark.parametrize("stays_ordered", [True, False])
+def test_a_corpus_stored_by_id_is_not_shuffled_but_checked(
+    spark, events, tmp_path, monkeypatch, stays_ordered
+):
+    numbers = spark.range(200, numPartitions=spark.sparkContext.defaultParallelism)
+    docs, orderings = numbers.selectExpr("-id AS doc_id", "'word' AS text"), token_files._orderings
+    if not stays_ordered:
+        monkeypatch.setattr(
+            token_files, "_orderings", lambda own: [own.repartition(2), *orderings(own)]
+        )
+    with events.watching() as nodes:
+        write_tokens(docs, str(tmp_path), tokenizer_file(BYTE_TOKENIZER), end_id=0)
+    assert sum(node.startswith("MapInArrow") for node in nodes) == 2 - stays_ordered
+    assert not any("rangepartitioning" in node for node in nodes)
+    starts = read_tokens(spark, str(tmp_path)).select("doc_id", "start").collect()
+    assert sorted(starts) == [(number - 199, 2 * number) for number in range(200)]
+
+
 def test_an_empty_table_reads_back_but_an_unfinished_write_does_not(spark, documents, tmp_path):
     with pytest.raises(Py4JJavaError, match="manifest"):
         read_tokens(spark, str(tmp_path))
