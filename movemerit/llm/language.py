@@ -19,13 +19,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from movemerit.llm.batches import Batches, annotate, distinct, in_tasks
-from movemerit.llm.frames import settle
+from movemerit.llm.frames import broadcast_if_few, settle
+from movemerit.operators.skew import lookup_label
 
 UNDETERMINED = "und"
 
 _LETTER = r"\p{L}"
 # Above every code point, so n-grams of up to three characters are numbered without collisions.
 _BASE = 0x110003
+_CHARACTERS_AT_ONCE = 1 << 17
 _TEXTS_PER_PRODUCT = 64
 _FITTING_TASKS = 8
 # Ridge outputs lie near 0 and 1. This spreads them so that a lead of a quarter scores about 0.9.
@@ -132,22 +134,37 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
 
 def spectrum(text: str, longest: int) -> np.ndarray:
     """The sorted numbers of a text's distinct n-grams, in lower case and between two spaces."""
-    points = np.frombuffer(f" {text.lower()} ".encode("utf-32-le"), "<u4") + np.uint64(1)
-    grams = [points]
-    for length in range(1, longest):
-        grams.append(grams[-1][:-1] * _BASE + points[length:])
-    return distinct(np.concatenate(grams))
+    padded, found = f" {text.lower()} ", np.zeros(0, np.uint64)
+    for start in range(0, len(padded), _CHARACTERS_AT_ONCE):
+        stretch = padded[start : start + _CHARACTERS_AT_ONCE + longest - 1]
+        grams = [np.frombuffer(stretch.encode("utf-32-le"), "<u4") + np.uint64(1)]
+        for length in range(1, longest):
+            grams.append(grams[-1][:-1] * _BASE + grams[0][length:])
+        found = distinct(np.concatenate([found, *grams]))
+    return found
 
 
 def _examples(labelled: DataFrame, per_language: int, max_examples: int) -> DataFrame:
-    """Lots are drawn on hashes alone, so that only the chosen texts are ever shuffled."""
+    """Lots are drawn on hashes alone, so that only the chosen texts are ever shuffled.
+
+    A language's count says how low a winning lot must be, so only those that low are ranked.
+    """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER)).select(
         "text", F.col("lang").cast("string").alias("lang"), F.xxhash64("lang", "text").alias("lot")
     )
-    turn = F.dense_rank().over(Window.partitionBy("lang").orderBy("lot")).alias("turn")
-    drawn = usable.select("lot", turn).where(F.col("turn") <= per_language).distinct()
-    bounded = drawn.orderBy("turn", "lot").limit(max_examples)
-    return usable.join(F.broadcast(settle(bounded)), "lot").dropDuplicates(["lot"])
+    lots = settle(usable.select("lang", "lot").distinct())
+    counted = lookup_label(
+        lots, settle(lots.groupBy("lang").count()), "lang", "inner", spread_by=["lot"]
+    )
+    expected_rank = (F.col("lot") / 2.0**64 + 0.5) * F.col("count")
+    drawn = (
+        counted.where(expected_rank <= 2 * per_language + 100)
+        .select("lot", F.row_number().over(Window.partitionBy("lang").orderBy("lot")).alias("turn"))
+        .where(F.col("turn") <= per_language)
+        .orderBy("turn", "lot")
+        .limit(max_examples)
+    )
+    return usable.join(broadcast_if_few(settle(drawn), max_examples), "lot").dropDuplicates(["lot"])
 
 
 def _products(

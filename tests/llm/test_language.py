@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from movemerit.llm.language import fit_languages, identify_languages, keep_identified
+from movemerit.llm.language import fit_languages, identify_languages, keep_identified, spectrum
 from movemerit.llm.queries import language_id
 from tests.builders import by_key
 from tests.llm.samples import ODD_TEXTS, assert_passed_through, prose, with_clashing_columns
@@ -51,6 +51,12 @@ def test_with_every_text_a_landmark_it_is_plain_kernel_ridge_regression(spark):
     assert scores.to_pylist() == pytest.approx(chances.max(axis=1), abs=1e-4)
 
 
+def test_every_n_gram_of_a_very_long_text_counts():
+    text = "".join(map(chr, np.random.default_rng(1).integers(0x4E00, 0x5E00, 300_000)))
+    grams = {own[at : at + n] for own in [f" {text} "] for n in (1, 2, 3) for at in range(len(own))}
+    assert len(spectrum(text, 3)) == len(grams)
+
+
 def test_odd_rows(documents, model):
     docs = with_clashing_columns(documents([*ODD_TEXTS.items(), (None, "12 ?"), (None, "12 ?")]))
     result = identify_languages(docs, model)
