@@ -205,7 +205,7 @@ def _across_blocks(
     tiles = F.transform(
         others, lambda other: F.xxhash64("pivot", F.least(own, other), F.greatest(own, other))
     )
-    unsettled = lookup(members, sizes.where(stray > 0), "pivot", "inner", spread_by=["id"])
+    unsettled = lookup(members, settle(sizes.where(stray > 0)), "pivot", "inner", spread_by=["id"])
     return unsettled.select("id", tiles.alias("tiles"))
 
 

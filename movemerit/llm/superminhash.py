@@ -3,7 +3,7 @@
 Each element draws a permutation of the signature's slots and offers ``j + r`` to its ``j``-th, with
 ``r`` uniform in [0, 1). No element can win many slots, so for small sets the estimate of Jaccard
 similarity has about half the variance of MinHash. Offers only grow with ``j``, so a set is finished
-as soon as all its slots are taken: after one round, for a long document.
+as soon as all its slots are taken: after one step, for a long document.
 """
 
 from __future__ import annotations
@@ -41,21 +41,32 @@ def signatures(sets: list[np.ndarray], slots: int) -> np.ndarray:
     elements = np.concatenate(sets)
     owners = np.repeat(np.arange(len(sets)), [len(members) for members in sets])
     lowest = np.full((len(sets), slots), _UNSET)
-    permutations = np.tile(np.arange(slots, dtype=np.min_scalar_type(slots)), len(elements))
-    active = np.arange(len(elements))
-    for rank in range(slots):
+
+    def draw(rank: int, active: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray]:
+        """How far beyond ``rank`` each element picks in its permutation, and its offer."""
         draws = mix(elements[active] + (rank + 1) * GOLDEN % 2**64)
         picks = ((draws >> _FRACTION_BITS) * (slots - rank)) >> (64 - _FRACTION_BITS)
-        # One step of a Fisher-Yates shuffle for every element.
-        here = active * slots + rank
-        there = here + picks.view(np.int64)
-        chosen = permutations[there]
-        permutations[there] = permutations[here]
-        offers = (draws & (2**_FRACTION_BITS - 1)) | (rank << _FRACTION_BITS)
-        np.minimum.at(lowest.reshape(-1), owners[active] * slots + chosen, offers)
-        active = active[(lowest.max(axis=1) == _UNSET)[owners[active]]]
+        return picks.view(np.int64), (draws & (2**_FRACTION_BITS - 1)) | (rank << _FRACTION_BITS)
+
+    def unfinished(active: np.ndarray | slice) -> np.ndarray:
+        return (lowest.max(axis=1) == _UNSET)[owners[active]]
+
+    # The first step needs no permutation, so the elements of a long text never get one.
+    picks, offers = draw(0, slice(None))
+    np.minimum.at(lowest.reshape(-1), owners * slots + picks, offers)
+    active = np.flatnonzero(unfinished(slice(None)))
+    permutations = np.tile(np.arange(slots, dtype=np.min_scalar_type(slots)), len(active))
+    rows = np.arange(len(active)) * slots
+    permutations[rows + picks[active]] = 0
+    for rank in range(1, slots):
         if not len(active):
             break
+        picks, offers = draw(rank, active)
+        here, there = rows + rank, rows + rank + picks
+        chosen, permutations[there] = permutations[there], permutations[here]
+        np.minimum.at(lowest.reshape(-1), owners[active] * slots + chosen, offers)
+        going_on = unfinished(active)
+        active, rows = active[going_on], rows[going_on]
     return lowest
 
 
