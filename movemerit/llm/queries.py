@@ -22,6 +22,7 @@ from movemerit.llm.secrets import fit_secrets, scan_secrets
 from movemerit.llm.starter_findings import starter_findings
 from movemerit.llm.substrings import remove_repeats
 from movemerit.llm.token_files import read_tokens, write_tokens
+from movemerit.operators.skew import spread_out
 from movemerit.sources.scratch import scratch_folder
 from movemerit.sources.tables import Tables
 
@@ -106,7 +107,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _documents(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
-    return Tables(spark, data_dir).as_delivered("documents").select("doc_id", "text", *more)
+    docs = Tables(spark, data_dir).as_delivered("documents")
+    return spread_out(docs, "doc_id").select("doc_id", "text", *more)
 
 
 def _fold(folds: int) -> Column:
