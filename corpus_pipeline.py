@@ -14,6 +14,7 @@ from movemerit.llm.pieces import tokenizer_file
 from movemerit.llm.queries import WORD_TOKENIZER
 from movemerit.llm.secrets import fit_secrets, mask_secrets
 from movemerit.llm.starter_findings import starter_findings
+from movemerit.operators.skew import spread_out
 from movemerit.sources.tables import Tables
 
 
@@ -62,7 +63,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table ``documents``, with a Parquet table between each two."""
-    docs = Tables(spark, sf_dir).as_delivered("documents")
+    docs = spread_out(Tables(spark, sf_dir).as_delivered("documents"), "doc_id")
     for _, stage in STAGES[:-1]:
         docs = settle(stage(spark, docs, sf_dir))
     return STAGES[-1][1](spark, docs, sf_dir)
