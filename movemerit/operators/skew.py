@@ -13,6 +13,7 @@ SAMPLED_SHARE = 0.01
 
 _SALTS_PER_PARTITION = 4
 _TINY_BYTES = 1 << 20
+_SPLIT_BYTES = 128 << 20
 _SALT = "_salt"
 
 
@@ -104,6 +105,16 @@ def lookup_label(
     return lookup(facts, labels, key, how, spread_by=spread_by)
 
 
+def spread_out(table: DataFrame, key: str) -> DataFrame:
+    """A stored table on all cores, for work that costs far more than reading.
+
+    A few files of some megabytes would be read by a few tasks. Larger tables are left as they are.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    is_modest = 4 * _TINY_BYTES < _estimated_bytes(table) < cores * _SPLIT_BYTES
+    return table.repartition(cores, key) if is_modest and len(table.inputFiles()) < cores else table
+
+
 def measured(rows: DataFrame) -> DataFrame:
     """The rows with a size estimate that can be trusted.
 

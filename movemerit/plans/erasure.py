@@ -48,6 +48,7 @@ def erase_everywhere(
     homes = materialize(
         privacy.addresses_only_of(ids, _every_roster(store), store.read("employees"))
     )
+    personal_data.forget_addresses(store, homes)
     publications = {
         "tiers": partial(publishing.publish_tiers, store, run, outputs.tiers, salt),
         "report": partial(publishing.publish_report, store, run, outputs.reports, file_format),
@@ -59,7 +60,7 @@ def erase_everywhere(
 
 
 def _every_roster(store: Store) -> DataFrame:
-    """Who lived where in any kept version, which a restart can still read after the erasure."""
+    """Who lived where in any kept version, so that former addresses are forgotten too."""
     reader = store.spark.read.schema("employee_id string, address string")
     return reader.parquet(*store.versions("employees"))
 

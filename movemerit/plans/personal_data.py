@@ -70,11 +70,8 @@ def erase(store: Store, people: DataFrame) -> None:
             store.replace(table, privacy.without(rows, ids), facts=store.facts(table))
 
     def clear_cache() -> None:
-        roster, cache = store.read("employees"), store.read("geocode_cache")
-        homes = materialize(privacy.addresses_only_of(ids, roster, roster))
-        is_home = cached_address() == F.col("address")
-        if not cache.join(homes, is_home, "left_semi").isEmpty():
-            store.replace("geocode_cache", cache.join(homes, is_home, "left_anti"))
+        roster = store.read("employees")
+        forget_addresses(store, materialize(privacy.addresses_only_of(ids, roster, roster)))
 
     rewrites = {table: partial(clear, table) for table in store.names()}
     clear_roster = rewrites.pop("employees", None)
@@ -85,6 +82,13 @@ def erase(store: Store, people: DataFrame) -> None:
         clear_roster()
 
 
+def forget_addresses(store: Store, addresses: DataFrame) -> None:
+    """Remove every provider's cached answer for each ``address``."""
+    cache, matches = store.read("geocode_cache"), cached_address() == F.col("address")
+    if not cache.join(addresses, matches, "left_semi").isEmpty():
+        store.replace("geocode_cache", cache.join(addresses, matches, "left_anti"))
+
+
 def drop_leavers(store: Store, hr_rows: DataFrame) -> DataFrame:
     """Erase the employees whom a full HR delivery no longer lists; return what went with each."""
     leavers = privacy.leavers(store.read("employees"), hr_rows)

@@ -173,15 +173,7 @@ class Store:
             peers = [write for write in settled if write.level == level]
             if len(peers) < fan_in:
                 return
-            merged, _ = self._write(
-                table, "merged", reduce(DataFrame.unionByName, self._scans(peers))
-            )
-
-            def in_their_place(manifest: Manifest) -> Manifest:
-                others = (write for write in manifest.writes if write not in peers)
-                return replace(manifest, writes=(replace(merged, level=level + 1), *others))
-
-            self._manifests.change(table, in_their_place)
+            self._merge(table, peers, level + 1)
 
     def versions(self, table: str = "*") -> list[str]:
         """All folders that are kept for a table, current or not."""
@@ -189,9 +181,13 @@ class Store:
 
     def superseded(self) -> list[str]:
         """Folders that no read uses: replaced data, and writes that never finished."""
-        manifests = map(self._manifests.newest, self._manifests.tables())
-        current = {self.folder.child(write.folder) for own in manifests for write in own.writes}
-        return [path for path in self.versions() if path not in current] + self.folder.leftovers()
+        unread = []
+        for table in sorted(self._manifests.tables()):
+            current = {
+                self.folder.child(own.folder) for own in self._manifests.newest(table).writes
+            }
+            unread += [path for path in self.versions(table) if path not in current]
+        return unread + self.folder.leftovers()
 
     def _write(
         self,
@@ -203,15 +199,23 @@ class Store:
     ) -> tuple[Write, dict[str, Any]]:
         name, schema, observation = self._new_folder(table, scope), _schema_of(rows), Observation()
         if part is not None:
-            rows, measures = rows.withColumn(_PART, part), [
-                *measures, F.collect_set(_PART).alias(_PART)
-            ]
+            rows = rows.withColumn(_PART, part)
+            measures = [*measures, F.collect_set(_PART).alias(_PART)]
         observed = rows.observe(observation, F.count("*").alias("rows"), *measures)
         observed.write.parquet(self.folder.child(name), partitionBy=None if part is None else _PART)
         measured = dict(observation.get)
         parts = None if part is None else sorted(measured.pop(_PART))
         return Write(name, schema, parts=parts), measured
 
+    def _merge(self, table: str, peers: list[Write], level: int) -> None:
+        merged, _ = self._write(table, "merged", reduce(DataFrame.unionByName, self._scans(peers)))
+
+        def in_their_place(manifest: Manifest) -> Manifest:
+            others = (write for write in manifest.writes if write not in peers)
+            return replace(manifest, writes=(replace(merged, level=level), *others))
+
+        self._manifests.change(table, in_their_place)
+
     def _new_folder(self, table: str, scope: str) -> str:
         last = max((write.number for write in self._manifests.newest(table).writes), default=0)
         names = (f"{table}/{number:06d}-{scope}" for number in count(last + 1))

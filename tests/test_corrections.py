@@ -14,7 +14,7 @@ from movemerit.plans.nightly import STAGES
 from movemerit.plans.publishing import Outputs
 from movemerit.plans.reconciling import compare_outputs
 from movemerit.plans.rewards import snapshot_of
-from tests.builders import RUN, by_key, write_tables
+from tests.builders import HOME, RUN, by_key, write_tables
 
 
 def files_holding(folder, *texts):
@@ -125,3 +125,12 @@ def test_an_erasure_leaves_no_trace_or_names_where_one_is(
     assert (code, bool(traces())) == ((0, False) if made_here else (EXIT_UNSETTLED, True))
     assert {str(path.parent) for path in traces()} <= named
     assert new_store().read("geocode_cache").count() == (1 if made_here else 2)
+
+
+def test_an_erasure_also_forgets_a_former_address(cli, new_store, tmp_path):
+    moved = {"request_kind": "rectify", "new_address": "elsewhere"}
+    requests = [{"employee_id": "wellness", **own} for own in (moved, {"request_kind": "erase"})]
+    inputs = f"--inputs={write_tables(tmp_path / 'requests', privacy_requests=requests)}"
+    assert cli("run", "--stop-after=commutes") == cli("rectify", inputs) == 0
+    assert cli("erase-everywhere", inputs) == 0
+    assert new_store().read("geocode_cache").collect() == [(f"primary::{HOME}", [43.6, 3.9])]
