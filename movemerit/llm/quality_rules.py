@@ -22,7 +22,7 @@ from movemerit.llm.text_statistics import (
     words_of,
 )
 from movemerit.operators.ordering import first_per_key
-from movemerit.operators.skew import lookup
+from movemerit.operators.skew import lookup_label
 
 
 @dataclass(frozen=True)
@@ -94,12 +94,14 @@ def judge_quality(
     too short for it or its ``lang`` has no reference. Every row is judged by itself.
     """
     rows = packed(docs, whole_text().alias("text"), F.col("lang"))
-    rows = lookup(rows, references, "lang", spread_by=["text", F.spark_partition_id()])
+    rows = lookup_label(rows, references, "lang", "left", spread_by=[F.spark_partition_id()])
     rows = with_repeats(with_counts(rows))
     n_words, word_chars = F.col("n_words"), F.col("word_chars")
 
     # With every word between spaces of its own, counting one is a plain substring search.
-    rows = computed(rows, spaced=F.concat(F.lit(" "), F.concat_ws("  ", "words"), F.lit(" ")))
+    rows = computed(rows, longest=F.array_max(F.transform("common", F.octet_length)))
+    short = F.filter("words", lambda word: F.octet_length(word) <= F.col("longest"))
+    rows = computed(rows, spaced=F.concat(F.lit(" "), F.concat_ws("  ", short), F.lit(" ")))
     rows = computed(rows, hits=F.transform("common", _occurrences))
     own_words = F.array_append("hits", n_words - _total(F.col("hits")))
     rows = computed(rows, own_words=own_words)

@@ -60,26 +60,21 @@ def with_repeats(rows: DataFrame, width: int = 3) -> DataFrame:
     """From ``words``, add ``n_repeat_words``: those in a run of ``width`` that occurs again.
 
     Sorting the runs puts equal ones side by side, so a long text costs n log n and no shuffle.
+    Lambdas are interpreted, so all but one comparison per word is left to whole-array functions.
     """
-    runs = F.col("runs")
-    count = F.greatest(F.size("words") - (width - 1), F.lit(0))
+    runs, count = F.col("runs"), F.greatest(F.size("words") - (width - 1), F.lit(0))
     places = F.slice(F.sequence(F.lit(0), count), 1, count).alias("place")
     rows = computed(rows, runs=F.sort_array(F.arrays_zip(*word_runs("words", width), places)))
 
-    def has_twin(run: Column, index: Column) -> Column:
-        def equals(other: Column) -> Column:
-            same = F.lit(True)
-            for shift in reversed(range(width)):
-                same &= run[f"w{shift}"] == other[f"w{shift}"]
-            return same
+    def places_if_equal(one: Column, other: Column) -> Column:
+        covered = F.array(*(own.place + n for own in (one, other) for n in range(width)))
+        for n in range(width):
+            covered = F.when(one[f"w{n}"] == other[f"w{n}"], covered)
+        return covered
 
-        return equals(F.get(runs, index - 1)) | equals(F.get(runs, index + 1))
-
-    spans = F.transform(
-        F.filter(runs, has_twin), lambda run: F.array(*(run.place + n for n in range(width)))
-    )
-    covered = F.size(F.array_distinct(F.flatten(spans))).cast("long")
-    return computed(rows, n_repeat_words=covered).drop("runs")
+    twins = F.array_compact(F.zip_with(runs, F.slice(runs, 2, F.size(runs)), places_if_equal))
+    n_covered = F.size(F.array_distinct(F.flatten(twins))).cast("long")
+    return computed(rows, n_repeat_words=n_covered).drop("runs")
 
 
 def _count(text: Column, members: str) -> Column:
