@@ -86,7 +86,7 @@ def _apply_rules(store: Store) -> tuple[int, int, int]:
     keys = () if may_repeat(store) else ("activity_id",)
     try:
         results = stacked(evaluate(store.read(name), own, keys) for name, own in suites.items())
-        *rules, negative = results.collect()
+        *rules, negative = results.select("n_bad", "success").collect()
         return negative.n_bad, len(rules), sum(rule.success for rule in rules)
     except (Py4JJavaError, PySparkException):
         log.exception("the expectation suites could not be evaluated")
