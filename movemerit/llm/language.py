@@ -49,15 +49,22 @@ class LanguageModel:
 
     def predict(self, texts: pa.Array) -> tuple[pa.Array, pa.Array]:
         """The likeliest language of each text, and the softmax of its output."""
-        names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
+        names, scores, _ = self.best(texts)
+        return pa.array(names, texts.type), pa.array(scores)
+
+    def best(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """As ``predict``, followed by that language's own ridge output."""
+        names = np.full(len(texts), UNDETERMINED, object)
+        scores, highest = np.zeros((2, len(texts)))
         lettered = pc.indices_nonzero(pc.match_substring_regex(texts, _LETTER)).to_numpy()
         if self.languages and len(lettered):
             blocks = _products(texts.take(lettered), self.longest, self.grams, self.weights)
             outputs = np.concatenate(list(blocks))
             names[lettered] = np.array(self.languages, object)[outputs.argmax(axis=1)]
-            behind = outputs - outputs.max(axis=1, keepdims=True)
+            highest[lettered] = outputs.max(axis=1)
+            behind = outputs - highest[lettered, None]
             scores[lettered] = 1 / np.exp(_SHARPNESS * behind).sum(axis=1)
-        return pa.array(names, texts.type), pa.array(scores.round(6))
+        return names, scores.round(6), highest
 
 
 def fit_languages(
@@ -115,9 +122,13 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return annotate(docs, "text", model.predict, "lang_pred string, score double")
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
+def keep_identified(
+    docs: DataFrame, model: LanguageModel, min_score: float = 0.5, min_output: float = 0.15
+) -> DataFrame:
     """The rows, unchanged, whose text is in one of the model's languages with at least that score.
 
+    A score only compares the languages with each other, and the better of two always gets 0.5. So
+    the ridge output, about 1 for the language and 0 for another script, must reach ``min_output``.
     A model without languages rejects only texts that have no letter.
     """
     if not model.languages:
@@ -126,8 +137,8 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
     verdict = "accepted".ljust(max(map(len, docs.columns)) + 1, "_")
 
     def accept(texts: pa.Array) -> list[pa.Array]:
-        scores = model.predict(texts)[1].to_numpy()
-        return [pa.array((scores > 0) & (scores >= min_score))]
+        _, scores, outputs = model.best(texts)
+        return [pa.array((scores > 0) & (scores >= min_score) & (outputs >= min_output))]
 
     return annotate(docs, "text", accept, f"{verdict} boolean").where(verdict).drop(verdict)
 

@@ -77,6 +77,15 @@ def test_only_texts_in_no_known_language_are_rejected(documents, corpus, corpus_
     assert_passed_through(kept)
 
 
+@pytest.mark.parametrize("languages", [["en"], ["de", "en"]])
+def test_a_model_of_few_languages_rejects_other_scripts(documents, corpus, languages):
+    own = corpus.where(F.col("lang").isin(languages))
+    narrow = fit_languages(own.where("doc_id % 2 = 0"), landmarks=64)
+    foreign = documents({-1: "Это совсем другой язык, и его здесь не знают.", -2: "漢字だけの文章です"})
+    kept = keep_identified(own.select("doc_id", "text").union(foreign), narrow)
+    assert set(kept.select("doc_id").collect()) == set(own.select("doc_id").collect())
+
+
 def test_with_nothing_to_learn_from(documents, corpus, model):
     blank, docs = fit_languages(corpus.limit(0)), documents({1: "words", 2: "?"})
     assert by_key(identify_languages(docs, blank), "doc_id", "lang_pred") == {1: "und", 2: "und"}
