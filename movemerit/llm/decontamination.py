@@ -23,6 +23,7 @@ from movemerit.llm.frames import (
     KEY,
     broadcast_if_few,
     document_key,
+    join_counted,
     packed,
     settle,
     unpacked,
@@ -33,6 +34,8 @@ from movemerit.llm.frames import (
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 _BITS, _BLOCKS = 60, 4
 _BLOCK_BITS = _BITS // _BLOCKS
+# The share of documents in which to look for shingles so common that their join must be salted.
+_PROFILED_SHARE = 0.1
 
 
 @dataclass(frozen=True)
@@ -109,6 +112,7 @@ class _Index:
     items: DataFrame
     bags: DataFrame
     n_items: int
+    n_shingles: int
     sizes: list[int]
     lightest: int
     top_weight: int
@@ -144,12 +148,12 @@ def _index(benchmark: DataFrame, matching: Matching) -> _Index:
     # The binary digits of the number of items for each one that holds the shingle.
     rarity = F.length(F.bin(F.floor(n_items / F.count("*")))).alias("weight")
     weights = settle(bags.groupBy("shingle").agg(rarity, F.max("times").alias("most")))
-    weights, top_weight = broadcast_if_few(weights, n_shingles), n_items.bit_length()
+    top_weight = n_items.bit_length()
     ballot = _Ballot.counting_to(2 * max(per_size) * top_weight)
     weight = F.col("weight") * F.col("times")
     counters = [F.sum(votes) for votes in ballot.votes("shingle", weight).values()]
     items = settle(
-        bags.join(weights, "shingle")
+        join_counted(bags, weights, n_shingles, "shingle", spread_by=["item"])
         .groupBy("item", "item_id")
         .agg(
             F.sum("times").alias("size"),
@@ -158,8 +162,12 @@ def _index(benchmark: DataFrame, matching: Matching) -> _Index:
         )
     )
     lightest = items.agg(F.min("item_weight")).first()[0] or 1
-    bags = broadcast_if_few(bags.drop("item_id"), n_shingles)
-    return _Index(weights, items, bags, n_items, sorted(per_size), lightest, top_weight, ballot)
+    bags, sizes = bags.select(_bag_entry(), "times"), sorted(per_size)
+    return _Index(weights, items, bags, n_items, n_shingles, sizes, lightest, top_weight, ballot)
+
+
+def _bag_entry() -> Column:
+    return F.xxhash64("item", "shingle").alias("entry")
 
 
 def _tiles(docs: DataFrame, index: _Index, matching: Matching) -> DataFrame:
@@ -175,10 +183,16 @@ def _tiles(docs: DataFrame, index: _Index, matching: Matching) -> DataFrame:
     known = F.sort_array(F.collect_list(F.struct("position", "shingle", "weight", *summed)))
     offers = F.collect_set(F.struct("shingle", (F.col("weight") * F.col("most")).alias("weight")))
     offered = F.aggregate(offers.weight, F.lit(0).cast("long"), lambda total, more: total + more)
+    weighted = join_counted(
+        _shingles(docs, document_key(), matching.shingle_words),
+        index.weights,
+        index.n_shingles,
+        "shingle",
+        spread_by=[*KEY, "position"],
+        profile=_shingles(docs.sample(_PROFILED_SHARE, seed=0), [], matching.shingle_words),
+    )
     return (
-        _shingles(docs, document_key(), matching.shingle_words)
-        .join(index.weights, "shingle")
-        .distinct()
+        weighted.distinct()
         .withColumn("tile", F.explode(F.sequence(F.greatest(own - 1, F.lit(0)), own)))
         .withColumns({name: F.sum(value).over(so_far) for name, value in summed.items()})
         .groupBy(*KEY, "tile")
@@ -239,9 +253,9 @@ def _within_radius(windows: DataFrame, index: _Index, matching: Matching) -> Dat
         .select("item", "item_print", F.col("block").bitwiseXOR(F.col("flip")).alias("block"))
     )
     distance = F.bit_count(F.col("print").bitwiseXOR(F.col("item_print")))
+    probes = windows.select("*", block_keys("print"))
     return (
-        windows.select("*", block_keys("print"))
-        .join(broadcast_if_few(variants, index.n_items * _BLOCKS * len(flips)), "block")
+        join_counted(probes, variants, index.n_items * _BLOCKS * len(flips), "block", spread_by=KEY)
         .where(distance <= matching.radius)
         .select(*KEY, "tile", "first", "last", "window_weight", "item", distance.alias("distance"))
         .distinct()
@@ -262,16 +276,23 @@ def _verified(
     similarity = shared / (F.col("window_weight") + F.col("item_weight") - shared)
     n_words = F.col("size") + matching.shingle_words - 1
     leak = F.struct("item_id", "similarity", "distance", "start", n_words.alias("n_words"))
-    return (
+    shingles = (
         candidates.join(contents.hint("merge"), [*KEY, "tile"])
         .withColumn("start", F.col("position")[first])
         .select(*pair, F.inline(F.arrays_zip(*inside)))
-        .join(index.bags, ["item", "shingle"])
+        .select("*", _bag_entry())
+    )
+    overlaps = (
+        join_counted(shingles, index.bags, index.n_shingles, "entry", spread_by=KEY)
         .groupBy(*pair, "shingle")
         .agg(F.least(F.sum("weight"), F.max(F.col("weight") * F.col("times"))).alias("shared"))
         .groupBy(*pair)
         .agg(F.sum(shared).alias("shared"))
-        .join(broadcast_if_few(index.items, index.n_items), "item")
+    )
+    return (
+        join_counted(
+            overlaps, index.items, index.n_items, "item", spread_by=KEY, profile=candidates
+        )
         .withColumn("similarity", similarity)
         .where(F.col("similarity") >= matching.similarity)
         .groupBy(*KEY, "item")

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from movemerit.operators.skew import lookup
 from movemerit.sources.scratch import materialize
 
 # What tells documents apart even if their ids are null or repeated.
@@ -64,6 +67,21 @@ def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
     return rows.hint("broadcast" if count <= _BROADCAST_ROWS else "merge")
 
 
+def join_counted(
+    facts: DataFrame,
+    dimension: DataFrame,
+    count: int,
+    key: str,
+    *,
+    spread_by: Sequence[str],
+    profile: DataFrame | None = None,
+) -> DataFrame:
+    """An inner join with ``count`` narrow rows: a broadcast if few, or else a salted ``lookup``."""
+    if count <= _BROADCAST_ROWS:
+        return facts.join(F.broadcast(dimension), key)
+    return lookup(facts, settle(dimension), key, "inner", spread_by=spread_by, profile=profile)
+
+
 def computed(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns that must be evaluated once per row.
 

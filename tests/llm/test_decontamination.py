@@ -106,6 +106,20 @@ def test_a_very_long_item_beside_a_short_one(documents, items):
     assert flagged.first().leaks == [(1, 1.0, 0, 9, 2000), (2, 1.0, 0, 0, 9)]
 
 
+def test_a_much_leaked_item_is_salted_if_the_benchmark_is_too_large_to_broadcast(
+    shuffling_spark, documents, events, monkeypatch
+):
+    monkeypatch.setattr("movemerit.llm.frames._BROADCAST_ROWS", 0)
+    texts = {n: "what is the answer" if n % 3 else f"clean text {n}" for n in range(15_000)}
+    benchmark = documents({1: "What is the answer?", 2: "Nobody leaks this one."}, shuffling_spark)
+    with events.watching() as nodes:
+        docs = documents(texts, shuffling_spark)
+        kept = drop_contaminated(docs, benchmark.toDF("item_id", "text")).collect()
+    assert sorted(row.doc_id for row in kept) == list(range(0, len(texts), 3))
+    salted = re.findall(r"Join\S* \[(\w+)#\w+, _salt#", "\n".join(nodes))
+    assert set(salted) == {"shingle", "block", "entry", "item"}
+
+
 def test_empty_tables(documents, items):
     assert flag_contamination(documents({}), items({1: "a b c d"})).collect() == []
     assert flag_contamination(documents({1: "a b c"}), items({})).first() == (1, "a b c", False, [])
