@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from movemerit.llm.frames import computed, packed, settle, unpacked, whole_text
 from movemerit.llm.text_statistics import (
+    CHARACTER_CLASSES,
     class_counts,
     marks_of,
     with_counts,
@@ -91,7 +92,8 @@ def judge_quality(
     in ``text_statistics``.
 
     A null text is empty, and so fails. A distance is null, and no reason to reject, if the text is
-    too short for it or its ``lang`` has no reference. Every row is judged by itself.
+    too short for it. A text whose ``lang`` is null or has no reference has no word distance, and
+    its characters are held against all languages together. Every row is judged by itself.
     """
     rows = packed(docs, whole_text().alias("text"), F.col("lang"))
     rows = lookup_label(rows, references, "lang", "left", spread_by=[F.spark_partition_id()])
@@ -105,11 +107,12 @@ def judge_quality(
     rows = computed(rows, hits=F.transform("common", _occurrences))
     own_words = F.array_append("hits", n_words - _total(F.col("hits")))
     rows = computed(rows, own_words=own_words)
+    usual_classes = F.coalesce("usual_classes", _pooled_classes(references))
     rows = computed(
         rows,
         class_distance=F.when(
             word_chars >= max(limits.min_chars_for_classes, 1),
-            jensen_shannon(F.col("classes"), F.col("usual_classes")),
+            jensen_shannon(F.col("classes"), usual_classes),
         ),
         word_distance=F.when(
             n_words >= max(limits.min_words_for_common, 1),
@@ -145,6 +148,13 @@ def jensen_shannon(first: Column, second: Column) -> Column:
     return F.sqrt(F.abs(_total(terms)) / 2)
 
 
+def _pooled_classes(references: DataFrame) -> Column:
+    """The character histogram of all references together; null if there are none."""
+    usual = F.col("usual_classes")
+    counts = references.agg(*(F.sum(usual[n]) for n in range(len(CHARACTER_CLASSES)))).first()
+    return F.lit(list(counts) if any(counts) else None).cast("array<long>")
+
+
 def _exceeds(distance: str, limit: float, histogram: str, observations: Column) -> Column:
     """Sampling alone adds about (bins - 1) / (8 n ln 2) to the square, which is allowed for."""
     chance = F.try_divide(F.size(histogram) - 1, 8 * math.log(2) * observations)

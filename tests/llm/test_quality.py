@@ -82,11 +82,20 @@ def test_rules_on_odd_rows_and_at_their_limits(documents, references):
     result = judge_quality(docs, references)
     found = result.select("text", *BASE).collect()
     assert Counter(map(tuple, found)) == Counter((text, *base_counts(text)) for _, text in rows)
-    assert Counter(row.doc_id for row in result.where("kept").collect()) == {None: 2, 31: 1, 33: 1}
+    assert Counter(row.doc_id for row in result.where("kept").collect()) == {31: 1, 33: 1}
     assert_passed_through(result, "kept", "n_words")
     assert judge_quality(docs.limit(0), language_references(docs.limit(0))).collect() == []
 
 
+def test_texts_without_a_language_are_judged_by_their_characters(corpus, labels, references):
+    unlabelled = corpus.withColumn("lang", F.lit(None).cast("string"))
+    judged = judge_quality(unlabelled, references).where("NOT base_failed").join(labels, "doc_id")
+    rows = judged.select("quality", "kept", "class_distance", "word_distance").collect()
+    assert all(row.class_distance is not None and row.word_distance is None for row in rows)
+    good, bad = (np.mean([row.kept for row in rows if row.quality == own]) for own in (1, 0))
+    assert good > 0.99 and bad < 0.5
+
+
 def test_scores_on_held_out_documents_whose_labels_are_wrong(spark, corpus, labels, tmp_path):
     held_out, quality = F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.col("quality")
     corpus.write.parquet(f"{tmp_path}/documents.parquet")
