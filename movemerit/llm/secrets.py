@@ -29,6 +29,7 @@ _CANDIDATE = r"""(?x) (?<![A-Za-z0-9]) (?:
     (?<![\p{L}_+/-]) [\w+/-]{20,}+ (?:\.[\w-]{10,}+){0,2}+ (?:={1,2}+(?![\w"'])|(?!=))
 )"""
 _BEFORE, _AFTER = 48, 24
+_FINDING = ("value", "before", "after", "path")
 
 # Words that name a credential, and words that name something harmless that looks like one.
 _SECRET_WORDS = r"token|secret|passw|pwd|passphrase|credential|auth(?!or\b)|bearer|(?<!public.)key"
@@ -76,10 +77,9 @@ def fit_secrets(
     With none at all, every candidate counts as a secret.
     """
     labelled = findings.where(F.col("is_secret").isNotNull() & (F.length("value") > 0))
-    names = ["value", "before", "after", "path"]
-    sample = labelled.select(*names, "is_secret").distinct()
+    sample = labelled.select(*_FINDING, "is_secret").distinct()
     sample = sample.orderBy(F.xxhash64(*sample.columns)).limit(max_examples)
-    features = _features(*(F.coalesce(name, F.lit("")) for name in names), dictionary)
+    features = _features_of_finding(dictionary)
     examples = settle(sample.select(F.col("is_secret").cast("int").alias("label"), *features))
     forest = [1] if examples.isEmpty() else grow_forest(examples, trees, depth)
     return SecretModel(tuple(forest), dictionary)
@@ -101,6 +101,18 @@ def list_candidates(docs: DataFrame, path: str | None = None) -> DataFrame:
     )
 
 
+def score_findings(findings: DataFrame, model: SecretModel) -> DataFrame:
+    """Add the ``secret_score`` of each row of ``list_candidates``, or of another scanner's.
+
+    Filtering on it removes the false positives and leaves the places of the secrets. A null or
+    empty ``value`` scores 0, null surroundings are empty, and every row is scored by itself.
+    """
+    rows = packed(findings, *map(F.col, _FINDING))
+    features = F.when(F.length("value") > 0, F.struct(*_features_of_finding(model.dictionary)))
+    rows = computed(rows, features=F.array_compact(F.array(features)))
+    return unpacked(rows, secret_score=F.coalesce(F.get(_scores(model), 0), F.lit(0.0)))
+
+
 def scan_secrets(
     docs: DataFrame,
     model: SecretModel,
@@ -143,10 +155,13 @@ def _with_scores(docs: DataFrame, model: SecretModel, path: str | None) -> DataF
 
     rows = _with_candidates(packed(docs, *_inputs(path)))
     rows = computed(rows, features=F.transform("candidates", describe))
+    return computed(rows, scores=_scores(model))
+
+
+def _scores(model: SecretModel) -> Column:
+    """For each struct in ``features``, the share of trees that take it for a secret."""
     votes = " + ".join(tree_sql(tree, "own") for tree in model.trees)
-    return computed(
-        rows, scores=F.expr(f"transform(features, own -> ({votes}) / {len(model.trees)})")
-    )
+    return F.expr(f"transform(features, own -> ({votes}) / {len(model.trees)})")
 
 
 def _masked(min_score: float, mask: str) -> Column:
@@ -179,6 +194,10 @@ def _with_candidates(rows: DataFrame) -> DataFrame:
     return computed(computed(rows, gaps=gaps), candidates=F.transform("values", in_context))
 
 
+def _features_of_finding(dictionary: tuple[str, ...]) -> list[Column]:
+    return _features(*(F.coalesce(name, F.lit("")) for name in _FINDING), dictionary)
+
+
 def _features(
     value: Column, before: Column, after: Column, path: Column, dictionary: tuple[str, ...]
 ) -> list[Column]:

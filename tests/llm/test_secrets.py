@@ -7,7 +7,13 @@ import string
 import pytest
 from pyspark.sql import functions as F
 
-from movemerit.llm.secrets import fit_secrets, list_candidates, mask_secrets, scan_secrets
+from movemerit.llm.secrets import (
+    fit_secrets,
+    list_candidates,
+    mask_secrets,
+    scan_secrets,
+    score_findings,
+)
 from movemerit.llm.starter_findings import starter_findings
 from tests.builders import by_key
 from tests.comparison import plan_of
@@ -80,6 +86,27 @@ def test_candidates_are_listed_where_they_stand(documents):
     ]
 
 
+def test_scored_findings_say_where_the_secrets_are(documents, model):
+    secret = hexadecimal(40)
+    text = f'see commit {hexadecimal(40)} of last week,\nwhich sets token = "{secret}"'
+    docs = documents({1: text})
+    rows = score_findings(list_candidates(docs), model).collect()
+    assert len(rows) == 2
+    assert [row.start for row in rows if row.secret_score >= 0.5] == [text.index(secret)]
+    assert max(row.secret_score for row in rows) == scan_secrets(docs, model).first().secret_score
+
+
+def test_odd_findings(spark, model):
+    rows = [(value, None, None) for value in (None, "", *["ghp_" + noise(36)] * 2)]
+    schema = "value string, before string, after string"
+    findings = with_clashing_columns(spark.createDataFrame(rows, schema))
+    scored = score_findings(findings, model)
+    missing, empty, issued, repeated = (row.secret_score for row in scored.collect())
+    assert missing == empty == 0 and issued == repeated > 0.5
+    assert_passed_through(scored)
+    assert score_findings(findings.limit(0), model).collect() == []
+
+
 def test_odd_rows(documents, model):
     crowded = "\n".join(f'token = "{hexadecimal(40)}"' for _ in range(3000))
     rows = [*ODD_TEXTS.items(), (None, crowded), (None, crowded)]
