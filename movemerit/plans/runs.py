@@ -55,10 +55,10 @@ def record(
     entries = run_log.finished_entries(rewards, run.policy.job_version, outcome)
     attempts = materialize(entries.join(logged, "run_id", "left").fillna("inserted", "outcome"))
     inserted = attempts.where(F.col("outcome") == "inserted").drop("outcome")
-    # A run is inserted only once, so its id makes a name that no other call can take.
-    (first,) = inserted.agg(F.min("run_id")).first()
+    # Only a call that inserts the very same runs arrives at this name and replaces the records.
+    first, digest = inserted.agg(F.min("run_id"), F.hex(F.bit_xor(F.xxhash64("run_id")))).first()
     if first is not None:
-        write_audit(inserted, audit_folder, f"recorded_from_{quote(first, safe='')}")
+        write_audit(inserted, audit_folder, f"recorded_from_{quote(first, safe='')}_{digest}")
     store.append("run_log", inserted)
     return attempts.select("run_id", "outcome")
 

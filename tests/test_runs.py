@@ -62,6 +62,15 @@ def test_every_recorded_run_has_its_outcome_and_an_audit_record(spark, table, ne
     assert json.loads(record)["details"] == {"note": "é"}
 
 
+def test_recording_a_purged_run_again_keeps_the_other_records(spark, table, new_store, tmp_path):
+    store = new_store(rewards=table("rewards", {"run_id": "a"}, {"run_id": "b"}))
+    runs.record(store, RUN, f"{tmp_path}/audit")
+    store.replace("run_log", store.read("run_log").where("run_id = 'b'"))
+    runs.record(store, RUN, f"{tmp_path}/audit")
+    audit = runs.read_audit(spark, f"{tmp_path}/audit/recorded*/records")
+    assert {row.run_id for row in audit.collect()} == {"a", "b"}
+
+
 def test_a_repeated_unrelated_key_does_not_hide_a_report(table):
     details = '{"x": 1, "x": {"y": 1, "y": 2}, "checks": [{}, {}], "ge_summary": {"total": 13}}'
     (report,) = stored_reports(table("run_log", {"details_json": details})).collect()
