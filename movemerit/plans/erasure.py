@@ -1,7 +1,8 @@
 """Finishing erasure requests: in the store, its earlier versions, the tiers and the reports.
 
 The library deletes only folders that the running application made. Any other folder that still
-holds a trace is found and named, so that whoever owns the storage can expire it.
+holds a trace, such as the answer to an access request, is found and named, so that whoever owns the
+storage can expire it.
 """
 
 from __future__ import annotations
@@ -71,12 +72,15 @@ def _kept_folders(store: Store, outputs: Outputs) -> dict[tuple[str, str], list[
     for path in store.versions():
         if Folder(store.spark, path).names("[a-z]*"):
             kept["store", path.split("/")[-2]].append(path)
-    tiers = "{" + ",".join(publishing.ALLOWED_COLUMNS) + "}"
-    for root, owners in (outputs.tiers, tiers), (outputs.reports, "report_*"):
+    publications = {
+        **{tier: (outputs.tiers, tier) for tier in publishing.ALLOWED_COLUMNS},
+        "report": (outputs.reports, "report_*"),
+        "export": (outputs.exports, "[^_]*"),
+    }
+    for location, (root, owners) in publications.items():
         folder = Folder(store.spark, root)
         for name in folder.names(f"{owners}/[a-z]*") + folder.names(f"{RETIRED}/*/{owners}/[a-z]*"):
-            owner, dataset = name.split("/")[-2:]
-            kept[owner.partition("_")[0], dataset].append(folder.child(name))
+            kept[location, name.rpartition("/")[2]].append(folder.child(name))
     return kept
 
 

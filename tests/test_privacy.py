@@ -2,13 +2,14 @@
 
 import pytest
 
+from movemerit.cli import EXIT_UNSETTLED
 from movemerit.plans import personal_data, publishing
 from movemerit.plans.personal_data import PERSONAL_TABLES
 from movemerit.policy import WALK, Policy
 from movemerit.queries.common import GEO_TABLES, LAST_RUN
 from movemerit.queries.sql import sql_for
 from movemerit.sources.tables import Tables
-from tests.builders import RUN, by_key, in_any_order
+from tests.builders import RUN, by_key, in_any_order, write_tables
 from tests.comparison import assert_same_rows, duckdb_over
 
 
@@ -82,3 +83,13 @@ def test_a_published_report_reads_back_unchanged(spark, new_store, awkward_dir,
         expected = connection.sql(sql_for(name))
         published = f"SELECT {', '.join(expected.columns)} FROM '{bundle}/{name}/*.parquet'"
         assert_same_rows(expected.fetchall(), connection.sql(published).fetchall(), ordered=True)
+
+
+def test_an_erasure_names_the_export_that_the_person_once_asked_for(cli, tmp_path, capsys):
+    access = {"employee_id": "both", "request_kind": "access"}
+    inputs = write_tables(tmp_path / "requests", privacy_requests=[access])
+    assert cli("run", "--stop-after=commutes") == cli("export", f"--inputs={inputs}") == 0
+    assert cli("erase-everywhere") == EXIT_UNSETTLED
+    named = {word for word in capsys.readouterr().out.split() if word.startswith(str(tmp_path))}
+    export = f"{tmp_path}/output/exports/{RUN.file_stamp}"
+    assert named == {f"{export}/{own}" for own in ("employees", "employee_sports", "activities")}
