@@ -30,6 +30,9 @@ log = logging.getLogger(__name__)
 # Tables that the job consults but that no delivery replaces.
 LOOKUP_TABLES = ("sport_catalog", "gazetteer", "geocode_cache")
 
+# Tables that a quality score speaks for.
+_SCORED_TABLES = ("employees", "employee_sports", "activities")
+
 BEFORE_GATE = ("roster", "activities", "commutes", "quality")
 AFTER_GATE = ("rewards", "report", "notify", "finalize")
 STAGES = BEFORE_GATE + AFTER_GATE
@@ -86,11 +89,17 @@ class NightlyJob:
         self._as_logged(entry)._perform(stage, started)
 
     def _require_passed(self, entry: Row | None) -> None:
-        """A logged score vouches only for the tables as they were then."""
+        """A logged score vouches only for the tables as they were; changed ones must pass anew."""
         quality.apply_gate(self.run, entry.dq_score if entry else None)
         newer = self.store.read("employees").where(F.col("loaded_at") > moment(entry.run_date))
         if not newer.isEmpty():
             raise quality.RunBlocked(f"the roster was loaded again after run {entry.run_id}")
+        if Journal(self.store, entry.run_id).details().get("quality") != self._revisions():
+            run = self._as_logged(entry).run
+            quality.apply_gate(run, quality.assess(self.store, run).score)
+
+    def _revisions(self) -> dict[str, int]:
+        return {table: self.store.revision(table) for table in _SCORED_TABLES}
 
     def _as_logged(self, entry: Row | None) -> NightlyJob:
         return replace(self, run=replace(self.run, at=entry.run_date)) if entry else self
@@ -111,7 +120,7 @@ class NightlyJob:
             "roster": self._load_roster,
             "activities": self._load_activities,
             "commutes": lambda: commutes.validate_commutes(store, run.policy, self.resolver),
-            "quality": lambda: quality.score_run(store, run),
+            "quality": self._score,
             "rewards": self._reward,
             "report": self._report,
             "notify": lambda: notifying.notify(store, run, self.sender),
@@ -132,6 +141,11 @@ class NightlyJob:
         counts = loading.load_activities(self.store, self.deliveries["activities"])
         return {"activities": counts.loaded}
 
+    def _score(self) -> dict[str, int]:
+        scored = self._revisions()
+        quality.score_run(self.store, self.run)
+        return scored
+
     def _reward(self) -> None:
         if self.forgets_leavers:
             forget_leavers(self.store)

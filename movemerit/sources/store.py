@@ -98,6 +98,10 @@ class Store:
         """What the writer of the whole table recorded about it. Any later write voids that."""
         return self._manifests.newest(table).facts
 
+    def revision(self, table: str) -> int:
+        """A number that grows with every write to the table; 0 before the first."""
+        return max((write.number for write in self._manifests.newest(table).writes), default=0)
+
     def replace(
         self,
         table: str,
@@ -217,8 +221,7 @@ class Store:
         self._manifests.change(table, in_their_place)
 
     def _new_folder(self, table: str, scope: str) -> str:
-        last = max((write.number for write in self._manifests.newest(table).writes), default=0)
-        names = (f"{table}/{number:06d}-{scope}" for number in count(last + 1))
+        names = (f"{table}/{number:06d}-{scope}" for number in count(self.revision(table) + 1))
         return next(filter(self.folder.claim, names))
 
     def _commit_whole(self, table: str, write: Write, facts: Facts | None) -> None:

@@ -96,6 +96,17 @@ def test_no_command_pays_or_publishes_a_blocked_delivery(cli, new_store, tmp_pat
     assert "rewards" not in new_store().names() and not (tmp_path / "output").exists()
 
 
+def test_a_delivery_loaded_after_the_score_must_pass_the_gate_too(cli, new_store, tmp_path):
+    assert cli("run", "--stop-after=quality") == 0
+    faulty = {"date_embauche": "01/01/2099", "moyen_deplacement": "teleport"}
+    staff = [{"id_salarie": "new", **faulty}, {"id_salarie": "remote", "adresse": "far"}]
+    worse = write_tables(tmp_path / "worse", hr_rows=staff)
+    assert cli("stage", "roster", f"--inputs={worse}") == 0
+    assert cli("stage", "rewards", "--quality-threshold=95") == EXIT_BLOCKED
+    assert "rewards" not in new_store().names()
+    assert cli("stage", "roster") == cli("stage", "rewards", "--quality-threshold=95") == 0
+
+
 def test_a_tier_holds_only_its_current_rows(cli, spark, tmp_path):
     analyst = tmp_path / "output/tiers/analyst"
     assert cli("run", "--stop-after=rewards") == cli("publish-tiers") == 0
