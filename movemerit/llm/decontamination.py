@@ -1,14 +1,17 @@
 """Finding benchmark items inside documents, with built-in Spark functions only.
 
 A text is a sequence of word shingles, weighted by how few items hold them. A *window* has as many
-shingles as some item and starts at one that the benchmark knows. Its SimHash is the weighted
-majority of those shingles' bits. Unknown shingles get no vote, since they could only add noise, so
-the bulk of a corpus ends at the join with the weights.
-
-Fingerprints are cut into four blocks. Two within Hamming distance ``r`` differ by at most
-``r // 4`` bits in one of them, so an equi-join with all such variants of the items' blocks finds
-every pair within the radius (Norouzi, Punjani and Fleet, "Multi-Index Hashing", 2012). The exact
-weighted Jaccard similarity of the two bags of shingles, unknown ones included, then decides.
+shingles as some item and starts at one that the benchmark knows, so the bulk of a corpus ends at
+the join with the weights. The exact weighted Jaccard similarity of the two bags of shingles,
+unknown ones included, decides whether a window is a leak.
+
+A window of similarity ``s`` holds at least ``s`` of its item's weight, which the item's commonest
+shingles alone cannot supply. Each item is filed in the *block* of each of its other shingles, and
+an equi-join with the blocks finds every match (prefix filtering: Chaudhuri, Ganti and Kaushik,
+"A Primitive Operator for Similarity Joins in Data Cleaning", 2006).
+
+A leak also reports the Hamming distance of the two SimHashes, each the weighted majority of the
+known shingles' bits. The similarity puts no bound on that distance, so the search does not use it.
 """
 
 from __future__ import annotations
@@ -18,7 +21,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from movemerit.functions.numbers import constant_array
 from movemerit.llm.frames import (
     KEY,
     broadcast_if_few,
@@ -32,18 +34,21 @@ from movemerit.llm.frames import (
 )
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
-_BITS, _BLOCKS = 60, 4
-_BLOCK_BITS = _BITS // _BLOCKS
+_BITS = 60
 # The share of documents in which to look for shingles so common that their join must be salted.
 _PROFILED_SHARE = 0.1
 
 
 @dataclass(frozen=True)
 class Matching:
-    """What counts as a leak: a window within ``radius`` of 60 bits, and at least that similar."""
+    """What counts as a leak: every window that is at least that similar to an item.
+
+    A ``radius`` also requires the two fingerprints to differ in at most so many of their 60 bits,
+    which leaves out some windows that are similar enough.
+    """
 
     similarity: float = 0.6
-    radius: int = 11
+    radius: int | None = None
     shingle_words: int = 3
 
 
@@ -106,14 +111,15 @@ class _Ballot:
 
 @dataclass(frozen=True)
 class _Index:
-    """The benchmark: shingle ``weights``, fingerprinted ``items`` and their ``bags``."""
+    """The benchmark: shingle ``weights``, and the ``items`` with their ``bags`` and ``blocks``."""
 
     weights: DataFrame
     items: DataFrame
     bags: DataFrame
+    blocks: DataFrame
     n_items: int
     n_shingles: int
-    sizes: list[int]
+    longest: int
     lightest: int
     top_weight: int
     ballot: _Ballot
@@ -122,8 +128,8 @@ class _Index:
 def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
     index = _index(benchmark, matching)
     tiles = settle(_tiles(docs, index, matching))
-    windows = settle(_windows(tiles, index, matching))
-    candidates = settle(_within_radius(windows, index, matching))
+    suspects = settle(_suspects(tiles, index))
+    candidates = settle(_windows(suspects, tiles, index, matching))
     return settle(_verified(candidates, tiles, index, matching))
 
 
@@ -148,22 +154,41 @@ def _index(benchmark: DataFrame, matching: Matching) -> _Index:
     # The binary digits of the number of items for each one that holds the shingle.
     rarity = F.length(F.bin(F.floor(n_items / F.count("*")))).alias("weight")
     weights = settle(bags.groupBy("shingle").agg(rarity, F.max("times").alias("most")))
-    top_weight = n_items.bit_length()
-    ballot = _Ballot.counting_to(2 * max(per_size) * top_weight)
+    longest, top_weight = max(per_size), n_items.bit_length()
+    ballot = _Ballot.counting_to(2 * longest * top_weight)
     weight = F.col("weight") * F.col("times")
     counters = [F.sum(votes) for votes in ballot.votes("shingle", weight).values()]
+    weighted = join_counted(bags, weights, n_shingles, "shingle", spread_by=["item"])
     items = settle(
-        join_counted(bags, weights, n_shingles, "shingle", spread_by=["item"])
-        .groupBy("item", "item_id")
-        .agg(
+        weighted.groupBy("item", "item_id").agg(
             F.sum("times").alias("size"),
             F.sum(weight).alias("item_weight"),
             ballot.fingerprint(counters, F.sum(weight)).alias("item_print"),
         )
     )
     lightest = items.agg(F.min("item_weight")).first()[0] or 1
-    bags, sizes = bags.select(_bag_entry(), "times"), sorted(per_size)
-    return _Index(weights, items, bags, n_items, n_shingles, sizes, lightest, top_weight, ballot)
+    bags, blocks = bags.select(_bag_entry(), "times"), _blocks(weighted, matching)
+    return _Index(
+        weights, items, bags, blocks, n_items, n_shingles, longest, lightest, top_weight, ballot
+    )
+
+
+def _blocks(weighted: DataFrame, matching: Matching) -> DataFrame:
+    """Each item's rarer shingles, with the weight that each can ``offer`` and the sum ``needed``.
+
+    The commonest shingles, up to half the weight that a match shares, are taken as present in
+    every text. A phrase that all items have then does not pair each text with each of them.
+    """
+    offer, least, item = F.col("offer"), F.col("least"), Window.partitionBy("item")
+    granted = F.sum(F.when(F.col("common"), offer).otherwise(0)).over(item)
+    return (
+        weighted.withColumn("offer", F.col("weight") * F.col("times"))
+        .withColumn("least", F.floor(matching.similarity * F.sum(offer).over(item)))
+        .withColumn("common", 2 * F.sum(offer).over(item.orderBy("weight", "shingle")) <= least)
+        .withColumn("needed", least - granted)
+        .where(~F.col("common"))
+        .select(F.col("shingle").alias("block"), "item", offer, "needed")
+    )
 
 
 def _bag_entry() -> Column:
@@ -177,7 +202,7 @@ def _tiles(docs: DataFrame, index: _Index, matching: Matching) -> DataFrame:
     no row or group is larger than that. A tile is left out if all its shingles, each as often as
     any item has it, weigh too little for a match.
     """
-    own = F.floor(F.col("position") / index.sizes[-1])
+    own = F.floor(F.col("position") / index.longest)
     so_far = Window.partitionBy(*KEY, "tile").orderBy("position")
     summed = {"total": F.col("weight")} | index.ballot.votes("shingle", F.col("weight"))
     known = F.sort_array(F.collect_list(F.struct("position", "shingle", "weight", *summed)))
@@ -201,11 +226,23 @@ def _tiles(docs: DataFrame, index: _Index, matching: Matching) -> DataFrame:
     )
 
 
-def _windows(tiles: DataFrame, index: _Index, matching: Matching) -> DataFrame:
-    """Each window's ``size``, weight and fingerprint, and its ``first`` and ``last`` known shingle.
+def _suspects(tiles: DataFrame, index: _Index) -> DataFrame:
+    """Each tile with every item of whose rarer shingles it holds enough for a match."""
+    probes = tiles.select(*KEY, "tile", F.explode(F.array_distinct("known.shingle")).alias("block"))
+    return (
+        join_counted(probes, index.blocks, index.n_shingles, "block", spread_by=[*KEY, "tile"])
+        .groupBy(*KEY, "tile", "item", "needed")
+        .agg(F.sum("offer").alias("offered"))
+        .where(F.col("offered") >= F.col("needed"))
+        .select(*KEY, "tile", "item")
+    )
+
+
+def _windows(suspects: DataFrame, tiles: DataFrame, index: _Index, matching: Matching) -> DataFrame:
+    """Each suspect's windows: their weight, ``distance``, and ``first`` and ``last`` known shingle.
 
-    An unknown shingle weighs as much as the rarest known one. Windows in which those alone rule out
-    a match are not listed.
+    An unknown shingle weighs as much as the rarest known one. A window is not listed if it would
+    fall short even with all of its known shingles in the item.
     """
     known, head, size, last = map(F.col, ("known", "head", "size", "last"))
 
@@ -220,46 +257,24 @@ def _windows(tiles: DataFrame, index: _Index, matching: Matching) -> DataFrame:
     window_weight = weight + (size - (last - F.col("first") + 1)) * index.top_weight
     votes = index.ballot.votes("head.shingle", head.weight)
     counters = [known[last][name] - head[name] + own for name, own in votes.items()]
-    return (
-        tiles.withColumn("latest", latest)
+    most_shared = F.least("known_weight", "item_weight")
+    at_best = most_shared / (F.col("window_weight") + F.col("item_weight") - most_shared)
+    sized = join_counted(suspects, index.items, index.n_items, "item", spread_by=[*KEY, "tile"])
+    windows = (
+        sized.join(tiles.hint("merge"), [*KEY, "tile"])
+        .withColumn("latest", latest)
         .select("*", F.posexplode(known).alias("first", "head"))
-        .where(F.floor(head.position / index.sizes[-1]) == F.col("tile"))
-        .withColumn("size", F.explode(constant_array(index.sizes, "int")))
-        .withColumn("last", F.col("latest")[end])
+        .where(F.floor(head.position / index.longest) == F.col("tile"))
+        .withColumn("last", F.col("latest")[end.cast("int")])
         .withColumns({"window_weight": window_weight, "known_weight": weight})
-        .where(F.col("known_weight") / F.col("window_weight") >= matching.similarity)
+        .where(at_best >= matching.similarity)
         .withColumn("print", index.ballot.fingerprint(counters, F.col("known_weight")))
-        .select(*KEY, "tile", "first", last, size, "window_weight", "print")
-    )
-
-
-def _within_radius(windows: DataFrame, index: _Index, matching: Matching) -> DataFrame:
-    """Each window with every item of its size whose fingerprint is within the radius."""
-
-    def block_keys(fingerprint: str) -> Column:
-        """Per block, one number made of the size, the block's place and its bits."""
-        blocks = (
-            F.shiftleft(F.col("size").cast("long") * _BLOCKS + place, _BLOCK_BITS)
-            + F.shiftright(fingerprint, place * _BLOCK_BITS).bitwiseAND((1 << _BLOCK_BITS) - 1)
-            for place in range(_BLOCKS)
-        )
-        return F.explode(F.array(*blocks)).alias("block")
-
-    slack = matching.radius // _BLOCKS
-    flips = [bits for bits in range(1 << _BLOCK_BITS) if bits.bit_count() <= slack]
-    variants = (
-        index.items.select("item", "item_print", block_keys("item_print"))
-        .withColumn("flip", F.explode(constant_array(flips, "int")))
-        .select("item", "item_print", F.col("block").bitwiseXOR(F.col("flip")).alias("block"))
-    )
-    distance = F.bit_count(F.col("print").bitwiseXOR(F.col("item_print")))
-    probes = windows.select("*", block_keys("print"))
-    return (
-        join_counted(probes, variants, index.n_items * _BLOCKS * len(flips), "block", spread_by=KEY)
-        .where(distance <= matching.radius)
-        .select(*KEY, "tile", "first", "last", "window_weight", "item", distance.alias("distance"))
-        .distinct()
+        .withColumn("distance", F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))))
+        .select(*KEY, "tile", "first", last, "window_weight", "item", "distance")
     )
+    if matching.radius is None:
+        return windows
+    return windows.where(F.col("distance") <= matching.radius)
 
 
 def _verified(

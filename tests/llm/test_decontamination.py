@@ -79,6 +79,43 @@ def test_it_equals_comparing_every_window_with_every_item(spark, documents, item
     assert {8, 9} <= {leak[2] for own in expected.values() for leak in own}
 
 
+def test_every_window_that_is_similar_enough_is_found_whatever_its_fingerprint(documents, items):
+    # Made up for the test: items with a common opening, and edited, cut or spliced copies of them.
+    chance = random.Random(2)
+    benchmark = {n: prose(0, 12) + prose(n, 3 + n) + ["la"] * (n % 6) for n in range(1, 17)}
+    texts = {}
+    for n in range(400):
+        words, other = list(benchmark[n % 16 + 1]), benchmark[chance.randint(1, 16)]
+        for _ in range(n % 3):
+            words[chance.randrange(len(words))] = "edit"
+        kept = len(words) - chance.randrange(len(words) // 4)
+        texts[n] = prose(-n - 100, chance.randrange(50)) + words[:kept] + other[12 : 12 + n % 7]
+
+    bags = {item: Counter(runs_of(words, 3)) for item, words in benchmark.items()}
+    holders = Counter(run for bag in bags.values() for run in bag)
+
+    def weight(bag):
+        return sum((len(bags) // holders.get(run, 1)).bit_length() for run in bag.elements())
+
+    def leaks(runs):
+        starts = [at for at, run in enumerate(runs) if run in holders]
+        for item, bag in bags.items():
+            padded = runs + [None] * bag.total()
+            windows = (Counter(padded[at : at + bag.total()]) for at in starts)
+            best = max((weight(own & bag) / weight(own | bag) for own in windows), default=0)
+            if best >= Matching().similarity:
+                yield item, best
+
+    docs = documents({n: " ".join(words) for n, words in texts.items()})
+    sought = items({n: " ".join(words) for n, words in benchmark.items()})
+    expected = {n: list(leaks(runs_of(words, 3))) for n, words in texts.items()}
+    found = by_key(flag_contamination(docs, sought), "doc_id", "leaks")
+    assert {n: [leak[:2] for leak in own] for n, own in found.items()} == expected
+    assert max(leak.distance for own in found.values() for leak in own) > 15
+    clean = {row.doc_id for row in drop_contaminated(docs, sought).collect()}
+    assert clean == {n for n, own in expected.items() if not own}
+
+
 def test_layout_and_an_edit_do_not_hide_an_item_but_a_fragment_is_no_leak(documents, items):
     item, long = prose(1, 40), ODD_TEXTS[8]
     leaking = [
