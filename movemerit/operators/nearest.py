@@ -2,23 +2,28 @@
 
 Points are grouped into nested cubes in space, so neither the poles nor the date line are special.
 Each place descends through the cubes with one join per level, keeping only those that could hold
-something nearer than a point that it has already seen.
+something nearer than a point that it has already seen. Its neighbours along a space-filling curve
+are the first that it sees, so it starts among cubes of about their distance, and not at the top.
 """
 
 from __future__ import annotations
 
 from functools import partial
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from movemerit.functions import geo
+from movemerit.functions.numbers import clamp
 from movemerit.operators.skew import lookup
 from movemerit.session import side_by_side
 from movemerit.sources.scratch import materialize
 
 # The largest cubes are the eight octants of the globe.
 _CUBE_KM = (16384, 2048, 256, 32, 4, 0.5)
+_POINTS_PER_CUBE = 512
+_CURVE_BITS = 30
 _AXES = "xyz"
 _ROUNDING_KM = 1e-6
 
@@ -29,56 +34,127 @@ def nearest_points(places: DataFrame, points: DataFrame) -> DataFrame:
     ``nearest`` is a struct of lat and lon; of tied points it is the most southern, then western.
     Rows without a position are ignored on both sides.
     """
-    spots = materialize(_in_space(points).withColumn("nearest", F.struct("lat", "lon")))
-    parents = (F.lit(0).cast("long"), *map(_cube, _CUBE_KM))
-    builders = {
-        size: partial(_cubes, spots, parents[level], size) for level, size in enumerate(_CUBE_KM)
-    }
-    spot = F.array(*_AXES).alias("spot")
-    at_root = _in_space(places).select("lat", "lon", spot, parents[0].alias("parent"))
-    searching = materialize(at_root)
-    for cubes in side_by_side(places.sparkSession, builders).values():
-        seen = F.min(_distance(F.col("sample"))).over(Window.partitionBy("lat", "lon"))
-        searching = materialize(
-            lookup(searching, cubes, "parent", "inner", spread_by=["lat", "lon"])
-            .withColumn("seen", seen)
-            .where(_distance(F.col("low"), F.col("high")) <= F.col("seen") + _ROUNDING_KM)
-            .select("lat", "lon", "spot", F.col("cube").alias("parent"))
+    spots = materialize(_positions(points))
+    waiting = materialize(_with_first_bound(materialize(_positions(places)), spots))
+    seen, reach = F.col("seen"), F.col("seen") + _ROUNDING_KM
+    levels = _levels(_in_space(spots))
+    # A place starts in the smallest cubes of which it can reach at most two along each axis.
+    start_km = F.least(*(F.when(2 * reach < size, float(size)) for size in levels))
+
+    def among(searching: DataFrame, contents: DataFrame) -> DataFrame:
+        return lookup(_in_space(searching), contents, "parent", "inner", spread_by=["lat", "lon"])
+
+    searching = waiting.where(start_km.isNull()).withColumn("parent", _cube(None))
+    for size, cubes in levels.items():
+        descending = (
+            among(searching, cubes)
+            .withColumn("gap", _distance(F.col("low"), F.col("high")))
+            .where(F.col("gap") <= reach)
+            .withColumn("seen", F.least(seen, _distance(F.col("sample"))))
+            .withColumn("seen", F.min(seen).over(Window.partitionBy("lat", "lon")))
+            .where(F.col("gap") <= reach)
+            .select(*waiting.columns, F.col("cube").alias("parent"))
         )
-    leaves = spots.select(parents[-1].alias("parent"), F.array(*_AXES).alias("sample"), "nearest")
+        starting = _in_space(waiting.where(start_km == size))
+        around = F.explode(_cubes_within(reach, size))
+        searching = materialize(descending.union(starting.select(*waiting.columns, around)))
+    leaves = _in_space(spots).select(
+        _cube(min(levels)).alias("parent"),
+        F.array(*_AXES).alias("sample"),
+        F.struct("lat", "lon").alias("nearest"),
+    )
     return (
-        lookup(searching, leaves, "parent", "inner", spread_by=["lat", "lon"])
+        among(searching, leaves)
+        .withColumn("gap", _distance(F.col("sample")))
+        .where(F.col("gap") <= reach)
         .groupBy("lat", "lon")
-        .agg(F.min(F.struct(_distance(F.col("sample")), "nearest")).nearest.alias("nearest"))
+        .agg(F.min(F.struct("gap", "nearest")).nearest.alias("nearest"))
     )
 
 
+def along_curve(bits: int) -> Column:
+    """The place on a Z-order curve: so many bits of ``lon`` and of ``lat``, interleaved."""
+
+    def spread_out(degrees: str) -> Column:
+        step = F.floor(clamp(F.col(degrees) / 360 + 0.5, 0, 1) * 2**bits)
+        return F.conv(F.bin(step), 4, 10).cast("long")
+
+    return 2 * spread_out("lat") + spread_out("lon")
+
+
+def _positions(rows: DataFrame) -> DataFrame:
+    return rows.where(geo.is_position(F.col("lat"), F.col("lon"))).select("lat", "lon").distinct()
+
+
 def _in_space(rows: DataFrame) -> DataFrame:
     lat, lon = F.radians("lat"), F.radians("lon")
     direction = (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))
     axes = {axis: geo.EARTH_RADIUS_KM * own for axis, own in zip(_AXES, direction, strict=True)}
-    placed = rows.where(geo.is_position(F.col("lat"), F.col("lon")))
-    return placed.select("lat", "lon").distinct().withColumns(axes)
+    return rows.withColumns(axes)
+
+
+def _with_first_bound(places: DataFrame, spots: DataFrame) -> DataFrame:
+    """Add ``seen``: how far the nearer point beside a place on the curve is, or else infinity."""
+    stretches = (
+        places.withColumn("is_point", F.lit(False))
+        .union(spots.withColumn("is_point", F.lit(True)))
+        .withColumn("curve", along_curve(_CURVE_BITS))
+        .repartitionByRange("curve")
+        .withColumn("stretch", F.spark_partition_id())
+        .repartition("stretch")
+    )
+    point = F.last(F.when(F.col("is_point"), F.array(*_AXES)), ignorenulls=True)
+    stretch = Window.partitionBy("stretch").rowsBetween(Window.unboundedPreceding, 0)
+    sides = {
+        "before": point.over(stretch.orderBy("curve", "is_point")),
+        "after": point.over(stretch.orderBy(F.desc("curve"), F.desc("is_point"))),
+    }
+    seen = F.least(*(_distance(F.col(side)) for side in sides), F.lit(float("inf")))
+    flanked = _in_space(stretches).withColumns(sides).where(~F.col("is_point"))
+    return flanked.select("lat", "lon", seen.alias("seen"))
+
+
+def _levels(spots: DataFrame) -> dict[float, DataFrame]:
+    """The cubes of each size, from the largest down to a size at which none is crowded."""
+    builders = {
+        size: partial(_cubes, spots, parent_size, size)
+        for parent_size, size in zip((None, *_CUBE_KM), _CUBE_KM, strict=False)
+    }
+    levels, size = side_by_side(spots.sparkSession, builders), _CUBE_KM[-1]
+    is_crowded = F.col("n_points") > _POINTS_PER_CUBE
+    while size > _ROUNDING_KM and not levels[size].where(is_crowded).isEmpty():
+        levels[size / 8] = _cubes(spots, size, size / 8)
+        size /= 8
+    return levels
+
+
+def _cube(size_km: float | None) -> Column:
+    """The key of the row's cube; without a size, of the globe. Cubes may safely share a key."""
+    if size_km is None:
+        return F.lit(0).cast("long")
+    return F.xxhash64(*(F.floor(F.col(axis) / size_km) for axis in _AXES))
 
 
-def _cube(size_km: float) -> Column:
-    x, y, z = (F.floor(F.col(axis) / size_km) for axis in _AXES)
-    return (x * 100_000 + y) * 100_000 + z
+def _cubes_within(reach: Column, size_km: float) -> Column:
+    """The keys of the cubes around the row, up to a reach of less than half their size."""
+    ends = ([F.floor((F.col(axis) + way) / size_km) for way in (-reach, reach)] for axis in _AXES)
+    return F.array_distinct(F.array(*(F.xxhash64(*corner) for corner in product(*ends))))
 
 
-def _cubes(spots: DataFrame, parent: Column, size_km: float) -> DataFrame:
+def _cubes(spots: DataFrame, parent_km: float | None, size_km: float) -> DataFrame:
     """The occupied cubes, each with the box around its points and one of them as ``sample``."""
     return materialize(
-        spots.groupBy(parent.alias("parent"), _cube(size_km).alias("cube")).agg(
+        spots.groupBy(_cube(parent_km).alias("parent"), _cube(size_km).alias("cube")).agg(
             F.array(*map(F.min, _AXES)).alias("low"),
             F.array(*map(F.max, _AXES)).alias("high"),
-            F.min(F.array(*_AXES)).alias("sample"),
+            F.array(*map(F.first, _AXES)).alias("sample"),
+            F.count("*").alias("n_points"),
         )
     )
 
 
 def _distance(low: Column, high: Column | None = None) -> Column:
-    """From ``spot`` to a point or a box, in a straight line, which orders as the surface does."""
-    high, spot = low if high is None else high, F.col("spot")
+    """From the row to a point or a box, in a straight line, which orders as the surface does."""
+    high, spot = low if high is None else high, list(map(F.col, _AXES))
     gaps = (F.greatest(low[n] - spot[n], spot[n] - high[n], F.lit(0)) for n in range(3))
-    return F.sqrt(sum(gap**2 for gap in gaps))
+    return F.when(low.isNotNull(), F.sqrt(sum(gap**2 for gap in gaps)))

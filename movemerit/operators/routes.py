@@ -3,7 +3,8 @@
 Everyone goes to the same office, so one shortest-path search per mode, backwards from the office,
 serves all employees. Arcs are laid along a space-filling curve and cut into tiles of equal size, so
 a crowded town makes more tiles and not a larger one. A pass runs Dijkstra's algorithm inside every
-tile that a shorter route has just entered; there are as many passes as tiles crossed.
+tile that a shorter route has just entered; there are as many passes as tiles crossed. The arcs stay
+in their buckets throughout, and a pass writes only the shorter routes that leave a tile.
 """
 
 from __future__ import annotations
@@ -11,28 +12,36 @@ from __future__ import annotations
 import heapq
 import math
 import sys
-from collections import defaultdict
+from itertools import count
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from movemerit.functions import geo
-from movemerit.functions.numbers import clamp, is_true
+from movemerit.functions.numbers import is_true
 from movemerit.operators.commutes import km_to_office, limit_km
 from movemerit.operators.keyed import stacked
-from movemerit.operators.nearest import nearest_points
+from movemerit.operators.nearest import along_curve, nearest_points
 from movemerit.operators.ordering import numbered
 from movemerit.operators.skew import lookup
 from movemerit.policy import CYCLE, WALK, Policy
 from movemerit.session import side_by_side
+from movemerit.sources.buckets import bucketed, bucketed_table
 from movemerit.sources.scratch import materialize
+from movemerit.sources.store import empty_table
 
 # Executors get this module's task code with the task, so they need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _CURVE_BITS = 20
+_TILES_PER_BUCKET = 16
+_UNREACHED = 2**62
+_ARRIVALS = "tile long, node long, metres long, step int"
+_EXITS = "node long, first_tile long, last_tile long, found_in long, metres long"
 
 
 def check_by_road(
@@ -78,27 +87,45 @@ def check_by_road(
 
 def metres_from(starts: DataFrame, arcs: DataFrame) -> DataFrame:
     """The shortest way in ``metres`` to each ``node`` that the arcs reach from a start ``node``."""
-    tiles = materialize(arcs.select("node", "tile").distinct())
-    # ``found_in`` is the tile that has just improved a label, and so has nothing more to do for it.
-    labels = starts.select(
-        "node", F.lit(0).cast("long").alias("metres"), F.lit(-1).alias("found_in")
+    spark, tile = arcs.sparkSession, F.col("tile").cast("long")
+    # The arcs that leave a busy junction may fill several tiles.
+    spans = materialize(
+        arcs.groupBy("node").agg(F.min(tile).alias("first_tile"), F.max(tile).alias("last_tile"))
     )
-    while True:
-        labels = materialize(labels)
-        placed = labels.join(tiles, "node")
-        entered = materialize(placed.where("found_in != tile").select("tile").distinct())
-        if entered.isEmpty():
-            return labels.drop("found_in")
-        streets, known = (rows.join(entered, "tile", "left_semi") for rows in (arcs, placed))
-        shorter = streets.groupBy("tile").cogroup(known.groupBy("tile"))
-        labels = (
-            labels.withColumn("found_in", F.lit(None))
-            .unionByName(shorter.applyInArrow(_relax, "node long, metres long, found_in long"))
-            .groupBy("node")
-            .agg(F.min(F.struct("metres", "found_in")).alias("best"))
-            .select("node", "best.*")
+    tiles = (spans.agg(F.max("last_tile")).first()[0] or 0) + 1
+    buckets = max(min(tiles, spark.sparkContext.defaultParallelism), tiles // _TILES_PER_BUCKET)
+    onwards = spans.withColumnRenamed("node", "next_node")
+    signposted = lookup(arcs.withColumn("tile", tile), onwards, "next_node", spread_by=["node"])
+    streets = bucketed(signposted.repartition(buckets, "tile"), "tile", buckets)
+
+    def arriving(exits: DataFrame, step: int, entered: Observation) -> DataFrame:
+        return (
+            exits.withColumn("tile", F.explode(F.sequence("first_tile", "last_tile")))
+            .where("tile != found_in")
+            .select("tile", "node", "metres", F.lit(step).alias("step"))
+            .repartition(buckets, "tile")
+            .observe(entered, F.collect_set("tile").alias("tiles"))
         )
 
+    origins = starts.select(F.col("node").cast("long"), F.lit(0).cast("long").alias("metres"))
+    entered = Observation()
+    first = arriving(origins.join(spans, "node").withColumn("found_in", F.lit(-1)), 0, entered)
+    with bucketed_table(empty_table(spark, _ARRIVALS), "tile", buckets) as arrivals:
+
+        def by_tile(wanted: Column):
+            own, known = (rows.where(wanted) for rows in (streets, spark.table(arrivals)))
+            return own.groupBy("tile").cogroup(known.groupBy("tile"))
+
+        first.write.insertInto(arrivals)
+        for step in count(1):
+            if not entered.get["tiles"]:
+                break
+            exits = by_tile(tile.isin(entered.get["tiles"])).applyInArrow(_shorter_exits, _EXITS)
+            entered = Observation()
+            arriving(exits, step, entered).write.insertInto(arrivals)
+        reached = by_tile(F.lit(True)).applyInArrow(_all_reached, "node long, metres long")
+    return reached.union(origins).groupBy("node").agg(F.min("metres").alias("metres"))
+
 
 def _route_lengths(
     homes: DataFrame, junctions: DataFrame, arcs: DataFrame, office: tuple[float, float]
@@ -134,7 +161,8 @@ def _arcs(roads: DataFrame, mode: str) -> DataFrame:
 
 
 def _tiled(arcs: DataFrame, junctions: DataFrame, arcs_per_tile: int) -> DataFrame:
-    curve = junctions.select(F.col("junction_id").alias("node"), _along_curve().alias("curve"))
+    place = along_curve(_CURVE_BITS).alias("curve")
+    curve = junctions.select(F.col("junction_id").alias("node"), place)
     far_ends = curve.select(F.col("node").alias("next_node"))
     arcs = materialize(arcs)
     placed = lookup(arcs, curve, "node", "inner", spread_by=["next_node"])
@@ -143,33 +171,55 @@ def _tiled(arcs: DataFrame, junctions: DataFrame, arcs_per_tile: int) -> DataFra
     return numbered(known, "curve", "node", "next_node").select(tile, *arcs.columns)
 
 
-def _along_curve() -> Column:
-    """The place on a Z-order curve: the bits of longitude and latitude, interleaved."""
+def _shorter_exits(arcs: pa.Table, arrivals: pa.Table) -> pa.Table:
+    """The routes on to other tiles that the newest arrivals in this one have shortened."""
+    nodes, labels = _search_tile(arcs, arrivals)
+    tile = pc.field("tile")
+    leaving = arcs.filter((pc.field("first_tile") != tile) | (pc.field("last_tile") != tile))
+    ends, once = np.unique(leaving["next_node"].to_numpy(), return_index=True)
+    found = labels[nodes.searchsorted(ends)]
+    exits = {
+        "node": ends.astype(np.int64),
+        "first_tile": leaving["first_tile"].take(once),
+        "last_tile": leaving["last_tile"].take(once),
+        "found_in": leaving["tile"].take(once),
+        "metres": found // 2,
+    }
+    return pa.table(exits).filter(pa.array(found % 2 == 1))
 
-    def spread_out(degrees: str) -> Column:
-        step = F.floor(clamp(F.col(degrees) / 360 + 0.5, 0, 1) * 2**_CURVE_BITS)
-        return F.conv(F.bin(step), 4, 10).cast("long")
 
-    return 2 * spread_out("lat") + spread_out("lon")
+def _all_reached(arcs: pa.Table, arrivals: pa.Table) -> pa.Table:
+    """The shortest way to each node that one tile's arcs reach from its arrivals."""
+    nodes, labels = _search_tile(arcs, arrivals)
+    reached = labels < _UNREACHED
+    return pa.table({"node": nodes[reached], "metres": labels[reached] // 2})
 
 
-def _relax(arcs: pa.Table, labels: pa.Table) -> pa.Table:
-    """Dijkstra over one tile's arcs from its fresh labels; returns the labels that got shorter."""
-    leaving = defaultdict(list)
-    for node, *arc in zip(*arcs.select(["node", "next_node", "length_m"]).to_pydict().values()):
-        leaving[node].append(arc)
-    best = dict(zip(labels["node"].to_pylist(), labels["metres"].to_pylist(), strict=True))
-    fresh = labels["node"].filter(labels["found_in"].is_valid()).to_pylist()
-    queue, improved = sorted((best[node], node) for node in fresh), {}
+def _search_tile(arcs: pa.Table, arrivals: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Dijkstra over one tile's arcs from all its arrivals; returns sorted nodes and their labels.
+
+    A label is twice the metres, plus one if only an arrival of the newest step gets there so soon.
+    """
+    ids = [own.to_numpy() for own in (arcs["node"], arcs["next_node"], arrivals["node"])]
+    nodes, places = np.unique(np.concatenate(ids), return_inverse=True)
+    tails, heads, entries = np.split(places, [len(arcs), 2 * len(arcs)])
+    order = tails.argsort()
+    firsts = tails[order].searchsorted(np.arange(len(nodes) + 1)).tolist()
+    heads = heads[order].tolist()
+    lengths = (2 * arcs["length_m"].to_numpy().astype(np.int64))[order].tolist()
+
+    steps = arrivals["step"].to_numpy()
+    offered = 2 * arrivals["metres"].to_numpy() + (steps == steps.max(initial=0))
+    labels = np.full(len(nodes), _UNREACHED)
+    np.minimum.at(labels, entries, offered)
+    best = labels.tolist()
+    queue = sorted((best[node], node) for node in np.unique(entries).tolist())
     while queue:
-        metres, node = heapq.heappop(queue)
-        if metres > best[node]:
+        label, node = heapq.heappop(queue)
+        if label > best[node]:
             continue
-        for next_node, length in leaving[node]:
-            if (total := metres + length) < best.get(next_node, math.inf):
-                best[next_node] = improved[next_node] = total
-                heapq.heappush(queue, (total, next_node))
-    columns = (improved, improved.values(), [labels["tile"][0].as_py()] * len(improved))
-    return pa.table(
-        [pa.array(list(own), pa.int64()) for own in columns], ["node", "metres", "found_in"]
-    )
+        for arc in range(firsts[node], firsts[node + 1]):
+            if (total := label + lengths[arc]) < best[heads[arc]]:
+                best[heads[arc]] = total
+                heapq.heappush(queue, (total, heads[arc]))
+    return nodes, np.array(best, np.int64)

@@ -2,6 +2,7 @@
 
 import heapq
 import random
+import re
 from collections import defaultdict
 from itertools import product
 
@@ -9,7 +10,7 @@ import numpy as np
 import pytest
 
 from movemerit.operators.nearest import nearest_points
-from movemerit.operators.routes import check_by_road
+from movemerit.operators.routes import check_by_road, metres_from
 from movemerit.policy import CAR, CYCLE, WALK, Policy
 from movemerit.queries.commutes import geocode_enrich, road_commute_distance
 from movemerit.sources.tables import Tables
@@ -119,3 +120,28 @@ def test_the_nearest_point_anywhere_on_the_globe(shuffling_spark):
     )
     found = {(lat, lon): nearest for lat, lon, nearest in nearest_points(*frames).collect()}
     assert found == {place: points[km_between(place, points).argmin()] for place in places}
+
+
+def test_the_nearest_point_in_a_dense_town(spark):
+    chance = np.random.default_rng(3)
+    points = [*map(tuple, chance.normal(OFFICE, 0.0003, (3000, 2)).tolist())]
+    spreads = np.repeat([0.0003, 0.01, 5], 40)[:, None]
+    places = [*map(tuple, chance.normal(OFFICE, spreads).tolist()), *points[:5]]
+    frames = (spark.createDataFrame(own, "lat double, lon double") for own in (places, points))
+    found = {(lat, lon): nearest for lat, lon, nearest in nearest_points(*frames).collect()}
+    assert found == {place: points[km_between(place, points).argmin()] for place in places}
+
+
+def test_passes_over_the_tiles_do_not_shuffle_the_arcs_again(spark, events):
+    street = [(node // 2, node, node + 1, 10) for node in range(10)]
+    detour, back, island = (0, 0, 8, 500), (5, 9, 0, 0), (6, 20, 21, 1)
+    arcs = spark.createDataFrame(
+        [*street, detour, back, island], "tile long, node long, next_node long, length_m int"
+    )
+    with events.watching() as nodes:
+        reached = by_key(metres_from(spark.range(1).toDF("node"), arcs), "node", "metres")
+    assert reached == {node: 10 * node for node in range(11)}
+    scans = [node for node in nodes if re.match(r"FileScan.*length_m", node)]
+    assert len(scans) > 5 and all("Bucketed: true" in scan for scan in scans)
+    assert not any(re.match(r"Exchange.*\(tile#.*ENSURE_REQUIREMENTS", node) for node in nodes)
+    assert not spark.catalog.listTables(pattern="movemerit_*")
