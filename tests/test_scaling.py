@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from movemerit.operators import skew
+from movemerit.operators.activities import rollup
 from movemerit.operators.components import lowest_connected
 from movemerit.operators.ordering import SplitWindow, first_per_key, numbered, top
 from movemerit.operators.privacy import without
@@ -150,3 +152,28 @@ def test_costly_steps_are_not_repeated(spark, events, company_dir, name, pattern
     with events.watching() as nodes:
         QUERIES[name](spark, company_dir)
     assert sum(bool(re.match(pattern, node)) for node in nodes) == times
+
+
+@pytest.fixture
+def long_feed(spark, monkeypatch):
+    """A thousand people with twenty activities each, ten days apart, and tasks of 1,000 rows."""
+    monkeypatch.setattr(skew, "_ROWS_PER_CHAIN", 1000, raising=False)
+    return spark.range(20_000).selectExpr(
+        "id AS activity_id",
+        "concat('E', id % 1000) AS employee_id",
+        "timestampadd(DAY, 10 * (id DIV 1000), TIMESTAMP_NTZ '2025-01-01') AS start_date",
+        "'Running' AS sport_type",
+        "5000 AS distance_m",
+        "1800 AS elapsed_seconds",
+    )
+
+
+def tasks_per_employee_shuffle(rows):
+    found = re.findall(r"employee_id#\d+, (\d+)\), REPARTITION_BY_NUM", plan_of(rows))
+    return max(map(int, found), default=0)
+
+
+def test_a_longer_feed_is_rolled_up_in_more_tasks(long_feed, table):
+    result = rollup(long_feed, table("employees", {}))
+    assert tasks_per_employee_shuffle(result) >= 15
+    assert by_key(result.where("totalled = 7"), "n_employees", "n_activities") == {1: 20}
