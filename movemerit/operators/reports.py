@@ -13,7 +13,7 @@ from movemerit.functions.numbers import TOTAL, quotient, zero_if_none
 from movemerit.operators.cleaning import with_declared_sport
 from movemerit.operators.keyed import stacked
 from movemerit.operators.kpis import count_both, key_figures
-from movemerit.operators.ordering import numbered
+from movemerit.operators.ordering import newest_first, numbered
 from movemerit.operators.rewards import of_run
 from movemerit.operators.run_log import stored_reports
 from movemerit.operators.skew import hot_rows
@@ -105,13 +105,13 @@ def kpi_summary(people: DataFrame, run_log: DataFrame, run: Run) -> DataFrame:
 def activity_log(activities: DataFrame, has_repeats: bool = True) -> DataFrame:
     """Every activity once, numbered from the newest back.
 
-    The shuffle that sorts the rows also brings copies together. Only those of a much repeated id
-    are merged before it, so that they do not fill one range.
+    The ranges that sort the rows also bring copies together. Only those of a much repeated id are
+    merged beforehand, so that they do not fill one range.
     """
     hot = hot_rows(activities, "activity_id") if has_repeats else None
     if hot is not None:
         activities = activities.where(~hot).union(activities.where(hot).distinct())
-    return numbered(activities, F.desc("start_date"), "activity_id", distinct=has_repeats)
+    return newest_first(activities, "start_date", "activity_id", distinct=has_repeats)
 
 
 def run_history(rewards: DataFrame, employees: DataFrame) -> DataFrame:
@@ -132,4 +132,4 @@ def run_history(rewards: DataFrame, employees: DataFrame) -> DataFrame:
         "job_version",
         "created_at",
     )
-    return numbered(named, F.desc("created_at"), "employee_id", "run_id")
+    return newest_first(named, "created_at", "employee_id", "run_id", profile=rewards)

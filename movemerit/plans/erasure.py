@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from movemerit.functions.text import pseudonym
 from movemerit.operators import geocoding, privacy
 from movemerit.operators.keyed import stacked
-from movemerit.operators.skew import measured
+from movemerit.operators.skew import fits_broadcast, measured
 from movemerit.plans import personal_data, publishing
 from movemerit.plans.publishing import Outputs
 from movemerit.policy import Run
@@ -102,9 +102,11 @@ def _find_traces(
     sought = stacked(
         own.toDF("mark").withColumn("kind", F.lit(kind)) for kind, (_, own) in marks.items()
     )
+    searched, sought = stacked(held), measured(sought)
+    if fits_broadcast(sought):
+        searched = searched.join(sought, ["kind", "mark"], "left_semi")
     return (
-        stacked(held)
-        .groupBy("location", "dataset", "path", "kind", "mark")
+        searched.groupBy("location", "dataset", "path", "kind", "mark")
         .count()
         .join(sought, ["kind", "mark"], "left_semi")
         .groupBy("location", "dataset", "path")

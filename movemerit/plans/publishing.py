@@ -22,6 +22,7 @@ from movemerit.sources.bundles import Builders, Format, complete_bundles, publis
 from movemerit.sources.folders import Folder
 from movemerit.sources.scratch import materialize
 from movemerit.sources.store import Store
+from movemerit.sources.tables import CODEC
 
 log = logging.getLogger(__name__)
 
@@ -147,7 +148,7 @@ def publish_tier(tiers: Folder, tier: str, datasets: Mapping[str, DataFrame]) ->
             raise PermissionError(f"{name} would show {refused} to the {tier} tier")
     with tiers.staging() as draft:
         writes = {
-            name: partial(dataset.write.parquet, tiers.child(f"{draft}/{name}"))
+            name: partial(dataset.write.parquet, tiers.child(f"{draft}/{name}"), compression=CODEC)
             for name, dataset in datasets.items()
         }
         side_by_side(tiers.spark, writes)

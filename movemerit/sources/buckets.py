@@ -6,16 +6,25 @@ and they can be read again at no further cost.
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from movemerit.sources.scratch import scratch_folder
+from movemerit.sources.tables import CODEC
 
 # A task writes a file for each bucket that it has rows for. Past this, the rows are gathered first.
 _MOST_FILES_PER_TASK = 256
+_FEWEST_ROWS, _MOST_ROWS = 50_000, 1_000_000
+
+
+def bucket_count(spark: SparkSession, size: int) -> int:
+    """Enough buckets for a task to sort one in memory, and to keep all cores busy if that pays."""
+    busy = min(spark.sparkContext.defaultParallelism, size // _FEWEST_ROWS)
+    return max(math.ceil(size / _MOST_ROWS), busy, 1)
 
 
 @contextmanager
@@ -26,7 +35,7 @@ def bucketed_table(rows: DataFrame, key: str, buckets: int) -> Iterator[str]:
         rows = rows.repartition(buckets, key)
     try:
         rows.write.bucketBy(buckets, key).saveAsTable(
-            name, "parquet", path=f"{scratch_folder(spark)}/rows", compression="zstd"
+            name, "parquet", path=f"{scratch_folder(spark)}/rows", compression=CODEC
         )
         yield name
     finally:

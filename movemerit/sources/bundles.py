@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from movemerit.session import side_by_side
 from movemerit.sources.csv_files import read_csv, write_csv
 from movemerit.sources.folders import Folder
+from movemerit.sources.tables import CODEC
 
 log = logging.getLogger(__name__)
 
@@ -72,6 +73,8 @@ def publish_bundle(
 def _write(build: Callable[[], DataFrame], path: str, file_format: Format) -> None:
     if file_format == "csv":
         write_csv(build(), path)
+    elif file_format == "parquet":
+        build().write.parquet(path, compression=CODEC)
     else:
         build().write.format(file_format).save(path)
 

@@ -12,6 +12,7 @@ from movemerit.operators.activities import rollup
 from movemerit.operators.components import lowest_connected
 from movemerit.operators.ordering import SplitWindow, first_per_key, numbered, top
 from movemerit.operators.privacy import without
+from movemerit.operators.reports import activity_log
 from movemerit.operators.skew import hot_rows, hot_rows_in_sample, key_by_key, lookup
 from movemerit.queries.catalog import QUERIES
 from movemerit.sources.scratch import checkpoint
@@ -177,3 +178,20 @@ def test_a_longer_feed_is_rolled_up_in_more_tasks(long_feed, table):
     result = rollup(long_feed, table("employees", {}))
     assert tasks_per_employee_shuffle(result) >= 15
     assert by_key(result.where("totalled = 7"), "n_employees", "n_activities") == {1: 20}
+
+
+def test_a_long_log_is_numbered_without_shuffling_its_rows(spark, events):
+    """Half of the activities start at one time, some have no start, and a few come twice."""
+    once = spark.range(160_000).selectExpr(
+        "id AS activity_id",
+        """IF(id % 999 = 0, NULL, timestampadd(
+            MICROSECOND, id % 2 * hash(id), TIMESTAMP_NTZ '2025-03-30 02:30:00')) AS start_date""",
+    )
+    with events.watching() as nodes:
+        log = activity_log(once.union(once.where("activity_id % 50 = 0")))
+        found = log.toArrow().to_pydict()
+    expected = once.orderBy(F.desc("start_date"), "activity_id").toArrow().to_pydict()
+    assert found == {"row_no": list(range(1, 160_001)), **expected}
+    assert not any(re.match("Exchange.*REPARTITION|Scan ExistingRDD", node) for node in nodes)
+    assert "Exchange" not in plan_of(log)
+    assert largest_share(log.where("row_no > 0")) < 0.45
