@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from movemerit.operators import kpis, privacy, reports
 from movemerit.operators.rewards import of_run
 from movemerit.operators.run_log import check_history
+from movemerit.operators.skew import fits_broadcast
 from movemerit.plans.commutes import checked_roster
 from movemerit.plans.loading import may_repeat
 from movemerit.plans.rewards import snapshot_of
 from movemerit.policy import Run
 from movemerit.session import side_by_side
+from movemerit.sources.buckets import bucket_count, bucketed
 from movemerit.sources.bundles import Builders, Format, complete_bundles, publish_bundle
 from movemerit.sources.folders import Folder
 from movemerit.sources.scratch import materialize
@@ -94,7 +96,7 @@ def publish_report(store: Store, run: Run, folder: str, file_format: Format = "p
                 store.read("activities"), may_repeat(store)
             ),
             "quality_check_table": lambda: check_history(of_run(run_log, run.run_id)),
-            "run_history": lambda: reports.run_history(store.read("rewards"), people),
+            "run_history": lambda: reports.run_history(_rewards_by_employee(store), people),
         }
 
     name = _report_name(run.run_id, run.file_stamp)
@@ -109,10 +111,12 @@ def newest_report(spark: SparkSession, folder: str, run_id: str) -> str | None:
     return f"{folder}/{names[-1]}" if names else None
 
 
-def shared_datasets(store: Store, run: Run, salt: str = "") -> dict[str, DataFrame]:
-    """The four datasets that may leave HR, by name."""
-    rewards, employees = store.read("rewards"), store.read("employees")
-    roster = checked_roster(store, run.policy)
+def shared_datasets(
+    store: Store, run: Run, salt: str = "", rewards: DataFrame | None = None
+) -> dict[str, DataFrame]:
+    """The four datasets that may leave HR, by name. ``rewards`` is a copy of the stored ones."""
+    rewards = store.read("rewards") if rewards is None else rewards
+    employees, roster = store.read("employees"), checked_roster(store, run.policy)
     return {
         "employees_pseudo": privacy.pseudonymous_roster(roster, run.at.date(), salt),
         "rewards_pseudo": privacy.pseudonymous_rewards(rewards, employees, salt),
@@ -133,7 +137,7 @@ def publish_tiers(store: Store, run: Run, folder: str, salt: str = "") -> None:
     Managers get copies of the analysts' aggregates, so both always see the same figures.
     """
     tiers, read = Folder(store.spark, folder), store.spark.read.parquet
-    publish_tier(tiers, "analyst", shared_datasets(store, run, salt))
+    publish_tier(tiers, "analyst", shared_datasets(store, run, salt, _rewards_by_employee(store)))
     aggregates = {name: read(tiers.child(f"analyst/{name}")) for name in MANAGER_DATASETS}
     publish_tier(tiers, "manager", aggregates)
 
@@ -163,5 +167,13 @@ def published_tiers(spark: SparkSession, folder: str) -> dict[tuple[str, str], D
     return {tuple(name.split("/")): spark.read.parquet(tiers.child(name)) for name in names}
 
 
+def _rewards_by_employee(store: Store) -> DataFrame:
+    """The rewards of all runs, laid out so that joins to the roster do not shuffle them."""
+    rewards = store.read("rewards")
+    if fits_broadcast(store.read("employees")):
+        return rewards
+    return bucketed(rewards, "employee_id", bucket_count(store.spark, rewards.count()))
+
+
 def _report_name(run_id: str, stamp: str) -> str:
     return f"report_{quote(run_id, safe='')}_{stamp}"

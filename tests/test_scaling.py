@@ -14,8 +14,11 @@ from movemerit.operators.ordering import SplitWindow, first_per_key, numbered, t
 from movemerit.operators.privacy import without
 from movemerit.operators.reports import activity_log
 from movemerit.operators.skew import hot_rows, hot_rows_in_sample, key_by_key, lookup
+from movemerit.plans import publishing
 from movemerit.queries.catalog import QUERIES
+from movemerit.queries.common import GEO_TABLES, LAST_RUN, scratch_store
 from movemerit.sources.scratch import checkpoint
+from movemerit.sources.tables import Tables
 from tests.builders import by_key, in_any_order
 from tests.comparison import plan_of
 
@@ -195,3 +198,16 @@ def test_a_long_log_is_numbered_without_shuffling_its_rows(spark, events):
     assert not any(re.match("Exchange.*REPARTITION|Scan ExistingRDD", node) for node in nodes)
     assert "Exchange" not in plan_of(log)
     assert largest_share(log.where("row_no > 0")) < 0.45
+
+
+def test_the_tiers_join_a_large_roster_without_shuffling_the_rewards(
+    shuffling_spark, events, awkward_dir, tmp_path
+):
+    tables = Tables(shuffling_spark, awkward_dir)
+    store = scratch_store(tables, "employees", "rewards", "run_log", *GEO_TABLES)
+    with events.watching() as nodes:
+        publishing.publish_tiers(store, LAST_RUN, str(tmp_path))
+    assert sum(bool(re.match("FileScan.*prime_amount.*Bucketed: true", own)) for own in nodes) == 2
+    published = publishing.published_tiers(shuffling_spark, str(tmp_path))
+    expected = tables["rewards"].join(tables["employees"], "employee_id")
+    assert published["analyst", "rewards_pseudo"].count() == expected.count()
