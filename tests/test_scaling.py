@@ -2,6 +2,7 @@
 
 import random
 import re
+from datetime import datetime
 
 import pytest
 from pyspark.sql import Window
@@ -14,6 +15,7 @@ from movemerit.operators.ordering import SplitWindow, first_per_key, numbered, t
 from movemerit.operators.privacy import without
 from movemerit.operators.reports import activity_log
 from movemerit.operators.skew import hot_rows, hot_rows_in_sample, key_by_key, lookup
+from movemerit.operators.wellness import rolling_qualification
 from movemerit.plans import publishing
 from movemerit.queries.catalog import QUERIES
 from movemerit.queries.common import GEO_TABLES, LAST_RUN, scratch_store
@@ -183,6 +185,13 @@ def test_a_longer_feed_is_rolled_up_in_more_tasks(long_feed, table):
     assert by_key(result.where("totalled = 7"), "n_employees", "n_activities") == {1: 20}
 
 
+def test_a_longer_feed_gets_its_rolling_counts_in_more_tasks(long_feed, table):
+    people = table("employees", {}), table("employee_sports", {})
+    result = rolling_qualification(*people, long_feed, 15)
+    assert tasks_per_employee_shuffle(result) >= 15
+    assert result.collect() == [("E1", 20, datetime(2025, 5, 21), datetime(2025, 7, 10))]
+
+
 def test_a_long_log_is_numbered_without_shuffling_its_rows(spark, events):
     """Half of the activities start at one time, some have no start, and a few come twice."""
     once = spark.range(160_000).selectExpr(
