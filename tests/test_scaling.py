@@ -2,7 +2,7 @@
 
 import random
 import re
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import Window
@@ -192,6 +192,41 @@ def test_a_longer_feed_gets_its_rolling_counts_in_more_tasks(long_feed, table):
     assert result.collect() == [("E1", 20, datetime(2025, 5, 21), datetime(2025, 7, 10))]
 
 
+@pytest.fixture
+def feed_with_terminals(spark, long_feed):
+    """Twelve more accounts with 4,000 hourly activities: four tasks' worth, but only 6% each."""
+    terminals = spark.range(48_000).selectExpr(
+        "-1 - id AS activity_id",
+        "concat('T', id % 12) AS employee_id",
+        "timestampadd(HOUR, id DIV 12, TIMESTAMP_NTZ '2025-04-01') AS start_date",
+    )
+    return terminals.unionByName(long_feed.select(*terminals.columns))
+
+
+def test_large_accounts_with_a_small_share_overfill_no_task(feed_with_terminals):
+    placed = key_by_key(
+        feed_with_terminals,
+        "employee_id",
+        lambda rows: rows.withColumn("task", F.spark_partition_id()),
+        lambda hot: hot.withColumn("task", F.lit(-1)),
+    )
+    sizes = dict(placed.groupBy("task").count().collect())
+    apart = sizes.pop(-1, 0)
+    assert max(sizes.values()) <= 1000
+    assert (apart, sum(sizes.values())) == (48_000, 20_000)
+
+
+def test_large_accounts_get_their_rolling_counts_in_blocks(feed_with_terminals, table):
+    ids = {"employee_id": "E1"}, {"employee_id": "T1"}
+    people = table("employees", *ids), table("employee_sports", *ids)
+    result = rolling_qualification(*people, feed_with_terminals, 3, timedelta(days=30))
+    assert re.search(r"hashpartitioning\(employee_id#\d+, _block", plan_of(result))
+    assert sorted(result.collect()) == [
+        ("E1", 3, datetime(2025, 1, 21), datetime(2025, 7, 10)),
+        ("T1", 720, datetime(2025, 4, 1, 2), datetime(2025, 9, 14, 15)),
+    ]
+
+
 def test_a_long_log_is_numbered_without_shuffling_its_rows(spark, events):
     """Half of the activities start at one time, some have no start, and a few come twice."""
     once = spark.range(160_000).selectExpr(
