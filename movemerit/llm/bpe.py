@@ -24,13 +24,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from movemerit.llm.batches import annotate, lists_of, offsets_of, slices
-from movemerit.llm.pieces import (
-    SLICE_BYTES,
-    PieceEncoder,
-    byte_strings,
-    flat_bytes,
-    share_tokenizer,
-)
+from movemerit.llm.pieces import PieceEncoder, byte_strings, flat_bytes, share_tokenizer
 
 # Byte-level vocabularies spell these bytes as themselves, and the others from U+0100 upwards.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -52,7 +46,7 @@ def encode(docs: DataFrame, tokenizer_path: str, *, with_decoded: bool = False)
         return [ids, codec.decode(ids)] if with_decoded else [ids]
 
     results = "token_ids array<int>" + (", decoded string" if with_decoded else "")
-    return annotate(docs, "text", compute, results, SLICE_BYTES)
+    return annotate(docs, "text", compute, results)
 
 
 def decode(rows: DataFrame, tokenizer_path: str) -> DataFrame:
